@@ -53,13 +53,18 @@ def heavy_traders(trades: DataFrame, share: float = 0.001, error: float = 0.0001
     # Fewer pairs than this can reach the threshold, so the sketch's list is never cut short.
     most = int(1 / (share - 2 * error)) + 1
     pairs = trades.select(F.concat("account_id", F.lit(":"), "ticker").alias("pair")).dropna()
-    sketch = (
-        pairs.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_TASKS)))
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"), F.count("*").alias("trades"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("trades").alias("total_trades"))
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_TASKS))
+    merged = pairs.withColumn("merger", merger).groupBy("merger")
+    partial = merged.agg(
+        F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"),
+        F.count("*").alias("trades"),
     )
-    counted = sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_trades")
+    # This is a single group. Without any, Spark fails to serialize the sketch of an empty task.
+    whole = partial.groupBy(F.col("trades") > 0).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        F.sum("trades").alias("total_trades"),
+    )
+    counted = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_trades")
     parts = F.split("item", ":", 2)
     return counted.where(F.col("count") >= F.col("total_trades") * (share - error)).select(
         parts[0].cast("bigint").alias("account_id"),
