@@ -16,7 +16,9 @@ LINK_CORRELATION = 0.8
 TILE_TICKERS = 128
 
 
-def correlations(returns: DataFrame, watchlist: DataFrame, tile_tickers: int = TILE_TICKERS) -> DataFrame:
+def correlations(
+    returns: DataFrame, watchlist: DataFrame, tile_tickers: int = TILE_TICKERS
+) -> DataFrame:
     """The correlation matrix of the watchlist's daily returns, each cell over its common days.
 
     The matrix is cut into tiles of about `tile_tickers` a side, and a task computes one
@@ -52,9 +54,10 @@ def _tile(key: tuple[int, int], returns: pd.DataFrame) -> pd.DataFrame:
     for row in np.flatnonzero(block == key[0]):
         columns = np.flatnonzero((block == key[1]) & (np.arange(len(block)) > row))
         days, correlation = _pearson(values[row], values[columns])
-        first, second = np.minimum(ticker[[row]], ticker[columns]), np.maximum(ticker[[row]], ticker[columns])
-        cells += [cell for cell in zip(first, second, days, correlation) if cell[2] >= MIN_RETURN_DAYS]
-    return pd.DataFrame(cells, columns=["ticker_a", "ticker_b", "common_days", "correlation"])
+        names = ticker[[row]], ticker[columns]
+        cells += zip(np.minimum(*names), np.maximum(*names), days, correlation)
+    tile = pd.DataFrame(cells, columns=["ticker_a", "ticker_b", "common_days", "correlation"])
+    return tile[tile["common_days"] >= MIN_RETURN_DAYS]
 
 
 def _pearson(one: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +79,8 @@ def _pearson(one: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def correlated_groups(matrix: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Watched tickers grouped by chains of high correlation, with each one's direct links."""
-    links = materialize(matrix.where(F.col("correlation") >= LINK_CORRELATION).select("ticker_a", "ticker_b"))
+    close_pairs = matrix.where(F.col("correlation") >= LINK_CORRELATION)
+    links = materialize(close_pairs.select("ticker_a", "ticker_b"))
     ends = links.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"))
     link_counts = ends.groupBy("ticker").agg(F.count("*").alias("link_count"))
     grouped = with_groups(watchlist.select("ticker"), links, "group_ticker")
@@ -91,10 +95,12 @@ def betas(returns: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
     market_moves, ticker_moves = F.min(market) < F.max(market), F.min(own) < F.max(own)
     both_move = market_moves & ticker_moves
+    alpha = F.when(both_move, F.regr_intercept(own, market)).when(market_moves, F.min(own))
+    beta = F.when(both_move, F.regr_slope(own, market)).when(market_moves, 0.0)
     fits = paired.groupBy("ticker").agg(
         F.count("*").alias("return_days"),
-        F.when(both_move, F.regr_intercept(own, market)).when(market_moves, F.min(own)).alias("alpha"),
-        F.when(both_move, F.regr_slope(own, market)).when(market_moves, 0.0).alias("beta"),
+        alpha.alias("alpha"),
+        beta.alias("beta"),
         F.when(both_move, F.regr_r2(own, market)).alias("r_squared"),
     )
     return fits.where(F.col("return_days") >= MIN_RETURN_DAYS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.money import AMOUNT, cents, notional
@@ -66,11 +66,12 @@ def daily_portfolio_value(bronze_positions: DataFrame, true_bars: DataFrame) ->
     Versions and closes are each reduced to one per market day and carried forward, so the
     two meet in an equi-join on ticker and day.
     """
-    closes = materialize(true_bars.select("ticker", "price_date", F.col("true_close").alias("current_price")))
+    close = F.col("true_close").alias("current_price")
+    closes = materialize(true_bars.select("ticker", "price_date", close))
     calendar = materialize(_market_calendar(closes))
     dates = calendar.groupBy("day_no").agg(F.max("date").alias("price_date"))
     numbered_closes = closes.join(calendar, F.col("price_date") == F.col("date")).drop("price_date")
-    prices = _carried_forward(numbered_closes, ["ticker"]).join(dates, "day_no")
+    prices = materialize(_carried_forward(numbered_closes, ["ticker"]).join(dates, "day_no"))
 
     first_date = calendar.agg(F.min("date")).scalar()
     versions = (
@@ -82,7 +83,7 @@ def daily_portfolio_value(bronze_positions: DataFrame, true_bars: DataFrame) ->
     closing = last_per_key(versions, [*HOLDING_KEY, "day_no"], silver.POSITION_ORDER)
     # One shuffle by account serves both the window and the final sums, ahead of the expansion.
     holdings = _carried_forward(closing.repartition("account_id"), HOLDING_KEY)
-    priced = holdings.where(F.col("shares_held") > 0).join(materialize(prices), ["ticker", "day_no"])
+    priced = holdings.where(F.col("shares_held") > 0).join(prices, ["ticker", "day_no"])
     return (
         gold.valued(priced)
         .groupBy("account_id", "price_date")
@@ -96,11 +97,16 @@ def daily_portfolio_value(bronze_positions: DataFrame, true_bars: DataFrame) ->
 
 def _market_calendar(closes: DataFrame) -> DataFrame:
     """Every `date` from the first market day to the last, with the number of the next one."""
+
+    def dates_up_to(day: Column, day_no: Column) -> Column:
+        after_previous = F.date_add(F.get("days", day_no - 1), 1)
+        return F.sequence(F.coalesce(after_previous, day), day)
+
     days = closes.agg(F.sort_array(F.collect_set("price_date")).alias("days"))
-    stretches = F.transform(
-        "days", lambda day, no: F.sequence(F.coalesce(F.date_add(F.get("days", no - 1), 1), day), day)
+    numbered = days.select(
+        F.size("days").alias("day_count"),
+        F.posexplode(F.transform("days", dates_up_to)).alias("day_no", "dates"),
     )
-    numbered = days.select(F.size("days").alias("day_count"), F.posexplode(stretches).alias("day_no", "dates"))
     return numbered.select("day_count", "day_no", F.explode("dates").alias("date"))
 
 

@@ -17,9 +17,9 @@ def true_daily_bars(prices: DataFrame) -> DataFrame:
 
     `daily_return` is from the ticker's previous bar, and needs both closes above zero.
     """
-    opening = F.when(F.isnotnull("open_price"), F.struct("fetched_at", "_ingested_at", "open_price"))
+    opening = F.struct("fetched_at", "_ingested_at", "open_price")
     bars = prices.groupBy("ticker", utc_date("fetched_at").alias("price_date")).agg(
-        F.min(opening)["open_price"].alias("true_open"),
+        F.min(F.when(F.isnotnull("open_price"), opening))["open_price"].alias("true_open"),
         F.max("high_price").alias("day_high"),
         F.min("low_price").alias("day_low"),
         F.max(F.struct(*SNAPSHOT_ORDER))["close_price"].alias("true_close"),
@@ -28,7 +28,8 @@ def true_daily_bars(prices: DataFrame) -> DataFrame:
     )
     close = ticks(F.col("true_close"))
     before = F.lag(close).over(ticker_days())
-    return bars.withColumn("daily_return", F.when((close > 0) & (before > 0), (close - before) / before))
+    daily_return = F.when((close > 0) & (before > 0), (close - before) / before)
+    return bars.withColumn("daily_return", daily_return)
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
@@ -141,9 +142,10 @@ def _covered_days(prices: DataFrame) -> DataFrame:
         )
     )
     within_day = Window.partitionBy("ticker", "price_date").orderBy("minute")
+    since_last_minute = seconds_between(F.lag("last").over(within_day), "first")
     return (
         minutes.withColumn("price_date", utc_date("first"))
-        .withColumn("gap", F.greatest("gap", seconds_between(F.lag("last").over(within_day), "first")))
+        .withColumn("gap", F.greatest("gap", since_last_minute))
         .groupBy("ticker", "price_date")
         .agg(
             F.sum("count").alias("snapshot_count"),

@@ -144,7 +144,8 @@ def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily growth rate that each account's purchases have earned, had they been held."""
     models = Models.of_extract(spark, data_dir)
-    return risk.money_weighted_return(models.valid_trades, gold.latest_prices(models.silver_market_prices))
+    latest = gold.latest_prices(models.silver_market_prices)
+    return risk.money_weighted_return(models.valid_trades, latest)
 
 
 def account_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

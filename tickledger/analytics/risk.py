@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.functions.money import notional, percent
@@ -46,19 +46,17 @@ def value_at_risk(portfolio: DataFrame, returns: DataFrame) -> DataFrame:
     day, and a day without a return for any of its tickers is a loss of zero.
     """
     returns = materialize(returns)
-    value = F.sum("market_value").over(Window.partitionBy("account_id"))
-    holdings = portfolio.select("account_id", "ticker", "market_value", value.alias("portfolio_value"))
+    exposure = F.col("market_value").cast("double").alias("exposure")
+    holdings = materialize(portfolio.select("account_id", "ticker", "market_value", exposure))
     accounts = (
-        holdings.join(returns, "ticker", "left")
-        .groupBy("account_id", "portfolio_value", "price_date")
-        .agg((0.0 - F.sum(F.col("market_value").cast("double") * F.col("daily_return"))).alias("loss"))
-        .groupBy("account_id", "portfolio_value")
-        .agg(F.collect_list("loss").alias("losses"))
+        holdings.groupBy("account_id")
+        .agg(F.sum("market_value").alias("portfolio_value"))
+        .join(_scenario_losses(holdings, returns), "account_id", "left")
         .withColumn("scenario_count", returns.agg(F.count_distinct("price_date")).scalar())
     )
-    scenarios = F.col("scenario_count")
-    quiet_days = F.array_repeat(F.lit(0.0), (scenarios - F.size("losses")).cast("int"))
-    losses = F.sort_array(F.concat("losses", quiet_days))
+    scenarios, moved = F.col("scenario_count"), F.coalesce("losses", F.array())
+    quiet_days = F.array_repeat(F.lit(0.0), (scenarios - F.size(moved)).cast("int"))
+    losses = F.sort_array(F.concat(moved, quiet_days))
     place = floor_divide(scenarios * CONFIDENCE_PERCENT + 99, 100).cast("int")
     return accounts.where(scenarios > 0).select(
         "account_id",
@@ -69,6 +67,19 @@ def value_at_risk(portfolio: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def _scenario_losses(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """Holdings are shuffled by account before they meet the days, so their product never is."""
+    loss = 0.0 - F.sum(F.col("exposure") * F.col("daily_return"))
+    return (
+        holdings.repartition("account_id")
+        .join(returns, "ticker")
+        .groupBy("account_id", "price_date")
+        .agg(loss.alias("loss"))
+        .groupBy("account_id")
+        .agg(F.collect_list("loss").alias("losses"))
+    )
+
+
 def money_weighted_return(valid_trades: DataFrame, latest_prices: DataFrame) -> DataFrame:
     """The constant daily growth at which an account's purchases reach their value today.
 
@@ -96,7 +107,8 @@ def money_weighted_return(valid_trades: DataFrame, latest_prices: DataFrame) ->
     last_days = accounts.select("last_day").union(latest.select(period_no("price_as_of", DAY)))
     valued = accounts.withColumn("valuation_day", last_days.agg(F.max("last_day")).scalar())
     ages = F.transform("outlays.day", lambda day: F.col("valuation_day") - day + 1)
-    growth = F.arrow_udf(_daily_growth, "double")(ages, "outlays.cost", F.col("current_value").cast("double"))
+    solve = F.arrow_udf(_daily_growth, "double")
+    growth = solve(ages, "outlays.cost", F.col("current_value").cast("double"))
     unchanged = F.col("current_value") == F.col("total_cost")
     return valued.select(
         "account_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.utc import micros, micros_between, period_no
+from tickledger.models.silver import BUY
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -22,7 +23,7 @@ def short_spans(trades: DataFrame) -> DataFrame:
             F.min("traded_at").alias("session_start"),
             F.max("traded_at").alias("session_end"),
             F.count("*").alias("trade_count"),
-            F.count_if(F.col("trade_type") == "BUY").alias("buy_count"),
+            F.count_if(F.col("trade_type") == BUY).alias("buy_count"),
         )
         .drop("period")
     )
@@ -32,9 +33,9 @@ def joined_spans(spans: DataFrame) -> DataFrame:
     """Sessions from spans, which may overlap. A pause of exactly the limit continues one."""
     in_order = Window.partitionBy("account_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    paused = spans.withColumn("paused", micros_between(reached, "session_start") > micros(LONGEST_PAUSE))
     return (
-        paused.withColumn("session_no", F.count_if("paused").over(in_order))
+        spans.withColumn("paused", micros_between(reached, "session_start") > micros(LONGEST_PAUSE))
+        .withColumn("session_no", F.count_if("paused").over(in_order))
         .groupBy("account_id", "session_no")
         .agg(
             F.min("session_start").alias("session_start"),

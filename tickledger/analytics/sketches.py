@@ -15,10 +15,11 @@ _SKETCH_MERGE_TASKS = 256
 
 def active_accounts(trades: DataFrame) -> DataFrame:
     """Estimated distinct accounts per ticker and week, and per ticker overall (a null week)."""
+    sketch = F.hll_sketch_agg("account_id", _HLL_REGISTER_BITS)
     weeks = (
         trades.dropna(subset=["account_id", "ticker", "traded_at"])
         .groupBy("ticker", utc_monday("traded_at").alias("week_start"))
-        .agg(F.count("*").alias("trades"), F.hll_sketch_agg("account_id", _HLL_REGISTER_BITS).alias("accounts"))
+        .agg(F.count("*").alias("trades"), sketch.alias("accounts"))
     )
     return weeks.groupingSets([["ticker", "week_start"], ["ticker"]], "ticker", "week_start").agg(
         F.sum("trades").alias("trade_count"),

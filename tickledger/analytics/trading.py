@@ -46,7 +46,8 @@ def activity_by_day(valid_trades: DataFrame) -> DataFrame:
     stretches never overlap, so the weekly distinct count is a plain sum.
     """
     day = F.col("trade_date")
-    account_days = valid_trades.groupBy("account_id", utc_date("traded_at").alias("trade_date")).agg(
+    dated = valid_trades.withColumn("trade_date", utc_date("traded_at"))
+    account_days = dated.groupBy("account_id", "trade_date").agg(
         F.count("*").alias("trade_count"),
         F.sum(on_side(BUY, trade_value())).alias("bought_value"),
         F.sum(on_side(SELL, trade_value())).alias("sold_value"),
@@ -82,7 +83,8 @@ def running_spend(trades: DataFrame) -> DataFrame:
         "trade_id", "account_id", "traded_at", spend.alias("spend")
     )
     history = History.of(dated, ["account_id"], ["traded_at", "trade_id"])
-    return history.running_sum("running_spend", F.col("spend")).rows.select(*dated.columns, "running_spend")
+    summed = history.running_sum("running_spend", F.col("spend"))
+    return summed.rows.select(*dated.columns, "running_spend")
 
 
 def with_quotes(trades: DataFrame, prices: DataFrame) -> DataFrame:
@@ -97,7 +99,9 @@ def with_quotes(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
 def slippage(valid_trades: DataFrame, prices: DataFrame) -> DataFrame:
     """How much worse than the last known close each trade was for the customer."""
-    trades = valid_trades.select("trade_id", "ticker", "trade_type", "price", "quantity", "traded_at")
+    trades = valid_trades.select(
+        "trade_id", "ticker", "trade_type", "price", "quantity", "traded_at"
+    )
     above_quote = F.col("price") - F.col("quote_price")
     per_share = F.when(F.col("trade_type") == BUY, above_quote).otherwise(-above_quote)
     measures = {

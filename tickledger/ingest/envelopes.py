@@ -6,6 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tickledger.functions.payloads import payload_defect, read_fields
 from tickledger.ingest.messages import header_op, is_rejected, is_tombstone
+from tickledger.operators.projection import with_parsed_columns
 from tickledger.sources.schemas import (
     BIGINT,
     CHANGE_ENVELOPES,
@@ -40,7 +41,8 @@ def opened(envelopes: DataFrame) -> DataFrame:
     """
     envelope = F.col("envelope")
     is_delete = envelope["op"] == DELETE
-    parts = envelopes.withColumn("envelope", read_fields(F.col("msg_value"), _ENVELOPE)).select(
+    fields = read_fields(F.col("msg_value"), _ENVELOPE)
+    parts = with_parsed_columns(envelopes, {"envelope": fields}).select(
         *CHANGE_ENVELOPES.schema.names,
         envelope["op"].alias("op"),
         envelope["source"]["lsn"].alias("lsn"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickledger.functions.payloads import last_header, payload_defect, read_fields, string_field
+from tickledger.operators.projection import with_parsed_columns
 from tickledger.sources.schemas import (
     BRONZE_TABLES,
     CHANGE_TABLES,
@@ -67,15 +68,16 @@ def class_counts() -> list[Column]:
 def bronze_rows(screened_messages: DataFrame, table: BronzeTable, ingested_at: str) -> DataFrame:
     """One row per usable message of the table's topic, stamped with the column `ingested_at`."""
     usable = screened_messages.where((F.col("topic") == table.topic) & is_usable())
-    decoded = usable.select(
-        read_fields(F.col("msg_value"), table.payload).alias("payload"),
+    payload = read_fields(F.col("msg_value"), table.payload)
+    decoded = with_parsed_columns(usable, {"payload": payload}).select(
+        "payload.*",
         F.col(ingested_at).alias("_ingested_at"),
         F.col("topic").alias("_kafka_topic"),
         F.col("kafka_partition").alias("_kafka_partition"),
         F.col("kafka_offset").alias("_kafka_offset"),
         F.coalesce(header_op(), F.lit("")).alias("_cdc_op"),
     )
-    return decoded.select("payload.*", "*").select(*table.schema.names)
+    return decoded.select(*table.schema.names)
 
 
 def logged_rows(messages: DataFrame, table: BronzeTable) -> DataFrame:

@@ -24,7 +24,9 @@ def encode(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def write_topic_folder(events: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def write_topic_folder(
+    events: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS
+) -> DataFrame:
     """Write messages to a new folder laid out like a topic, and return them as read back.
 
     A key's messages all go to one `partition` folder, where they are in time order when

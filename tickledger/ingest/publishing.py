@@ -11,6 +11,7 @@ from tickledger.functions.money import PRICE
 from tickledger.ingest import price_events, quotes
 from tickledger.models.silver import BAR_PRICES
 from tickledger.session import cached
+from tickledger.sources import jdbc, kafka
 from tickledger.sources.append_table import AppendTable
 from tickledger.sources.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 
@@ -28,6 +29,16 @@ _SNAPSHOT_SCHEMA = struct_of(
 )
 
 
+def database_sink(url: str, table: str) -> Sink:
+    """A sink that inserts snapshots into a relational price table, at least once."""
+    return lambda snapshots, _: jdbc.append(snapshots.drop("download_id"), url, table)
+
+
+def topic_sink(servers: str) -> Sink:
+    """A sink that sends price messages to Kafka, at least once and in time order per ticker."""
+    return lambda events, _: kafka.publish(events, servers, order="fetched_at")
+
+
 @dataclass(frozen=True)
 class QuotePublisher:
     """Three sinks, each called with rows and the name of their batch."""

@@ -29,7 +29,8 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the change envelopes that cannot be flattened, and list them with the reason."""
     opened = envelopes.opened(Extract(spark, data_dir).read(CHANGE_ENVELOPES))
-    return _quarantined(opened.where(messages.is_rejected()).select(*envelopes.INVALID_SCHEMA.names))
+    invalid = opened.where(messages.is_rejected())
+    return _quarantined(invalid.select(*envelopes.INVALID_SCHEMA.names))
 
 
 def cdc_op_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,14 @@ def quote_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.prices.read()
 
 
+def unquoted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads in which a ticker had no complete bar, and so got no new price."""
+    return quotes.unquoted(quotes.last_bars(Extract(spark, data_dir).quote_frames()))
+
+
 def price_events_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all typed snapshots as keyed JSON messages, and show each with its close and time."""
     events = price_events.encode(Models.of_extract(spark, data_dir).silver_market_prices)
     written = price_events.write_topic_folder(events, new_folder(spark, "price_events"))
-    texts = F.json_tuple("msg_value", "close_price", "fetched_at").alias("close_text", "fetched_text")
-    return written.select("topic", "msg_key", "msg_value", texts)
+    sent = F.json_tuple("msg_value", "close_price", "fetched_at")
+    return written.select("topic", "msg_key", "msg_value", sent.alias("close_text", "fetched_text"))

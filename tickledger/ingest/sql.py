@@ -101,6 +101,15 @@ FROM ({_LONG_QUOTES}) WHERE complete
 QUALIFY bar_no = max(bar_no) OVER (PARTITION BY download_id, ticker)
 """
 
+UNQUOTED_TICKERS = f"""
+SELECT download_id, ticker, {utc("arg_max(fetched_at, bar_no)")} AS fetched_at
+FROM (
+    SELECT *, upper(split_part(name, '_', 2)) AS ticker
+    FROM quote_frames UNPIVOT INCLUDE NULLS (number FOR name IN (COLUMNS('^close_'))))
+ANTI JOIN ({QUOTE_SNAPSHOT_PUBLISH}) USING (download_id, ticker)
+GROUP BY download_id, ticker
+"""
+
 PRICE_EVENTS_ENCODE = f"""
 SELECT 'market_prices' AS topic, ticker AS msg_key,
     json_object('ticker', ticker, 'open_price', open_price::TEXT, 'high_price', high_price::TEXT,

@@ -39,9 +39,8 @@ def next_day_direction(true_bars: DataFrame, hold_out_from: date = HOLD_OUT_FROM
     training = _training_set(examples, inputs, "went_up")
     probability = F.lit(None).cast("double")
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(maxIter=200, tol=1e-9).fit(training)
-        log_odds = F.greatest(F.least(_linear(model, inputs), F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-        probability = 1 / (1 + F.exp(-log_odds))
+        log_odds, limit = _linear(LogisticRegression().fit(training), inputs), F.lit(_MAX_LOG_ODDS)
+        probability = 1 / (1 + F.exp(-F.greatest(F.least(log_odds, limit), -limit)))
     return examples.withColumn("up_probability", probability)
 
 
@@ -85,5 +84,6 @@ def _linear(model: Model, inputs: Sequence[str]) -> Column:
     def steady(weight: float) -> float:
         return float(f"{weight:.{_WEIGHT_DIGITS}g}")
 
-    terms = (steady(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), inputs))
+    weights = map(steady, model.coefficients.toArray())
+    terms = (weight * F.col(name) for weight, name in zip(weights, inputs))
     return sum(terms, F.lit(steady(model.intercept)))

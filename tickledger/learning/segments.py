@@ -40,10 +40,14 @@ def with_segments(features: DataFrame, count: int = SEGMENTS) -> DataFrame:
     learner = KMeans(k=count, seed=_SEED, weightCol="count", initSteps=4, maxIter=100, tol=1e-3)
     model = learner.fit(points.withColumn("features", array_to_vector("point")))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = F.array(*(sum((x - at) * (x - at) for x, at in zip(scaled, centre)) for centre in centres))
+    distances = F.array(*(_squared_distance(scaled, centre) for centre in centres))
     return features.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
 
 
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((value - middle) * (value - middle) for value, middle in zip(point, centre))
+
+
 def _scaled_features(features: DataFrame) -> list[Column]:
     """The features that vary at all, each divided by its standard deviation."""
     spreads = features.agg(

@@ -40,25 +40,25 @@ def unusual_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
     firm = facts.agg(F.count("*"), F.avg(size), F.var_pop(size)).first()
     trade_count, firm_mean, firm_variance = max(firm[0], 1), firm[1] or 0.0, firm[2] or 0.0
 
-    profiled = facts.join(materialize(_ticker_habits(facts, trade_count)), ["account", "symbol"]).join(
-        materialize(_account_habits(facts, trade_count)), ["account", "hour"]
-    )
-    price_gap = (F.col("gap") - F.col("usual_gap")) / F.col("gap_spread")
+    by_ticker = materialize(_ticker_habits(facts, trade_count))
+    by_hour = materialize(_account_habits(facts, trade_count))
+    profiled = facts.join(by_ticker, ["account", "symbol"]).join(by_hour, ["account", "hour"])
     scores = {
-        "size": F.when(size.isNotNull(), _size_surprise(firm_mean, firm_variance)).otherwise(IMPOSSIBLE_SCORE),
-        "price": F.when(F.col("price") > 0, F.zeroifnull(_tail_surprise(price_gap**2))).otherwise(IMPOSSIBLE_SCORE),
+        "size": _if_possible(size.isNotNull(), _size_surprise(firm_mean, firm_variance)),
+        "price": _if_possible(F.col("price") > 0, _price_surprise()),
         "ticker": _rarity("symbol"),
         "timing": _rarity("hour"),
     }
     scored = profiled.select(
         *_SHOWN, "quote_price", *(score.alias(f"{name}_score") for name, score in scores.items())
     )
-    total = sum(F.col(f"{name}_score") for name in scores)
-    parts = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in scores]
+    parts = {name: F.col(f"{name}_score") for name in scores}
+    total, largest = sum(parts.values()), F.greatest(*parts.values())
+    reasons = [F.when(score == largest, name) for name, score in parts.items()]
     return scored.withColumns(
         {
             "unusual_score": total,
-            "main_reason": F.greatest(*parts)["name"],
+            "main_reason": F.coalesce(*reasons),
             "needs_review": total >= REVIEW_SCORE,
         }
     )
@@ -78,7 +78,9 @@ def _with_features(quoted: DataFrame) -> DataFrame:
     )
 
 
-def _with_shares(counts: DataFrame, firm_counts: DataFrame, choice: str, trade_count: int) -> DataFrame:
+def _with_shares(
+    counts: DataFrame, firm_counts: DataFrame, choice: str, trade_count: int
+) -> DataFrame:
     """An account's weight for each choice, blended with the firm's, and its favourite's weight."""
     weight = F.col("trades") + PRIOR_TRADES * F.col("firm_trades") / trade_count
     return counts.join(materialize(firm_counts), choice).withColumns(
@@ -93,7 +95,9 @@ def _ticker_habits(facts: DataFrame, trade_count: int) -> DataFrame:
     quartiles = F.percentile_approx("gap", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) * _SPREAD_PER_IQR, F.lit(_LEAST_PRICE_SPREAD))
     tickers = facts.groupBy("symbol").agg(
-        F.count("*").alias("firm_trades"), quartiles[1].alias("usual_gap"), spread.alias("gap_spread")
+        F.count("*").alias("firm_trades"),
+        quartiles[1].alias("usual_gap"),
+        spread.alias("gap_spread"),
     )
     counts = facts.groupBy("account", "symbol").agg(F.count("*").alias("trades"))
     return _with_shares(counts, tickers, "symbol", trade_count).drop("trades", "firm_trades")
@@ -111,11 +115,21 @@ def _account_habits(facts: DataFrame, trade_count: int) -> DataFrame:
     return habits.drop("trades", "firm_trades")
 
 
+def _if_possible(is_possible: Column, score: Column) -> Column:
+    return F.when(is_possible, score).otherwise(IMPOSSIBLE_SCORE)
+
+
+def _price_surprise() -> Column:
+    """Zero for a trade that has no quote to be compared with."""
+    deviations = (F.col("gap") - F.col("usual_gap")) / F.col("gap_spread")
+    return F.zeroifnull(_tail_surprise(deviations**2))
+
+
 def _size_surprise(firm_mean: float, firm_variance: float) -> Column:
-    size = F.col("size")
+    size, firm_mean_square = F.col("size"), firm_variance + firm_mean**2
     others = F.col("sized") - 1 + PRIOR_TRADES
     mean = (F.col("size_sum") - size + PRIOR_TRADES * firm_mean) / others
-    mean_square = (F.col("size_squares") - size**2 + PRIOR_TRADES * (firm_variance + firm_mean**2)) / others
+    mean_square = (F.col("size_squares") - size**2 + PRIOR_TRADES * firm_mean_square) / others
     variance = F.greatest(mean_square - mean**2, F.lit(_LEAST_SIZE_VARIANCE))
     return _tail_surprise((size - mean) ** 2 / variance)
 

@@ -125,9 +125,9 @@ def valued(priced_positions: DataFrame) -> DataFrame:
 
 def portfolio_summary(positions: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
     """Every open position of a known account, valued at its ticker's latest price."""
-    priced = positions.join(materialize(latest_prices(prices)), "ticker").join(accounts, "account_id")
+    priced = positions.join(materialize(latest_prices(prices)), "ticker")
     return valued(
-        priced.select(
+        priced.join(accounts, "account_id").select(
             "account_id",
             "owner_name",
             "email",
@@ -162,7 +162,8 @@ def account_performance(portfolio: DataFrame, activity: DataFrame) -> DataFrame:
         F.count_if(F.col("position_status") == LOSS).alias("losing_positions"),
     )
     lifetime = activity.groupBy("account_id").agg(*lifetime_totals())
-    earned = [F.when(F.col("portfolio_return_pct") >= low, name) for low, name in PERFORMANCE_LABELS]
+    return_pct = F.col("portfolio_return_pct")
+    earned = [F.when(return_pct >= least, label) for least, label in PERFORMANCE_LABELS]
     labelled = holdings.join(lifetime, "account_id", "left").withColumn(
         "performance_label", F.coalesce(*earned, F.lit(LOWEST_PERFORMANCE_LABEL))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.money import BALANCE
 from tickledger.functions.parsing import parse_decimal, parse_instant
+from tickledger.operators.projection import with_parsed_columns
 from tickledger.operators.top_rows import first_per_key, last_per_key
 from tickledger.sources.schemas import (
     ACCOUNTS,
@@ -39,6 +40,8 @@ POSITION_KEY = ("account_id", "ticker")
 POSITION_ORDER = ("last_updated", *ARRIVAL_ORDER)
 SNAPSHOT_ORDER = ("fetched_at", "_ingested_at", "close_price")
 
+_EPOCH_COLUMNS = {TRADES: "traded_at", POSITIONS: "last_updated", ACCOUNTS: "created_at"}
+
 
 def parsed_text(table: BronzeTable) -> dict[str, Column]:
     """The columns that a table holds as text although they are not, and how each is read."""
@@ -52,9 +55,6 @@ def parsed_text(table: BronzeTable) -> dict[str, Column]:
     return {**prices, "fetched_at": parse_instant(F.col("fetched_at"))}
 
 
-_EPOCH_COLUMNS = {TRADES: "traded_at", POSITIONS: "last_updated", ACCOUNTS: "created_at"}
-
-
 def typed(rows: DataFrame, table: BronzeTable) -> DataFrame:
     """Rows with a table's decimals and times given their real types."""
     columns = parsed_text(table)
@@ -129,8 +129,7 @@ def accounts(bronze: DataFrame) -> DataFrame:
 
 def market_prices(bronze: DataFrame) -> DataFrame:
     """Price snapshots that have a ticker, a close and a time. Repeats stay."""
-    snapshots = typed(bronze.where(F.isnotnull("ticker")), MARKET_PRICES)
-    # A filter on the typed columns would be pushed below them and parse their text twice.
-    # Passing the row through a generator holds the filter above.
-    parsed_once = snapshots.select(F.inline(F.array(F.struct(*SNAPSHOT_COLUMNS[1:-1]))), "ticker", "_ingested_at")
-    return parsed_once.dropna(subset=["close_price", "fetched_at"]).select(*SNAPSHOT_COLUMNS)
+    optional = parsed_text(MARKET_PRICES)
+    required = {name: optional.pop(name) for name in ("close_price", "fetched_at")}
+    snapshots = with_parsed_columns(bronze.where(F.isnotnull("ticker")), required)
+    return snapshots.dropna(subset=list(required)).withColumns(optional).select(*SNAPSHOT_COLUMNS)

@@ -1,5 +1,6 @@
 """The stored silver and gold tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,9 @@ class Warehouse:
             silver_market_prices=lambda: silver.market_prices(bronze.read(MARKET_PRICES)),
         )
         trades, positions, accounts, prices = built.values()
+        totals = gold.trade_totals(trades, accounts)
         built |= self._replace_together(
-            gold_trading_activity=lambda: gold.trading_activity(gold.trade_totals(trades, accounts)),
+            gold_trading_activity=lambda: gold.trading_activity(totals),
             gold_portfolio_summary=lambda: gold.portfolio_summary(positions, accounts, prices),
             gold_price_analytics=lambda: gold.price_analytics(gold.daily_bars(prices)),
         )
@@ -80,11 +82,16 @@ class Warehouse:
         """Point `<prefix>silver.<model>` and `<prefix>gold.<model>` at the last full rebuild."""
         for model in MODEL_KEYS:
             table, layer = self.table(model), layer_of(model)
-            catalog.create_namespace(self.spark, prefix + layer, f"{self.path}/{layer}")
-            name = f"{prefix}{layer}.{model}"
-            catalog.register_table(self.spark, name, table.versions()[0].path, table.schema)
+            if versions := table.versions():
+                catalog.create_namespace(self.spark, prefix + layer, f"{self.path}/{layer}")
+                name = f"{prefix}{layer}.{model}"
+                catalog.register_table(self.spark, name, versions[0].path, table.schema)
 
-    def _replace_together(self, **builders) -> dict[str, DataFrame]:
+    def superseded(self) -> list[str]:
+        """The folders of earlier rebuilds, for a retention job to expire."""
+        return [path for model in MODEL_KEYS for path in self.table(model).superseded()]
+
+    def _replace_together(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         def build(model: str) -> DataFrame:
             return self.replace(model, builders[model]())
 

@@ -4,11 +4,12 @@ Shares and prices are whole numbers of ten-thousandths, so the arithmetic is exa
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tickledger.functions.money import TICKS_PER_UNIT
 
@@ -45,10 +46,11 @@ class Run(NamedTuple):
 
 
 class Report(NamedTuple):
-    """A way to turn a slice's runs into rows."""
+    """A way to turn a slice's runs into rows. One may need only the last run in full."""
 
     rows: Callable[[Iterable[Run]], Iterator[tuple]]
     schema: pa.Schema
+    last_run_only: bool = False
 
 
 def apply(held: Holding | None, step: tuple) -> Holding | None:
@@ -74,16 +76,27 @@ def stream_slice(
     batches: Iterable[pa.RecordBatch], crossings: Crossings, report: Report
 ) -> Iterator[pa.RecordBatch]:
     """Pass a sorted slice through a report, holding one batch of input and of output at a time."""
-    rows = (row for batch in batches for row in _placed_steps(batch))
-    runs = (
-        Run(place, crossings.entering.get(place), place not in crossings.leaving, map(itemgetter(1), group))
-        for place, group in groupby(rows, key=itemgetter(0))
-    )
-    output = report.rows(runs)
+    if report.last_run_only:
+        batches = map(_first_row_and_last_run, batches)
+    output = report.rows(_runs(batches, crossings))
     while chunk := list(islice(output, _OUTPUT_BATCH_ROWS)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=report.schema)
 
 
+def _first_row_and_last_run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    in_last_run = pc.and_(*(pc.equal(batch[name], batch[name][-1]) for name in _KEY))
+    kept = in_last_run.to_numpy(zero_copy_only=False)
+    kept[0] = True
+    return batch.filter(kept)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], crossings: Crossings) -> Iterator[Run]:
+    rows = chain.from_iterable(map(_placed_steps, batches))
+    for place, group in groupby(rows, key=itemgetter(0)):
+        steps = map(itemgetter(1), group)
+        yield Run(place, crossings.entering.get(place), place not in crossings.leaving, steps)
+
+
 def _placed_steps(batch: pa.RecordBatch) -> Iterator[tuple[Place, tuple]]:
     columns = [
         column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
@@ -134,15 +147,13 @@ _LONG, _HUGE = pa.int64(), pa.decimal128(34, 0)
 _KEY = {"account_id": _LONG, "ticker": pa.string()}
 _TRADE = {**_KEY, "traded_at": _LONG, "trade_id": _LONG}
 _HOLDING = {"shares": _HUGE, "cost": _LONG, "applied": _LONG}
+_SALE = {"quantity": _LONG, "price": _LONG, "shares_before": _HUGE, "cost_before": _LONG}
 _PLACE = pa.struct({"slice_no": _LONG, **_KEY})
 
 # Each holding that ends in the slice, with its last trade.
 FINAL_HOLDINGS = Report(_final_holdings, pa.schema({**_TRADE, **_HOLDING}))
 # Each sale, with the holding that it met.
-SALES = Report(
-    _sales,
-    pa.schema({**_TRADE, "quantity": _LONG, "price": _LONG, "shares_before": _HUGE, "cost_before": _LONG}),
-)
+SALES = Report(_sales, pa.schema({**_TRADE, **_SALE}))
 # One row: how the slice's last holding ends, and how that end would move with its start.
 SLICE_END = Report(
     _slice_end,
@@ -156,4 +167,5 @@ SLICE_END = Report(
             "cost_memory": pa.float64(),
         }
     ),
+    last_run_only=True,
 )

@@ -27,9 +27,13 @@ _FROM_START = Window.unboundedPreceding
 class History:
     """Rows cut into consecutive slices of similar size.
 
-    Each method adds a column and returns a new History; `rows` holds the result.
+    `slices` holds them as stored, one sorted partition per slice. Each method computes a
+    column from the stored ones and returns a new History, whose `rows` include it:
+
+        History.of(trades, ["account_id"], ["traded_at"]).running_sum("spent", amount).rows
     """
 
+    slices: DataFrame
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
@@ -39,27 +43,34 @@ class History:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> History:
         """Cut rows into sorted partitions, at most as many as a shuffle has.
 
-        The cuts come from a sample, so the slices are checkpointed to keep them fixed. The
-        input partition is the last range key, which lets even identical rows be split.
+        Spark picks the cuts from a sample, so the slices are checkpointed to keep them fixed.
+        The input partition is the last range key, which lets even identical rows be split.
         """
-        sliced = checkpoint(
+        sliced = (
             rows.withColumn(SLICE, F.spark_partition_id())
             .repartitionByRange(*keys, *order, SLICE)
             .sortWithinPartitions(*keys, *order)
             .withColumn(SLICE, F.spark_partition_id())
         )
-        return cls(sliced, keys, order, sliced.rdd.getNumPartitions())
+        return cls._stored(sliced, keys, order)
+
+    @classmethod
+    def _stored(cls, sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> History:
+        slices = checkpoint(sliced)
+        count = max(slices.rdd.getNumPartitions(), 1)
+        # Left to itself a window would hash the slices, and put several into one task.
+        return cls(slices, slices.repartitionById(count, SLICE), keys, order, count)
 
     def where(self, condition: Column) -> History:
-        """Keep some rows; later methods see only those."""
-        return replace(self, rows=self.rows.where(condition))
+        """Store the rows that meet a condition; later methods see only those."""
+        return self._stored(self.rows.where(condition), self.keys, self.order)
 
     def running_sum(self, name: str, value: Column) -> History:
         """The sum of a non-null value up to and including each row."""
         return self._add(
             name,
             in_slice=F.sum(value).over(self._slice_rows.rowsBetween(_FROM_START, 0)),
-            summaries=self._summarize(self.rows, F.sum(value)),
+            summaries=self._summarize(self.slices, F.sum(value)),
             carry=F.sum(_SUMMARY).over(self._key_slices.rowsBetween(_FROM_START, -1)),
             with_carry=F.col(name) + F.col(_CARRY),
         )
@@ -69,7 +80,7 @@ class History:
         return self._add(
             name,
             in_slice=F.max(value).over(self._slice_rows.rowsBetween(_FROM_START, 0)),
-            summaries=self._summarize(self.rows, F.max(value)),
+            summaries=self._summarize(self.slices, F.max(value)),
             carry=F.max(_SUMMARY).over(self._key_slices.rowsBetween(_FROM_START, -1)),
             with_carry=F.greatest(name, _CARRY),
         )
@@ -79,7 +90,7 @@ class History:
         return self._add(
             name,
             in_slice=F.lag(value).over(self._slice_rows),
-            summaries=self._summarize(self.rows, F.max_by(value, F.struct(*self.order))),
+            summaries=self._summarize(self.slices, F.max_by(value, F.struct(*self.order))),
             carry=F.lag(_SUMMARY).over(self._key_slices),
             with_carry=F.coalesce(name, _CARRY),
         )
@@ -89,7 +100,7 @@ class History:
         return self._add(
             name,
             in_slice=F.lead(value).over(self._slice_rows),
-            summaries=self._summarize(self.rows, F.min_by(value, F.struct(*self.order))),
+            summaries=self._summarize(self.slices, F.min_by(value, F.struct(*self.order))),
             carry=F.lead(_SUMMARY).over(self._key_slices),
             with_carry=F.coalesce(name, _CARRY),
         )
@@ -97,7 +108,7 @@ class History:
     def trailing(self, name: str, value: Column, length: int) -> History:
         """An array of a non-null value over the last `length` rows, newest first."""
         reach = length - 1
-        tails = top_per_key(self.rows, [SLICE, *self.keys], descending(self.order), reach, "_age")
+        tails = top_per_key(self.slices, [SLICE, *self.keys], descending(self.order), reach, "_age")
         tail = F.sort_array(F.collect_list(F.struct("_age", value.alias("value"))))["value"]
         earlier_tails = F.collect_list(_SUMMARY).over(self._key_slices.rowsBetween(-reach, -1))
         return self._add(
@@ -123,7 +134,7 @@ class History:
         self, name: str, in_slice: Column, summaries: DataFrame, carry: Column, with_carry: Column
     ) -> History:
         rows = self.rows.withColumn(name, in_slice)
-        if self.slice_count <= 1:
+        if self.slice_count == 1:
             return replace(self, rows=rows)
         owner = F.struct(SLICE, *self.keys)
         carries = summaries.select(owner.alias("_owner"), carry.alias(_CARRY)).dropna()

@@ -84,7 +84,7 @@ def _steps(trades: DataFrame, opening: DataFrame | None) -> DataFrame:
 
 def _replay(steps: DataFrame, report: Report) -> DataFrame:
     history = History.of(steps, HOLDING_KEY, TRADE_ORDER)
-    slices = history.rows.select(SLICE, *steps.columns)
+    slices = history.slices.select(SLICE, *steps.columns)
     crossings = _settled_crossings(slices) if history.slice_count > 1 else Crossings({}, set())
     return _in_slices(slices, crossings, report)
 

@@ -25,7 +25,7 @@ class TradeBook:
 
     def open(self, silver_positions: DataFrame) -> None:
         """Start from the reported positions, unless the book has been opened before."""
-        if not self.positions.versions():
+        if not self.positions.exists():
             opening = silver_positions.dropna(subset=HOLDING_KEY).select(
                 *HOLDING_KEY,
                 F.col("shares_held").cast(UNROUNDED),
@@ -36,12 +36,12 @@ class TradeBook:
             self.positions.replace(opening)
 
     def book(self, trades: DataFrame, settled: DataFrame) -> None:
-        """Book the silver `trades` that are neither in the ledger nor `settled` before it began."""
+        """Book the silver `trades` whose id is neither in the ledger nor among those `settled`."""
         self._apply_last_posting()
         trades = materialize(trades)
         first_id, last_id = trades.agg(F.min("trade_id"), F.max("trade_id")).first()
         known = settled.where(F.col("trade_id").between(first_id, last_id)).select("trade_id")
-        known = known.union(self.ledger.lookup(trades).select("trade_id"))
+        known = known.union(self.ledger.lookup(trades).select("trade_id")).distinct()
         new = materialize(trades.join(known, "trade_id", "left_anti"))
 
         self.invalid.merge(new.where(~silver.is_valid_trade()))
@@ -53,7 +53,7 @@ class TradeBook:
 
     def _apply_last_posting(self) -> None:
         postings = self.ledger.versions()
-        if postings and postings[-1].label != self.positions.versions()[-1].label:
+        if postings and postings[-1].label != self.positions.last_label():
             trades = self.ledger.read_version(postings[-1])
             held = self.positions.lookup(trades.select(*HOLDING_KEY).distinct())
             moved = replay_holdings(trades, opening=held).where(F.isnotnull("shares_held"))

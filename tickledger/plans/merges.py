@@ -16,7 +16,6 @@ from tickledger.sources.versioned_table import VersionedTable
 from tickledger.workspace import materialize
 
 _LOG_POSITION = ["_kafka_partition", "_kafka_offset"]
-_THROUGH = "through_"
 
 
 def insert_new_trades(silver_trades: VersionedTable, increment: DataFrame) -> DataFrame:
@@ -37,27 +36,33 @@ class PositionMerge:
     """Keeps the silver positions table current between full rebuilds.
 
     That table forgets closed positions, so a late old version could reopen one. A second
-    table therefore remembers the newest version of every position, closed or not.
+    table therefore remembers the newest version of every position, closed or not. This
+    job's writes are labelled, so it notices when a rebuild has left the second table behind.
     """
 
+    _LABEL = "merged_"
+
     def __init__(self, silver_positions: VersionedTable):
         self.table = silver_positions
         self.newest = VersionedTable(
             silver_positions.spark, f"{silver_positions.location.path}_newest", silver.POSITION_KEY
         )
 
-    def start(self, bronze_positions: DataFrame) -> DataFrame:
-        """Build both tables from bronze, and return the silver positions."""
-        newest = self.newest.replace(silver.newest_positions(silver.position_versions(bronze_positions)))
-        return self.table.replace(silver.open_positions(newest))
+    def start(self, bronze_positions: DataFrame) -> None:
+        """Build both tables from bronze, unless this job was the last to write them."""
+        if not self.table.last_label().startswith(self._LABEL):
+            versions = silver.position_versions(bronze_positions)
+            newest = self.newest.replace(silver.newest_positions(versions))
+            self.table.replace(silver.open_positions(newest), self._label())
 
     def merge(self, increment: DataFrame) -> None:
         """Insert, update and delete positions as new bronze rows require."""
-        arrived = materialize(silver.newest_positions(silver.position_versions(increment)))
-        contenders = arrived.unionByName(self.newest.lookup(arrived))
-        winners = self.newest.merge(silver.newest_positions(contenders))
-        held = self.table.lookup(winners)
-        self.table.apply(compare(held, silver.open_positions(winners), silver.POSITION_KEY))
+        winners = self.newest.absorb(silver.position_versions(increment), silver.newest_positions)
+        held, wanted = self.table.lookup(winners), silver.open_positions(winners)
+        self.table.apply(compare(held, wanted, silver.POSITION_KEY), self._label())
+
+    def _label(self) -> str:
+        return f"{self._LABEL}{self.newest.versions()[-1].number}"
 
 
 class AccountReplica:
@@ -80,21 +85,29 @@ class AccountReplica:
         self.invalid = VersionedTable(spark, f"{path}/invalid", MESSAGE_ID, invalid_schema)
 
     def start(self, silver_accounts: DataFrame) -> None:
-        """Begin with these accounts, none of them changed yet."""
+        """Begin with these accounts, none of them changed yet, unless the replica exists."""
         untouched = {"last_op": F.lit(None).cast("string"), "last_lsn": F.lit(None).cast("bigint")}
-        self.table.replace(silver_accounts.withColumns(untouched))
+        if not self.table.exists():
+            self.table.replace(silver_accounts.withColumns(untouched))
 
     def merge(self, change_envelopes: DataFrame) -> None:
         """Apply the accounts topic's envelopes; invalid ones go to the table `invalid`."""
-        opened = materialize(envelopes.opened(change_envelopes.where(F.col("topic") == ACCOUNTS.topic)))
+        of_accounts = change_envelopes.where(F.col("topic") == ACCOUNTS.topic)
+        opened = materialize(envelopes.opened(of_accounts))
         self.invalid.merge(opened.where(is_rejected()))
+
         images = opened.where(is_usable()).select("image.*", "*").where(F.isnotnull("account_id"))
-        changes = silver.typed(images, ACCOUNTS).withColumnsRenamed({"op": "last_op", "lsn": "last_lsn"})
-        earlier = self.last_changes.lookup(changes)
-        contenders = changes.select(*earlier.columns).union(earlier)
-        winners = self.last_changes.merge(last_per_key(contenders, self.table.keys, self._CHANGE_ORDER))
+        changes = (
+            silver.typed(images, ACCOUNTS)
+            .withColumnsRenamed({"op": "last_op", "lsn": "last_lsn"})
+            .select(*self.last_changes.schema.names)
+        )
+        winners = self.last_changes.absorb(changes, self._last_per_account)
         self.table.merge(winners, delete=F.col("last_op") == DELETE)
 
+    def _last_per_account(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.table.keys, self._CHANGE_ORDER)
+
 
 class PriceAnalyticsBackfill:
     """Keeps gold price analytics current without reading old snapshots again.
@@ -104,29 +117,34 @@ class PriceAnalyticsBackfill:
     the table and its progress change together and no snapshot is added twice.
     """
 
+    _LABEL = "through_"
+
     def __init__(self, gold_price_analytics: VersionedTable):
         self.table = gold_price_analytics
 
     def start(self, bronze_prices: DataFrame, through: datetime) -> None:
-        """Build the table from the snapshots ingested up to and including an instant."""
-        covered = bronze_prices.where(F.col("_ingested_at") <= F.lit(through))
-        bars = gold.daily_bars(silver.market_prices(covered))
-        self.table.replace(gold.price_analytics(bars), f"{_THROUGH}{micros(through - EPOCH)}")
+        """Build the table from what was ingested by an instant, unless this job wrote it last."""
+        if not self.table.last_label().startswith(self._LABEL):
+            covered = bronze_prices.where(F.col("_ingested_at") <= F.lit(through))
+            analytics = gold.price_analytics(gold.daily_bars(silver.market_prices(covered)))
+            self.table.replace(analytics, f"{self._LABEL}{micros(through - EPOCH)}")
 
     def merge(self, bronze_prices: DataFrame) -> DataFrame:
         """Add the snapshots ingested since the last write, and return the rows that changed.
 
         While ingestion is running, read bronze `AsOf` an instant that it has flushed past.
         """
-        label = self.table.versions()[-1].label
-        if not label.startswith(_THROUGH):
+        label = self.table.last_label()
+        if not label.startswith(self._LABEL):
             raise ValueError("The table was last written by another job; start it again first")
-        since = int(label.removeprefix(_THROUGH))
+        since = int(label.removeprefix(self._LABEL))
         arrived = bronze_prices.where(F.col("_ingested_at") > F.timestamp_micros(F.lit(since)))
-        (through,) = arrived.agg(F.coalesce(F.max(F.unix_micros("_ingested_at")), F.lit(since))).first()
+        (through,) = arrived.agg(F.max(F.unix_micros("_ingested_at"))).first()
 
         stored, late = self.table.read(), gold.daily_bars(silver.market_prices(arrived))
         current = gold.price_analytics(gold.combined_bars(late.union(stored.select(*late.columns))))
-        changes = materialize(compare(stored, current, gold.BAR_KEY).where(F.col(MERGE_ACTION) != KEPT))
-        self.table.apply(changes, f"{_THROUGH}{through}")
+        compared = compare(stored, current, gold.BAR_KEY)
+        changes = materialize(compared.where(F.col(MERGE_ACTION) != KEPT))
+        if through is not None:
+            self.table.apply(changes, f"{self._LABEL}{through}")
         return changes

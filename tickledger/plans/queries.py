@@ -1,6 +1,9 @@
-"""Run one job of several steps over an extract, in a new output folder, and return its result."""
+"""Run one job of several steps over an extract, and return its result.
+
+A job keeps its tables under `output` and carries on from what it finds there. Without
+`output` it starts afresh in a new folder of the shared workspace.
+"""
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,89 +26,106 @@ from tickledger.sources.schemas import (
     TRADES,
     WATCHLIST,
 )
-from tickledger.sources.versioned_table import VersionedTable
+from tickledger.sources.versioned_table import Version, VersionedTable
 from tickledger.workspace import new_folder
 
 PREVIOUS_REFRESH = datetime(2025, 3, 20, 18, tzinfo=UTC)
+# Not `bronze`, so that loading an extract never takes over the names of the live tables.
+EXTRACT_NAMESPACE = "extract_bronze"
 
 
-def _new_table(spark: SparkSession, model: str) -> VersionedTable:
-    return Warehouse(spark, new_folder(spark, "models")).table(model)
+def _model_table(spark: SparkSession, model: str, output: str | None) -> VersionedTable:
+    return Warehouse(spark, output or new_folder(spark, "models")).table(model)
 
 
-def bronze_setup_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and load the bronze tables in a namespace of their own, and count each partition."""
-    bronze = BronzeLayer(spark, new_folder(spark, "bronze"))
-    bronze.set_up(f"bronze_{uuid.uuid4().hex}", Extract(spark, data_dir))
+def bronze_setup_and_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Create the bronze tables afresh, load the history, and count the rows of each partition."""
+    bronze = BronzeLayer(spark, output or new_folder(spark, "bronze"))
+    bronze.set_up(EXTRACT_NAMESPACE, Extract(spark, data_dir))
     return bronze.partition_counts()
 
 
-def hourly_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_model_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rebuild and test all models, and report each one's size and test results."""
-    extract = Extract(spark, data_dir)
-    return refresh.refresh_models(extract, extract.read(WATCHLIST), new_folder(spark, "models")).report
+    extract, output = Extract(spark, data_dir), output or new_folder(spark, "models")
+    return refresh.refresh_models(extract, extract.read(WATCHLIST), output).report
 
 
-def daily_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check bronze, then rebuild and test all models, and report the state of all twelve tables."""
-    extract = Extract(spark, data_dir)
-    return refresh.full_run(extract, extract.read(WATCHLIST), new_folder(spark, "models")).report
+    extract, output = Extract(spark, data_dir), output or new_folder(spark, "models")
+    return refresh.full_run(extract, extract.read(WATCHLIST), output).report
 
 
-def log_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_to_gold_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the waiting messages on top of bronze, and return the new account performance."""
-    extract = Extract(spark, data_dir)
-    models = refresh.catch_up(extract, extract.stream(TOPIC_MESSAGES), new_folder(spark, "lake"))
+    extract, output = Extract(spark, data_dir), output or new_folder(spark, "lake")
+    models = refresh.catch_up(extract, extract.stream(TOPIC_MESSAGES), output)
     return presented("gold_account_performance", models["gold_account_performance"])
 
 
-def silver_trades_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trades_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Silver trades after the waiting trades were merged in, each marked kept or inserted."""
-    extract, table = Extract(spark, data_dir), _new_table(spark, "silver_trades")
-    table.replace(Models(extract).silver_trades)
+    extract, table = Extract(spark, data_dir), _model_table(spark, "silver_trades", output)
+    if not table.exists():
+        table.replace(Models(extract).silver_trades)
     merges.insert_new_trades(table, logged_rows(extract.read(TOPIC_MESSAGES), TRADES))
+
+    def marked(version: Version) -> DataFrame:
+        action = KEPT if version.is_full else INSERTED
+        return table.read_version(version).withColumn(MERGE_ACTION, F.lit(action))
+
     # The merge only inserts, so the table is its versions end to end.
-    return stack(
-        table.read_version(version).withColumn(MERGE_ACTION, F.lit(KEPT if version.is_full else INSERTED))
-        for version in table.versions()
-    )
+    return stack(map(marked, table.versions()))
 
 
-def silver_positions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_positions_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the waiting position versions into silver, and report what became of each holding."""
     extract = Extract(spark, data_dir)
     bronze, waiting = extract.read(POSITIONS), logged_rows(extract.read(TOPIC_MESSAGES), POSITIONS)
-    job = merges.PositionMerge(_new_table(spark, "silver_positions"))
-    before = job.start(bronze)
+    job = merges.PositionMerge(_model_table(spark, "silver_positions", output))
+    job.start(bronze)
+    before = job.table.read()
     job.merge(merges.not_yet_in(bronze, waiting))
     shown = (*silver.POSITION_KEY, "position_id", "shares_held", "avg_buy_price", "last_updated")
     return compare(before, job.table.read().select(*shown), silver.POSITION_KEY)
 
 
 def price_analytics_backfill(
-    spark: SparkSession, data_dir: str, previous_refresh: datetime = PREVIOUS_REFRESH
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    previous_refresh: datetime = PREVIOUS_REFRESH,
 ) -> DataFrame:
     """The price analytics rows that snapshots ingested since a refresh have added or changed."""
     prices = Extract(spark, data_dir).read(MARKET_PRICES)
-    job = merges.PriceAnalyticsBackfill(_new_table(spark, "gold_price_analytics"))
+    job = merges.PriceAnalyticsBackfill(_model_table(spark, "gold_price_analytics", output))
     job.start(prices, previous_refresh)
     return job.merge(prices)
 
 
-def cdc_replica_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_replica_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accounts after the change envelopes were applied to a replica of silver accounts."""
     extract = Extract(spark, data_dir)
-    replica = merges.AccountReplica(spark, new_folder(spark, "replica"))
+    replica = merges.AccountReplica(spark, output or new_folder(spark, "replica"))
     replica.start(Models(extract).silver_accounts)
     replica.merge(extract.read(CHANGE_ENVELOPES))
     return replica.table.read()
 
 
-def trade_booking_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_booking_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All holdings after the waiting trades were booked on top of the reported positions."""
     extract = Extract(spark, data_dir)
-    book = TradeBook(spark, new_folder(spark, "book"))
+    book = TradeBook(spark, output or new_folder(spark, "book"))
     book.open(Models(extract).silver_positions)
     waiting = silver.trades(logged_rows(extract.read(TOPIC_MESSAGES), TRADES))
-    book.book(waiting, settled=Models(extract).silver_trades)
+    book.book(waiting, settled=silver.trade_deliveries(extract.read(TRADES)))
     return book.positions.read()

@@ -36,9 +36,7 @@ def refresh_models(bronze: BronzeSource, watchlist: DataFrame, output: str) -> R
     models = Warehouse(bronze.spark, output).rebuild(bronze)
     results = VersionedTable(bronze.spark, f"{output}/test_results")
     tests = results.replace(model_tests.run_tests(models, watchlist))
-    failed = model_tests.failed_tests(tests)
-    if failed:
-        log.error("%d model tests failed: %s", len(failed), "; ".join(failed))
+    passed = model_tests.all_passed(tests)
 
     sizes = stack(
         rows.agg(
@@ -51,7 +49,7 @@ def refresh_models(bronze: BronzeSource, watchlist: DataFrame, output: str) -> R
     tallies = tests.groupBy("model").agg(
         F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
     )
-    return Run(sizes.join(tallies, "model").withColumn("run_passed", F.lit(not failed)), not failed)
+    return Run(sizes.join(tallies, "model").withColumn("run_passed", F.lit(passed)), passed)
 
 
 def check_bronze(bronze: BronzeSource, as_of: datetime | None = None) -> Run:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, TimestampType
 from tickledger.functions.utc import micros, period_no, seconds_between
 from tickledger.models.silver import parsed_text
 from tickledger.operators.changes import stack
+from tickledger.operators.top_rows import top_per_key
 from tickledger.sources.extract import BronzeSource
 from tickledger.sources.schemas import ARRIVAL_ORDER, BRONZE_TABLES, BronzeTable
 from tickledger.sources.versioned_table import VersionedTable
@@ -55,8 +56,9 @@ def table_sizes(bronze: BronzeSource) -> DataFrame:
 def health(sizes: DataFrame) -> DataFrame:
     """Table sizes with their total, and whether every table holds data."""
     is_empty = F.col("row_count") == 0
+    table = F.struct("table_name", "row_count", is_empty.alias("is_empty"))
     overall = sizes.agg(
-        F.collect_list(F.struct("table_name", "row_count", is_empty.alias("is_empty"))).alias("each"),
+        F.collect_list(table).alias("each"),
         F.sum("row_count").alias("total_rows"),
         F.count("*").alias("tables_checked"),
         F.bool_and(~is_empty).alias("gate_passed"),
@@ -131,35 +133,38 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.count_if(~is_null).alias("distinct_count"),
         )
     )
-    declared = rows.sparkSession.range(1).select(F.inline(F.array(*columns)))
+    declared = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*columns)))
     profile = declared.join(counts, "column_no", "left").fillna(0)
     return profile.select(*declared.columns, *counts.columns[1:])
 
 
-def last_flushes(rows: DataFrame, count: int = 3, interval: timedelta = FLUSH_INTERVAL) -> DataFrame:
-    """A table's latest appends, taking the rows ingested in one flush interval as one append.
+def flush_history(
+    bronze: BronzeSource, tables: Iterable[BronzeTable] = BRONZE_TABLES, count: int = 3
+) -> DataFrame:
+    """The last `count` appends of each table, with the size that the table had after each.
 
-    The window runs over one row per interval, so its size follows the calendar, not the data.
+    The rows ingested in one flush interval are taken as one append. Numbers and sizes are
+    counted back from the table's totals, so only the listed appends are ever put in order.
     """
-    end = F.timestamp_micros((period_no("_ingested_at", interval) + 1) * micros(interval))
-    flushes = rows.groupBy("table_name", end.alias("written_at")).agg(F.count("*").alias("added_rows"))
-    table = Window.partitionBy("table_name")
-    in_order = table.orderBy("written_at")
-    numbered = flushes.select(
+    end = (period_no("_ingested_at", FLUSH_INTERVAL) + 1) * micros(FLUSH_INTERVAL)
+    flushes = (
+        per_table(bronze, lambda rows, _: rows.select("_ingested_at"), tables)
+        .groupBy("table_name", F.timestamp_micros(end).alias("written_at"))
+        .agg(F.count("*").alias("added_rows"))
+    )
+    totals = flushes.groupBy("table_name").agg(
+        F.count("*").alias("flushes"), F.sum("added_rows").alias("rows")
+    )
+    latest = top_per_key(flushes, ["table_name"], [F.desc("written_at")], count)
+    from_here_on = F.sum("added_rows").over(Window.partitionBy("table_name").orderBy("place"))
+    return latest.join(totals, "table_name").select(
         "table_name",
-        F.count("*").over(in_order).alias("flush_no"),
+        (F.col("flushes") - F.col("place") + 1).alias("flush_no"),
         "written_at",
         F.lit("append").alias("operation"),
         "added_rows",
-        F.sum("added_rows").over(in_order).alias("total_rows"),
-        F.count("*").over(table).alias("flushes"),
+        (F.col("rows") - from_here_on + F.col("added_rows")).alias("total_rows"),
     )
-    return numbered.where(F.col("flush_no") > F.col("flushes") - count).drop("flushes")
-
-
-def flush_history(bronze: BronzeSource, tables: Iterable[BronzeTable] = BRONZE_TABLES) -> DataFrame:
-    """The last three appends of each table, with the size that the table had after each."""
-    return last_flushes(per_table(bronze, lambda rows, _: rows.select("_ingested_at"), tables))
 
 
 def unreadable_values(bronze: BronzeSource) -> DataFrame:
@@ -173,7 +178,7 @@ def unreadable_values(bronze: BronzeSource) -> DataFrame:
             )
             for name, parsed in parsed_text(table).items()
         ]
-        return rows.select(*ARRIVAL_ORDER, F.inline(F.array(*cells))).where(F.isnotnull("raw_value"))
+        return rows.select(*ARRIVAL_ORDER, F.inline(F.array(*cells))).dropna(subset="raw_value")
 
     found = per_table(bronze, findings)
     return found.groupBy(*found.columns).agg(F.count("*").alias("copies"))

@@ -51,7 +51,8 @@ def offset_audit(bronze: BronzeSource) -> DataFrame:
 
 def _word_spans(offsets: DataFrame) -> DataFrame:
     base = F.shiftleft(F.shiftright("_kafka_offset", _WORD_BITS), _WORD_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("_kafka_offset") - base).cast("int"))
+    place = (F.col("_kafka_offset") - base).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
     words = offsets.groupBy(*_LOG_PARTITION, base.alias("base")).agg(
         F.bin(F.bit_or(bit)).alias("digits"), F.count("*").alias("row_count")
     )
@@ -98,7 +99,8 @@ def ingest_lag(bronze: BronzeSource, accuracy: int = 10_000) -> DataFrame:
         if table.has_operation:
             rows = rows.where(~F.col("_cdc_op").isin(SNAPSHOT, DELETE).eqNullSafe(True))
         lag = F.try_subtract(F.unix_micros("_ingested_at"), F.unix_micros(EVENT_TIMES[table]))
-        return typed(rows, table).select(utc_date("_ingested_at").alias("ingested_day"), lag.alias("lag"))
+        day = utc_date("_ingested_at")
+        return typed(rows, table).select(day.alias("ingested_day"), lag.alias("lag"))
 
     quantiles = F.percentile_approx("lag", [0.5, 0.99], accuracy)
     return (
@@ -116,9 +118,9 @@ def ingest_lag(bronze: BronzeSource, accuracy: int = 10_000) -> DataFrame:
 
 
 def schema_drift(log: DataFrame) -> DataFrame:
-    """Per topic, every field that is declared or sent, and how often it is there, null or absent."""
+    """Per topic, every field declared or sent, and how often it is there, null or absent."""
     usable = messages.screened(log).where(messages.is_usable())
-    entries = usable.select("topic", "kafka_ts", top_level_fields(F.col("msg_value")).alias("entries"))
+    entries = usable.withColumn("entries", top_level_fields(F.col("msg_value")))
     # Nearly all messages share a few shapes, so shapes are counted first and fields after.
     shapes = entries.groupBy(
         "topic",

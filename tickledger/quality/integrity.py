@@ -60,7 +60,9 @@ def unaccepted_values(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     return values.join(watchlist, (column == "ticker") & (value == F.col("ticker")), "left_anti")
 
 
-def constraint_violations(trades: DataFrame, positions: DataFrame, accounts: DataFrame) -> DataFrame:
+def constraint_violations(
+    trades: DataFrame, positions: DataFrame, accounts: DataFrame
+) -> DataFrame:
     """One row per silver record, column and rule that it breaks."""
     trade_checks = {
         ("trade_type", "not_allowed"): ~F.col("trade_type").isin(BUY, SELL),
@@ -86,12 +88,12 @@ def _violations(
         **checks,
     }
     outcomes = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule_name"), broken.alias("broken"))
-        for (name, rule), broken in rules.items()
+        F.struct(F.lit(name), F.lit(rule), broken) for (name, rule), broken in rules.items()
     ]
+    per_rule = F.inline(F.array(*outcomes)).alias("column_name", "rule_name", "broken")
     return (
         rows.where(F.greatest(*rules.values()))
-        .select(F.lit(model).alias("model"), F.col(record_id).alias("record_id"), F.inline(F.array(*outcomes)))
+        .select(F.lit(model).alias("model"), F.col(record_id).alias("record_id"), per_rule)
         .where("broken")
         .drop("broken")
     )
@@ -108,7 +110,11 @@ def orphan_rows(trades: DataFrame, positions: DataFrame, accounts: DataFrame) ->
         .union(mentions(positions, "silver_positions", "last_updated"))
         .where(F.isnotnull("account_id"))
         .groupBy("model", "account_id")
-        .agg(F.count("*").alias("row_count"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+        )
         .join(accounts, "account_id", "left_anti")
         .select("model", "account_id", "row_count", "first_at", "last_at")
     )

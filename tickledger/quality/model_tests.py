@@ -1,5 +1,6 @@
 """The column tests that every refresh runs on the silver and gold models."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tickledger.operators.changes import stack
 from tickledger.quality.integrity import unaccepted_values
 
+log = logging.getLogger(__name__)
+
 # The declared tests: which columns of which model may not be null, or may not repeat.
 NOT_NULL = {
     "silver_trades": ("trade_id", "account_id", "ticker", "trade_type", "price", "traded_at"),
@@ -34,10 +37,12 @@ def run_tests(models: Mapping[str, DataFrame], watchlist: DataFrame) -> DataFram
     return stack(outcomes).withColumn("passed", F.col("failures") == 0)
 
 
-def failed_tests(report: DataFrame) -> list[str]:
-    """The tests of a report that failed, like 'silver_trades.price not_null (3)'."""
-    failed = report.where(~F.col("passed")).collect()
-    return sorted(f"{t.model}.{t.column_name} {t.test_name} ({t.failures})" for t in failed)
+def all_passed(report: DataFrame) -> bool:
+    """Whether every test of a report passed. Each one that failed is logged as an error."""
+    failed = sorted(report.where(~F.col("passed")).collect())
+    for model, column, test, failures, _ in failed:
+        log.error("%s.%s fails %s with %d findings", model, column, test, failures)
+    return not failed
 
 
 def _outcomes(rows: DataFrame, model: str, test: str, failures: Mapping[str, Column]) -> DataFrame:
@@ -58,4 +63,5 @@ def _unique(rows: DataFrame, model: str, name: str) -> DataFrame:
 
 def _accepted_values(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     counts = {name: F.count_if(F.col("column_name") == name) for name in ("ticker", "trade_type")}
-    return _outcomes(unaccepted_values(trades, watchlist), "silver_trades", "accepted_values", counts)
+    unaccepted = unaccepted_values(trades, watchlist)
+    return _outcomes(unaccepted, "silver_trades", "accepted_values", counts)

@@ -48,7 +48,8 @@ def flush_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store and list the bronze values that cannot be typed."""
-    return bronze.quarantine_unreadable(Extract(spark, data_dir), new_folder(spark, "quarantine"), strict)
+    quarantine = new_folder(spark, "quarantine")
+    return bronze.quarantine_unreadable(Extract(spark, data_dir), quarantine, strict)
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     models = Warehouse(spark, new_folder(spark, "models")).rebuild(extract)
     report = materialize(model_tests.run_tests(models, extract.read(WATCHLIST)))
-    if failed := model_tests.failed_tests(report):
-        log.error("%d model tests failed: %s", len(failed), "; ".join(failed))
+    if not model_tests.all_passed(report):
+        log.error("The models did not pass their tests")
     return report
 
 
@@ -100,4 +101,6 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and positions of unknown accounts, counted per account."""
     models = Models.of_extract(spark, data_dir)
-    return integrity.orphan_rows(models.silver_trades, models.silver_positions, models.silver_accounts)
+    return integrity.orphan_rows(
+        models.silver_trades, models.silver_positions, models.silver_accounts
+    )

@@ -46,7 +46,8 @@ def validate(bronze: Extract | BronzeLayer) -> DataFrame:
 
 def sample_rows(rows: DataFrame) -> DataFrame:
     """Any few rows, without their place in the log."""
-    return rows.drop(*(name for name in rows.columns if name.startswith("_kafka"))).limit(SAMPLE_ROWS)
+    shown = [name for name in rows.columns if not name.startswith("_kafka")]
+    return rows.select(*shown).limit(SAMPLE_ROWS)
 
 
 def _inspect(bronze: Extract | BronzeLayer, table: BronzeTable) -> DataFrame:
@@ -57,7 +58,8 @@ def _inspect(bronze: Extract | BronzeLayer, table: BronzeTable) -> DataFrame:
         return findings
     except Exception as error:
         log.error("%s could not be validated: %s", table.full_name, error)
-        unknown = dict.fromkeys(("row_count", "column_count", "null_count"), F.lit(None).cast("bigint"))
+        counts = ("row_count", "column_count", "null_count")
+        unknown = dict.fromkeys(counts, F.lit(None).cast("bigint"))
         outline = _column_checks(bronze.spark.range(0), table)
         return outline.withColumns({**unknown, "status": F.lit("error")})
 

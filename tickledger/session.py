@@ -1,5 +1,6 @@
 """Building a Spark session, and running work inside one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = threading.RLock()
+
 # These make the jobs faster or tidier. No result depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,19 +38,17 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then put the caller's own back."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short block, apply those settings that the caller has not chosen."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
                 spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 @contextmanager

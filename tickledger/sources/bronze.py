@@ -7,9 +7,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from tickledger.functions.utc import utc_date
+from tickledger.functions.utc import iso_text, utc_date
 from tickledger.operators.changes import stack
 from tickledger.session import side_by_side
 from tickledger.sources import catalog
@@ -22,6 +22,7 @@ from tickledger.sources.schemas import (
     MARKET_PRICES,
     POSITIONS,
     STRING,
+    TIMESTAMP,
     TRADES,
     BronzeTable,
     struct_of,
@@ -51,6 +52,26 @@ def ticker_key(ticker: Column) -> Column:
     return F.when(ticker.rlike(r"^[A-Z0-9.-]{1,31}\z"), ticker).otherwise(F.md5(ticker))
 
 
+def conformed(rows: DataFrame, table: BronzeTable) -> DataFrame:
+    """Rows in a table's declared columns: others are dropped, and missing ones are null.
+
+    Typed values take the form that the feeds send: decimals and flags become text, and
+    instants become ISO text or epoch microseconds.
+    """
+    given = {field.name: field.dataType for field in rows.schema}
+
+    def value(field: StructField) -> Column | str:
+        if given.get(field.name) == field.dataType:
+            return field.name
+        if given.get(field.name) == TIMESTAMP:
+            encode = iso_text if field.dataType == STRING else F.unix_micros
+            return encode(field.name).alias(field.name)
+        source = F.col(field.name) if field.name in given else F.lit(None)
+        return source.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(value, table.schema))
+
+
 class BronzeLayer:
     """The four bronze tables under one folder."""
 
@@ -79,7 +100,7 @@ class BronzeLayer:
         partitions = {INGESTED_DAY: utc_date("_ingested_at")}
         if TICKER_KEY in self.layout[table]:
             partitions[TICKER_KEY] = ticker_key(F.col("ticker"))
-        self.table(table).append(rows.withColumns(partitions), batch)
+        self.table(table).append(conformed(rows, table).withColumns(partitions), batch)
 
     def load(self, history: BronzeSource) -> None:
         """Copy captured history into the four tables. A finished load is not repeated."""

@@ -12,7 +12,7 @@ def create_namespace(spark: SparkSession, namespace: str, path: str) -> None:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Forget an external table if it exists. A managed one would lose its files, so it is refused."""
+    """Forget an external table, if any. A managed one would lose its files, so it is refused."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; choose another namespace")

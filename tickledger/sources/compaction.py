@@ -57,21 +57,28 @@ def compact(
         _rewrite(table, wanted, due, staging)
         _verify(table, list(due), staging)
         _exchange_verified_days(table)
-    counts_before = files.groupBy(INGESTED_DAY).agg(F.count("*").alias("files_before"))
-    counts_after = data_files(table, before).groupBy(INGESTED_DAY).agg(F.count("*").alias("files_after"))
-    return counts_before.join(counts_after, INGESTED_DAY)
+    counts_after = _files_per_day(data_files(table, before), "files_after")
+    return _files_per_day(files, "files_before").join(counts_after, INGESTED_DAY)
 
 
-def _rewrite(table: AppendTable, wanted: DataFrame, due: dict[date, int], staging: Location) -> None:
+def _files_per_day(files: DataFrame, name: str) -> DataFrame:
+    return files.groupBy(INGESTED_DAY).agg(F.count("*").alias(name))
+
+
+def _rewrite(
+    table: AppendTable, wanted: DataFrame, due: dict[date, int], staging: Location
+) -> None:
     """Write one file per partition and share. A large day has many shares, so many tasks."""
     rows = table.read_with_batches().where(F.col(INGESTED_DAY).isin(list(due)))
     rows = rows.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     partition = F.struct(*table.partition_by)
     shares = materialize(wanted.select(partition.alias("_partition"), "_wanted"))
     tasks = max(sum(due.values()), table.spark.sparkContext.defaultParallelism)
+    # A partition's shares go to consecutive tasks, so no two of them end up in one file.
+    task = F.pmod(F.hash(partition) + F.pmod("_origin", "_wanted"), F.lit(tasks))
     (
         rows.join(shares, partition == F.col("_partition"))
-        .repartition(tasks, *table.partition_by, F.pmod("_origin", "_wanted"))
+        .repartitionById(tasks, task.cast("int"))
         .select(*table.stored_schema.names)
         .sortWithinPartitions(*table.partition_by, "_ingested_at")
         .write.partitionBy(*table.partition_by)
@@ -81,7 +88,8 @@ def _rewrite(table: AppendTable, wanted: DataFrame, due: dict[date, int], stagin
 
 def _verify(table: AppendTable, days: list[date], staging: Location) -> None:
     def rows_per_day(rows: DataFrame) -> dict[date, int]:
-        return dict(rows.where(F.col(INGESTED_DAY).isin(days)).groupBy(INGESTED_DAY).count().collect())
+        counts = rows.where(F.col(INGESTED_DAY).isin(days)).groupBy(INGESTED_DAY).count()
+        return dict(counts.collect())
 
     rewritten = rows_per_day(table.spark.read.schema(table.stored_schema).parquet(staging.path))
     current = rows_per_day(table.read())

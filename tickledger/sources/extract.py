@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickledger.sources.files import Location
 from tickledger.sources.schemas import BronzeTable, Table
 
+QUOTE_FRAMES = "quote_frames"
 # A backlog is worked off in micro-batches of about this size.
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -36,9 +37,13 @@ class Extract:
         """A table with the columns that its files really have."""
         return self.spark.read.parquet(self._path(table.full_name))
 
+    def quote_table(self) -> Table:
+        """The table of wide quote downloads. Its own schema says which tickers they cover."""
+        return Table(QUOTE_FRAMES, self.quote_frames().schema)
+
     def quote_frames(self) -> DataFrame:
-        """The wide quote downloads. Their own schema says which tickers they cover."""
-        return self.spark.read.parquet(self._path("quote_frames"))
+        """The wide quote downloads."""
+        return self.spark.read.parquet(self._path(QUOTE_FRAMES))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream from its first row, picking up files that are added later."""

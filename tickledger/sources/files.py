@@ -5,6 +5,7 @@ Nothing here deletes. Data that a job supersedes is kept, for a retention policy
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,28 +13,31 @@ from pyspark.sql.types import StructType
 REPLACED = "_replaced"
 
 
+def hadoop_handles(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 class Location:
     """A file or folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._hadoop_path = hadoop_handles(spark, self.path)
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether anything is stored here."""
         return self._fs.exists(self._hadoop_path)
 
     def is_folder(self) -> bool:
+        """Whether this existing path is a folder."""
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
-
     def names(self) -> list[str]:
         """The names of this folder's entries, sorted; none if it does not exist."""
         entries = self._fs.listStatus(self._hadoop_path) if self.exists() else []

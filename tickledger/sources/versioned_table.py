@@ -6,7 +6,7 @@ changed ones, which readers lay over the last full version. A table has one writ
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tickledger.operators.changes import DELETED, KEPT, MERGE_ACTION, with_keys_in, without_keys_in
 from tickledger.operators.top_rows import last_per_key
+from tickledger.session import cached
 from tickledger.sources.files import Location, no_rows
 
 # Readers never have more change versions than this to lay over the full one.
@@ -45,27 +46,33 @@ class VersionedTable:
         self.keys = tuple(keys)
         self._schema = StructType.fromDDL(schema) if schema else None
 
-    def versions(self, before: str | None = None) -> list[Version]:
-        """The last full version and the changes since, oldest first.
-
-        With `before`, the table is taken as it stood before the merge of that label.
-        """
+    def versions(self) -> list[Version]:
+        """The last full version and the changes since, oldest first."""
         live = []
         for version in reversed(self._folders()):
             if Location(self.spark, f"{version.path}/_SUCCESS").exists():
-                live = [] if version.label == before else [version, *live]
-                if live and version.is_full:
+                live.insert(0, version)
+                if version.is_full:
                     break
         return live
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self.versions())
+
+    def last_label(self) -> str:
+        """The label of the last finished write; empty if there is none."""
+        versions = self.versions()
+        return versions[-1].label if versions else ""
+
     def superseded(self) -> list[str]:
         """The folders that readers no longer need, for a retention job to expire."""
         live = self.versions()
         return [old.path for old in self._folders() if live and old.number < live[0].number]
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table's rows. Only the changes are shuffled while they are small."""
-        versions = self.versions(before)
+        versions = self.versions()
         full = self._scan([version for version in versions if version.is_full])
         changes = [version for version in versions if not version.is_full]
         if not changes:
@@ -78,13 +85,13 @@ class VersionedTable:
         """The rows that one write inserted or updated."""
         return self._visible(self._scan([version]))
 
-    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match `wanted` on the key columns it has, which start with the first.
 
         The range of the first key is pushed into the scan, which skips old files when keys
         grow with time.
         """
-        versions = self.versions(before)
+        versions = self.versions()
         rows = self._scan(versions)
         if versions:
             shared = [key for key in self.keys if key in wanted.columns]
@@ -111,7 +118,8 @@ class VersionedTable:
         if label and versions and versions[-1].label == label:
             return self.read_version(versions[-1])
         if len(versions) > MAX_CHANGE_VERSIONS:
-            self.replace(self.read(), versions[-1].label)
+            # Files that each hold a range of keys let `lookup` go on skipping most of them.
+            self.replace(self.read().orderBy(*self.keys), versions[-1].label)
         version = self._next_version(is_full=False, label=label)
         rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
@@ -120,6 +128,19 @@ class VersionedTable:
         ).write.parquet(version.path)
         return self.read_version(version)
 
+    def absorb(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> DataFrame:
+        """Combine new rows with the stored rows of their keys, and merge the outcome.
+
+        `combine` leaves one row per key, and must accept its own output as input.
+        """
+        new = combine(rows)
+        if not self.exists():
+            return self.merge(new, label)
+        with cached(new):
+            return self.merge(combine(new.unionByName(self.lookup(new))), label)
+
     def apply(self, compared: DataFrame, label: str = "") -> DataFrame:
         """Merge the outcome of `compare`: its inserts, updates and deletes."""
         action = F.col(MERGE_ACTION)

@@ -5,38 +5,42 @@ so a batch costs what its own rows cost, whatever the size of the table or of a
 By default nothing is dropped for lateness, and state is therefore never evicted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.functions.utc import utc_date
 from tickledger.ingest import messages
 from tickledger.models import gold, silver
-from tickledger.sources.schemas import ARRIVAL_ORDER, DELETE
+from tickledger.sources.schemas import (
+    ACCOUNTS,
+    ARRIVAL_ORDER,
+    DELETE,
+    MARKET_PRICES,
+    TOPIC_MESSAGES,
+)
 from tickledger.streaming.job import TableJob
 
 ALERT_PERCENT = 1
 
 
-class TradeDedup(TableJob):
-    """Each trade once, as first ingested, with the number of times it was delivered."""
+class AggregationJob(TableJob):
+    """A job whose table mirrors the rows of a streaming aggregation."""
 
-    name = "trades"
-    keys = ("trade_id",)
-    schema = f"{silver.TRADE_SCHEMA}, deliveries bigint"
+    def write(self, rows: DataFrame, batch: str) -> None:
+        if self.table.last_label() == batch:
+            # The merge will skip a repeat, but Spark saves its state only by computing the rows.
+            rows.write.format("noop").mode("append").save()
+        self.table.merge(rows, batch, delete=self.is_deleted())
 
-    def prepare(self, bronze_trades: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct(*silver.TRADE_COLUMNS), F.struct(*ARRIVAL_ORDER))
-        return (
-            silver.trade_deliveries(bronze_trades)
-            .groupBy("trade_id")
-            .agg(first.alias("first"), F.count("*").alias("deliveries"))
-            .select("first.*", "deliveries")
-        )
+    def is_deleted(self) -> Column:
+        """Whether an updated row takes its key out of the table."""
+        return F.lit(False)
 
 
-class AccountUpsert(TableJob):
+class AccountUpsert(AggregationJob):
     """Current accounts. The state remembers a delete, so an older change cannot undo it."""
 
+    inputs = (ACCOUNTS,)
     name = "accounts"
     keys = ("account_id",)
     schema = """
@@ -52,13 +56,14 @@ class AccountUpsert(TableJob):
             .select("last.*")
         )
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        self.table.merge(rows, batch, delete=F.col("_cdc_op") == DELETE)
+    def is_deleted(self) -> Column:
+        return F.col("_cdc_op") == DELETE
 
 
-class DailyBars(TableJob):
+class DailyBars(AggregationJob):
     """Daily price bars by event time, counting the snapshots that arrived on a later day."""
 
+    inputs = (MARKET_PRICES,)
     name = "daily_bars"
     keys = gold.BAR_KEY
     schema = """
@@ -89,9 +94,10 @@ class DailyBars(TableJob):
         )
 
 
-class IngestMonitor(TableJob):
+class IngestMonitor(AggregationJob):
     """Throughput and rejects per topic, in hour-long windows that start every quarter hour."""
 
+    inputs = (TOPIC_MESSAGES,)
     name = "ingest_windows"
     keys = ("topic", "window_start")
     schema = """

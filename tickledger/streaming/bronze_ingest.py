@@ -14,6 +14,7 @@ from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.schemas import (
     BIGINT,
     BRONZE_TABLES,
+    CHANGE_ENVELOPES,
     STRING,
     TOPIC_MESSAGES,
     BronzeTable,
@@ -38,6 +39,8 @@ class BronzeIngest(StreamJob):
     each batch took from each partition.
     """
 
+    inputs = (TOPIC_MESSAGES,)
+
     def __init__(
         self,
         bronze: BronzeLayer,
@@ -101,6 +104,8 @@ class BronzeIngest(StreamJob):
 class EnvelopeUnwrap(StreamJob):
     """Flattens a stream of change envelopes. The output folder is an extract for BronzeIngest."""
 
+    inputs = (CHANGE_ENVELOPES,)
+
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         super().__init__(spark, output, progress)
         self.flat = AppendTable(

@@ -6,7 +6,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickledger.session import session_settings
+from tickledger.session import default_settings
+from tickledger.sources.schemas import Table
 from tickledger.sources.versioned_table import VersionedTable
 
 FLUSH_SECONDS = 30
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,6 +30,9 @@ class StreamJob(ABC):
     every input row has its effect exactly once.
     """
 
+    # The tables whose streams the job takes, in the order that `prepare` does.
+    inputs: tuple[Table, ...]
+
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         self.spark = spark
         self.output = str(output).rstrip("/")
@@ -70,7 +75,7 @@ class StreamJob(ABC):
             .foreachBatch(self._write_named)
             .trigger(**trigger)
         )
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def _write_named(self, rows: DataFrame, batch_id: int) -> None:
@@ -90,9 +95,6 @@ class TableJob(StreamJob):
         super().__init__(spark, output, progress)
         self.table = VersionedTable(spark, f"{self.output}/{self.name}", self.keys, self.schema)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        self.table.merge(rows, batch)
-
     def result(self) -> DataFrame:
         """The table after the batches written so far."""
         return self.table.read()

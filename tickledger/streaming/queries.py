@@ -9,26 +9,26 @@ from tickledger.sources.extract import Extract
 from tickledger.sources.schemas import (
     ACCOUNTS,
     CHANGE_ENVELOPES,
+    CHANGE_TABLES,
     MARKET_PRICES,
     POSITIONS,
     TOPIC_MESSAGES,
     TRADES,
     BronzeTable,
-    Table,
 )
-from tickledger.streaming.aggregates import AccountUpsert, DailyBars, IngestMonitor, TradeDedup
+from tickledger.streaming.aggregates import AccountUpsert, DailyBars, IngestMonitor
 from tickledger.streaming.bronze_ingest import BronzeIngest, EnvelopeUnwrap
 from tickledger.streaming.job import TableJob
-from tickledger.streaming.trades import Positions, TradeQuoteWindows, TradingSessions
+from tickledger.streaming.trades import Positions, TradeDedup, TradeQuoteWindows, TradingSessions
 from tickledger.streaming.valuation import PortfolioValue, PriceBoard
 from tickledger.workspace import new_folder
 
 
 def _drained(
-    spark: SparkSession, data_dir: str, job_type: type[TableJob], *inputs: Table, **arguments
+    spark: SparkSession, data_dir: str, job_type: type[TableJob], **fixed_tables: DataFrame
 ) -> DataFrame:
-    job = job_type(spark, new_folder(spark, job_type.name), **arguments)
-    job.drain(*map(Extract(spark, data_dir).stream, inputs))
+    job = job_type(spark, new_folder(spark, job_type.name), **fixed_tables)
+    job.drain(*map(Extract(spark, data_dir).stream, job.inputs))
     return job.result()
 
 
@@ -72,47 +72,56 @@ def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.flat_rows(job.flat.read())
 
 
+def change_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take raw change envelopes all the way into bronze, and account for the flattened ones."""
+    unwrap = EnvelopeUnwrap(spark, new_folder(spark, "unwrapped"))
+    unwrap.drain(Extract(spark, data_dir).stream(CHANGE_ENVELOPES))
+    ingest = BronzeIngest(BronzeLayer(spark, new_folder(spark, "bronze")), tables=CHANGE_TABLES)
+    ingest.drain(Extract(spark, unwrap.output).stream(TOPIC_MESSAGES))
+    return ingest.accounting()
+
+
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver trades kept from an at-least-once stream, with each trade's deliveries."""
-    return _drained(spark, data_dir, TradeDedup, TRADES)
+    return _drained(spark, data_dir, TradeDedup)
 
 
 def stream_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that exist after the stream of account changes."""
-    return _drained(spark, data_dir, AccountUpsert, ACCOUNTS)
+    return _drained(spark, data_dir, AccountUpsert)
 
 
 def stream_daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars kept from the stream of snapshots, late ones included."""
-    return _drained(spark, data_dir, DailyBars, MARKET_PRICES)
+    return _drained(spark, data_dir, DailyBars)
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-window message counts per topic, alerting where too many are rejected."""
-    return _drained(spark, data_dir, IngestMonitor, TOPIC_MESSAGES)
+    return _drained(spark, data_dir, IngestMonitor)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price board after the price topic's messages."""
-    return _drained(spark, data_dir, PriceBoard, TOPIC_MESSAGES)
+    return _drained(spark, data_dir, PriceBoard)
 
 
 def stream_portfolio_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account values kept from the streams of position versions and prices."""
     accounts = Models.of_extract(spark, data_dir).silver_accounts
-    return _drained(spark, data_dir, PortfolioValue, POSITIONS, MARKET_PRICES, accounts=accounts)
+    return _drained(spark, data_dir, PortfolioValue, accounts=accounts)
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdings and average cost kept from the stream of trades."""
-    return _drained(spark, data_dir, Positions, TRADES)
+    return _drained(spark, data_dir, Positions)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's trading sessions, kept from the stream of trades."""
-    return _drained(spark, data_dir, TradingSessions, TRADES)
+    return _drained(spark, data_dir, TradingSessions)
 
 
 def stream_trade_quote_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a ticker traded, flagged where trade prices strayed from the quotes."""
-    return _drained(spark, data_dir, TradeQuoteWindows, TRADES, MARKET_PRICES)
+    return _drained(spark, data_dir, TradeQuoteWindows)

@@ -15,7 +15,14 @@ from tickledger.models.sql import (
     SILVER_TRADES,
     VALID_TRADES,
 )
-from tickledger.sources.schemas import ACCOUNTS, BIGINT, MARKET_PRICES, POSITIONS, TRADES
+from tickledger.sources.schemas import (
+    ACCOUNTS,
+    BIGINT,
+    CHANGE_TABLES,
+    MARKET_PRICES,
+    POSITIONS,
+    TRADES,
+)
 
 BRONZE_INGEST_STREAM = f"""
 SELECT split_part(topic, '.', -1) AS table_name, kafka_partition, count(*) AS messages,
@@ -36,6 +43,15 @@ SELECT topic, kafka_partition, kafka_offset, msg_value IS NULL AS tombstone, op,
 FROM ({OPENED_ENVELOPES}) WHERE reason IS NULL
 """
 
+CHANGE_FEED_INGEST = f"""
+SELECT split_part(topic, '.', -1) AS table_name, kafka_partition, count(*) AS messages,
+    count(msg_value) AS rows_written, messages - rows_written AS tombstones,
+    0::BIGINT AS rejected, max(kafka_offset) + 1 AS next_offset
+FROM ({OPENED_ENVELOPES})
+WHERE reason IS NULL AND topic IN {tuple(table.topic for table in CHANGE_TABLES)}
+GROUP BY topic, kafka_partition
+"""
+
 STREAM_TRADE_DEDUP = f"""
 SELECT * FROM ({SILVER_TRADES}) JOIN (
     SELECT trade_id, count(*) AS deliveries FROM bronze_trades

@@ -6,7 +6,6 @@ reduced to the trades that it adds to the ledger and the versions that it withdr
 the holdings, sessions or hours that those touch are worked on.
 """
 
-from abc import abstractmethod
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from tickledger.operators.changes import compare, with_keys_in, without_keys_in
 from tickledger.operators.replay import HOLDING_KEY, TRADE_ORDER, replay_holdings
 from tickledger.operators.top_rows import first_per_key
 from tickledger.session import cached
-from tickledger.sources.schemas import ARRIVAL_ORDER, TRADES
+from tickledger.sources.schemas import ARRIVAL_ORDER, MARKET_PRICES, TRADES
 from tickledger.sources.versioned_table import VersionedTable
 from tickledger.streaming.job import TableJob
 
@@ -31,9 +30,44 @@ _LEDGER_SCHEMA = f"""
     replaces struct<{silver.TRADE_FIELDS}>"""
 
 
+class TradeDedup(TableJob):
+    """Each trade once, as first ingested, with the number of times it was delivered.
+
+    A repeat may come at any time, so nothing can be forgotten. The table itself is therefore
+    the memory; a state store would have to hold a second copy of every trade for ever.
+    """
+
+    inputs = (TRADES,)
+    name = "trades"
+    keys = ("trade_id",)
+    schema = f"""
+        {silver.TRADE_SCHEMA}, deliveries bigint, _kafka_partition bigint, _kafka_offset bigint"""
+
+    def prepare(self, bronze_trades: DataFrame) -> DataFrame:
+        deliveries = silver.trade_deliveries(bronze_trades).withColumn("deliveries", F.lit(1))
+        return deliveries.select(*self.table.schema.names)
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        self.table.absorb(rows, self._first_deliveries, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(*silver.TRADE_COLUMNS, "deliveries")
+
+    @staticmethod
+    def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+        values = deliveries.drop("trade_id", "deliveries", *ARRIVAL_ORDER).columns
+        trades = deliveries.groupBy("trade_id").agg(
+            F.min(F.struct(*ARRIVAL_ORDER, *values)).alias("first"),
+            F.sum("deliveries").alias("deliveries"),
+        )
+        return trades.select("trade_id", "first.*", "deliveries")
+
+
 class LedgerJob(TableJob):
     """A job that follows the changes to the set of trades in force."""
 
+    inputs = (TRADES,)
+
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         super().__init__(spark, output, progress)
         self.ledger = VersionedTable(spark, f"{self.output}/ledger", ["trade_id"], _LEDGER_SCHEMA)
@@ -41,16 +75,16 @@ class LedgerJob(TableJob):
     def prepare(self, bronze_trades: DataFrame) -> DataFrame:
         return silver.trade_deliveries(bronze_trades).select(*TRADES.payload.names, *ARRIVAL_ORDER)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            entries = self._enter(rows.where(F.isnotnull("trade_id")), batch)
-            added = entries.select(*TRADES.payload.names)
-            withdrawn = entries.where(F.isnotnull("replaces")).select("replaces.*")
-            self.update(added, withdrawn, rows, batch)
-
-    @abstractmethod
-    def update(self, added: DataFrame, withdrawn: DataFrame, rows: DataFrame, batch: str) -> None:
-        """Bring the table in line with what the batch `rows` did to the ledger."""
+    def enter(self, deliveries: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+        """Put a batch into the ledger, and return the trades that it added and withdrew."""
+        offered = first_per_key(deliveries, ["trade_id"], ARRIVAL_ORDER)
+        if self.ledger.exists():
+            with cached(offered):
+                entries = self.ledger.merge(self._prevailing(offered), batch)
+        else:
+            entries = self.ledger.merge(offered.withColumn("replaces", F.lit(None)), batch)
+        withdrawn = entries.where(F.isnotnull("replaces.trade_id")).select("replaces.*")
+        return entries.select(*TRADES.payload.names), withdrawn
 
     def trades_to_apply(self, added: DataFrame, rebuilt: DataFrame) -> DataFrame:
         """The added trades, but all trades in force for the keys listed in `rebuilt`."""
@@ -59,14 +93,14 @@ class LedgerJob(TableJob):
         history = with_keys_in(self.ledger.read(), rebuilt, rebuilt.columns).select(*added.columns)
         return without_keys_in(added, rebuilt, rebuilt.columns).unionByName(history)
 
-    def _enter(self, deliveries: DataFrame, batch: str) -> DataFrame:
+    def _prevailing(self, offered: DataFrame) -> DataFrame:
+        """The offered trades that are new, or that arrived before the version in force."""
         arrival = F.struct(*ARRIVAL_ORDER)
-        in_force = self.ledger.lookup(deliveries, before=batch).select(
+        in_force = self.ledger.lookup(offered).select(
             "trade_id", arrival.alias("since"), F.struct(*TRADES.payload.names).alias("replaces")
         )
-        offered = first_per_key(deliveries, ["trade_id"], ARRIVAL_ORDER)
         prevails = F.isnull("since") | (arrival < F.col("since"))
-        return self.ledger.merge(offered.join(in_force, "trade_id", "left").where(prevails), batch)
+        return offered.join(in_force, "trade_id", "left").where(prevails)
 
 
 class Positions(LedgerJob):
@@ -82,24 +116,32 @@ class Positions(LedgerJob):
         account_id bigint, ticker string, shares_held decimal(38,4), avg_buy_price decimal(18,4),
         last_updated timestamp, trades_applied bigint, last_trade_id bigint"""
 
-    def update(self, added: DataFrame, withdrawn: DataFrame, rows: DataFrame, batch: str) -> None:
-        added = silver.valid_trades(added)
-        corrected = silver.valid_trades(withdrawn).select(*HOLDING_KEY)
-        touched = added.select(*HOLDING_KEY).union(corrected).distinct()
-        stored = self.table.lookup(touched, before=batch)
-
-        earliest = added.groupBy(*HOLDING_KEY).agg(F.min(F.struct(*TRADE_ORDER)).alias("earliest"))
-        last = F.struct(F.col("last_updated").alias("traded_at"), F.col("last_trade_id").alias("trade_id"))
-        late = stored.join(earliest, list(HOLDING_KEY)).where(F.col("earliest") < last)
-        with cached(stored), cached(late.select(*HOLDING_KEY).union(corrected).distinct()) as rebuilt:
-            opening = without_keys_in(stored, rebuilt, HOLDING_KEY).where(F.isnotnull("shares_held"))
-            holdings = replay_holdings(self.trades_to_apply(added, rebuilt), opening)
+    def write(self, rows: DataFrame, batch: str) -> None:
+        added, withdrawn = map(silver.valid_trades, self.enter(rows, batch))
+        if not self.table.exists():
+            self.table.merge(replay_holdings(added), batch)
+            return
+        corrected = withdrawn.select(*HOLDING_KEY)
+        stored = self.table.lookup(added.select(*HOLDING_KEY).union(corrected).distinct())
+        rebuilt = self._with_late_trades(stored, added).union(corrected).distinct()
+        with cached(stored), cached(rebuilt):
+            continued = without_keys_in(stored, rebuilt, HOLDING_KEY).dropna(subset="shares_held")
+            trades = silver.valid_trades(self.trades_to_apply(added, rebuilt))
+            holdings = replay_holdings(trades, continued)
             self.table.apply(compare(stored, holdings, HOLDING_KEY), batch)
 
     def result(self) -> DataFrame:
         # Pairs with nothing but sales are stored too, so that a late purchase is known as late.
         return self.table.read().where(F.isnotnull("shares_held")).drop("last_trade_id")
 
+    @staticmethod
+    def _with_late_trades(stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The keys of the stored holdings whose last trade comes after one of the added."""
+        earliest = added.groupBy(*HOLDING_KEY).agg(F.min(F.struct(*TRADE_ORDER)).alias("earliest"))
+        last = stored.withColumnsRenamed({"last_updated": "traded_at", "last_trade_id": "trade_id"})
+        is_late = F.col("earliest") < F.struct(*TRADE_ORDER)
+        return last.join(earliest, list(HOLDING_KEY)).where(is_late).select(*HOLDING_KEY)
+
 
 class TradingSessions(LedgerJob):
     """Each account's runs of trades without a long pause. A late trade may join two runs."""
@@ -110,13 +152,18 @@ class TradingSessions(LedgerJob):
         account_id bigint, session_start timestamp, session_end timestamp, trade_count bigint,
         buy_count bigint"""
 
-    def update(self, added: DataFrame, withdrawn: DataFrame, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: str) -> None:
+        added, withdrawn = self.enter(rows, batch)
+        if not self.table.exists():
+            self.table.merge(sessions.joined_spans(sessions.short_spans(added)), batch)
+            return
         rebuilt = withdrawn.select("account_id").distinct()
         touched = added.select("account_id").union(rebuilt).distinct()
-        with cached(self.table.lookup(touched, before=batch)) as stored:
+        with cached(self.table.lookup(touched)) as stored:
             continued = without_keys_in(stored, rebuilt, ["account_id"])
-            spans = sessions.short_spans(self.trades_to_apply(added, rebuilt)).unionByName(continued)
-            self.table.apply(compare(stored, sessions.joined_spans(spans), self.keys), batch)
+            spans = sessions.short_spans(self.trades_to_apply(added, rebuilt))
+            joined = sessions.joined_spans(spans.unionByName(continued))
+            self.table.apply(compare(stored, joined, self.keys), batch)
 
 
 class TradeQuoteWindows(LedgerJob):
@@ -126,6 +173,7 @@ class TradeQuoteWindows(LedgerJob):
     added with the opposite sign.
     """
 
+    inputs = (TRADES, MARKET_PRICES)
     name = "hours"
     keys = ("ticker", "window_start")
     schema = """
@@ -134,29 +182,37 @@ class TradeQuoteWindows(LedgerJob):
         highest_close decimal(18,4)"""
 
     def prepare(self, bronze_trades: DataFrame, bronze_prices: DataFrame) -> DataFrame:
-        snapshots = silver.market_prices(bronze_prices).select("ticker", "fetched_at", "close_price")
-        return super().prepare(bronze_trades).unionByName(snapshots, allowMissingColumns=True)
+        closes = silver.market_prices(bronze_prices).select("ticker", "fetched_at", "close_price")
+        return super().prepare(bronze_trades).unionByName(closes, allowMissingColumns=True)
 
-    def update(self, added: DataFrame, withdrawn: DataFrame, rows: DataFrame, batch: str) -> None:
-        signed = added.withColumn("sign", F.lit(1)).union(withdrawn.withColumn("sign", F.lit(-1)))
-        shares = F.col("sign") * F.col("quantity")
-        trades = silver.valid_trades(signed).select(
+    def write(self, rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            added, withdrawn = self.enter(rows.where(F.isnotnull("trade_id")), batch)
+            trades = self._trade_terms(added, 1).union(self._trade_terms(withdrawn, -1))
+            quotes = self._quote_terms(rows.where(F.isnull("trade_id")))
+            terms = trades.unionByName(quotes, allowMissingColumns=True)
+            self.table.absorb(terms, self._summed, batch)
+
+    @staticmethod
+    def _trade_terms(trades: DataFrame, sign: int) -> DataFrame:
+        shares = sign * F.col("quantity")
+        return silver.valid_trades(trades).select(
             "ticker",
             period_start("traded_at", HOUR).alias("window_start"),
-            F.col("sign").alias("trade_count"),
+            F.lit(sign).alias("trade_count"),
             shares.cast(UNROUNDED).alias("shares"),
             notional(shares, F.col("price")).alias("paid"),
         )
-        quotes = rows.where(F.isnull("trade_id")).select(
+
+    @staticmethod
+    def _quote_terms(snapshots: DataFrame) -> DataFrame:
+        return snapshots.select(
             "ticker",
             period_start("fetched_at", HOUR).alias("window_start"),
             F.lit(1).alias("snapshot_count"),
             F.col("close_price").alias("lowest_close"),
             F.col("close_price").alias("highest_close"),
         )
-        with cached(self._summed(trades.unionByName(quotes, allowMissingColumns=True))) as change:
-            stored = self.table.lookup(change, before=batch)
-            self.table.merge(self._summed(change.unionByName(stored)), batch)
 
     def _summed(self, parts: DataFrame) -> DataFrame:
         sums = ("trade_count", "shares", "paid", "snapshot_count")

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from tickledger.ingest.messages import logged_rows
 from tickledger.models import gold, silver
-from tickledger.models.silver import POSITION_KEY, POSITION_ORDER, SNAPSHOT_ORDER
+from tickledger.models.silver import POSITION_KEY, SNAPSHOT_ORDER
+from tickledger.operators.top_rows import last_per_key
 from tickledger.session import cached
-from tickledger.sources.schemas import MARKET_PRICES
+from tickledger.sources.schemas import MARKET_PRICES, POSITIONS, TOPIC_MESSAGES
 from tickledger.sources.versioned_table import VersionedTable
 from tickledger.streaming.job import TableJob
 
+_VERSION_SCHEMA = """
+    account_id bigint, ticker string, shares_held decimal(18,4), avg_buy_price decimal(18,4),
+    last_updated timestamp, _ingested_at timestamp, _kafka_partition bigint, _kafka_offset bigint"""
+_QUOTE_SCHEMA = """
+    ticker string, fetched_at timestamp, _ingested_at timestamp, close_price decimal(18,4)"""
+
 
 class PriceBoard(TableJob):
     """Each ticker's latest price and recent mean, straight from the price topic.
@@ -19,6 +26,7 @@ class PriceBoard(TableJob):
     displace.
     """
 
+    inputs = (TOPIC_MESSAGES,)
     name = "price_board"
     keys = ("ticker",)
     schema = """
@@ -33,12 +41,13 @@ class PriceBoard(TableJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            stored = self.table.lookup(rows, before=batch)
+            stored = self.table.lookup(rows)
             candidates = rows.unionByName(stored.select("ticker", F.inline("recent")))
+            recent = F.collect_list(F.struct(*SNAPSHOT_ORDER))
             quotes = (
                 gold.recent_snapshots(candidates)
                 .groupBy("ticker")
-                .agg(*gold.quote_totals(), F.collect_list(F.struct(*SNAPSHOT_ORDER)).alias("recent"))
+                .agg(*gold.quote_totals(), recent.alias("recent"))
                 .withColumnRenamed("price_7day_avg", "recent_avg")
             )
             counts = (
@@ -56,11 +65,12 @@ class PriceBoard(TableJob):
 class PortfolioValue(TableJob):
     """Each account's totals, revalued whenever one of its positions or prices moves.
 
-    Both streams feed one aggregation that holds the newest version per position and the
-    newest snapshot per ticker (as the rows without an account), so they share one record of
-    progress and an old row never replaces a newer one.
+    Both streams are read as one, so they share one record of progress. The newest version of
+    each position and the newest snapshot of each ticker are stored with what orders them, so
+    an old row never replaces a newer one.
     """
 
+    inputs = (POSITIONS, MARKET_PRICES)
     name = "account_values"
     keys = ("account_id",)
     schema = """
@@ -74,51 +84,43 @@ class PortfolioValue(TableJob):
         """Only the accounts in the fixed table `accounts` are valued."""
         super().__init__(spark, output, progress)
         self.accounts = accounts
-        self.positions = VersionedTable(
-            spark,
-            f"{self.output}/open_positions",
-            POSITION_KEY,
-            "account_id bigint, ticker string, shares_held decimal(18,4), avg_buy_price decimal(18,4)",
+        self.versions = VersionedTable(
+            spark, f"{self.output}/newest_positions", POSITION_KEY, _VERSION_SCHEMA
         )
-        self.prices = VersionedTable(
-            spark,
-            f"{self.output}/latest_prices",
-            ["ticker"],
-            "ticker string, current_price decimal(18,4), price_as_of timestamp",
+        self.quotes = VersionedTable(
+            spark, f"{self.output}/newest_snapshots", ["ticker"], _QUOTE_SCHEMA
         )
 
     def prepare(self, bronze_positions: DataFrame, bronze_prices: DataFrame) -> DataFrame:
-        version = F.struct(*POSITION_ORDER, "shares_held", "avg_buy_price").alias("version")
         versions = silver.position_versions(bronze_positions).dropna(subset=POSITION_KEY)
-        quotes = silver.market_prices(bronze_prices).select(
-            "ticker", F.struct(*SNAPSHOT_ORDER).alias("quote")
-        )
-        return (
-            versions.select(*POSITION_KEY, version)
-            .unionByName(quotes, allowMissingColumns=True)
-            .groupBy(*POSITION_KEY)
-            .agg(F.max("version").alias("version"), F.max("quote").alias("quote"))
+        quotes = silver.market_prices(bronze_prices).select(*self.quotes.schema.names)
+        return versions.select(*self.versions.schema.names).unionByName(
+            quotes, allowMissingColumns=True
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            moved = rows.where(F.isnotnull("account_id")).select(*POSITION_KEY, "version.*")
-            self.positions.merge(moved, batch, delete=~(F.col("shares_held") > 0).eqNullSafe(True))
-            quotes = rows.where(F.isnull("account_id")).select(
-                "ticker",
-                F.col("quote.close_price").alias("current_price"),
-                F.col("quote.fetched_at").alias("price_as_of"),
-            )
-            repriced = self.prices.merge(quotes, batch)
-
-            positions = self.positions.read()
-            holders = positions.join(repriced, "ticker", "left_semi").select("account_id")
-            touched = holders.union(moved.select("account_id")).distinct()
-            affected = touched.join(self.accounts, "account_id", "left_semi")
-            priced = positions.join(self.prices.read(), "ticker")
-            totals = (
-                gold.valued(affected.join(priced, "account_id", "left"))
-                .groupBy("account_id")
-                .agg(*gold.portfolio_totals(), F.min("price_as_of").alias("oldest_price_at"))
-            )
-            self.table.merge(totals, batch, delete=F.col("stocks_held") == 0)
+            versions = rows.where(F.isnotnull("account_id")).select(*self.versions.schema.names)
+            quotes = rows.where(F.isnull("account_id")).select(*self.quotes.schema.names)
+            moved = self.versions.absorb(versions, silver.newest_positions, batch)
+            repriced = self.quotes.absorb(quotes, self._newest_quotes, batch)
+
+        positions = self.versions.read().where(F.col("shares_held") > 0)
+        holders = positions.join(repriced, "ticker", "left_semi").select("account_id")
+        touched = holders.union(moved.select("account_id")).distinct()
+        totals = self._totals(touched.join(self.accounts, "account_id", "left_semi"), positions)
+        self.table.merge(totals, batch, delete=F.col("stocks_held") == 0)
+
+    @staticmethod
+    def _newest_quotes(quotes: DataFrame) -> DataFrame:
+        return last_per_key(quotes, ["ticker"], SNAPSHOT_ORDER)
+
+    def _totals(self, accounts: DataFrame, positions: DataFrame) -> DataFrame:
+        """One row per given account; one without a priced position holds 0 stocks."""
+        prices = self.quotes.read().withColumnRenamed("close_price", "current_price")
+        priced = accounts.join(positions.join(prices, "ticker"), "account_id", "left")
+        return (
+            gold.valued(priced)
+            .groupBy("account_id")
+            .agg(*gold.portfolio_totals(), F.min("fetched_at").alias("oldest_price_at"))
+        )

@@ -7,8 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickledger.sources.files import hadoop_handles
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Everything that this process puts into the shared folder goes under this one name.
+_RUN_FOLDER = f"tickledger-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -33,7 +38,13 @@ def _temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release(spark: SparkSession) -> None:
+    """Remove what this process wrote under `new_folder`, once no DataFrame needs it any more."""
+    file_system, own_folder = hadoop_handles(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
