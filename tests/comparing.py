@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of a DuckDB statement over the same extract."""
+"""Reading results, and comparing them with each other or with SQL over the same extract."""
 
 import math
 from pathlib import Path
@@ -8,6 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def records(rows: DataFrame) -> list[dict]:
+    """All rows, with instants in UTC whatever the machine's time zone."""
+    return rows.toArrow().to_pylist()
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some columns in ascending order, nulls first: tuples, or plain values for one column."""
+    tuples = [tuple(row.values()) for row in records(rows.select(*columns))]
+    tuples.sort(key=lambda row: [(value is not None, value) for value in row])
+    return tuples if len(columns) > 1 else [value for (value,) in tuples]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with each table of an extract as a view."""
     with duckdb.connect() as database:
