@@ -102,7 +102,7 @@ def test_price_messages_decode_to_the_snapshots_they_came_from(spread, awkward_d
 
 def test_a_keys_messages_share_a_partition_and_are_in_time_order(spread, awkward_dir, tmp_path):
     snapshots = Models.of_extract(spread, awkward_dir).silver_market_prices
-    price_events.write_topic_folder(price_events.encode(snapshots), str(tmp_path / "topic"))
+    price_events.write_topic_folder(snapshots, str(tmp_path / "topic"))
     times, files = {}, {}
     for file in sorted(tmp_path.glob("topic/*/*.parquet")):
         for row in pq.ParquetFile(file).read().to_pylist():

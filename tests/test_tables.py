@@ -77,13 +77,14 @@ def test_setting_up_again_replaces_the_tables_and_keeps_tickers_apart(spark, tmp
     tickers = [None, "", " AAA", "..", "A/B", "AAA", "aaa", "é", "x" * 300, "é"]
     rows = [snapshot("1", ticker=ticker) for ticker in tickers]
     history = Extract(spark, write_extract(tmp_path / "in", bronze_market_prices=rows))
-    bronze = BronzeLayer(spark, tmp_path / "bronze")
+    bronze, prices = BronzeLayer(spark, tmp_path / "bronze"), history.read(MARKET_PRICES)
     bronze.set_up("set_up_twice", history)
     bronze.append(TRADES, frame(spark, TRADES, [trade(1)]), "in between")
     bronze.set_up("set_up_twice", history)
     assert values(spark.table("set_up_twice.market_prices"), "ticker") == tickers
     assert spark.table("set_up_twice.trades").isEmpty()
-    assert (tmp_path / "bronze/market_prices/ingested_day=2025-03-03/ticker_key=AAA").is_dir()
+    assert len(list(tmp_path.glob("bronze/bronze_*/ingested_day=2025-03-03/ticker_key=*"))) == 10
+    assert_same_rows(Extract(spark, bronze.location.path).read(MARKET_PRICES), prices)
 
 
 def test_typed_rows_are_stored_as_the_feeds_send_them(spread):

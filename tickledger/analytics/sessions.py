@@ -33,9 +33,10 @@ def joined_spans(spans: DataFrame) -> DataFrame:
     """Sessions from spans, which may overlap. A pause of exactly the limit continues one."""
     in_order = Window.partitionBy("account_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = micros_between(reached, "session_start") <= micros(LONGEST_PAUSE)
     return (
-        spans.withColumn("paused", micros_between(reached, "session_start") > micros(LONGEST_PAUSE))
-        .withColumn("session_no", F.count_if("paused").over(in_order))
+        spans.withColumn("starts", ~continues.eqNullSafe(True))
+        .withColumn("session_no", F.count_if("starts").over(in_order))
         .groupBy("account_id", "session_no")
         .agg(
             F.min("session_start").alias("session_start"),

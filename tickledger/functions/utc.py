@@ -30,7 +30,7 @@ def period_no(instant: Column | str, length: timedelta) -> Column:
 
 def period_start(instant: Column | str, length: timedelta) -> Column:
     """The start of the epoch-aligned period that holds an instant."""
-    return F.timestamp_micros(period_no(instant, length) * micros(length))
+    return F.timestamp_micros(F.try_multiply(period_no(instant, length), F.lit(micros(length))))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -45,8 +45,8 @@ def utc_monday(instant: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from one instant to another."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    """Microseconds from one instant to another; null if they are too far apart for 64 bits."""
+    return F.try_subtract(F.unix_micros(end), F.unix_micros(start))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

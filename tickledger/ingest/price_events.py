@@ -1,6 +1,6 @@
 """Price snapshots as the JSON messages of the price topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.functions.utc import iso_text
@@ -13,33 +13,37 @@ TOPIC_PARTITIONS = 6
 
 def encode(snapshots: DataFrame) -> DataFrame:
     """One message per snapshot, keyed by ticker. Prices are strings, so no digit is lost."""
-    text = {name: F.col(name).cast("string") for name in BAR_PRICES}
-    text["fetched_at"] = iso_text("fetched_at")
-    fields = [text.get(name, F.col(name)).alias(name) for name in MARKET_PRICES.payload.names]
-    return snapshots.select(
-        F.lit(MARKET_PRICES.topic).alias("topic"),
-        F.col("ticker").alias("msg_key"),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("msg_value"),
-        "fetched_at",
-    )
+    return snapshots.select(*_message_columns())
 
 
 def write_topic_folder(
-    events: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS
+    snapshots: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
-    """Write messages to a new folder laid out like a topic, and return them as read back.
+    """Write snapshots as messages to a new folder laid out like a topic, and read them back.
 
     A key's messages all go to one `partition` folder, where they are in time order when
     its files are read by name. Ranges of a hot key are still written by different tasks.
+    Snapshots are sorted before they are encoded, while they are a fraction of the size.
     """
-    order = ["partition", "msg_key", "fetched_at"]
-    placed = events.withColumn("partition", F.pmod(F.hash("msg_key"), F.lit(partitions)))
-    (
-        placed.withColumn("_origin", F.spark_partition_id())
+    order = ["partition", "ticker", "fetched_at"]
+    events = (
+        snapshots.withColumn("partition", F.pmod(F.hash("ticker"), F.lit(partitions)))
+        .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
-        .drop("_origin")
         .sortWithinPartitions(*order)
-        .write.partitionBy("partition")
-        .parquet(path)
+        .select(*_message_columns(), "partition")
     )
-    return events.sparkSession.read.schema(placed.schema).parquet(path)
+    events.write.partitionBy("partition").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path)
+
+
+def _message_columns() -> list[Column]:
+    text = {name: F.col(name).cast("string") for name in BAR_PRICES}
+    text["fetched_at"] = iso_text("fetched_at")
+    fields = [text.get(name, F.col(name)).alias(name) for name in MARKET_PRICES.payload.names]
+    return [
+        F.lit(MARKET_PRICES.topic).alias("topic"),
+        F.col("ticker").alias("msg_key"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("msg_value"),
+        F.col("fetched_at"),
+    ]

@@ -57,7 +57,7 @@ def unquoted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_events_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all typed snapshots as keyed JSON messages, and show each with its close and time."""
-    events = price_events.encode(Models.of_extract(spark, data_dir).silver_market_prices)
-    written = price_events.write_topic_folder(events, new_folder(spark, "price_events"))
+    snapshots = Models.of_extract(spark, data_dir).silver_market_prices
+    written = price_events.write_topic_folder(snapshots, new_folder(spark, "price_events"))
     sent = F.json_tuple("msg_value", "close_price", "fetched_at")
     return written.select("topic", "msg_key", "msg_value", sent.alias("close_text", "fetched_text"))

@@ -1,5 +1,7 @@
 """Segments of accounts by how often, how large, how widely and on which side they trade."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ SEGMENTS = 4
 FEATURES = ("log_trades", "log_quantity", "log_tickers", "buy_share")
 
 _SEED = 1
+_POINTS_PER_TASK = 100_000
 
 
 def trading_features(valid_trades: DataFrame) -> DataFrame:
@@ -28,15 +31,16 @@ def with_segments(features: DataFrame, count: int = SEGMENTS) -> DataFrame:
     """Add each account's k-means segment, numbered from the least to the most active.
 
     Features count in units of their standard deviation. Accounts with equal features are
-    one weighted point, and the points are put in a fixed order, so a rerun learns the same.
+    one weighted point. The points are laid out by their values and their number alone, so a
+    rerun starts from the same centres on any cluster.
     """
     features = materialize(features)
     scaled = _scaled_features(features)
     if not scaled:
         return features.withColumn("segment", F.lit(0).cast("bigint"))
-    points = checkpoint(
-        features.groupBy(F.array(*scaled).alias("point")).count().sortWithinPartitions("point")
-    )
+    weighted = features.groupBy(F.array(*scaled).alias("point")).count()
+    tasks = math.ceil(features.count() / _POINTS_PER_TASK)
+    points = checkpoint(weighted.repartition(tasks, "point").sortWithinPartitions("point"))
     learner = KMeans(k=count, seed=_SEED, weightCol="count", initSteps=4, maxIter=100, tol=1e-3)
     model = learner.fit(points.withColumn("features", array_to_vector("point")))
     centres = sorted(centre.tolist() for centre in model.clusterCenters())

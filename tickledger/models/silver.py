@@ -121,10 +121,15 @@ def account_changes(bronze: DataFrame) -> DataFrame:
     return typed(bronze.where(F.isnotnull("account_id") & F.isnotnull("_cdc_op")), ACCOUNTS)
 
 
+def account_versions(bronze: DataFrame) -> DataFrame:
+    """Every state that an account was reported in, typed. Deletes are left out."""
+    return account_changes(bronze).where(F.col("_cdc_op") != DELETE)
+
+
 def accounts(bronze: DataFrame) -> DataFrame:
     """Each account's last ingested state. A deleted account falls back to its previous one."""
-    versions = account_changes(bronze).where(F.col("_cdc_op") != DELETE)
-    return last_per_key(versions, ["account_id"], ARRIVAL_ORDER).select(*ACCOUNT_COLUMNS)
+    last = last_per_key(account_versions(bronze), ["account_id"], ARRIVAL_ORDER)
+    return last.select(*ACCOUNT_COLUMNS)
 
 
 def market_prices(bronze: DataFrame) -> DataFrame:

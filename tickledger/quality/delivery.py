@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.functions.payloads import top_level_fields
-from tickledger.functions.utc import HOUR, micros, utc_date
+from tickledger.functions.utc import HOUR, micros, micros_between, utc_date
 from tickledger.ingest import messages
 from tickledger.models.silver import typed
 from tickledger.quality.bronze import per_table
@@ -98,7 +98,7 @@ def ingest_lag(bronze: BronzeSource, accuracy: int = 10_000) -> DataFrame:
     def lags(rows: DataFrame, table: BronzeTable) -> DataFrame:
         if table.has_operation:
             rows = rows.where(~F.col("_cdc_op").isin(SNAPSHOT, DELETE).eqNullSafe(True))
-        lag = F.try_subtract(F.unix_micros("_ingested_at"), F.unix_micros(EVENT_TIMES[table]))
+        lag = micros_between(EVENT_TIMES[table], "_ingested_at")
         day = utc_date("_ingested_at")
         return typed(rows, table).select(day.alias("ingested_day"), lag.alias("lag"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.models.views import Models
 from tickledger.models.warehouse import Warehouse
-from tickledger.quality import bronze, delivery, integrity, model_tests, validation
+from tickledger.quality import bronze, delivery, integrity, losses, model_tests, validation
 from tickledger.sources.extract import Extract
 from tickledger.sources.schemas import POSITIONS, TOPIC_MESSAGES, TRADES, WATCHLIST
 from tickledger.workspace import materialize, new_folder
@@ -104,3 +104,19 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_rows(
         models.silver_trades, models.silver_positions, models.silver_accounts
     )
+
+
+def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each bronze table's rows went on the way to silver."""
+    return losses.row_accounting(Extract(spark, data_dir))
+
+
+def ignored_trade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that gold counts although the source has cancelled or corrected them."""
+    return losses.ignored_trade_changes(Extract(spark, data_dir).read(TRADES))
+
+
+def valuation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held tickers that portfolio values omit for want of a price, or take at an old one."""
+    models = Models.of_extract(spark, data_dir)
+    return losses.valuation_gaps(models.silver_positions, models.silver_market_prices)

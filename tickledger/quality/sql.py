@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from tickledger.functions.sql import decimal_of, instant_of, utc
+from tickledger.functions.sql import cents, decimal_of, instant_of, utc
 from tickledger.ingest.sql import USABLE_MESSAGES
 from tickledger.models import sql as models
 from tickledger.models.silver import BAR_PRICES
@@ -214,3 +214,52 @@ FROM (
 ) ANTI JOIN ({models.SILVER_ACCOUNTS}) USING (account_id)
 WHERE account_id IS NOT NULL GROUP BY ALL
 """
+
+_CONSIDERED_ROWS = {
+    "trades": "bronze_trades WHERE trade_id IS NOT NULL AND _cdc_op NOT IN ('r', 'd')",
+    "positions": """bronze_positions
+        WHERE position_id IS NOT NULL AND shares_held IS NOT NULL AND _cdc_op <> 'd'""",
+    "accounts": "bronze_accounts WHERE account_id IS NOT NULL AND _cdc_op <> 'd'",
+    "market_prices": "silver_market_prices",
+}
+
+_STAGE_COUNTS = union(
+    f"""SELECT 'bronze_{name}' AS table_name, (SELECT count(*) FROM bronze_{name}) AS bronze_rows,
+        count(*) AS considered, (SELECT count(*) FROM silver_{name}) AS silver_rows
+    FROM {considered}"""
+    for name, considered in _CONSIDERED_ROWS.items()
+)
+
+SILVER_ROW_ACCOUNTING = f"""
+WITH {ALL_MODELS}
+SELECT table_name, bronze_rows, bronze_rows - considered AS filtered_rows,
+    considered - silver_rows AS passed_over_rows, silver_rows
+FROM ({_STAGE_COUNTS})
+"""
+
+_TRADE_TERMS = "(account_id, ticker, trade_type, quantity, price, traded_at)"
+
+IGNORED_TRADE_CHANGES = f"""
+WITH last_changes AS (
+    SELECT * REPLACE ({decimal_of("price")} AS price, make_timestamp(traded_at) AS traded_at)
+    FROM bronze_trades WHERE _cdc_op IN ('u', 'd')
+    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY {models.LAST_ARRIVAL_FIRST}) = 1)
+SELECT trade_id, account_id, ticker, change, changed_at, {models.TRADE_VALUE} AS booked_value,
+    corrected_value
+FROM ({models.SILVER_TRADES}) JOIN (
+    SELECT trade_id, if(_cdc_op = 'd', 'cancelled', 'corrected') AS change,
+        {utc("_ingested_at")} AS changed_at, {_TRADE_TERMS} AS new_terms,
+        if(_cdc_op = 'u', {models.TRADE_VALUE}, NULL) AS corrected_value
+    FROM last_changes) USING (trade_id)
+WHERE change = 'cancelled' OR new_terms IS DISTINCT FROM {_TRADE_TERMS}
+"""
+
+VALUATION_GAPS = f"""
+WITH latest AS ({models.LATEST_PRICES})
+SELECT ticker, count(*) AS open_positions,
+    sum({cents("shares_held", "avg_buy_price")}) AS total_invested, price_as_of,
+    if(price_as_of IS NULL, 'unpriced', 'stale') AS status
+FROM ({models.SILVER_POSITIONS}) LEFT JOIN latest USING (ticker)
+WHERE price_as_of IS NULL OR price_as_of + INTERVAL 1 DAY < (SELECT max(price_as_of) FROM latest)
+GROUP BY ticker, price_as_of
+"""

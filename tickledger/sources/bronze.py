@@ -14,7 +14,7 @@ from tickledger.operators.changes import stack
 from tickledger.session import side_by_side
 from tickledger.sources import catalog
 from tickledger.sources.append_table import BATCH, AppendTable
-from tickledger.sources.extract import BronzeSource
+from tickledger.sources.extract import BronzeSource, table_path
 from tickledger.sources.files import Location
 from tickledger.sources.schemas import (
     ACCOUNTS,
@@ -30,6 +30,7 @@ from tickledger.sources.schemas import (
 
 INGESTED_DAY, TICKER_KEY = "ingested_day", "ticker_key"
 _PARTITION_FIELDS = struct_of(ingested_day=DateType(), ticker_key=STRING)
+_LOADED = "_loaded"
 
 Layout = Mapping[BronzeTable, Sequence[str]]
 
@@ -73,7 +74,7 @@ def conformed(rows: DataFrame, table: BronzeTable) -> DataFrame:
 
 
 class BronzeLayer:
-    """The four bronze tables under one folder."""
+    """The four bronze tables under one folder, which can also be read as an extract."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = STANDARD_LAYOUT):
         self.spark = spark
@@ -84,7 +85,8 @@ class BronzeLayer:
         """A table as stored: its declared columns, then its partition columns."""
         partition_by = self.layout[table]
         schema = StructType([*table.schema, *(_PARTITION_FIELDS[name] for name in partition_by)])
-        return AppendTable(self.spark, f"{self.location.path}/{table.name}", schema, partition_by)
+        path = table_path(self.location.path, table.full_name)
+        return AppendTable(self.spark, path, schema, partition_by)
 
     def read(self, table: BronzeTable) -> DataFrame:
         """A table with its declared schema."""
@@ -104,7 +106,7 @@ class BronzeLayer:
 
     def load(self, history: BronzeSource) -> None:
         """Copy captured history into the four tables. A finished load is not repeated."""
-        loaded = self.location / "_loaded"
+        loaded = self.location / _LOADED
         if not loaded.exists():
             copies = [partial(self.append, t, history.read(t), "history") for t in BRONZE_TABLES]
             side_by_side(self.spark, copies)
@@ -113,10 +115,10 @@ class BronzeLayer:
     def set_up(self, namespace: str, history: BronzeSource) -> None:
         """Start the layer afresh from captured history. Earlier files are kept in `_replaced`."""
         catalog.create_namespace(self.spark, namespace, self.location.path)
+        (self.location / _LOADED).keep_aside()
         for table in BRONZE_TABLES:
             catalog.drop_table(self.spark, f"{namespace}.{table.name}")
-        for name in ("_loaded", *(table.name for table in BRONZE_TABLES)):
-            self.location.keep_aside(name)
+            self.table(table).location.keep_aside()
         self.load(history)
         self.register(namespace)
 

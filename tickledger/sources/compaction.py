@@ -3,7 +3,8 @@
 Only fragmented days are rewritten. They go to a staging folder inside the table, are
 counted, and only then take the place of the old folders, which are kept under `_replaced`.
 After a stop, the next run first finishes any exchange that had begun. Do not compact a day
-that ingestion is still appending to; `before` leaves such days alone.
+that ingestion is still appending to; `before` leaves such days alone. Nor compact a table
+that a file stream follows, which would take the new files for new rows.
 """
 
 import uuid
@@ -105,5 +106,5 @@ def _exchange_verified_days(table: AppendTable) -> None:
         names = staging.names()
         if _VERIFIED in names:
             for day in (name for name in names if name.startswith(f"{INGESTED_DAY}=")):
-                table.location.keep_aside(day)
+                (table.location / day).keep_aside()
                 (staging / day).move_to(table.location / day)

@@ -1,4 +1,8 @@
-"""Reading an extract: a folder with one Parquet table per input, named `<table>.parquet`."""
+"""Reading an extract: a folder with one Parquet table per input, named `<table>.parquet`.
+
+The bronze layer and the flattened change feed are written under the same names, so whatever
+takes an extract can be pointed at their folders too.
+"""
 
 from dataclasses import dataclass
 from typing import Protocol
@@ -22,6 +26,11 @@ class BronzeSource(Protocol):
         """The table's rows, with its declared schema."""
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where an extract holds a table."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 @dataclass(frozen=True)
 class Extract:
     """A folder of input tables. Each may be a single file or a folder of files."""
@@ -30,33 +39,31 @@ class Extract:
     folder: str
 
     def read(self, table: Table) -> DataFrame:
-        """A table with its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(self._path(table.full_name))
+        """A table with its declared schema, and without any partition columns beyond it."""
+        path = table_path(self.folder, table.full_name)
+        return self.spark.read.schema(table.schema).parquet(path).to(table.schema)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A table with the columns that its files really have."""
-        return self.spark.read.parquet(self._path(table.full_name))
+        return self.spark.read.parquet(table_path(self.folder, table.full_name))
+
+    def quote_frames(self) -> DataFrame:
+        """The wide quote downloads. Their own schema says which tickers they cover."""
+        return self.spark.read.parquet(table_path(self.folder, QUOTE_FRAMES))
 
     def quote_table(self) -> Table:
-        """The table of wide quote downloads. Its own schema says which tickers they cover."""
+        """The quote downloads as a table to `stream`, with the schema of those already there."""
         return Table(QUOTE_FRAMES, self.quote_frames().schema)
 
-    def quote_frames(self) -> DataFrame:
-        """The wide quote downloads."""
-        return self.spark.read.parquet(self._path(QUOTE_FRAMES))
-
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream from its first row, picking up files that are added later."""
-        reader = self.spark.readStream.schema(table.schema)
+        """A table as a stream from its first row. Every file added later counts as new rows."""
+        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        path = self._path(table.full_name)
+        path = table_path(self.folder, table.full_name)
         if Location(self.spark, path).is_folder():
             return reader.parquet(path)
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
-        return reader.parquet(self._path("{" + table.full_name + "}"))
-
-    def _path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        return reader.parquet(table_path(self.folder, "{" + table.full_name + "}"))

@@ -53,11 +53,11 @@ class Location:
         if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def keep_aside(self, name: str) -> None:
-        """Move an entry of this folder, if present, under `_replaced`, where it can be restored."""
-        entry = self / name
-        if entry.exists():
-            entry.move_to(self / REPLACED / uuid.uuid4().hex / name)
+    def keep_aside(self) -> None:
+        """Move what is here, if anything, into `_replaced` beside it, where it can be restored."""
+        folder, _, name = self.path.rpartition("/")
+        if self.exists():
+            self.move_to(Location(self.spark, f"{folder}/{REPLACED}/{uuid.uuid4().hex}/{name}"))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -11,6 +11,7 @@ from tickledger.operators.changes import stack
 from tickledger.session import cached, side_by_side
 from tickledger.sources.append_table import AppendTable
 from tickledger.sources.bronze import BronzeLayer
+from tickledger.sources.extract import table_path
 from tickledger.sources.schemas import (
     BIGINT,
     BRONZE_TABLES,
@@ -109,7 +110,7 @@ class EnvelopeUnwrap(StreamJob):
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         super().__init__(spark, output, progress)
         self.flat = AppendTable(
-            spark, f"{self.output}/{TOPIC_MESSAGES.full_name}.parquet", TOPIC_MESSAGES.schema
+            spark, table_path(self.output, TOPIC_MESSAGES.full_name), TOPIC_MESSAGES.schema
         )
         self.invalid = AppendTable(
             spark, f"{self.output}/invalid_envelopes", envelopes.INVALID_SCHEMA
