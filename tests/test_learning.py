@@ -110,7 +110,8 @@ def test_four_different_accounts_fill_four_segments_however_many_are_alike(sprea
     assert values(segmented, "segment") == [0] * 500 + [1, 2, 3]
 
 
-def test_planted_oddities_top_the_unusual_trades_for_the_right_reason(spark, tmp_path):
+@pytest.mark.parametrize("quoted", [("AAA", "BBB"), ()], ids=["quoted", "never quoted"])
+def test_planted_oddities_top_the_unusual_trades_for_the_right_reason(spark, tmp_path, quoted):
     chance = random.Random(3)
     habits = {1: ("AAA", 10, 0), 2: ("BBB", 5000, 12)}
     trades = [
@@ -135,7 +136,7 @@ def test_planted_oddities_top_the_unusual_trades_for_the_right_reason(spark, tmp
     folder = write_extract(
         tmp_path,
         bronze_trades=[*trades, *planted.values()],
-        bronze_market_prices=[snapshot("5", at(days=-1), ticker=name) for name in ("AAA", "BBB")],
+        bronze_market_prices=[snapshot("5", at(days=-1), ticker=name) for name in quoted],
     )
     top = queries.unusual_trades(spark, folder).orderBy(F.desc("unusual_score")).limit(4)
     assert values(top, "trade_id", "main_reason") == list(enumerate(planted, start=1))

@@ -33,14 +33,14 @@ def assert_history_equals_window(rows):
         .running_max("peak", value)
         .previous("before", value)
         .following("after", value)
-        .trailing("recent", value, 7)
+        .moving_sum("recent", value, 7)
     )
     expected = {
         "total": F.sum(value).over(whole_key),
         "peak": F.max(value).over(whole_key),
         "before": F.lag(value).over(whole_key),
         "after": F.lead(value).over(whole_key),
-        "recent": F.reverse(F.collect_list(value).over(whole_key.rowsBetween(-6, 0))),
+        "recent": F.sum(value).over(whole_key.rowsBetween(-6, 0)),
     }
     shown = ("time", *expected)
     assert values(history.rows, *shown) == values(rows.withColumns(expected), *shown)

@@ -56,6 +56,7 @@ def test_validation_goes_on_past_a_broken_table_and_a_missing_column(extract, tm
         ("bronze_market_prices", "empty"),
     }
     assert "column 6: price string" in caplog.text and "flushes: 5" in caplog.text
+    assert "flush 3 at 2025-03-03T15:02:30+00:00: 1 rows" in caplog.text
 
 
 def test_a_sample_is_three_rows_without_their_place_in_the_log(spark):

@@ -50,17 +50,16 @@ def moving_average(prices: DataFrame) -> DataFrame:
     """Every snapshot, numbered within its ticker, with the mean close of the last seven."""
     history = (
         _close_history(prices)
-        .trailing("closes", ticks(F.col("close_price")), MOVING_AVERAGE_ROWS)
+        .moving_sum("closes", ticks(F.col("close_price")), MOVING_AVERAGE_ROWS)
         .running_sum("snapshot_no", F.lit(1))
     )
-    terms = (F.coalesce(F.get("closes", age), F.lit(0)) for age in range(MOVING_AVERAGE_ROWS))
-    count = F.size("closes").cast("bigint")
+    count = F.least("snapshot_no", F.lit(MOVING_AVERAGE_ROWS))
     return history.rows.select(
         "ticker",
         "snapshot_no",
         "fetched_at",
         "close_price",
-        (sum(terms) / (count * TICKS_PER_UNIT)).alias("moving_avg"),
+        (F.col("closes") / (count * TICKS_PER_UNIT)).alias("moving_avg"),
         count.alias("rows_averaged"),
     )
 

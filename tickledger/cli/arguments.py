@@ -29,7 +29,7 @@ _OPTIONS = {
     "--watchlist": dict(metavar="PATH", help="a Parquet table of the accepted tickers"),
     "--namespace": dict(default="bronze", help="the catalog namespace (default: bronze)"),
     "--register": dict(action="store_true", help="name the tables silver.* and gold.* for SQL"),
-    "--as-of": dict(type=_instant, help="when to measure freshness (default: now)"),
+    "--as-of": dict(type=_instant, metavar="TIME", help="an ISO time to take for the present"),
     "--before": dict(type=date.fromisoformat, help="the first day to leave alone (default: today)"),
     "--strict": dict(action="store_true", help="fail if anything is found"),
     "--jdbc": dict(nargs=2, metavar=("URL", "TABLE"), help="a database table for the snapshots"),
@@ -81,6 +81,6 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=commands.STREAM_JOBS)
     merge = add(commands.merge, required="--extract --output")
     merge.add_argument("name", choices=commands.MERGE_JOBS)
-    query = add(commands.query, required="--extract", optional="--output --rows")
+    query = add(commands.query, required="--extract", optional="--output --rows --as-of")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser

@@ -1,5 +1,6 @@
 """What each subcommand does. Each returns whether the job passed; its docstring is its help."""
 
+import inspect
 import logging
 import signal
 import threading
@@ -187,7 +188,10 @@ def merge(spark: SparkSession, given: Namespace) -> bool:
 
 def query(spark: SparkSession, given: Namespace) -> bool:
     """Run a ready-made query, and show its result or write it to a new Parquet folder."""
-    result = QUERIES[given.name](spark, given.extract)
+    function, options = QUERIES[given.name], {"as_of": given.as_of} if given.as_of else {}
+    if options and "as_of" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{given.name} does not take --as-of")
+    result = function(spark, given.extract, **options)
     if given.output:
         result.write.parquet(given.output)
     else:

@@ -3,7 +3,8 @@
 Four scores are each a surprise in nats, so they add up:
 
 - size: the log quantity against the account's own mean and spread;
-- price: the gap to the last quote against the gaps that are usual for the ticker;
+- price: the gap to the last quote against the gaps that are usual for the ticker, or without a
+  quote the price itself against the ticker's other trades;
 - ticker and timing: how rarely the account trades this ticker, or in this hour of the day.
 
 A trade is judged without itself, so it cannot vouch for its own novelty. An account's
@@ -73,6 +74,7 @@ def _with_features(quoted: DataFrame) -> DataFrame:
             "symbol": F.struct("ticker"),
             "hour": F.coalesce(F.pmod(period_no("traded_at", HOUR), F.lit(24)), F.lit(-1)),
             "size": F.log("quantity"),
+            "level": F.log(price),
             "gap": F.log(price) - F.log(quote),
         }
     )
@@ -91,19 +93,24 @@ def _with_shares(
     )
 
 
-def _ticker_habits(facts: DataFrame, trade_count: int) -> DataFrame:
-    quartiles = F.percentile_approx("gap", [0.25, 0.5, 0.75])
+def _usual_range(measure: str) -> list[Column]:
+    """Aggregates for a measure's centre and spread, which the outliers themselves do not move."""
+    quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) * _SPREAD_PER_IQR, F.lit(_LEAST_PRICE_SPREAD))
+    return [quartiles[1].alias(f"usual_{measure}"), spread.alias(f"{measure}_spread")]
+
+
+def _ticker_habits(facts: DataFrame, trade_count: int) -> DataFrame:
+    """One row per account and ticker: how much it favours the ticker, and that one's prices."""
     tickers = facts.groupBy("symbol").agg(
-        F.count("*").alias("firm_trades"),
-        quartiles[1].alias("usual_gap"),
-        spread.alias("gap_spread"),
+        F.count("*").alias("firm_trades"), *_usual_range("gap"), *_usual_range("level")
     )
     counts = facts.groupBy("account", "symbol").agg(F.count("*").alias("trades"))
     return _with_shares(counts, tickers, "symbol", trade_count).drop("trades", "firm_trades")
 
 
 def _account_habits(facts: DataFrame, trade_count: int) -> DataFrame:
+    """One row per account and hour of day: how much it favours the hour, and its trade sizes."""
     size = F.col("size")
     moments = {"sized": F.count(size), "size_sum": F.sum(size), "size_squares": F.sum(size * size)}
     counts = facts.groupBy("account", "hour").agg(
@@ -120,9 +127,10 @@ def _if_possible(is_possible: Column, score: Column) -> Column:
 
 
 def _price_surprise() -> Column:
-    """Zero for a trade that has no quote to be compared with."""
-    deviations = (F.col("gap") - F.col("usual_gap")) / F.col("gap_spread")
-    return F.zeroifnull(_tail_surprise(deviations**2))
+    def deviations(measure: str) -> Column:
+        return (F.col(measure) - F.col(f"usual_{measure}")) / F.col(f"{measure}_spread")
+
+    return _tail_surprise(F.coalesce(deviations("gap"), deviations("level")) ** 2)
 
 
 def _size_surprise(firm_mean: float, firm_variance: float) -> Column:

@@ -32,14 +32,17 @@ def layer_of(model: str) -> str:
 
 
 def presented(model: str, rows: DataFrame) -> DataFrame:
-    """A model's rows in the order that reports show them. Stored tables have no order."""
+    """A model's rows in the order that reports show them. Stored tables have no order.
+
+    The key breaks ties, which also keeps a value that many rows share out of a single task.
+    """
     order = {
         "gold_trading_activity": ["account_id", F.desc("total_trades")],
         "gold_portfolio_summary": [F.desc_nulls_last("unrealized_pnl")],
         "gold_price_analytics": ["ticker", F.desc("price_date")],
         "gold_account_performance": ["performance_rank"],
     }
-    return rows.orderBy(*order[model]) if model in order else rows
+    return rows.orderBy(*order[model], *MODEL_KEYS[model]) if model in order else rows
 
 
 class Warehouse:

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 
 from tickledger.functions.money import TICKS_PER_UNIT
 
+# The kinds of step. An opening sets a holding outright; its amount is in ten-thousandths of a
+# share, while that of a purchase or sale is in whole shares.
 OPEN, BUY, SELL = 0, 1, 2
 
 _OUTPUT_BATCH_ROWS = 10_000
@@ -67,6 +69,7 @@ def apply(held: Holding | None, step: tuple) -> Holding | None:
     total = shares + traded
     if cost is not None:
         paid = shares * cost + traded * price
+        # The quotient rounded half away from zero.
         size = (2 * abs(paid) + total) // (2 * total)
         cost = size if paid >= 0 else -size
     return Holding(total, cost, applied + 1)

@@ -26,6 +26,29 @@ def without_keys_in(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -
     return rows.join(_renamed_keys(unwanted, keys), _same_key(keys), "left_anti")
 
 
+def in_range_of(rows: DataFrame, names: Sequence[str]) -> Column:
+    """A filter that all of `rows` pass, by the least and greatest values of some columns.
+
+    The bounds are fetched now, because a scan skips files only by constants. Text does not
+    grow with time and is left unbounded. Instants are fetched as numbers, since Python's own
+    have a narrower range and depend on the local time zone.
+    """
+    types = dict(rows.dtypes)
+    ranged = {
+        name: F.unix_micros(name) if types[name] == "timestamp" else F.col(name)
+        for name in names
+        if types[name] != "string"
+    }
+    condition = F.lit(True)
+    if ranged:
+        extremes = rows.agg(*(F.struct(F.min(value), F.max(value)) for value in ranged.values()))
+        for name, bounds in zip(ranged, extremes.first()):
+            if types[name] == "timestamp":
+                bounds = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
+            condition &= F.col(name).between(*bounds) | F.isnull(name)
+    return condition
+
+
 def _renamed_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
 

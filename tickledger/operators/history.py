@@ -18,6 +18,7 @@ from tickledger.operators.top_rows import descending, top_per_key
 from tickledger.workspace import checkpoint
 
 SLICE = "_slice"
+_PLACE = "_place"
 _SUMMARY = "_summary"
 _CARRY = "_carry"
 _FROM_START = Window.unboundedPreceding
@@ -105,19 +106,23 @@ class History:
             with_carry=F.coalesce(name, _CARRY),
         )
 
-    def trailing(self, name: str, value: Column, length: int) -> History:
-        """An array of a non-null value over the last `length` rows, newest first."""
+    def moving_sum(self, name: str, value: Column, length: int) -> History:
+        """The sum of a non-null whole number over the last `length` rows, or all if fewer."""
         reach = length - 1
-        tails = top_per_key(self.slices, [SLICE, *self.keys], descending(self.order), reach, "_age")
-        tail = F.sort_array(F.collect_list(F.struct("_age", value.alias("value"))))["value"]
+        tails = top_per_key(self.slices, [SLICE, *self.keys], descending(self.order), reach, _PLACE)
+        newest_first = F.sort_array(F.collect_list(F.struct(_PLACE, value.alias("value"))))["value"]
         earlier_tails = F.collect_list(_SUMMARY).over(self._key_slices.rowsBetween(-reach, -1))
-        return self._add(
+        numbered = self.rows.withColumn(_PLACE, F.row_number().over(self._slice_rows))
+        lacking = length - F.col(_PLACE)
+        completed = F.aggregate(F.slice(_CARRY, 1, lacking), name, lambda total, term: total + term)
+        summed = replace(self, rows=numbered)._add(
             name,
-            in_slice=F.reverse(F.collect_list(value).over(self._slice_rows.rowsBetween(-reach, 0))),
-            summaries=self._summarize(tails, tail),
+            in_slice=F.sum(value).over(self._slice_rows.rowsBetween(-reach, 0)),
+            summaries=self._summarize(tails, newest_first),
             carry=F.slice(F.flatten(F.reverse(earlier_tails)), 1, reach),
-            with_carry=F.slice(F.concat(name, _CARRY), 1, length),
+            with_carry=F.when(lacking > 0, completed).otherwise(F.col(name)),
         )
+        return replace(summed, rows=summed.rows.drop(_PLACE))
 
     @property
     def _slice_rows(self) -> WindowSpec:
@@ -133,6 +138,10 @@ class History:
     def _add(
         self, name: str, in_slice: Column, summaries: DataFrame, carry: Column, with_carry: Column
     ) -> History:
+        """Add `in_slice`, and correct it to `with_carry` where other slices hold the key too.
+
+        `summaries` has one row per slice and key, and `carry` is a window over those.
+        """
         rows = self.rows.withColumn(name, in_slice)
         if self.slice_count == 1:
             return replace(self, rows=rows)

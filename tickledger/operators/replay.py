@@ -9,7 +9,7 @@ first replayed from nothing, in parallel, and report one row each. From those ro
 entering holdings are estimated, the slices whose estimate moved are replayed again, and so
 on until every slice starts exactly where its predecessor ends. Each pass settles at least
 one more slice, so the result is exact. Only a holding that fills whole slices needs more
-than one pass, and since average cost forgets its past, a few passes usually settle them all.
+than one pass, and since average cost forgets its past, far fewer passes than it has slices.
 """
 
 from dataclasses import dataclass
@@ -96,7 +96,11 @@ def _in_slices(slices: DataFrame, crossings: Crossings, report: Report) -> DataF
 
 @dataclass(frozen=True)
 class _SliceEnd:
-    """What a slice did to its `last` holding when its `first` one entered as `start`."""
+    """What a slice did to its `last` holding when its `first` one entered as `start`.
+
+    `net_shares` is purchases less sales, as if shares could go below zero. `cost_memory` is
+    the weight, from 0 to 1, that the starting cost still has in the final one.
+    """
 
     first: Place
     last: Place
@@ -112,8 +116,10 @@ class _SliceEnd:
 
     def estimate(self, start: Holding, from_nothing: Holding | None) -> Holding:
         """The end for another start: exact in shares and count, first-order in cost."""
+        # A holding that sells out on the way ends with as many shares as one that began empty.
         shares = max(start.shares + self.net_shares, from_nothing.shares if from_nothing else 0)
         if start.cost is None or from_nothing is None:
+            # An unknown cost stays unknown, and a slice without purchases changes no cost.
             cost = start.cost
         elif self.start is None:
             cost = self.end.cost

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickledger.functions.money import UNROUNDED
 from tickledger.models import silver
+from tickledger.operators.changes import in_range_of
 from tickledger.operators.replay import HOLDING_KEY, replay_holdings
 from tickledger.sources.versioned_table import VersionedTable
 from tickledger.workspace import materialize
@@ -39,8 +40,7 @@ class TradeBook:
         """Book the silver `trades` whose id is neither in the ledger nor among those `settled`."""
         self._apply_last_posting()
         trades = materialize(trades)
-        first_id, last_id = trades.agg(F.min("trade_id"), F.max("trade_id")).first()
-        known = settled.where(F.col("trade_id").between(first_id, last_id)).select("trade_id")
+        known = settled.where(in_range_of(trades, ["trade_id"])).select("trade_id")
         known = known.union(self.ledger.lookup(trades).select("trade_id")).distinct()
         new = materialize(trades.join(known, "trade_id", "left_anti"))
 

@@ -9,7 +9,7 @@ from tickledger.functions.utc import EPOCH, micros
 from tickledger.ingest import envelopes
 from tickledger.ingest.messages import is_rejected, is_usable
 from tickledger.models import gold, silver
-from tickledger.operators.changes import KEPT, MERGE_ACTION, compare
+from tickledger.operators.changes import KEPT, MERGE_ACTION, compare, in_range_of
 from tickledger.operators.top_rows import last_per_key
 from tickledger.sources.schemas import ACCOUNTS, DELETE, MESSAGE_ID
 from tickledger.sources.versioned_table import VersionedTable
@@ -27,8 +27,7 @@ def insert_new_trades(silver_trades: VersionedTable, increment: DataFrame) -> Da
 def not_yet_in(bronze: DataFrame, increment: DataFrame) -> DataFrame:
     """The new rows whose place in the log a bronze table does not hold. Old files are skipped."""
     increment = materialize(increment)
-    (first_offset,) = increment.agg(F.min("_kafka_offset")).first()
-    held = bronze.where(F.col("_kafka_offset") >= first_offset).select(*_LOG_POSITION).distinct()
+    held = bronze.where(in_range_of(increment, _LOG_POSITION)).select(*_LOG_POSITION).distinct()
     return increment.join(held, _LOG_POSITION, "left_anti")
 
 

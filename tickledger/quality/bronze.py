@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 FRESHNESS_LIMIT = timedelta(seconds=60)
 FLUSH_INTERVAL = timedelta(seconds=30)
+SHOWN_FLUSHES = 3
 FRESH, STALE, EMPTY = "fresh", "stale", "empty"
 
 
@@ -138,20 +139,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return profile.select(*declared.columns, *counts.columns[1:])
 
 
-def flush_history(
-    bronze: BronzeSource, tables: Iterable[BronzeTable] = BRONZE_TABLES, count: int = 3
-) -> DataFrame:
+def flushes_of(rows: DataFrame) -> DataFrame:
+    """A table's appends, taking the rows ingested in one flush interval as one append."""
+    end = (period_no("_ingested_at", FLUSH_INTERVAL) + 1) * micros(FLUSH_INTERVAL)
+    intervals = rows.groupBy(F.timestamp_micros(end).alias("written_at"))
+    return intervals.agg(F.count("*").alias("added_rows"))
+
+
+def flush_history(bronze: BronzeSource, count: int = SHOWN_FLUSHES) -> DataFrame:
     """The last `count` appends of each table, with the size that the table had after each.
 
-    The rows ingested in one flush interval are taken as one append. Numbers and sizes are
-    counted back from the table's totals, so only the listed appends are ever put in order.
+    Numbers and sizes are counted back from the table's totals, so only the listed appends
+    are ever put in order.
     """
-    end = (period_no("_ingested_at", FLUSH_INTERVAL) + 1) * micros(FLUSH_INTERVAL)
-    flushes = (
-        per_table(bronze, lambda rows, _: rows.select("_ingested_at"), tables)
-        .groupBy("table_name", F.timestamp_micros(end).alias("written_at"))
-        .agg(F.count("*").alias("added_rows"))
-    )
+    flushes = per_table(bronze, lambda rows, _: flushes_of(rows))
     totals = flushes.groupBy("table_name").agg(
         F.count("*").alias("flushes"), F.sum("added_rows").alias("rows")
     )

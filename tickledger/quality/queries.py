@@ -1,6 +1,7 @@
 """Run one check over an extract. Failures are logged and reported in the rows, never raised."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,11 @@ def bronze_health_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def bronze_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each bronze table lags behind the one that received rows last."""
-    report = materialize(bronze.freshness(bronze.table_sizes(Extract(spark, data_dir))))
+def bronze_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """How far each bronze table lags behind an instant, by default the newest row of any."""
+    report = materialize(bronze.freshness(bronze.table_sizes(Extract(spark, data_dir)), as_of))
     bronze.warn_if_stale(report)
     return report
 

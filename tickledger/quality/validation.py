@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickledger.functions.utc import iso_text
 from tickledger.operators.changes import stack
-from tickledger.quality.bronze import flush_history
-from tickledger.session import side_by_side
+from tickledger.quality.bronze import SHOWN_FLUSHES, flushes_of
+from tickledger.session import cached, side_by_side
 from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.extract import Extract
 from tickledger.sources.schemas import (
@@ -54,7 +55,7 @@ def _inspect(bronze: Extract | BronzeLayer, table: BronzeTable) -> DataFrame:
     try:
         rows = bronze.read_as_stored(table)
         findings = materialize(_column_checks(rows, table))
-        log.info("%s", "\n".join(_description(bronze, rows, table)))
+        log.info("%s", "\n".join(_description(rows, table)))
         return findings
     except Exception as error:
         log.error("%s could not be validated: %s", table.full_name, error)
@@ -93,13 +94,22 @@ def _column_checks(rows: DataFrame, table: BronzeTable) -> DataFrame:
     )
 
 
-def _description(bronze: Extract | BronzeLayer, rows: DataFrame, table: BronzeTable) -> list[str]:
+def _description(rows: DataFrame, table: BronzeTable) -> list[str]:
     lines = [table.full_name]
     lines += [f"  column {no}: {name} {kind}" for no, (name, kind) in enumerate(rows.dtypes, 1)]
     samples = sample_rows(rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     lines += [f"  sample: {text}" for (text,) in samples.collect()]
     if "_ingested_at" in rows.columns:
-        flushes = sorted(flush_history(bronze, [table]).collect(), key=lambda row: row.flush_no)
-        lines.append(f"  flushes: {flushes[-1].flush_no if flushes else 0}")
-        lines += [f"  flush {f.flush_no} at {f.written_at}: {f.added_rows} rows" for f in flushes]
+        lines += _flush_description(rows)
     return lines
+
+
+def _flush_description(rows: DataFrame) -> list[str]:
+    with cached(flushes_of(rows)) as flushes:
+        count = flushes.count()
+        latest = flushes.orderBy(F.desc("written_at")).limit(SHOWN_FLUSHES)
+        shown = latest.select(iso_text("written_at"), "added_rows").collect()
+    return [f"  flushes: {count}"] + [
+        f"  flush {count - age} at {written_at}: {added_rows} rows"
+        for age, (written_at, added_rows) in enumerate(shown)
+    ]

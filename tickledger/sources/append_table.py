@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickledger.operators.changes import in_range_of
 from tickledger.sources.files import Location, no_rows
 
 BATCH = "_batch"
@@ -58,7 +59,5 @@ class AppendTable:
     def _already_written(self, rows: DataFrame, batch: str) -> DataFrame:
         written = self.read_with_batches().where(F.col(BATCH) == batch)
         if self.partition_by:
-            outer = self.partition_by[0]
-            least, greatest = rows.agg(F.min(outer), F.max(outer)).first()
-            written = written.where(F.col(outer).between(least, greatest) | F.isnull(outer))
+            written = written.where(in_range_of(rows, self.partition_by))
         return written.select(*rows.columns)

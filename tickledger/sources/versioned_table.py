@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tickledger.operators.changes import DELETED, KEPT, MERGE_ACTION, with_keys_in, without_keys_in
+from tickledger.operators.changes import (
+    DELETED,
+    KEPT,
+    MERGE_ACTION,
+    in_range_of,
+    with_keys_in,
+    without_keys_in,
+)
 from tickledger.operators.top_rows import last_per_key
 from tickledger.session import cached
 from tickledger.sources.files import Location, no_rows
@@ -45,12 +52,13 @@ class VersionedTable:
         self.location = Location(spark, path)
         self.keys = tuple(keys)
         self._schema = StructType.fromDDL(schema) if schema else None
+        self._finished: set[Version] = set()
 
     def versions(self) -> list[Version]:
         """The last full version and the changes since, oldest first."""
         live = []
         for version in reversed(self._folders()):
-            if Location(self.spark, f"{version.path}/_SUCCESS").exists():
+            if self._is_finished(version):
                 live.insert(0, version)
                 if version.is_full:
                     break
@@ -70,35 +78,38 @@ class VersionedTable:
         live = self.versions()
         return [old.path for old in self._folders() if live and old.number < live[0].number]
 
-    def read(self) -> DataFrame:
-        """The table's rows. Only the changes are shuffled while they are small."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those that equal a row of `matching` in all its columns."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else with_keys_in(rows, matching, matching.columns)
+
         versions = self.versions()
-        full = self._scan([version for version in versions if version.is_full])
+        full = wanted(self._scan([version for version in versions if version.is_full]))
         changes = [version for version in versions if not version.is_full]
         if not changes:
             return self._visible(full)
         changed = self._scan(changes)
         newest = last_per_key(changed, self.keys, ["_version"]) if len(changes) > 1 else changed
-        return self._visible(without_keys_in(full, changed, self.keys).unionByName(newest))
+        return self._visible(without_keys_in(full, changed, self.keys).unionByName(wanted(newest)))
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that one write inserted or updated."""
         return self._visible(self._scan([version]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match `wanted` on the key columns it has, which start with the first.
+        """The rows that match `wanted` on those key columns that it has.
 
-        The range of the first key is pushed into the scan, which skips old files when keys
-        grow with time.
+        The range of each is pushed into the scan, which skips old files when a key column
+        grows with time. Only the rows found are shuffled, as long as `wanted` is small.
         """
         versions = self.versions()
         rows = self._scan(versions)
         if versions:
             shared = [key for key in self.keys if key in wanted.columns]
-            first = F.col(shared[0])
-            least, greatest = wanted.agg(F.min(first), F.max(first)).first()
-            rows = rows.where(first.between(least, greatest) | first.isNull())
-            rows = last_per_key(with_keys_in(rows, wanted, shared), self.keys, ["_version"])
+            rows = with_keys_in(rows.where(in_range_of(wanted, shared)), wanted, shared)
+        if len(versions) > 1:
+            rows = last_per_key(rows, self.keys, ["_version"])
         return self._visible(rows)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -164,6 +175,11 @@ class VersionedTable:
             for name in matches
         )
 
+    def _is_finished(self, version: Version) -> bool:
+        if version in self._finished or Location(self.spark, f"{version.path}/_SUCCESS").exists():
+            self._finished.add(version)
+        return version in self._finished
+
     def _next_version(self, is_full: bool, label: str) -> Version:
         number = 1 + max((version.number for version in self._folders()), default=0)
         name = "-".join(filter(None, [f"v{number:08d}", "full" if is_full else "changes", label]))

@@ -1,5 +1,6 @@
 """The consumers of the message log: into bronze, and from envelopes into flat messages."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,6 +24,8 @@ from tickledger.sources.schemas import (
 )
 from tickledger.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 _RECEIPT_SCHEMA = struct_of(
     topic=STRING,
     kafka_partition=BIGINT,
@@ -73,7 +76,7 @@ class BronzeIngest(StreamJob):
                 partial(self.bronze.append, t, messages.bronze_rows(rows, t, "received_at"), batch)
                 for t in self.tables
             ]
-            appends.append(partial(self.rejected.append, rows.where(messages.is_rejected()), batch))
+            appends.append(partial(_set_aside, rows, self.rejected, batch))
             appends.append(partial(self.receipts.append, receipts, batch))
             side_by_side(self.spark, appends)
 
@@ -122,4 +125,11 @@ class EnvelopeUnwrap(StreamJob):
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
             self.flat.append(envelopes.flat_messages(rows), batch)
-            self.invalid.append(rows.where(messages.is_rejected()), batch)
+            _set_aside(rows, self.invalid, batch)
+
+
+def _set_aside(screened: DataFrame, quarantine: AppendTable, batch: str) -> None:
+    rejected = screened.where(messages.is_rejected())
+    if count := rejected.count():
+        quarantine.append(rejected, batch)
+        log.warning("%d messages were rejected and kept in %s", count, quarantine.location.path)

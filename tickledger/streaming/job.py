@@ -1,5 +1,6 @@
 """What all streaming jobs share: progress, triggers and batch names."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 
@@ -10,6 +11,8 @@ from tickledger.session import default_settings
 from tickledger.sources.schemas import Table
 from tickledger.sources.versioned_table import VersionedTable
 
+log = logging.getLogger(__name__)
+
 FLUSH_SECONDS = 30
 
 # Aggregation state grows with the number of keys, so it is kept on disk and not on the heap.
@@ -82,6 +85,7 @@ class StreamJob(ABC):
         # The query id lasts as long as the progress folder, so two streams never share a name.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         self.write(rows, f"{query_id}-{batch_id}")
+        log.info("Wrote batch %d to %s", batch_id, self.output)
 
 
 class TableJob(StreamJob):

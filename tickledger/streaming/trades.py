@@ -15,7 +15,7 @@ from tickledger.analytics import sessions
 from tickledger.functions.money import UNROUNDED, mean_price, notional
 from tickledger.functions.utc import HOUR, period_start
 from tickledger.models import silver
-from tickledger.operators.changes import compare, with_keys_in, without_keys_in
+from tickledger.operators.changes import compare, without_keys_in
 from tickledger.operators.replay import HOLDING_KEY, TRADE_ORDER, replay_holdings
 from tickledger.operators.top_rows import first_per_key
 from tickledger.session import cached
@@ -90,7 +90,7 @@ class LedgerJob(TableJob):
         """The added trades, but all trades in force for the keys listed in `rebuilt`."""
         if rebuilt.isEmpty():
             return added
-        history = with_keys_in(self.ledger.read(), rebuilt, rebuilt.columns).select(*added.columns)
+        history = self.ledger.read(matching=rebuilt).select(*added.columns)
         return without_keys_in(added, rebuilt, rebuilt.columns).unionByName(history)
 
     def _prevailing(self, offered: DataFrame) -> DataFrame:

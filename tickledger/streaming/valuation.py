@@ -41,7 +41,7 @@ class PriceBoard(TableJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            stored = self.table.lookup(rows)
+            stored = self.table.lookup(rows.select("ticker").distinct())
             candidates = rows.unionByName(stored.select("ticker", F.inline("recent")))
             recent = F.collect_list(F.struct(*SNAPSHOT_ORDER))
             quotes = (
