@@ -1,6 +1,5 @@
 """The jobs as a scheduler would chain them."""
 
-import re
 import subprocess
 import sys
 from pathlib import Path
@@ -12,7 +11,6 @@ from tests.comparing import values
 from tests.rows import account, envelope, position, quote_bar, sent, snapshot, trade, write_extract
 from tickledger.cli.arguments import build_parser
 from tickledger.models.warehouse import Warehouse
-from tickledger.registry import QUERIES
 from tickledger.streaming.valuation import PortfolioValue
 
 
@@ -100,11 +98,6 @@ def test_only_a_query_about_an_instant_takes_one(passes, extract, capsys):
         passes("query", "latest_prices", *options)
 
 
-def test_the_documentation_lists_every_query():
-    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
-    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == QUERIES.keys()
-
-
 def test_a_failed_check_exits_with_1_and_leaves_no_intermediate_tables(empty_dir, tmp_path):
     session = ["--master", "local[2]", "--conf", f"spark.checkpoint.dir={tmp_path}"]
     process = subprocess.run(

@@ -2,7 +2,7 @@
 
 import random
 from datetime import UTC, date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 from fractions import Fraction
 
 from pyspark.sql import functions as F
@@ -47,6 +47,20 @@ def test_other_text_is_no_decimal(spark):
     assert applied(spark, parsing.parse_decimal, "string", texts) == dict.fromkeys(texts)
 
 
+def test_random_text_is_read_as_python_reads_decimals(spark):
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("000155999..eE+-", k=no % 12)) for no in range(20_000)]
+
+    def exact(text):
+        try:
+            return Decimal(text).quantize(money.TICK, ROUND_HALF_UP, Context(money.PRICE.precision))
+        except InvalidOperation:
+            return None
+
+    expected = {text: exact(text) for text in texts}
+    assert applied(spark, parsing.parse_decimal, "string", expected) == expected
+
+
 def test_instants_without_a_zone_are_utc_in_any_session(spread):
     noon = datetime(2025, 2, 3, 12, tzinfo=UTC)
     expected = {

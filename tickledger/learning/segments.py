@@ -13,7 +13,7 @@ from tickledger.workspace import checkpoint, materialize
 SEGMENTS = 4
 FEATURES = ("log_trades", "log_quantity", "log_tickers", "buy_share")
 
-_SEED = 1
+_SEEDS = range(1, 11)
 _POINTS_PER_TASK = 100_000
 
 
@@ -41,13 +41,22 @@ def with_segments(features: DataFrame, count: int = SEGMENTS) -> DataFrame:
     weighted = features.groupBy(F.array(*scaled).alias("point")).count()
     tasks = math.ceil(features.count() / _POINTS_PER_TASK)
     points = checkpoint(weighted.repartition(tasks, "point").sortWithinPartitions("point"))
-    learner = KMeans(k=count, seed=_SEED, weightCol="count", initSteps=4, maxIter=100, tol=1e-3)
-    model = learner.fit(points.withColumn("features", array_to_vector("point")))
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = F.array(*(_squared_distance(scaled, centre) for centre in centres))
+    distances = F.array(*(_squared_distance(scaled, centre) for centre in _centres(points, count)))
     return features.withColumn("segment", F.array_position(distances, F.array_min(distances)) - 1)
 
 
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
+    """K-means can leave a centre without points; it is then started again from the next seed."""
+    vectors = points.withColumn("features", array_to_vector("point"))
+    learner = KMeans(k=count, weightCol="count", initSteps=4, maxIter=100, tol=1e-3)
+    fillable = min(count, points.count())
+    for seed in _SEEDS:
+        model = learner.setSeed(seed).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
+            break
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def _squared_distance(point: list[Column], centre: list[float]) -> Column:
     return sum((value - middle) * (value - middle) for value, middle in zip(point, centre))
 

@@ -1,6 +1,5 @@
 """Building a Spark session, and running work inside one."""
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-_SETTINGS_LOCK = threading.RLock()
 # Without this, a small cached result keeps as many partitions as the largest shuffle has.
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -42,24 +40,31 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a short block, apply those settings that the caller has not chosen."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    """For the length of a block, apply those settings that the caller has not chosen.
+
+    Other threads of the session see them too, so this suits only settings that affect speed.
+    """
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
+    """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed.
+
+    The cache is filled first. Readers that start side by side on an empty one would each
+    compute the rows, on different executors.
+    """
     with default_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

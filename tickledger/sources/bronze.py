@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tickledger.functions.utc import iso_text, utc_date
 from tickledger.operators.changes import stack
-from tickledger.session import side_by_side
+from tickledger.session import default_settings, side_by_side
 from tickledger.sources import catalog
 from tickledger.sources.append_table import BATCH, AppendTable
 from tickledger.sources.extract import BronzeSource, table_path
@@ -31,6 +31,8 @@ from tickledger.sources.schemas import (
 INGESTED_DAY, TICKER_KEY = "ingested_day", "ticker_key"
 _PARTITION_FIELDS = struct_of(ingested_day=DateType(), ticker_key=STRING)
 _LOADED = "_loaded"
+# A file per ticker takes long to write however few rows it has, so even small batches are spread.
+_MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
 Layout = Mapping[BronzeTable, Sequence[str]]
 
@@ -99,10 +101,12 @@ class BronzeLayer:
 
     def append(self, table: BronzeTable, rows: DataFrame, batch: str) -> None:
         """Add a batch of rows to a table, once."""
-        partitions = {INGESTED_DAY: utc_date("_ingested_at")}
-        if TICKER_KEY in self.layout[table]:
-            partitions[TICKER_KEY] = ticker_key(F.col("ticker"))
-        self.table(table).append(conformed(rows, table).withColumns(partitions), batch)
+        rows = conformed(rows, table).withColumn(INGESTED_DAY, utc_date("_ingested_at"))
+        by_ticker = TICKER_KEY in self.layout[table]
+        if by_ticker:
+            rows = rows.withColumn(TICKER_KEY, ticker_key(F.col("ticker")))
+        with default_settings(rows.sparkSession, _MANY_FILES_SETTINGS if by_ticker else {}):
+            self.table(table).append(rows, batch)
 
     def load(self, history: BronzeSource) -> None:
         """Copy captured history into the four tables. A finished load is not repeated."""

@@ -41,7 +41,7 @@ class Extract:
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema, and without any partition columns beyond it."""
         path = table_path(self.folder, table.full_name)
-        return self.spark.read.schema(table.schema).parquet(path).to(table.schema)
+        return self.spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """A table with the columns that its files really have."""

@@ -41,6 +41,12 @@ class Version(NamedTuple):
     path: str
 
 
+def _write(rows: DataFrame, version: Version) -> None:
+    # Some clusters turn the marker off, and no version would ever count there.
+    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    marked.parquet(version.path)
+
+
 class VersionedTable:
     """A table with at most one row per key. Null is a key like any other."""
 
@@ -115,7 +121,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         version = self._next_version(is_full=True, label=label)
-        rows.write.parquet(version.path)
+        _write(rows, version)
         self._schema = rows.schema
         return self.read_version(version)
 
@@ -132,11 +138,12 @@ class VersionedTable:
             # Files that each hold a range of keys let `lookup` go on skipping most of them.
             self.replace(self.read().orderBy(*self.keys), versions[-1].label)
         version = self._next_version(is_full=False, label=label)
-        rows.select(
+        changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
             F.lit(version.number).cast("bigint").alias("_version"),
             (F.lit(False) if delete is None else delete).alias("_deleted"),
-        ).write.parquet(version.path)
+        )
+        _write(changes, version)
         return self.read_version(version)
 
     def absorb(
