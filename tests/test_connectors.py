@@ -59,8 +59,9 @@ def test_the_log_is_read_from_its_start_with_headers(spark, connector):
 
 
 def test_a_bronze_table_is_streamed_as_its_decoded_topic(spark, connector):
-    rows = KafkaFeed(spark, "broker.test:9092").stream(TRADES)
+    rows = KafkaFeed(spark, "broker.test:9092", {"startingOffsets": "latest"}).stream(TRADES)
     assert connector.options["subscribe"] == TRADES.topic
+    assert connector.options["startingOffsets"] == "latest"
     shown = ("trade_id", "_ingested_at", "_kafka_partition", "_kafka_offset", "_cdc_op")
     assert values(rows, *shown) == [(7, at(), 2, 40, "c")]
 

@@ -120,6 +120,14 @@ def test_a_running_job_raises_its_failure(spark, inbox, tmp_path):
         job.run_until(threading.Event(), inbox.stream(TRADES))
 
 
+def test_a_table_refuses_a_stream_that_lost_its_progress(spark, inbox, tmp_path):
+    deliver(TradeDedup(spark, tmp_path / "out"), inbox, TRADES, [trade(1)])
+    forgetful = TradeDedup(spark, tmp_path / "out", tmp_path / "new progress")
+    with pytest.raises(StreamingQueryException, match="would count twice"):
+        forgetful.drain(inbox.stream(TRADES))
+    assert values(forgetful.result(), "deliveries") == [1]
+
+
 def test_a_holding_continues_in_order_and_is_replayed_for_a_late_trade(spark, inbox, tmp_path):
     job = Positions(spark, tmp_path / "out")
 

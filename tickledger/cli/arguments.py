@@ -19,10 +19,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+_SETTINGS = dict(type=_setting, action="append", default=[], metavar="NAME=VALUE")
 _OPTIONS = {
     "--extract": dict(metavar="FOLDER", help="input tables, each named <table>.parquet"),
     "--bronze": dict(metavar="FOLDER", help="the bronze layer"),
     "--kafka": dict(metavar="SERVERS", help="the Kafka cluster's bootstrap servers"),
+    "--kafka-option": dict(_SETTINGS, help="a setting for Spark's Kafka connector"),
     "--output": dict(metavar="FOLDER", help="where the job keeps what it writes"),
     "--progress": dict(metavar="FOLDER", help="stream progress (default: _progress in the output)"),
     "--follow": dict(action="store_true", help="keep running until stopped, then flush"),
@@ -41,9 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose result names the job to run in `command`."""
     parser = argparse.ArgumentParser(prog="tickledger", description="Brokerage lakehouse jobs.")
     parser.add_argument("--master", help="the Spark master (default: that of spark-submit)")
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
-    )
+    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
     def add(
@@ -63,7 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
             job.add_argument(option, **_OPTIONS[option])
         return job
 
-    feed, tables, running = "--extract --kafka", "--extract --bronze", "--progress --follow"
+    feed, tables = "--extract --kafka", "--extract --bronze"
+    running = "--kafka-option --progress --follow"
     add(commands.set_up, required="--extract --bronze", optional="--namespace")
     add(commands.unwrap, one_of=feed, required="--output", optional=running)
     add(commands.publish, required="--extract --output", optional=f"--kafka --jdbc {running}")

@@ -79,7 +79,7 @@ def publish(spark: SparkSession, given: Namespace) -> bool:
     if given.jdbc:
         publisher = replace(publisher, prices=database_sink(*given.jdbc))
     if given.kafka:
-        publisher = replace(publisher, events=topic_sink(given.kafka))
+        publisher = replace(publisher, events=topic_sink(given.kafka, dict(given.kafka_option)))
     job = QuotePublishing(spark, given.output, publisher, given.progress)
     extract = Extract(spark, given.extract)
     return _keep_current(job, [extract.stream(extract.quote_table())], given.follow)
@@ -200,7 +200,9 @@ def query(spark: SparkSession, given: Namespace) -> bool:
 
 
 def _feed(spark: SparkSession, given: Namespace) -> Extract | KafkaFeed:
-    return KafkaFeed(spark, given.kafka) if given.kafka else Extract(spark, given.extract)
+    if given.kafka:
+        return KafkaFeed(spark, given.kafka, dict(given.kafka_option))
+    return Extract(spark, given.extract)
 
 
 def _tables(spark: SparkSession, given: Namespace) -> Extract | BronzeLayer:

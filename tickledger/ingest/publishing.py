@@ -1,7 +1,7 @@
 """Delivering quote downloads as price snapshots to a table and to the price topic."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,14 +29,14 @@ _SNAPSHOT_SCHEMA = struct_of(
 )
 
 
-def database_sink(url: str, table: str) -> Sink:
+def database_sink(url: str, table: str, options: Mapping[str, str] | None = None) -> Sink:
     """A sink that inserts snapshots into a relational price table, at least once."""
-    return lambda snapshots, _: jdbc.append(snapshots.drop("download_id"), url, table)
+    return lambda snapshots, _: jdbc.append(snapshots.drop("download_id"), url, table, options)
 
 
-def topic_sink(servers: str) -> Sink:
+def topic_sink(servers: str, options: Mapping[str, str] | None = None) -> Sink:
     """A sink that sends price messages to Kafka, at least once and in time order per ticker."""
-    return lambda events, _: kafka.publish(events, servers, order="fetched_at")
+    return lambda events, _: kafka.publish(events, servers, "fetched_at", options)
 
 
 @dataclass(frozen=True)

@@ -137,7 +137,8 @@ class VersionedTable:
         if len(versions) > MAX_CHANGE_VERSIONS:
             # Files that each hold a range of keys let `lookup` go on skipping most of them.
             self.replace(self.read().orderBy(*self.keys), versions[-1].label)
-        version = self._next_version(is_full=False, label=label)
+        # A first write is often a large backlog. As the full version, readers need not sort it.
+        version = self._next_version(is_full=not versions, label=label)
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
             F.lit(version.number).cast("bigint").alias("_version"),
@@ -193,7 +194,7 @@ class VersionedTable:
         return Version(number, is_full, label, f"{self.location.path}/{name}")
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        """Stored rows. Those of a full version have null in `_version` and `_deleted`."""
+        """Stored rows. Those written by `replace` have null in `_version` and `_deleted`."""
         schema = StructType([*self.schema, *_CHANGE_FIELDS])
         if not versions:
             return no_rows(self.spark, schema)

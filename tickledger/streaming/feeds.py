@@ -1,5 +1,6 @@
 """Live input for the streaming jobs. An `Extract` offers the same `stream` over files."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,14 @@ class KafkaFeed:
 
     spark: SparkSession
     servers: str
+    options: Mapping[str, str] | None = None
 
     def stream(self, table: Table) -> DataFrame:
         """A log as raw messages, or a bronze table as the decoded rows of its topic."""
         if isinstance(table, BronzeTable):
-            return logged_rows(kafka.subscribe(self.spark, self.servers, [table.topic]), table)
-        return kafka.subscribe(self.spark, self.servers, [fed.topic for fed in _LOGS[table]])
+            return logged_rows(self._messages([table]), table)
+        return self._messages(_LOGS[table])
+
+    def _messages(self, tables: Iterable[BronzeTable]) -> DataFrame:
+        topics = [table.topic for table in tables]
+        return kafka.subscribe(self.spark, self.servers, topics, self.options)

@@ -49,6 +49,9 @@ class StreamJob(ABC):
     def write(self, rows: DataFrame, batch: str) -> None:
         """Store one micro-batch of prepared rows."""
 
+    def check_output(self, query_id: str) -> None:
+        """Raise if this stream must not write to the output. By default several may share one."""
+
     def start(self, *streams: DataFrame, seconds: float = FLUSH_SECONDS) -> StreamingQuery:
         """Run in the background, flushing at this interval."""
         return self._start(streams, processingTime=f"{round(seconds * 1000)} milliseconds")
@@ -84,6 +87,7 @@ class StreamJob(ABC):
     def _write_named(self, rows: DataFrame, batch_id: int) -> None:
         # The query id lasts as long as the progress folder, so two streams never share a name.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.check_output(query_id)
         self.write(rows, f"{query_id}-{batch_id}")
         log.info("Wrote batch %d to %s", batch_id, self.output)
 
@@ -99,6 +103,14 @@ class TableJob(StreamJob):
         super().__init__(spark, output, progress)
         self.table = VersionedTable(spark, f"{self.output}/{self.name}", self.keys, self.schema)
 
+    def check_output(self, query_id: str) -> None:
+        label = self.table.last_label()
+        if label and not label.startswith(query_id):
+            raise RuntimeError(
+                f"{self.output} was written under other progress than {self.progress}, so its "
+                "input would count twice. Restore that progress, or start a new output."
+            )
+
     def result(self) -> DataFrame:
         """The table after the batches written so far."""
         return self.table.read()
