@@ -42,6 +42,7 @@ def extract(tmp_path):
 
 def test_from_history_and_envelopes_to_named_gold_tables(spark, passes, extract, tmp_path, capsys):
     bronze, flat, models = ("--bronze", tmp_path / "bronze"), tmp_path / "flat", tmp_path / "models"
+    (tmp_path / "bronze").mkdir()
     assert not passes("check", *bronze)
     assert passes("set-up", "--extract", extract, *bronze)
     assert passes("unwrap", "--extract", extract, "--output", flat)
@@ -63,6 +64,13 @@ def test_from_history_and_envelopes_to_named_gold_tables(spark, passes, extract,
     assert len(capsys.readouterr().out.splitlines()) == 8
 
 
+def test_a_mistyped_bronze_folder_does_not_empty_the_models(passes, extract, tmp_path):
+    folders = ("--bronze", tmp_path / "mistyped", "--output", tmp_path / "models")
+    with pytest.raises(FileNotFoundError, match="no bronze layer"):
+        passes("refresh", *folders, "--watchlist", f"{extract}/watchlist.parquet")
+    assert not (tmp_path / "models").exists()
+
+
 def test_strict_quarantine_fails_the_job(passes, awkward_dir, tmp_path):
     assert not passes("quarantine", "--extract", awkward_dir, "--output", tmp_path, "--strict")
 

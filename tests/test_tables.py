@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, assert_same_table, values
@@ -87,6 +88,16 @@ def test_setting_up_again_replaces_the_tables_and_keeps_tickers_apart(spark, tmp
     assert_same_rows(Extract(spark, bronze.location.path).read(MARKET_PRICES), prices)
 
 
+def test_a_wrong_history_folder_leaves_the_layer_as_it_is(spark, tmp_path):
+    bronze = BronzeLayer(spark, tmp_path)
+    bronze.append(TRADES, frame(spark, TRADES, [trade(1)]), "live")
+    with pytest.raises(ValueError, match="its own folder"):
+        bronze.set_up("never_set_up", Extract(spark, f"file:{tmp_path}/"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        bronze.set_up("never_set_up", Extract(spark, tmp_path / "mistyped"))
+    assert bronze.read(TRADES).count() == 1
+
+
 def test_typed_rows_are_stored_as_the_feeds_send_them(spread):
     typed = typed_frame(
         spread,

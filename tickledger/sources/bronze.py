@@ -14,7 +14,7 @@ from tickledger.operators.changes import stack
 from tickledger.session import default_settings, side_by_side
 from tickledger.sources import catalog
 from tickledger.sources.append_table import BATCH, AppendTable
-from tickledger.sources.extract import BronzeSource, table_path
+from tickledger.sources.extract import BronzeSource, Extract, table_path
 from tickledger.sources.files import Location
 from tickledger.sources.schemas import (
     ACCOUNTS,
@@ -91,7 +91,9 @@ class BronzeLayer:
         return AppendTable(self.spark, path, schema, partition_by)
 
     def read(self, table: BronzeTable) -> DataFrame:
-        """A table with its declared schema."""
+        """A table with its declared schema. It is empty until its first rows arrive."""
+        if not self.location.exists():
+            raise FileNotFoundError(f"There is no bronze layer at {self.location.path}")
         return self.table(table).read().select(*table.schema.names)
 
     def read_as_stored(self, table: BronzeTable) -> DataFrame:
@@ -116,8 +118,15 @@ class BronzeLayer:
             side_by_side(self.spark, copies)
             loaded.create_marker()
 
-    def set_up(self, namespace: str, history: BronzeSource) -> None:
-        """Start the layer afresh from captured history. Earlier files are kept in `_replaced`."""
+    def set_up(self, namespace: str, history: Extract) -> None:
+        """Start the layer afresh from captured history. Earlier files are kept in `_replaced`.
+
+        Nothing is touched unless the history is there and lies in another folder.
+        """
+        if self.location.is_same_as(history.folder):
+            raise ValueError("A bronze layer cannot be set up from its own folder")
+        for table in BRONZE_TABLES:
+            history.read(table)
         catalog.create_namespace(self.spark, namespace, self.location.path)
         (self.location / _LOADED).keep_aside()
         for table in BRONZE_TABLES:

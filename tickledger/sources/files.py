@@ -34,6 +34,11 @@ class Location:
         """Whether anything is stored here."""
         return self._fs.exists(self._hadoop_path)
 
+    def is_same_as(self, path: str) -> bool:
+        """Whether another spelling of a path names this one."""
+        file_system, other = hadoop_handles(self.spark, str(path))
+        return file_system.makeQualified(other).equals(self._fs.makeQualified(self._hadoop_path))
+
     def is_folder(self) -> bool:
         """Whether this existing path is a folder."""
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()

@@ -17,6 +17,8 @@ _VERSION_SCHEMA = """
     last_updated timestamp, _ingested_at timestamp, _kafka_partition bigint, _kafka_offset bigint"""
 _QUOTE_SCHEMA = """
     ticker string, fetched_at timestamp, _ingested_at timestamp, close_price decimal(18,4)"""
+# Orders both kinds of row, since each has nulls in the columns of the other.
+_VERSION_OR_QUOTE_ORDER = ("last_updated", *SNAPSHOT_ORDER, "_kafka_partition", "_kafka_offset")
 
 
 class PriceBoard(TableJob):
@@ -65,9 +67,9 @@ class PriceBoard(TableJob):
 class PortfolioValue(TableJob):
     """Each account's totals, revalued whenever one of its positions or prices moves.
 
-    Both streams are read as one, so they share one record of progress. The newest version of
-    each position and the newest snapshot of each ticker are stored with what orders them, so
-    an old row never replaces a newer one.
+    Both streams are read as one, snapshots being the rows without an account, so they share
+    one record of progress. The newest version of each position and the newest snapshot of
+    each ticker are stored with what orders them, so an old row never replaces a newer one.
     """
 
     inputs = (POSITIONS, MARKET_PRICES)
@@ -99,9 +101,9 @@ class PortfolioValue(TableJob):
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            versions = rows.where(F.isnotnull("account_id")).select(*self.versions.schema.names)
-            quotes = rows.where(F.isnull("account_id")).select(*self.quotes.schema.names)
+        with cached(last_per_key(rows, POSITION_KEY, _VERSION_OR_QUOTE_ORDER)) as newest:
+            versions = newest.where(F.isnotnull("account_id")).select(*self.versions.schema.names)
+            quotes = newest.where(F.isnull("account_id")).select(*self.quotes.schema.names)
             moved = self.versions.absorb(versions, silver.newest_positions, batch)
             repriced = self.quotes.absorb(quotes, self._newest_quotes, batch)
 
