@@ -141,6 +141,13 @@ def test_a_holding_continues_in_order_and_is_replayed_for_a_late_trade(spark, in
     assert holding_after(trade(4, price="4")) == [(26, Decimal("7.8462"), 4)]
 
 
+def test_an_absurd_quantity_does_not_block_later_batches(spark, inbox, tmp_path):
+    job = Positions(spark, tmp_path / "out")
+    deliver(job, inbox, TRADES, [trade(1, quantity=2**62)])
+    held = deliver(job, inbox, TRADES, [trade(2, traded_at=epoch(hours=1))])
+    assert values(held, "shares_held", "trades_applied") == [(2**62 + 10, 2)]
+
+
 def test_a_late_trade_joins_two_sessions(spark, inbox, tmp_path):
     job, shown = TradingSessions(spark, tmp_path / "out"), ("session_start", "trade_count")
     apart = deliver(job, inbox, TRADES, [trade(1), trade(2, traded_at=epoch(minutes=60))])

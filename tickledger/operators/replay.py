@@ -27,6 +27,8 @@ from tickledger.operators.history import SLICE, History
 
 HOLDING_KEY = ("account_id", "ticker")
 TRADE_ORDER = ("traded_at", "trade_id")
+# An opening holding travels as 64-bit ten-thousandths. One built from trades has no such limit.
+MAX_OPENING_SHARES = 10**14
 
 
 def replay_holdings(trades: DataFrame, opening: DataFrame | None = None) -> DataFrame:

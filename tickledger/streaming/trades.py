@@ -16,7 +16,12 @@ from tickledger.functions.money import UNROUNDED, mean_price, notional
 from tickledger.functions.utc import HOUR, period_start
 from tickledger.models import silver
 from tickledger.operators.changes import compare, without_keys_in
-from tickledger.operators.replay import HOLDING_KEY, TRADE_ORDER, replay_holdings
+from tickledger.operators.replay import (
+    HOLDING_KEY,
+    MAX_OPENING_SHARES,
+    TRADE_ORDER,
+    replay_holdings,
+)
 from tickledger.operators.top_rows import first_per_key
 from tickledger.session import cached
 from tickledger.sources.schemas import ARRIVAL_ORDER, MARKET_PRICES, TRADES
@@ -123,7 +128,7 @@ class Positions(LedgerJob):
             return
         corrected = withdrawn.select(*HOLDING_KEY)
         stored = self.table.lookup(added.select(*HOLDING_KEY).union(corrected).distinct())
-        rebuilt = self._with_late_trades(stored, added).union(corrected).distinct()
+        rebuilt = self._not_continuable(stored, added).union(corrected).distinct()
         with cached(stored), cached(rebuilt):
             continued = without_keys_in(stored, rebuilt, HOLDING_KEY).dropna(subset="shares_held")
             trades = silver.valid_trades(self.trades_to_apply(added, rebuilt))
@@ -135,12 +140,13 @@ class Positions(LedgerJob):
         return self.table.read().where(F.isnotnull("shares_held")).drop("last_trade_id")
 
     @staticmethod
-    def _with_late_trades(stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The keys of the stored holdings whose last trade comes after one of the added."""
+    def _not_continuable(stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The keys of the stored holdings that get a late trade, or are too large to start from."""
         earliest = added.groupBy(*HOLDING_KEY).agg(F.min(F.struct(*TRADE_ORDER)).alias("earliest"))
         last = stored.withColumnsRenamed({"last_updated": "traded_at", "last_trade_id": "trade_id"})
         is_late = F.col("earliest") < F.struct(*TRADE_ORDER)
-        return last.join(earliest, list(HOLDING_KEY)).where(is_late).select(*HOLDING_KEY)
+        is_huge = F.col("shares_held") > MAX_OPENING_SHARES
+        return last.join(earliest, list(HOLDING_KEY)).where(is_late | is_huge).select(*HOLDING_KEY)
 
 
 class TradingSessions(LedgerJob):
