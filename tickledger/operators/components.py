@@ -20,7 +20,7 @@ def with_groups(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
     `links` has two columns of nodes. A node without links is a group of its own.
     """
     (node,) = nodes.columns
-    roots = _component_roots(links)
+    roots = component_roots(links)
     sizes = roots.groupBy(F.col("root").alias(name)).agg((F.count("*") + 1).alias("group_size"))
     grouped = nodes.join(roots, F.col(node) == F.col("member"), "left").select(
         node, F.coalesce("root", node).alias(name)
@@ -29,7 +29,7 @@ def with_groups(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
     return sized.select(node, name, "group_size")
 
 
-def _component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """Each `member` of a component but its least, with that least node as `root`."""
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
