@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickledger.llm import tiles
 from tickledger.llm.arrays import bounds_of, opens_run, owners_of, scramble
@@ -39,11 +40,11 @@ _SETS = pa.schema(
         "id": pa.int64(),
         "size": pa.int64(),
         "fingerprint": pa.binary(),
+        "anchor": pa.int64(),
         "prefix": pa.list_(pa.int64()),
         "shared": pa.binary(),
     }
 )
-_SETS_SCHEMA = "id long, size long, fingerprint binary, prefix array<long>, shared binary"
 
 
 def jaccard_components(
@@ -71,14 +72,14 @@ def jaccard_components(
     described = blocks.with_levels(
         lambda block: np.concatenate(_shingle_sets(block, shingle_words)),
         partial(_describe_sets, width=shingle_words, least=least),
-        _SETS_SCHEMA,
+        from_arrow_schema(_SETS),
     )
     with scratch_tables(documents.sparkSession) as store:
         sets = store(described)
         members = store(tiles.merge_copies(sets.where(F.isnotnull("shared"))))
         found = tiles.verify_in_tiles(
             _meetings(members, cell_sets, store),
-            members.drop("fingerprint", "prefix"),
+            members.select("member", "id", "copies", "size", "shared"),
             partial(_linked, least=least, orders=orders),
         )
         grouped = tiles.with_components(sets, members, store(found))
@@ -128,17 +129,24 @@ def _describe_sets(block: Block, levels: Callable, width: int, least: Fraction)
             shared = shingles[np.argsort(level, kind="stable")[-shared_count:]]
             row["prefix"] = shared[: shared_count - needed + 1].view(np.int64)
             row["shared"] = shared.tobytes()
+            row["anchor"] = _anchor(shingles, level)
     return pa.Table.from_pylist(rows, _SETS)
 
 
-def _meetings(members: DataFrame, cell_sets: int, store: Store) -> DataFrame:
-    """Each member with the cells in which another member has one of its prefix shingles.
+def _anchor(shingles: np.ndarray, levels: np.ndarray) -> int:
+    """The least hash among a set's shared shingles of median frequency.
 
-    Near copies mostly agree in the least hash of their prefix, which therefore names their cell.
+    Those are the body that a group of near copies has in common: its members' own edits are rarer,
+    and boilerplate is more frequent. However large the group, it has only a few anchors.
     """
-    anchored = members.withColumn("anchor", F.array_min("prefix"))
+    shared = np.sort(levels[levels > 0])
+    return int(shingles[levels == shared[len(shared) // 2]].view(np.int64).min())
+
+
+def _meetings(members: DataFrame, cell_sets: int, store: Store) -> DataFrame:
+    """Each member with the cells in which another member has one of its prefix shingles."""
     load = 1 + F.floor(F.col("size") / _SET_SHINGLES)
-    postings = tiles.with_slices(anchored, "anchor", load, cell_sets, store).select(
+    postings = tiles.with_slices(members, "anchor", load, cell_sets, store).select(
         "member", F.xxhash64("anchor", "slice").alias("cell"), F.explode("prefix").alias("shingle")
     )
     holders = postings.groupBy("shingle", F.col("cell").alias("other")).count()
