@@ -22,11 +22,15 @@ def turned(vectors, cosine, chance):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spread, dimensions, offset):
     chance = np.random.default_rng(1)
     base = chance.normal(size=(1500, dimensions)) + offset
-    vectors = np.vstack([base, turned(base[:500], 0.9501, chance), turned(base[500:], 0.9499, chance)])
+    vectors = np.vstack(
+        [base, turned(base[:500], 0.9501, chance), turned(base[500:], 0.9499, chance)]
+    )
     cosines = directions(vectors) @ directions(vectors).T
     expected = (cosines >= 0.95).sum(axis=1) - 1
     rows = table(spread, VECTORS, list(enumerate(vectors)))
-    found = np.array(sorted(tuples(embedding_components(rows, sample_size=600), "vec_id", "n_links")))
+    found = np.array(
+        sorted(tuples(embedding_components(rows, sample_size=600), "vec_id", "n_links"))
+    )
     assert expected.sum() == 1000 and (found[:, 1] <= expected).all()
     assert found[:, 1].sum() >= 0.95 * expected.sum()
 

@@ -40,7 +40,9 @@ def numbered(start, stop):
     return " ".join(f"w{at}" for at in range(start, stop))
 
 
-@pytest.mark.parametrize(("width", "percent", "cell_sets"), [(4, 85, 7), (5, 80, 1024), (1, 50, 20)])
+@pytest.mark.parametrize(
+    ("width", "percent", "cell_sets"), [(4, 85, 7), (5, 80, 1024), (1, 50, 20)]
+)
 def test_links_and_components_equal_those_of_all_pairs(spread, width, percent, cell_sets):
     texts = [edited(at, prose(1, 120), at % 5) for at in range(90)]
     texts += [edited(at, prose(2 + at % 20, 60), at % 3) for at in range(60)]
@@ -58,7 +60,9 @@ def test_links_and_components_equal_those_of_all_pairs(spread, width, percent, c
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
-    rows = [(1, numbered(0, 23)), (2, numbered(0, 20)), (3, numbered(50, 73)), (4, numbered(50, 69))]
+    rows = [
+        (1, numbered(0, 23)), (2, numbered(0, 20)), (3, numbered(50, 73)), (4, numbered(50, 69))
+    ]
     found = tuples(jaccard_components(table(spark, TEXTS, rows), 4, 0.85), *COLUMNS)
     assert sorted(found) == [(1, 20, 1, 1), (2, 17, 1, 1), (3, 20, 3, 0), (4, 16, 4, 0)]
 

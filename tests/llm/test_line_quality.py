@@ -19,7 +19,9 @@ def good(seed, lines=4):
 
 def junk(seed, lines=4):
     """Deliberately corrupted text, made up for these tests."""
-    spoil = [lambda word: f"{word}###", lambda word: f"{word.upper()}!!", lambda word: "buy"][seed % 3]
+    spoil = [
+        lambda word: f"{word}###", lambda word: f"{word.upper()}!!", lambda word: "buy"
+    ][seed % 3]
     return "\n".join(" ".join(map(spoil, prose(seed * 100 + at, 15))) for at in range(lines))
 
 
@@ -68,7 +70,9 @@ def test_a_mixed_document_scores_the_share_of_its_good_lines_by_length(spark, mo
     (found,) = records(score_quality(table(spark, TEXTS, [(1, mixed)]), model))
     sizes = [len(line) for line in mixed.split("\n") if line.strip()]
     assert [score > 0.5 for score in found["line_scores"]] == [True] * 6 + [False] * 6
-    assert found["score"] == pytest.approx(np.average(found["line_scores"], weights=sizes), abs=1e-5)
+    assert found["score"] == pytest.approx(
+        np.average(found["line_scores"], weights=sizes), abs=1e-5
+    )
 
 
 def test_a_score_does_not_depend_on_the_documents_around_it(spark, model):

@@ -15,7 +15,9 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spread):
-    sources = table(spread, "source string", [(name,) for name in ["b", None, "😀", "B", "\uffee", "b"]])
+    sources = table(
+        spread, "source string", [(name,) for name in ["b", None, "😀", "B", "\uffee", "b"]]
+    )
     weights = dict(tuples(cycled_weights(sources, (5, 2, 1)), "source", "weight"))
     assert weights == {"B": 5, "b": 2, "\uffee": 1, "😀": 5, None: 2}
 
@@ -52,7 +54,9 @@ def test_a_budget_beyond_every_limit_takes_all_epochs(spark):
 
 
 def test_the_mix_has_exactly_the_allotted_words(spark):
-    rows = [(1, "a", "one\ttwo  three four "), (2, "a", None), (3, "a", ""), (4, "b", text(0, 99_996))]
+    rows = [
+        (1, "a", "one\ttwo  three four "), (2, "a", None), (3, "a", ""), (4, "b", text(0, 99_996))
+    ]
     documents = table(spark, "doc_id long, source string, text string", rows)
     sized = documents.withColumn("size", word_count(F.col("text")))
     weights = table(spark, WEIGHTS, [("a", 1.0), ("b", 9999.0)])

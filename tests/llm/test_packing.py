@@ -51,7 +51,9 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     assert len(plan) < 5000 and sum(slots.pieces for slots in plan) == sum(histogram.values())
 
 
-@pytest.mark.parametrize(("name", "fast"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "fast"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
+)
 def test_ids_are_those_of_the_tokenizer_file(name, fast):
     loaded, chance = Vocabulary.load(name), random.Random(0)
     alphabet = [*map(chr, range(0x3000)), *" \n'sdt1a" * 1000]
@@ -90,7 +92,9 @@ def test_sequences_hold_every_document_exactly_once(spread, vocabulary):
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
-    pieces = table(spark, "doc_id long, piece int, length long", [(1, 0, 9), (2, 0, None), (3, 0, 8)])
+    pieces = table(
+        spark, "doc_id long, piece int, length long", [(1, 0, 9), (2, 0, None), (3, 0, 8)]
+    )
     with pytest.raises(ValueError, match="2 pieces"):
         pack_best_fit(pieces, 8)
 

@@ -50,7 +50,9 @@ def test_without_language_labels_only_texts_without_letters_go(spark):
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
 
 
-@pytest.mark.parametrize(("stage", "kept"), [(1, [1, 2, 3]), (2, [1, 2, 3]), (3, [3]), (4, [1, 2, 3])])
+@pytest.mark.parametrize(
+    ("stage", "kept"), [(1, [1, 2, 3]), (2, [1, 2, 3]), (3, [3]), (4, [1, 2, 3])]
+)
 def test_a_later_stage_takes_null_and_empty_texts_on_its_own(spark, stage, kept):
     docs = table(spark, DOCUMENTS, [(1, None), (2, ""), (3, "abc")])
     result = corpus_pipeline.STAGES[stage][1](spark, docs, "")

@@ -52,7 +52,9 @@ def test_held_out_labels_are_predicted_and_never_read(
     columns = ("doc_id", "held_out", prediction, "score")
     found = sorted(tuples(query(spark, sample_dir), *columns))
     held_out = {doc_id: predicted for doc_id, is_held, predicted, _ in found if is_held}
-    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels")}
+    tables = {
+        name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels")
+    }
     rows = tables[table].to_pylist()
     hits = [row.pop(label) == held_out[row["doc_id"]] for row in rows if row["doc_id"] in held_out]
     assert len(hits) > 20 and sum(hits) >= 0.9 * len(hits)

@@ -52,7 +52,9 @@ def test_kept_text_keeps_its_spacing_and_other_columns_pass_through(spark):
 
 def test_malformed_text_is_compared_by_its_bytes(spark):
     # Deliberately invalid UTF-8, made up for this test.
-    rows = table(spark, "doc_id long, text binary", [(1, b"\xff a"), (2, b"\xfe a"), (3, b"\xff a")])
+    rows = table(
+        spark, "doc_id long, text binary", [(1, b"\xff a"), (2, b"\xfe a"), (3, b"\xff a")]
+    )
     cut = remove_repeated_passages(rows.withColumn("text", F.col("text").cast("string")), 2)
     assert sorted(tuples(cut, "doc_id", "n_removed")) == [(1, 0), (2, 0), (3, 2)]
 

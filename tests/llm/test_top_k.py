@@ -17,7 +17,9 @@ def by_brute_force(rows, query_ids, k):
     vectors = {own: [math.floor(1024 * x) for x in vector] for own, vector in rows}
     results = []
     for query in query_ids:
-        scores = {own: sum(map(mul, vectors[query], vectors[own])) for own in vectors if own != query}
+        scores = {
+            own: sum(map(mul, vectors[query], vectors[own])) for own in vectors if own != query
+        }
         best = sorted(scores, key=lambda own: (-scores[own], own))[:k]
         results += [(query, rank, own, scores[own]) for rank, own in enumerate(best, start=1)]
     return sorted(results)
@@ -38,7 +40,9 @@ def test_pruning_loses_no_result_and_no_tie(spread, dimensions, spread_of_length
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
-    usable = [(1, [-0.0001, 1.0]), (2, [1.0]), (3, []), (4, [1e6 + 0.001, 3.0]), (5, [-1e6 - 0.003])]
+    usable = [
+        (1, [-0.0001, 1.0]), (2, [1.0]), (3, []), (4, [1e6 + 0.001, 3.0]), (5, [-1e6 - 0.003])
+    ]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (None, [1.0])]
     rows = with_clashes(table(spark, VECTORS, usable + unusable + [usable[0], (2, [7.0])]), "score")
     found = top_k_inner_products(rows, rows, shard_vectors=2)

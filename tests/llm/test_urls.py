@@ -36,7 +36,9 @@ UNRULED = {
 
 def test_the_longest_fitting_rule_decides(spread):
     rows = [*enumerate([*RULED, *UNRULED]), (None, ""), (None, "")]
-    found = records(filter_urls(with_clashes(table(spread, PAGES, rows), "host", "rule"), URL_RULES))
+    found = records(
+        filter_urls(with_clashes(table(spread, PAGES, rows), "host", "rule"), URL_RULES)
+    )
     assert len(found) == len(rows) and keeps_clashes(found)
     for row in found:
         learned = BLOCK if row["block_probability"] > 0.5 else ALLOW

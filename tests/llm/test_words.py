@@ -30,7 +30,9 @@ def test_windows_hash_alike_exactly_when_their_words_are_equal(texts, width):
 def test_only_ascii_blanks_part_words(spark):
     rows = table(spark, TEXTS, [(1, " a\u00a0b\t\tc\x0bd \n"), (2, None), (3, " ")])
     content = F.col("text")
-    found = tuples(rows, word_count(content), first_words(content, F.lit(2)), single_spaced(content))
+    found = tuples(
+        rows, word_count(content), first_words(content, F.lit(2)), single_spaced(content)
+    )
     assert set(found) == {(3, " a\u00a0b\t\tc", "a\u00a0b c d"), (0, None, ""), (0, "", "")}
 
 

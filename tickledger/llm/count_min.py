@@ -60,8 +60,12 @@ class Blocks:
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Deal documents by a hash of id and text. Their other columns are `carried` along."""
         total = documents.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
-        count = max(-(-total // block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-        whole = documents.select(carried(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
+        count = max(
+            -(-total // block_bytes), documents.sparkSession.sparkContext.defaultParallelism
+        )
+        whole = documents.select(
+            carried(), F.col("doc_id").cast("long"), text_bytes().alias("text")
+        )
         draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
         rows = whole.select(
             # Blocks rise with the draw, so ties in the id break alike for any number of blocks.
@@ -100,7 +104,9 @@ class Blocks:
             return work(block, lambda own_items: _levels(own_items, merged, width))
 
         sketches = self.rows.groupBy("block").applyInArrow(sketch, _SKETCH_SCHEMA)
-        merged = sketches.groupBy("slab").applyInArrow(_merge, "slab long, block long, levels binary")
+        merged = sketches.groupBy("slab").applyInArrow(
+            _merge, "slab long, block long, levels binary"
+        )
         return self.with_messages(merged, second_pass, schema)
 
 

@@ -68,7 +68,9 @@ def embedding_components(
         return stored(grouped.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept))
 
 
-def _meetings(members: DataFrame, index: BinaryIndex, slice_vectors: int, store: Store) -> DataFrame:
+def _meetings(
+    members: DataFrame, index: BinaryIndex, slice_vectors: int, store: Store
+) -> DataFrame:
     """Each member with the cells of its Hamming neighbours. The first table defines the cells."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +107,9 @@ def _encoded(batch: pa.RecordBatch, index: BinaryIndex) -> pa.RecordBatch:
 
 def _neighbours(rows: pa.Table, radius: int) -> pa.Table:
     """For two slices of a bucket, each member with the cells of the codes near its own."""
-    member, cell, own, faces = (rows[name].to_numpy() for name in ("member", "cell", "slice", "faces"))
+    member, cell, own, faces = (
+        rows[name].to_numpy() for name in ("member", "cell", "slice", "faces")
+    )
     left, right = np.flatnonzero(own <= faces), np.flatnonzero(own >= faces)
     distances = np.zeros((len(left), len(right)), np.uint16)
     for word in unpacked(rows["code"], np.uint64).reshape(len(rows), -1).T:

@@ -72,7 +72,9 @@ def training_sample(rows: DataFrame, size: int, strata: Sequence[str] = ()) -> D
     A filter on the hash leaves about twice that many before any row is shuffled.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) / float(2**63)
-    drawn = rows.select(carried(), draw.alias("draw"), F.xxhash64(F.lit(0), *strata).alias("stratum"))
+    drawn = rows.select(
+        carried(), draw.alias("draw"), F.xxhash64(F.lit(0), *strata).alias("stratum")
+    )
     reach = (2 * size + 100) / F.approx_count_distinct("draw")
     reaches = stored(drawn.groupBy("stratum").agg(reach.alias("reach")))
     near = drawn.join(reaches, "stratum").where(F.col("draw") <= F.col("reach"))

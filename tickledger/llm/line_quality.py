@@ -170,7 +170,9 @@ def _fitted(
     features: np.ndarray, line_counts: np.ndarray, labels: np.ndarray, ridge: float
 ) -> QualityModel:
     seen = features if len(features) else np.zeros((1, _FEATURE_COUNT))
-    scaling = (seen.mean(axis=0), seen.std(axis=0) + 0.05, np.quantile(seen, _KNOT_QUANTILES, axis=0))
+    scaling = (
+        seen.mean(axis=0), seen.std(axis=0) + 0.05, np.quantile(seen, _KNOT_QUANTILES, axis=0)
+    )
     bounds, total = arrays.bounds_of(line_counts), len(features)
     middles = total + bounds[:-1] + line_counts // 2
     regular = np.arange(0, 2 * total, _TRAINING_CHAIN_LINES)
@@ -185,4 +187,6 @@ def _scores(lines: _Lines, model: QualityModel) -> pa.Array:
     good = np.bincount(owners, marginals * lines.sizes, text_count)
     scores = good / np.maximum(np.bincount(owners, lines.sizes, text_count), 1)
     by_line = pa.ListArray.from_arrays(arrays.bounds_of(lines.counts), marginals.round(6))
-    return pa.StructArray.from_arrays([pa.array(scores.round(9)), by_line], ["score", "line_scores"])
+    return pa.StructArray.from_arrays(
+        [pa.array(scores.round(9)), by_line], ["score", "line_scores"]
+    )

@@ -61,7 +61,9 @@ def allot_to_weights(
     whole_rows = judged.where(~at_cut).withColumn("extra", before_cut)
     allotted = whole_rows.unionByName(judged.where(at_cut).withColumn("extra", left))
     results = {name: F.col(name) for name in ("source_size", "target")}
-    return restored(allotted, {**results, "taken": F.col("epochs") * F.col("size") + F.col("extra")})
+    return restored(
+        allotted, {**results, "taken": F.col("epochs") * F.col("size") + F.col("extra")}
+    )
 
 
 def repeat_as_allotted(allotted: DataFrame) -> DataFrame:

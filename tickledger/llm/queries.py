@@ -33,7 +33,9 @@ def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each piece of each document with a checksum of its ids, placed in 1024-token sequences."""
     documents, vocabulary = _read(spark, sf_dir, "documents"), Vocabulary.load(TOKENIZER_FILE)
     pieces = token_pieces(documents, vocabulary, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_best_fit(
+        pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS
+    )
 
 
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by its rule or else by the character models."""
-    return filter_urls(_read(spark, sf_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    pages = _read(spark, sf_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES).drop("url")
 
 
 def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,9 +66,13 @@ def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, from a model that has not seen the held-out third's labels."""
     documents, held_out = _read(spark, sf_dir, "documents"), _in_fold(1, of=3)
     labels = _read(spark, sf_dir, "labels").where(~held_out)
-    scored = line_quality.score_quality(documents, line_quality.fit_quality_model(documents, labels))
+    scored = line_quality.score_quality(
+        documents, line_quality.fit_quality_model(documents, labels)
+    )
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ def remove_repeated_passages(
     repeats = suspects.groupBy("group").applyInArrow(_repeats, "block long, start binary")
     schema = StructType.fromDDL(_RESULT_SCHEMA).add(blocks.rows.schema[CARRIED])
     cut = blocks.with_messages(repeats, partial(_cut_block, width=window_words), schema)
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.length)
+    n_removed = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda total, span: total + span.length
+    )
     results = {"text": F.col("text").cast("string"), "n_words": F.col("n_words")}
     return restored(cut, {**results, "n_removed": n_removed, "removed": F.col("removed")})
 

@@ -51,7 +51,9 @@ def with_slices(
 def verify_in_tiles(meetings: DataFrame, members: DataFrame, verify: Verifier) -> DataFrame:
     """Rows of `member`, `id`, `links` and `root`, from meetings of `member`, `cell` and `other`."""
     sides = meetings.select("member", "cell", "other").distinct().join(members, "member")
-    tiled = sides.withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
+    tiled = sides.withColumns(
+        {"low": F.least("cell", "other"), "high": F.greatest("cell", "other")}
+    )
     return tiled.groupBy("low", "high").applyInArrow(
         lambda tile: _summary(tile, verify), "member long, id long, links long, root long"
     )

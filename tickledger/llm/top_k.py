@@ -79,7 +79,9 @@ def top_k_inner_products(
         needed = F.nanvl(F.coalesce(F.try_divide("to_beat", "length"), F.lit(0.0)), F.lit(0.0))
         needs = bounded.groupBy("block").agg(F.min(needed).alias("needed"))
         long_enough = F.col("longest") * (1 + _SLACK) >= F.col("needed")
-        others = search(bounded, tiles.join(needs, "block").where((F.col("shard") > 0) & long_enough))
+        others = search(
+            bounded, tiles.join(needs, "block").where((F.col("shard") > 0) & long_enough)
+        )
 
         order = [F.desc("score"), "vec_id"]
         best = top_per_key(leaders.union(others), ["query_id"], order, k, "rank")

@@ -121,7 +121,9 @@ def _scored(urls: DataFrame, order: int, store: Store) -> DataFrame:
     )
     ratios = store(_log_ratios(store(grams.groupBy("gram").agg(*counted)), order))
     mean = F.sum("log_ratio") * _LOG_UNIT / F.count("*")
-    return urls.join(grams.join(ratios, "gram").groupBy("url_no").agg(mean.alias("score")), "url_no")
+    return urls.join(
+        grams.join(ratios, "gram").groupBy("url_no").agg(mean.alias("score")), "url_no"
+    )
 
 
 def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
