@@ -101,5 +101,7 @@ def _with_new_text(rows: DataFrame, unchanged: Column) -> DataFrame:
     """The carried columns around a new `text`, with `n_chars` brought up to date."""
     results = {"text": F.col("text")}
     if "n_chars" in rows.schema[CARRIED].dataType.names:
-        results["n_chars"] = F.when(unchanged, F.col(CARRIED)["n_chars"]).otherwise(F.length("text"))
+        results["n_chars"] = F.when(
+            unchanged, F.col(CARRIED)["n_chars"]
+        ).otherwise(F.length("text"))
     return restored(rows, results)
