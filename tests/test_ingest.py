@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, values
-from tests.rows import QUOTE_FRAMES, envelope, frame, message, payload, quote_bar, trade
+from tests.rows import QUOTE_FRAMES, at, envelope, frame, message, payload, quote_bar, trade
 from tickledger.functions.payloads import read_fields
 from tickledger.ingest import envelopes, messages, price_events
 from tickledger.ingest.publishing import QuoteTables
@@ -111,3 +111,31 @@ def test_a_keys_messages_share_a_partition_and_are_in_time_order(spread, awkward
     assert all(of_key == sorted(of_key) for of_key in times.values())
     assert all(len({file.parent for file in of_key}) == 1 for of_key in files.values())
     assert len(files["AAA"]) > 1, "the hot key was written by one task"
+
+
+def test_published_batches_keep_each_key_in_one_partition_and_in_order(spread, tmp_path):
+    publisher = QuoteTables.at(spread, tmp_path).publisher()
+    for batch, downloads in {"z first": range(40), "a second": range(40, 80)}.items():
+        bars = frame(spread, QUOTE_FRAMES, [quote_bar(no, 1) for no in downloads])
+        publisher.publish(bars.repartition(4), batch)
+    times, partitions = {}, set()
+    files = sorted(tmp_path.glob("price_events/partition=*/*/*.parquet"))
+    for file in files:
+        for row in pq.ParquetFile(file).read().to_pylist():
+            times.setdefault(row["msg_key"], []).append(row["fetched_at"])
+            partitions.add((row["msg_key"], file.parents[1]))
+    assert len(files) > 4 and len(partitions) == 2
+    assert times == dict.fromkeys(["AAA", "BBB"], [at(hours=no) for no in range(80)])
+
+
+def test_numbers_keep_their_spelling_at_any_depth_and_length(spark):
+    long = "9" * 2000
+    prices = ['{"price":1.5}', "[12345678901234567.891,-0,1e5]", long, f'{{"a\\"1.0":[0.{long}]}}']
+    texts = [f'{{"other": {long}, "price": {price}, "quantity": 3}}' for price in prices]
+    log = frame(spark, TOPIC_MESSAGES, [message(TRADES.topic, text.encode()) for text in texts])
+    decoded = values(messages.logged_rows(log, TRADES), "price", "quantity")
+    assert decoded == sorted((price, 3) for price in prices)
+
+    wrapped = [message(TRADES.topic, f'{{"op": "c", "after": {text}}}'.encode()) for text in texts]
+    flat = envelopes.flat_messages(envelopes.opened(frame(spark, CHANGE_ENVELOPES, wrapped)))
+    assert values(envelopes.flat_rows(flat), "price", "quantity") == decoded

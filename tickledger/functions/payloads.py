@@ -1,14 +1,17 @@
 """Checking and reading the JSON payloads and the headers of log messages."""
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?\d[\d.eE+-]*"
+
+# A parser may respell or refuse any number but a short integer. This finds the next other number
+# outside of strings; its first group is all that lies before it.
+_STRING, _SHORT_INTEGER = r'"(?:[^"\\]++|\\.)*+"', r"(?:0|-?[1-9]\d{0,18}+)(?![\d.eE])"
+_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER})*+)(-?\d[\d.eE+-]*+)'
+# Such a number passes the parser as a string that starts with this arbitrary mark.
+_NUMBER_MARK = "7c1f9e52b4d8a036number"
 
 
 def payload_defect(payload: Column) -> Column:
@@ -16,11 +19,13 @@ def payload_defect(payload: Column) -> Column:
 
     Null for a sound payload and for a null one. Spark's JSON reader stops after the first
     value and ignores what follows, so the text is parsed as the head of an array that ends
-    in its own hash: only a single, complete value leaves that hash in second place.
+    in its own hash: only a single, complete value leaves that hash in second place. Long runs of
+    digits are shortened for the check, because the parser has a limit that JSON does not.
     """
     text = payload.cast("string")
+    shortened = F.regexp_replace(text, r"(\d{100})\d++", "$1")
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), shortened, F.lit(","), seal, F.lit("]"))
     after_head = F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2)
     return (
         F.when(payload.isNull(), None)
@@ -34,32 +39,37 @@ def read_fields(payload: Column, schema: StructType) -> Column:
     """The declared fields of a JSON object, as a struct; others are dropped.
 
     Names are case-sensitive. An integer field takes only a JSON integer and is null
-    otherwise. A text field takes any value as its JSON text; numbers are quoted before
-    parsing, since a detour through a double would turn 182.4500 into 182.45.
+    otherwise. A text field takes any value as its JSON text, in which every number keeps its
+    spelling, at any depth; only the spacing within a nested value is dropped.
     """
-    names = "|".join(re.escape(name) for name in sorted(set(_text_fields(schema))))
-    bare_number = rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})'
-    quoted = F.regexp_replace(payload.cast("string"), bare_number, '$1"$2"')
-    return F.from_json(quoted, schema, _STRICT_JSON)
+    parsed = F.array(F.from_json(_marked(payload), schema, _STRICT_JSON))
+    return F.transform(parsed, lambda fields: _unmarked(fields, schema))[0]
+
+
+def _marked(payload: Column) -> Column:
+    return F.regexp_replace(payload.cast("string"), _FRAGILE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
-def _text_fields(schema: StructType) -> Iterator[str]:
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _text_fields(field.dataType)
-        elif isinstance(field.dataType, StringType):
-            yield field.name
+def _unmarked(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_unmarked(value[f.name], f.dataType).alias(f.name) for f in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, StringType):
+        bare = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+        return F.when(value.contains(_NUMBER_MARK), bare).otherwise(value)
+    return value
 
 
 def string_field(payload: Column, name: str) -> Column:
     """A top-level field if it is a JSON string, else null."""
-    value = F.from_json(payload.cast("string"), f"`{name}` variant", _STRICT_JSON)[name]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    value = F.from_json(_marked(payload), f"`{name}` variant", _STRICT_JSON)[name]
+    text = value.cast("string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_NUMBER_MARK), text)
 
 
 def top_level_fields(payload: Column) -> Column:
     """An object's fields in order, as an array of (key, value); a JSON null is a null value."""
-    return F.map_entries(F.from_json(payload.cast("string"), "map<string,string>", _STRICT_JSON))
+    return F.map_entries(F.from_json(_marked(payload), "map<string,string>", _STRICT_JSON))
 
 
 def last_header(headers: Column, name: str) -> Column:

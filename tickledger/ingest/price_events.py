@@ -1,11 +1,13 @@
 """Price snapshots as the JSON messages of the price topic."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickledger.functions.utc import iso_text
 from tickledger.models.silver import BAR_PRICES
-from tickledger.sources.schemas import MARKET_PRICES, STRING, TIMESTAMP, struct_of
+from tickledger.sources.append_table import AppendTable
+from tickledger.sources.schemas import BIGINT, MARKET_PRICES, STRING, TIMESTAMP, struct_of
 
 PRICE_EVENT_SCHEMA = struct_of(topic=STRING, msg_key=STRING, msg_value=STRING, fetched_at=TIMESTAMP)
 TOPIC_PARTITIONS = 6
@@ -16,6 +18,22 @@ def encode(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*_message_columns())
 
 
+def topic_table(spark: SparkSession, path: str) -> AppendTable:
+    """A table of messages laid out like a topic: a `segment` folder per `partition` and batch.
+
+    A key's messages all lie in one partition, and in time order when its files are read by name.
+    """
+    schema = StructType([*PRICE_EVENT_SCHEMA, *struct_of(partition=BIGINT, segment=STRING)])
+    return AppendTable(spark, path, schema, ["partition", "segment"], ["msg_key", "fetched_at"])
+
+
+def append_to_topic(topic: AppendTable, events: DataFrame, batch: str) -> None:
+    """Add a batch of messages to a `topic_table`. Its segments are named by its earliest time."""
+    (earliest,) = events.agg(F.min(F.unix_micros("fetched_at"))).first()
+    place = {"partition": _partition_of("msg_key"), "segment": F.lit(f"{earliest or 0:020d}")}
+    topic.append(events.withColumns(place), batch)
+
+
 def write_topic_folder(
     snapshots: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS
 ) -> DataFrame:
@@ -27,7 +45,7 @@ def write_topic_folder(
     """
     order = ["partition", "ticker", "fetched_at"]
     events = (
-        snapshots.withColumn("partition", F.pmod(F.hash("ticker"), F.lit(partitions)))
+        snapshots.withColumn("partition", _partition_of("ticker", partitions))
         .withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
@@ -37,6 +55,10 @@ def write_topic_folder(
     return events.sparkSession.read.schema(events.schema).parquet(path)
 
 
+def _partition_of(key: str, partitions: int = TOPIC_PARTITIONS) -> Column:
+    return F.pmod(F.hash(key), F.lit(partitions))
+
+
 def _message_columns() -> list[Column]:
     text = {name: F.col(name).cast("string") for name in BAR_PRICES}
     text["fetched_at"] = iso_text("fetched_at")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +74,11 @@ class QuoteTables(NamedTuple):
         """The tables under one folder."""
         return cls(
             AppendTable(spark, f"{path}/prices", _SNAPSHOT_SCHEMA),
-            AppendTable(spark, f"{path}/price_events", price_events.PRICE_EVENT_SCHEMA),
+            price_events.topic_table(spark, f"{path}/price_events"),
             AppendTable(spark, f"{path}/unquoted", _UNQUOTED_SCHEMA),
         )
 
     def publisher(self) -> QuotePublisher:
         """A publisher that appends to them, so that a repeated batch adds nothing."""
-        return QuotePublisher(*(table.append for table in self))
+        to_topic = partial(price_events.append_to_topic, self.events)
+        return QuotePublisher(self.prices.append, to_topic, self.unquoted.append)

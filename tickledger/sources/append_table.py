@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickledger.operators.changes import in_range_of
+from tickledger.sources import catalog
 from tickledger.sources.files import Location, no_rows
 
 BATCH = "_batch"
@@ -21,12 +22,19 @@ class AppendTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        order_by: Sequence[str] = (),
     ):
+        """With `order_by`, a batch's files in each partition are in that order by their names."""
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.order_by = tuple(order_by)
         self.stored_schema = StructType([*schema, StructField(BATCH, StringType())])
 
     def read(self) -> DataFrame:
@@ -44,17 +52,39 @@ class AppendTable:
         rows = rows.select(*self.schema.names, F.lit(batch).alias(BATCH))
         markers = self.location / "_attempts"
         attempt = next(n for n in itertools.count() if (markers / f"{batch}.{n}").create_marker())
-        if attempt > 0:
-            rows = rows.exceptAll(self._already_written(rows, batch))
+        missing = rows.exceptAll(self._already_written(rows, batch)) if attempt else rows
         (
-            # Rebalancing gathers each partition into few files, but splits a large one.
-            rows.hint("rebalance", *self.partition_by)
+            self._arranged(missing)
             .write.mode("append")
             # Keeps this commit from picking up task files that a killed attempt left behind.
             .option("mapreduce.job.application.attempt.id", attempt)
             .partitionBy(*self.partition_by)
             .parquet(self.location.path)
         )
+        self.renew_names(rows)
+
+    def register(self, name: str) -> None:
+        """Declare the table in the catalog. Every later write brings the name up to date."""
+        catalog.remember_name(self.location, name)
+        catalog.register_table(self.spark, name, self.location.path, self.schema, self.partition_by)
+
+    def renew_names(self, added: DataFrame | None = None) -> None:
+        """Make the table's SQL names show its present files, and the partitions of `added` rows."""
+        for name in filter(self.spark.catalog.tableExists, catalog.remembered_names(self.location)):
+            if added is not None and self.partition_by:
+                partitions = added.select(*self.partition_by).distinct().collect()
+                catalog.add_partitions(self.spark, name, partitions)
+            self.spark.catalog.refreshTable(name)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered into few files per partition. A large partition or key is still split."""
+        if not self.order_by:
+            return rows.hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, *self.order_by]
+        ranges = rows.withColumn(
+            "_origin", F.spark_partition_id()
+        ).repartitionByRange(*order, "_origin")
+        return ranges.drop("_origin").sortWithinPartitions(*order)
 
     def _already_written(self, rows: DataFrame, batch: str) -> DataFrame:
         written = self.read_with_batches().where(F.col(BATCH) == batch)

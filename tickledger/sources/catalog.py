@@ -1,10 +1,17 @@
-"""Making written tables available to SQL users by name."""
+"""Making written tables available to SQL users by name.
+
+A table remembers its names in its own folder, so whichever job writes it next can renew them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql.types import StructType
 
+from tickledger.sources.files import Location
+
+_NAMES = "_names"
+
 
 def create_namespace(spark: SparkSession, namespace: str, path: str) -> None:
     """Create a namespace at a location unless it exists."""
@@ -33,6 +40,37 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
+def add_partitions(spark: SparkSession, name: str, partitions: Sequence[Row]) -> None:
+    """Tell the catalog of some partitions of a table, without listing all the others."""
+
+    def clause(partition: Row) -> str:
+        values = (
+            f"{column} = {'NULL' if value is None else _literal(str(value))}"
+            for column, value in partition.asDict().items()
+        )
+        return f"PARTITION ({', '.join(values)})"
+
+    if partitions:
+        clauses = " ".join(map(clause, partitions))
+        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {clauses}")
+
+
+def register_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Point a name at a statement, if this session's catalog has the name's namespace."""
+    if spark.catalog.databaseExists(name.rpartition(".")[0]):
+        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS {statement}")
+
+
+def remember_name(table: Location, name: str) -> None:
+    """Note in a table's folder that it has a name."""
+    (table / _NAMES / name).create_marker()
+
+
+def remembered_names(table: Location) -> list[str]:
+    """The names noted in a table's folder."""
+    return (table / _NAMES).names()
+
+
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

@@ -39,6 +39,10 @@ class Location:
         file_system, other = hadoop_handles(self.spark, str(path))
         return file_system.makeQualified(other).equals(self._fs.makeQualified(self._hadoop_path))
 
+    def qualified(self) -> "Location":
+        """The same place by a path that means it in any session."""
+        return Location(self.spark, self._fs.makeQualified(self._hadoop_path).toString())
+
     def is_folder(self) -> bool:
         """Whether this existing path is a folder."""
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()
