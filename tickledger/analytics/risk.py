@@ -138,5 +138,5 @@ def _daily_growth(ages: pa.Array, costs: pa.Array, value: pa.Array) -> pa.Array:
         step = (largest + np.log(total) - target) * total / np.add.reduceat(terms * age, starts)
         x -= step
         if np.abs(step).max() < _NEWTON_TOLERANCE:
-            break
-    return pa.array(np.exp(x))
+            return pa.array(np.exp(x))
+    raise ArithmeticError(f"A growth rate has not settled after {_NEWTON_STEPS} steps")

@@ -9,7 +9,7 @@ from tickledger.models.gold import lifetime_totals, on_side, trade_value
 from tickledger.models.silver import BUY, SELL, SNAPSHOT_ORDER
 from tickledger.operators.as_of import with_last_known
 from tickledger.operators.history import History
-from tickledger.operators.ranking import with_descending_rank
+from tickledger.operators.ranking import with_count_rank
 
 TRAILING_DAYS = 7
 
@@ -25,7 +25,7 @@ def most_traded_tickers(valid_trades: DataFrame) -> DataFrame:
         F.count_distinct("account_id").alias("account_count"),
         mean_price(paid, shares).alias("weighted_price"),
     )
-    return with_descending_rank(tickers, "trade_count", "trade_rank")
+    return with_count_rank(tickers, "trade_count", "trade_rank")
 
 
 def account_volume(trade_totals: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def account_volume(trade_totals: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     everyone = accounts.select("account_id").join(lifetime, "account_id", "left")
     filled = everyone.fillna(0, ["lifetime_trades", "lifetime_spent", "lifetime_received"])
-    return with_descending_rank(filled, "lifetime_trades", "activity_rank")
+    return with_count_rank(filled, "lifetime_trades", "activity_rank")
 
 
 def activity_by_day(valid_trades: DataFrame) -> DataFrame:

@@ -53,8 +53,8 @@ def _centres(points: DataFrame, count: int) -> list[list[float]]:
     for seed in _SEEDS:
         model = learner.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+            return sorted(centre.tolist() for centre in model.clusterCenters())
+    raise RuntimeError(f"No seed filled all {fillable} segments")
 
 
 def _squared_distance(point: list[Column], centre: list[float]) -> Column:

@@ -19,7 +19,7 @@ from tickledger.functions.money import (
 )
 from tickledger.functions.utc import utc_date
 from tickledger.models.silver import BUY, SELL, SNAPSHOT_ORDER
-from tickledger.operators.ranking import with_descending_rank
+from tickledger.operators.ranking import with_count_rank, with_descending_rank
 from tickledger.operators.top_rows import descending, top_per_key
 from tickledger.workspace import materialize
 
@@ -73,7 +73,7 @@ def trading_activity(totals: DataFrame) -> DataFrame:
     account_trades = F.sum("total_trades").over(Window.partitionBy("account_id"))
     share = percent(F.col("total_trades"), account_trades, places=1).cast("double")
     shared = totals.withColumn("pct_of_account_trades", share)
-    ranked = with_descending_rank(shared, "total_trades", "activity_rank")
+    ranked = with_count_rank(shared, "total_trades", "activity_rank")
     return ranked.select(*totals.columns, "activity_rank", "pct_of_account_trades")
 
 

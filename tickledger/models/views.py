@@ -61,4 +61,4 @@ class Models:
 
     @cached_property
     def gold_account_performance(self) -> DataFrame:
-        return gold.account_performance(self.gold_portfolio_summary, self.trade_totals)
+        return gold.account_performance(self.gold_portfolio_summary, self.gold_trading_activity)

@@ -1,6 +1,6 @@
 """Ranking a whole table without sorting it in one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickledger.operators.history import History
@@ -19,3 +19,16 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     reached = History.of(ordered, [], ["_missing", "_negated"]).running_sum("_upto", F.col("count"))
     ranks = reached.rows.select("_value", (F.col("_upto") - F.col("count") + 1).alias(name))
     return rows.join(materialize(ranks), F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
+
+
+def with_count_rank(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """The same rank for a `count`, which is never null.
+
+    Counts that add up to n take fewer than sqrt(2n) different values, so one task can sum their
+    histogram: 1.4 million rows at most for a trillion things counted.
+    """
+    rows = materialize(rows)
+    histogram = rows.groupBy(F.col(count).alias("_value")).count()
+    reached = F.sum("count").over(Window.orderBy(F.desc("_value")))
+    ranks = histogram.select("_value", (reached - F.col("count") + 1).alias(name))
+    return rows.join(materialize(ranks), F.col(count) == F.col("_value")).drop("_value")
