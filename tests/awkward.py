@@ -161,7 +161,7 @@ class _Feed:
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every table, by its name in an extract."""
     feed = _Feed(seed)
-    return {
+    tables = {
         "bronze_trades": feed.bronze(feed.trade, 900),
         "bronze_positions": feed.bronze(feed.position, 400),
         "bronze_accounts": feed.bronze(feed.account, 120),
@@ -170,4 +170,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "change_envelopes": [feed.envelope(offset) for offset in range(300)],
         "quote_frames": [feed.quote_bar(no // 3, no % 3 + 1) for no in range(90)],
         "watchlist": [{"ticker": ticker} for ticker in WATCHED],
+        "market_calendar": [
+            rows.session(day, day % 4 * 20, day % 7 * 150) for day in range(-2, 30)
+        ],
     }
+    targets = feed.random.choices(tables["topic_messages"][:100], k=400)
+    tables["message_repairs"] = [
+        rows.repair(no, target, feed.message(no), repaired_at=rows.at(days=30 - no % 3))
+        for no, target in enumerate(targets)
+    ]
+    return tables

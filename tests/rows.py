@@ -37,6 +37,8 @@ EXTRACT_TABLES = (
     schemas.TOPIC_MESSAGES,
     schemas.CHANGE_ENVELOPES,
     schemas.WATCHLIST,
+    schemas.MESSAGE_REPAIRS,
+    schemas.MARKET_CALENDAR,
     QUOTE_FRAMES,
 )
 
@@ -106,6 +108,18 @@ def envelope(op: str, row: dict, lsn: int | None = None, **changes) -> dict:
     return message(row["_kafka_topic"], {**images, "op": op, "source": {"lsn": lsn}}, **changes)
 
 
+def repair(repair_id: int, target: dict, replacement: dict, **changes) -> dict:
+    """A repair that gives one message the value and the headers of another."""
+    content = {name: replacement[name] for name in ("msg_value", "headers")}
+    return target | content | {"repair_id": repair_id, "repaired_at": at(days=30)} | changes
+
+
+def session(day: int, opens: float = 0, closes: float = 60) -> dict:
+    """A market day, open between these minutes after the time of day of START."""
+    times = {"opens_at": at(days=day, minutes=opens), "closes_at": at(days=day, minutes=closes)}
+    return {"market_date": at(days=day).date(), **times}
+
+
 def quote_bar(download_id: int, bar_no: int, **changes) -> dict:
     times = {"fetched_at": at(hours=download_id), "bar_at": at(minutes=bar_no)}
     numbers = dict.fromkeys(QUOTE_COLUMNS, float(bar_no))

@@ -48,6 +48,8 @@ def test_from_history_and_envelopes_to_named_gold_tables(spark, passes, extract,
     assert passes("unwrap", "--extract", extract, "--output", flat)
     assert passes("ingest", "--extract", extract, *bronze)
     assert passes("ingest", "--extract", flat, *bronze, "--progress", tmp_path / "flat progress")
+    assert passes("repair", *bronze, "--repairs", f"{extract}/message_repairs.parquet")
+    assert passes("purge", *bronze)
     assert passes("compact", *bronze, "--before", "9999-01-01")
     assert passes("validate", *bronze)
     assert passes("appends", *bronze)
@@ -64,6 +66,20 @@ def test_from_history_and_envelopes_to_named_gold_tables(spark, passes, extract,
     assert len(capsys.readouterr().out.splitlines()) == 8
 
 
+def test_catch_up_ingest_compact_and_refresh_share_one_folder(spark, passes, extract, tmp_path):
+    lake, more = tmp_path / "lake", write_extract(
+        tmp_path / "more", topic_messages=[sent(snapshot("7"))]
+    )
+    bronze, watchlist = ("--bronze", lake / "bronze"), f"{extract}/watchlist.parquet"
+    assert passes("catch-up", "--extract", extract, "--output", lake)
+    assert passes("ingest", "--extract", more, *bronze, "--record", "--progress", tmp_path / "own")
+    assert passes("compact", *bronze, "--before", "9999-01-01")
+    assert passes("refresh", *bronze, "--watchlist", watchlist, "--output", lake)
+    assert values(
+        Warehouse(spark, lake).table("silver_market_prices").read(), "close_price"
+    ) == [6, 7]
+
+
 def test_a_mistyped_bronze_folder_does_not_empty_the_models(passes, extract, tmp_path):
     folders = ("--bronze", tmp_path / "mistyped", "--output", tmp_path / "models")
     with pytest.raises(FileNotFoundError, match="no bronze layer"):
@@ -83,6 +99,7 @@ def test_downloads_are_published_once(spark, passes, extract, tmp_path):
 
 def test_a_stream_keeps_its_table_in_the_output(spark, passes, extract, tmp_path):
     assert passes("stream", "account-values", "--extract", extract, "--output", tmp_path / "out")
+    assert passes("fold", "account-values", "--output", tmp_path / "out")
     table = PortfolioValue(spark, tmp_path / "out", accounts=None).result()
     assert values(table, "total_market_value") == [60]
 

@@ -7,14 +7,33 @@ import pytest
 from tests.ahead import computed_ahead
 from tests.comparing import assert_matches_sql, assert_same_table, run_sql, values
 from tests.crashes import BEFORE, CRASH, crashing
-from tests.rows import account, envelope, epoch, frame, message, position, trade, write_extract
+from tests.rows import (
+    account,
+    at,
+    envelope,
+    epoch,
+    frame,
+    message,
+    position,
+    sent,
+    snapshot,
+    trade,
+    write_extract,
+)
 from tickledger.models import silver
 from tickledger.models.sql import GOLD_PRICE_ANALYTICS
 from tickledger.models.warehouse import Warehouse
 from tickledger.plans import merges, queries, refresh, sql
 from tickledger.plans.booking import TradeBook
 from tickledger.sources.extract import Extract
-from tickledger.sources.schemas import ACCOUNTS, CHANGE_ENVELOPES, POSITIONS, TRADES, WATCHLIST
+from tickledger.sources.schemas import (
+    ACCOUNTS,
+    CHANGE_ENVELOPES,
+    MARKET_PRICES,
+    POSITIONS,
+    TRADES,
+    WATCHLIST,
+)
 
 STATEMENTS = {
     queries.log_to_gold_run: sql.LOG_TO_GOLD_RUN,
@@ -96,3 +115,37 @@ def test_ledger_and_positions_agree_after_a_stop_between_them(spark, tmp_path):
     assert values(book.invalid.read(), "trade_id") == [4]
     held = values(book.positions.read(), "shares_held", "avg_buy_price", "trades_applied")
     assert held == [(19, Decimal("5.5"), 2)]
+
+
+def test_booking_goes_on_after_an_absurd_purchase(spark, tmp_path):
+    book, none = TradeBook(spark, tmp_path), silver.trades(frame(spark, TRADES, []))
+    book.open(silver.positions(frame(spark, POSITIONS, [])))
+    for row in (trade(1, quantity=10**15), trade(2, quantity=10**15, price="6")):
+        book.book(silver.trades(frame(spark, TRADES, [row])), none)
+    held = values(book.positions.read(), "shares_held", "avg_buy_price")
+    assert held == [(2 * 10**15, Decimal("5.5"))]
+
+
+def test_a_backfill_takes_snapshots_with_a_tied_or_older_ingest_time(spark, tmp_path):
+    job = merges.PriceAnalyticsBackfill(Warehouse(spark, tmp_path).table("gold_price_analytics"))
+    rows = [snapshot("1"), snapshot("2", _ingested_at=at(days=2))]
+    job.start(frame(spark, MARKET_PRICES, rows), through=at())
+    job.merge(frame(spark, MARKET_PRICES, rows))
+    rows += [snapshot("9", _ingested_at=at(days=2)), snapshot("3", _ingested_at=at(days=-1))]
+    job.counted.replace = crashing(job.counted.replace, [BEFORE])
+    with pytest.raises(RuntimeError, match=CRASH):
+        job.merge(frame(spark, MARKET_PRICES, rows))
+    job.merge(frame(spark, MARKET_PRICES, rows))
+    assert values(job.table.read(), "day_close", "snapshot_count") == [(9, 4)]
+
+
+def test_a_merged_trade_stays_inserted_through_a_fold_and_an_empty_merge(spark, tmp_path):
+    extract = write_extract(
+        tmp_path / "in", bronze_trades=[trade(1)], topic_messages=[sent(trade(2))]
+    )
+    queries.silver_trades_merge(spark, extract, str(tmp_path))
+    table = Warehouse(spark, tmp_path).table("silver_trades")
+    table.fold()
+    again = queries.silver_trades_merge(spark, extract, str(tmp_path))
+    assert values(again, "trade_id", "merge_action") == [(1, "kept"), (2, "inserted")]
+    assert len(table.versions()) == 1

@@ -10,6 +10,7 @@ from tests.comparing import records, values
 from tests.rows import epoch, frame, trade, typed_frame
 from tickledger.analytics import holdings
 from tickledger.models import silver
+from tickledger.operators import replay
 from tickledger.operators.replay import replay_holdings
 from tickledger.sources.schemas import TRADES
 
@@ -118,3 +119,24 @@ def test_a_fractional_opening_holding_is_carried_through_all_slices(spread, cost
 def test_holdings_may_outgrow_64_bits(spark):
     steps = [("AAA", "BUY", 2**62, price) for price in ("99999999999999.9999", "1", "2")]
     assert final_holdings(replay_holdings(in_order(spark, steps))) == looped(steps)[0]
+
+
+def test_halves_round_away_from_zero_on_both_sides_of_it(spark):
+    prices = [f"{tick / 10_000:.4f}" for tick in range(-3, 4)]
+    pairs = [(first, second) for first in prices for second in prices]
+    steps = [
+        (f"{first} {second}", "BUY", 1, price) for first, second in pairs for price in (first, second)
+    ]
+    assert final_holdings(replay_holdings(in_order(spark, steps))) == looped(steps)[0]
+
+
+def test_a_hot_holding_is_cut_into_bounded_chunks_that_stay_in_the_jvm(spark, monkeypatch, capsys):
+    monkeypatch.setattr(replay, "SLICE_STEPS", 256)
+    steps = random_steps(4, lambda no: 0.6)
+    trades = in_order(spark, steps)
+    chunks = replay._stored_chunks(replay._steps(trades, None))
+    assert max(len(row["steps"]) for row in records(chunks)) == 256
+    replayed = replay_holdings(trades)
+    assert final_holdings(replayed) == looped(steps)[0]
+    replayed.explain()
+    assert "Arrow" not in capsys.readouterr().out

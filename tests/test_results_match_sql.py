@@ -8,13 +8,14 @@ from tests.ahead import computed_ahead
 from tests.comparing import assert_same_table, run_sql
 from tickledger.registry import QUERIES
 
-# Estimated, solved or learned results, which have tests of their own.
+# Estimated, solved or learned results and counts of files, which have tests of their own.
 WITHOUT_SQL = {
     "account_segments",
     "approx_active_accounts",
     "approx_heavy_traders",
     "approx_ingest_lag",
     "approx_trade_value_quantiles",
+    "bronze_append_history",
     "money_weighted_return",
     "next_day_direction",
     "unusual_trades",

@@ -4,6 +4,7 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -165,8 +166,32 @@ def test_an_account_is_valued_once_priced_and_drops_out_once_closed(spark, inbox
     assert deliver(job, inbox, POSITIONS, [closed]).isEmpty()
 
 
-def test_days_that_were_closed_take_no_more_snapshots(spark, inbox, tmp_path):
-    job = DailyBars(spark, tmp_path / "out", close_after="2 days")
-    deliver(job, inbox, MARKET_PRICES, [snapshot("1"), snapshot("2", at(days=9))])
-    bars = deliver(job, inbox, MARKET_PRICES, [snapshot("3"), snapshot("4", at(days=9))])
-    assert values(bars, "day_close", "snapshot_count") == [(1, 1), (4, 2)]
+def test_a_day_takes_snapshots_however_late(spark, inbox, tmp_path):
+    job = DailyBars(spark, tmp_path / "out")
+    deliver(job, inbox, MARKET_PRICES, [snapshot("1"), snapshot("2", at(days=900))])
+    bars = deliver(job, inbox, MARKET_PRICES, [snapshot("3")])
+    assert values(bars, "day_close", "snapshot_count") == [(2, 1), (3, 2)]
+
+
+def test_a_batch_reads_only_the_partitions_of_its_own_trades_and_accounts(spark, inbox, tmp_path):
+    job = Positions(spark, tmp_path / "out")
+    history = [trade(no * 5000, account_id=no, traded_at=epoch(hours=1)) for no in range(12)]
+    new, late = trade(1, account_id=0, traded_at=epoch(hours=2)), trade(2, account_id=3, price="7")
+    deliver(job, inbox, TRADES, history)
+
+    # Every other partition is made unreadable on purpose while the batch runs.
+    batch, intact = frame(spark, TRADES, [new, history[7], late]), {}
+    for table in job.tables:
+        touched = values(batch, table.buckets.bucket() % table.buckets.partitions)
+        for file in Path(table.location.path).glob("*/_partition=*/*.parquet"):
+            if int(file.parent.name.partition("=")[2]) not in touched:
+                intact[file] = file.read_bytes()
+                file.write_bytes(b"unreadable")
+    deliver(job, inbox, TRADES, [new, history[7], late])
+    for file, content in intact.items():
+        file.write_bytes(content)
+
+    assert len(intact) > 20
+    assert all([v.is_full for v in table.versions()] == [True, False] for table in job.tables)
+    moved = job.result().where("trades_applied > 1")
+    assert values(moved, "account_id", "shares_held", "avg_buy_price") == [(0, 20, 5), (3, 20, 6)]

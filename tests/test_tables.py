@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, assert_same_table, values
 from tests.crashes import BEFORE, CRASH, crashing
-from tests.rows import at, epoch, frame, snapshot, trade, typed_frame, write_extract
-from tickledger.sources import compaction, versioned_table
+from tests.rows import account, at, epoch, frame, snapshot, trade, typed_frame, write_extract
+from tickledger.sources import catalog, compaction, rewriting
 from tickledger.sources.append_table import AppendTable
 from tickledger.sources.bronze import AsOf, BronzeLayer, conformed
 from tickledger.sources.extract import Extract
 from tickledger.sources.files import Location
-from tickledger.sources.schemas import MARKET_PRICES, TRADES
-from tickledger.sources.versioned_table import VersionedTable
+from tickledger.sources.schemas import ACCOUNTS, MARKET_PRICES, TRADES
+from tickledger.sources.versioned_table import Buckets, VersionedTable
 
 PAIR = "key string, value bigint"
 
@@ -61,19 +61,61 @@ def test_a_write_that_fails_changes_nothing(spark, keyed, pairs):
     assert values(keyed.read(), "key") == ["a", "b"]
 
 
-def test_many_changes_are_folded_into_a_full_version(keyed, pairs, monkeypatch):
-    monkeypatch.setattr(versioned_table, "MAX_CHANGE_VERSIONS", 2)
+@pytest.mark.parametrize("buckets", [None, Buckets("key", partitions=2)])
+def test_only_a_fold_rewrites_the_table_and_it_changes_no_result(spark, pairs, tmp_path, buckets):
+    keyed = VersionedTable(spark, tmp_path, ["key"], PAIR, buckets)
 
-    def summed(rows):
-        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+    def absorb(batch):
+        def summed(rows):
+            return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
-    for batch in "abcdd":
-        keyed.absorb(pairs(("all", 1), ("all", 1), (batch, 1)), summed, batch)
+        return keyed.absorb(pairs(("all", 1), ("all", 1), (batch, 1)), summed, batch)
+
+    for batch in "abc":
+        absorb(batch)
+    assert [version.is_full for version in keyed.versions()] == [True, False, False]
+    keyed.fold()
+    assert values(absorb("c"), "key", "value") == [("all", 6), ("c", 1)]
+    absorb("d")
     assert dict(values(keyed.read(), "key", "value")) == {"all": 8, **dict.fromkeys("abcd", 1)}
     assert [version.is_full for version in keyed.versions()] == [True, False]
     assert len(keyed.superseded()) == 3
 
 
+def test_a_merge_made_during_a_fold_stays_on_top(spark, keyed, pairs):
+    keyed.replace(pairs(("a", 1), ("b", 1)))
+    keyed.merge(pairs(("a", 2)))
+    write = keyed._write
+
+    def write_after_another_merge(*arguments):
+        VersionedTable(spark, keyed.location.path, ["key"]).merge(pairs(("a", 3)))
+        write(*arguments)
+
+    keyed._write = write_after_another_merge
+    keyed.fold()
+    assert values(keyed.read(), "key", "value") == [("a", 3), ("b", 1)]
+
+
+def test_a_keyed_table_s_sql_name_follows_every_writer(spark, keyed, pairs, tmp_path):
+    catalog.create_namespace(spark, "named", str(tmp_path))
+    keyed.merge(pairs((None, 1), ("gone", 2), ("never", None)), delete=F.isnull("value"))
+    keyed.register("named.pairs")
+    other = VersionedTable(spark, keyed.location.path, ["key"])
+    other.merge(pairs((None, 4), ("gone", None), ("new", 5)), delete=F.isnull("value"))
+    other.merge(pairs(("new", 6)))
+    assert values(
+        spark.newSession().table("named.pairs"), "key", "value"
+    ) == [(None, 4), ("new", 6)]
+
+
+def test_bronze_sql_names_show_the_partitions_that_appends_add(spark, tmp_path):
+    BronzeLayer(spark, tmp_path).register("appended")
+    assert spark.table("appended.market_prices").isEmpty()
+    rows = [snapshot("1", ticker=ticker) for ticker in (None, "", "AAA", "it's")]
+    BronzeLayer(spark, tmp_path).append(MARKET_PRICES, frame(spark, MARKET_PRICES, rows), "later")
+    assert values(spark.table("appended.market_prices"), "ticker") == [None, "", "AAA", "it's"]
+
+
 def test_setting_up_again_replaces_the_tables_and_keeps_tickers_apart(spark, tmp_path):
     tickers = [None, "", " AAA", "..", "A/B", "AAA", "aaa", "é", "x" * 300, "é"]
     rows = [snapshot("1", ticker=ticker) for ticker in tickers]
@@ -156,13 +198,25 @@ def test_compaction_that_stops_between_two_moves_loses_nothing(fragmented, monke
 
 
 def test_compaction_replaces_nothing_if_rows_arrived_meanwhile(spark, fragmented, monkeypatch):
-    rewrite = compaction._rewrite
+    in_shares = compaction._in_shares
 
-    def rewrite_and_fall_behind(*arguments):
-        rewrite(*arguments)
+    def arrange_and_fall_behind(*arguments, **named):
         fragmented.append(TRADES, frame(spark, TRADES, [trade(99)]), "meanwhile")
+        return in_shares(*arguments, **named)
 
-    monkeypatch.setattr(compaction, "_rewrite", rewrite_and_fall_behind)
-    with pytest.raises(compaction.CompactionError, match="2025-03-03"):
+    monkeypatch.setattr(compaction, "_in_shares", arrange_and_fall_behind)
+    with pytest.raises(rewriting.RewriteError, match="2025-03-03"):
         compaction.compact(fragmented.table(TRADES))
     assert fragmented.read(TRADES).count() == 241
+
+
+def test_a_table_without_partitions_is_compacted_through_a_stop(spark, tmp_path, monkeypatch):
+    bronze = BronzeLayer(spark, tmp_path)
+    for no in range(3):
+        bronze.append(ACCOUNTS, frame(spark, ACCOUNTS, [account(no)]), f"batch {no}")
+    monkeypatch.setattr(Location, "move_to", crashing(Location.move_to, [None, BEFORE]))
+    with pytest.raises(RuntimeError, match=CRASH):
+        compaction.compact(bronze.table(ACCOUNTS))
+    files = compaction.compact(bronze.table(ACCOUNTS))
+    assert values(files, "ingested_day", "files_after") == [(None, 1)]
+    assert values(bronze.read(ACCOUNTS), "account_id") == [0, 1, 2]

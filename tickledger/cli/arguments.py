@@ -29,6 +29,8 @@ _OPTIONS = {
     "--progress": dict(metavar="FOLDER", help="stream progress (default: _progress in the output)"),
     "--follow": dict(action="store_true", help="keep running until stopped, then flush"),
     "--watchlist": dict(metavar="PATH", help="a Parquet table of the accepted tickers"),
+    "--repairs": dict(metavar="PATH", help="a Parquet table of repaired messages"),
+    "--record": dict(action="store_true", help="keep a history of appends for time travel"),
     "--namespace": dict(default="bronze", help="the catalog namespace (default: bronze)"),
     "--register": dict(action="store_true", help="name the tables silver.* and gold.* for SQL"),
     "--as-of": dict(type=_instant, metavar="TIME", help="an ISO time to take for the present"),
@@ -68,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.set_up, required="--extract --bronze", optional="--namespace")
     add(commands.unwrap, one_of=feed, required="--output", optional=running)
     add(commands.publish, required="--extract --output", optional=f"--kafka --jdbc {running}")
-    add(commands.ingest, one_of=feed, required="--bronze", optional=running)
+    add(commands.ingest, one_of=feed, required="--bronze", optional=f"--record {running}")
     add(commands.validate, one_of=tables)
     add(commands.check, one_of=tables, optional="--as-of")
     add(commands.refresh, one_of=tables, required="--watchlist --output", optional="--register")
@@ -76,10 +78,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.catch_up, required="--extract --output")
     add(commands.quarantine, one_of=tables, required="--output", optional="--strict")
     add(commands.compact, required="--bronze", optional="--before")
+    add(commands.repair, required="--bronze --repairs")
+    add(commands.purge, required="--bronze")
     add(commands.appends, required="--bronze", optional="--rows")
     add(commands.superseded, required="--output")
     stream = add(commands.stream, one_of=feed, required="--output", optional=f"--bronze {running}")
     stream.add_argument("name", choices=commands.STREAM_JOBS)
+    fold = add(commands.fold, required="--output")
+    fold.add_argument("name", choices=commands.STREAM_JOBS)
     merge = add(commands.merge, required="--extract --output")
     merge.add_argument("name", choices=commands.MERGE_JOBS)
     query = add(commands.query, required="--extract", optional="--output --rows --as-of")

@@ -16,15 +16,17 @@ from tickledger.models.views import Models
 from tickledger.models.warehouse import Warehouse
 from tickledger.plans import queries as plans
 from tickledger.plans import refresh as scheduled
+from tickledger.plans.purge import purge_closed_accounts
+from tickledger.plans.repairs import QuarantineReplay
 from tickledger.quality import bronze as bronze_checks
 from tickledger.quality import validation
 from tickledger.registry import QUERIES
 from tickledger.sources import compaction
-from tickledger.sources.bronze import INGESTED_DAY, BronzeLayer
+from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.extract import Extract
-from tickledger.sources.schemas import BRONZE_TABLES
+from tickledger.sources.schemas import BRONZE_TABLES, MESSAGE_REPAIRS
 from tickledger.streaming.aggregates import AccountUpsert, DailyBars, IngestMonitor
-from tickledger.streaming.bronze_ingest import BronzeIngest, EnvelopeUnwrap
+from tickledger.streaming.bronze_ingest import BronzeIngest, EnvelopeUnwrap, RecordedIngest
 from tickledger.streaming.feeds import KafkaFeed
 from tickledger.streaming.job import StreamJob
 from tickledger.streaming.quotes import QuotePublishing
@@ -87,7 +89,8 @@ def publish(spark: SparkSession, given: Namespace) -> bool:
 
 def ingest(spark: SparkSession, given: Namespace) -> bool:
     """Append the messages of the four topics to bronze, each exactly once."""
-    job = BronzeIngest(BronzeLayer(spark, given.bronze), given.progress)
+    job_type = RecordedIngest if given.record else BronzeIngest
+    job = job_type(BronzeLayer(spark, given.bronze), given.progress)
     return _keep_current(job, map(_feed(spark, given).stream, job.inputs), given.follow)
 
 
@@ -136,15 +139,41 @@ def quarantine(spark: SparkSession, given: Namespace) -> bool:
 
 
 def compact(spark: SparkSession, given: Namespace) -> bool:
-    """Rewrite the small files of finished days into few large ones."""
-    bronze = BronzeLayer(spark, given.bronze)
-    for table in map(bronze.table, BRONZE_TABLES):
-        if INGESTED_DAY in table.partition_by and table.location.exists():
+    """Rewrite small files into few large ones: finished days, and the tables without days."""
+    job = RecordedIngest(BronzeLayer(spark, given.bronze))
+    tables = [
+        *map(job.bronze.table, BRONZE_TABLES), job.rejected, job.receipts, job.history.entries
+    ]
+    for table in tables:
+        if table.location.exists():
             print(table.location.path)
             _show(compaction.compact(table, given.before or datetime.now(UTC).date()))
     return True
 
 
+def repair(spark: SparkSession, given: Namespace) -> bool:
+    """Ingest the repairs of rejected messages, each message at most once."""
+    quarantine = BronzeIngest(BronzeLayer(spark, given.bronze)).rejected
+    job = QuarantineReplay(spark, given.bronze, quarantine.location.path)
+    job.replay(spark.read.schema(MESSAGE_REPAIRS.schema).parquet(given.repairs))
+    _show(job.decisions.read().groupBy("topic", "outcome").count())
+    return True
+
+
+def purge(spark: SparkSession, given: Namespace) -> bool:
+    """Take every row of the accounts that the source has deleted out of bronze."""
+    _show(purge_closed_accounts(BronzeLayer(spark, given.bronze)))
+    return True
+
+
+def fold(spark: SparkSession, given: Namespace) -> bool:
+    """Fold a live table's batches into one version, which keeps it quick to read and to update."""
+    job_type = STREAM_JOBS[given.name]
+    fixed_tables = {"accounts": None} if job_type is PortfolioValue else {}
+    job_type(spark, given.output, **fixed_tables).fold()
+    return True
+
+
 def appends(spark: SparkSession, given: Namespace) -> bool:
     """Show the latest batches of each bronze table, with their rows and files."""
     bronze = BronzeLayer(spark, given.bronze)

@@ -11,6 +11,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
+
 
 def micros(length: timedelta) -> int:
     """A length of time in microseconds."""
@@ -33,6 +35,11 @@ def period_start(instant: Column | str, length: timedelta) -> Column:
     return F.timestamp_micros(F.try_multiply(period_no(instant, length), F.lit(micros(length))))
 
 
+def from_epoch_millis(millis: Column) -> Column:
+    """The instant of some epoch milliseconds; null outside the years 1970 to 9999."""
+    return F.timestamp_millis(F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), millis))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(period_no(instant, DAY).cast("int"))

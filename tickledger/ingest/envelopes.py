@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickledger.functions.payloads import payload_defect, read_fields
+from tickledger.functions.utc import from_epoch_millis
 from tickledger.ingest.messages import header_op, is_rejected, is_tombstone
 from tickledger.operators.projection import with_parsed_columns
 from tickledger.sources.schemas import (
@@ -30,7 +31,8 @@ _IMAGE_TYPES = {"trade_id": BIGINT, "position_id": BIGINT} | {
     field.name: field.dataType for table in CHANGE_TABLES for field in table.payload
 }
 IMAGE = struct_of(**_IMAGE_TYPES)
-_ENVELOPE = struct_of(before=IMAGE, after=IMAGE, op=STRING, source=struct_of(lsn=BIGINT))
+_SOURCE = struct_of(lsn=BIGINT, ts_ms=BIGINT)
+_ENVELOPE = struct_of(before=IMAGE, after=IMAGE, op=STRING, ts_ms=BIGINT, source=_SOURCE)
 _FLAT = struct_of(**_IMAGE_TYPES, **{DELETED_FIELD: STRING, _LSN_FIELD: BIGINT})
 
 
@@ -38,6 +40,7 @@ def opened(envelopes: DataFrame) -> DataFrame:
     """Envelopes with their `op`, `lsn` and row `image`, and the `reason` if they are invalid.
 
     The image of a delete is the row before it; otherwise it is the row after the change.
+    `committed_at` is when the database made the change, and `captured_at` when it was read there.
     """
     envelope = F.col("envelope")
     is_delete = envelope["op"] == DELETE
@@ -46,6 +49,8 @@ def opened(envelopes: DataFrame) -> DataFrame:
         *CHANGE_ENVELOPES.schema.names,
         envelope["op"].alias("op"),
         envelope["source"]["lsn"].alias("lsn"),
+        from_epoch_millis(envelope["source"]["ts_ms"]).alias("committed_at"),
+        from_epoch_millis(envelope["ts_ms"]).alias("captured_at"),
         F.when(is_delete, envelope["before"]).otherwise(envelope["after"]).alias("image"),
     )
     known_op = F.col("op").isin(SNAPSHOT, INSERT, UPDATE, DELETE).eqNullSafe(True)

@@ -82,13 +82,12 @@ class Warehouse:
         )
 
     def register(self, prefix: str = "") -> None:
-        """Point `<prefix>silver.<model>` and `<prefix>gold.<model>` at the last full rebuild."""
+        """Name the tables `<prefix><layer>.<model>`. Rebuilds and merges keep the names current."""
         for model in MODEL_KEYS:
             table, layer = self.table(model), layer_of(model)
-            if versions := table.versions():
+            if table.exists():
                 catalog.create_namespace(self.spark, prefix + layer, f"{self.path}/{layer}")
-                name = f"{prefix}{layer}.{model}"
-                catalog.register_table(self.spark, name, versions[0].path, table.schema)
+                table.register(f"{prefix}{layer}.{model}")
 
     def superseded(self) -> list[str]:
         """The folders of earlier rebuilds, for a retention job to expire."""

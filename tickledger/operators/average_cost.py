@@ -1,15 +1,12 @@
-"""The step of the average-cost fold, and what a task reports while it streams through a slice.
+"""The average-cost fold over an array of steps, as built-in expressions.
 
 Shares and prices are whole numbers of ten-thousandths, so the arithmetic is exact.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tickledger.functions.money import TICKS_PER_UNIT
 
@@ -17,158 +14,60 @@ from tickledger.functions.money import TICKS_PER_UNIT
 # share, while that of a purchase or sale is in whole shares.
 OPEN, BUY, SELL = 0, 1, 2
 
-_OUTPUT_BATCH_ROWS = 10_000
+SHARES = "decimal(33,0)"
+# Shares are null while there is no position, and the cost while it is unknown. `memory` is the
+# weight, from 0 to 1, that the cost at the start of the fold still has in the present one.
+HOLDING = f"struct<shares: {SHARES}, cost: bigint, applied: bigint, memory: double>"
 
-# A holding within one slice: (slice number, account_id, ticker).
-Place = tuple[int, int, str]
+_ANY_BIGINT = "decimal(19,0)"
 
 
-class Holding(NamedTuple):
-    """Shares, their average cost if it is known, and the number of trades applied."""
+def holding(shares: Column, cost: Column, applied: Column, memory: Column | float = 1.0) -> Column:
+    """The state of the fold."""
+    return F.struct(shares, cost, applied, F.lit(memory)).cast(HOLDING)
 
-    shares: int
-    cost: int | None
-    applied: int
 
+def after_steps(held: Column, steps: Column) -> Column:
+    """A holding after an array of steps, each with `kind`, `amount`, `price` and `applied`."""
+    return F.aggregate(steps, held, after_step)
 
-class Crossings(NamedTuple):
-    """The holdings that cross a cut: as what each enters a slice, and where each leaves one."""
 
-    entering: dict[Place, Holding | None]
-    leaving: set[Place]
-
-
-class Run(NamedTuple):
-    """The steps at one place, each (traded_at, trade_id, kind, amount, price, applied)."""
-
-    place: Place
-    start: Holding | None
-    is_last: bool
-    steps: Iterator[tuple]
-
-
-class Report(NamedTuple):
-    """A way to turn a slice's runs into rows. One may need only the last run in full."""
-
-    rows: Callable[[Iterable[Run]], Iterator[tuple]]
-    schema: pa.Schema
-    last_run_only: bool = False
-
-
-def apply(held: Holding | None, step: tuple) -> Holding | None:
+def after_step(held: Column, step: Column) -> Column:
     """A holding after one step. A sale stops at zero shares and does not open a position."""
-    _, _, kind, amount, price, applied = step
-    if kind == OPEN:
-        return Holding(amount, price, applied)
-    traded = amount * TICKS_PER_UNIT
-    if held is None:
-        return Holding(traded, price, 1) if kind == BUY else None
-    shares, cost, applied = held
-    if kind == SELL:
-        return Holding(max(shares - traded, 0), cost, applied + 1)
-    total = shares + traded
-    if cost is not None:
-        paid = shares * cost + traded * price
-        # The quotient rounded half away from zero.
-        size = (2 * abs(paid) + total) // (2 * total)
-        cost = size if paid >= 0 else -size
-    return Holding(total, cost, applied + 1)
-
-
-def stream_slice(
-    batches: Iterable[pa.RecordBatch], crossings: Crossings, report: Report
-) -> Iterator[pa.RecordBatch]:
-    """Pass a sorted slice through a report, holding one batch of input and of output at a time."""
-    if report.last_run_only:
-        batches = map(_first_row_and_last_run, batches)
-    output = report.rows(_runs(batches, crossings))
-    while chunk := list(islice(output, _OUTPUT_BATCH_ROWS)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=report.schema)
-
-
-def _first_row_and_last_run(batch: pa.RecordBatch) -> pa.RecordBatch:
-    in_last_run = pc.and_(*(pc.equal(batch[name], batch[name][-1]) for name in _KEY))
-    kept = in_last_run.to_numpy(zero_copy_only=False)
-    kept[0] = True
-    return batch.filter(kept)
-
-
-def _runs(batches: Iterable[pa.RecordBatch], crossings: Crossings) -> Iterator[Run]:
-    rows = chain.from_iterable(map(_placed_steps, batches))
-    for place, group in groupby(rows, key=itemgetter(0)):
-        steps = map(itemgetter(1), group)
-        yield Run(place, crossings.entering.get(place), place not in crossings.leaving, steps)
-
-
-def _placed_steps(batch: pa.RecordBatch) -> Iterator[tuple[Place, tuple]]:
-    columns = [
-        column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
-        for column in batch.columns
-    ]
-    return zip(zip(*columns[:3]), zip(*columns[3:]))
-
-
-def _final_holdings(runs: Iterable[Run]) -> Iterator[tuple]:
-    for place, held, is_last, steps in runs:
-        if is_last:
-            for step in steps:
-                held = apply(held, step)
-            traded_at, trade_id, kind, *_ = step
-            if kind != OPEN:
-                yield (*place[1:], traded_at, trade_id, *(held or (None, None, 0)))
-
-
-def _sales(runs: Iterable[Run]) -> Iterator[tuple]:
-    for place, held, _, steps in runs:
-        for step in steps:
-            traded_at, trade_id, kind, quantity, price, _ = step
-            if kind == SELL:
-                before = (held.shares // TICKS_PER_UNIT, held.cost) if held else (0, None)
-                yield (*place[1:], traded_at, trade_id, quantity, price, *before)
-            held = apply(held, step)
-
-
-def _slice_end(runs: Iterable[Run]) -> Iterator[tuple]:
-    first = None
-    for last, held, _, steps in runs:
-        first = first or last
-        step_count, net_shares, cost_memory = 0, 0, 1.0
-        for step in steps:
-            _, _, kind, quantity, _, _ = step
-            held = apply(held, step)
-            step_count += 1
-            if kind == BUY:
-                net_shares += quantity * TICKS_PER_UNIT
-                cost_memory *= 1 - quantity * TICKS_PER_UNIT / held.shares
-            elif kind == SELL:
-                net_shares -= quantity * TICKS_PER_UNIT
-    if first:
-        yield first, last, held, step_count, net_shares, cost_memory
-
-
-_LONG, _HUGE = pa.int64(), pa.decimal128(34, 0)
-_KEY = {"account_id": _LONG, "ticker": pa.string()}
-_TRADE = {**_KEY, "traded_at": _LONG, "trade_id": _LONG}
-_HOLDING = {"shares": _HUGE, "cost": _LONG, "applied": _LONG}
-_SALE = {"quantity": _LONG, "price": _LONG, "shares_before": _HUGE, "cost_before": _LONG}
-_PLACE = pa.struct({"slice_no": _LONG, **_KEY})
-
-# Each holding that ends in the slice, with its last trade.
-FINAL_HOLDINGS = Report(_final_holdings, pa.schema({**_TRADE, **_HOLDING}))
-# Each sale, with the holding that it met.
-SALES = Report(_sales, pa.schema({**_TRADE, **_SALE}))
-# One row: how the slice's last holding ends, and how that end would move with its start.
-SLICE_END = Report(
-    _slice_end,
-    pa.schema(
-        {
-            "first": _PLACE,
-            "last": _PLACE,
-            "end": pa.struct(_HOLDING),
-            "step_count": _LONG,
-            "net_shares": _HUGE,
-            "cost_memory": pa.float64(),
-        }
-    ),
-    last_run_only=True,
-)
+    traded, applied = step.amount * TICKS_PER_UNIT, held.applied + 1
+    total = held.shares + traded
+    kept_weight = held.memory * held.shares.cast("double") / total.cast("double")
+    bought = holding(total, _reweighted(held.cost, step, total), applied, kept_weight)
+    sold = holding(F.greatest(held.shares - traded, F.lit(0)), held.cost, applied, held.memory)
+    first = F.when(step.kind == BUY, holding(traded, step.price, applied, 0.0)).otherwise(held)
+    return (
+        F.when(step.kind == OPEN, holding(step.amount, step.price, step.applied, 0.0))
+        .when(held.shares.isNull(), first)
+        .when(step.kind == BUY, bought)
+        .otherwise(sold)
+    )
+
+
+def holdings_along(items: Column, start: Column, advance: Callable) -> Column:
+    """The holding before each item, and after the last. It copies, so items must be few."""
+    return F.aggregate(
+        items,
+        F.array(start).cast(f"array<{HOLDING}>"),
+        lambda held, item: F.array_append(held, advance(F.element_at(held, -1), item)),
+    )
+
+
+def _reweighted(cost: Column, purchase: Column, total: Column) -> Column:
+    """The cost moved towards a purchase's price by its part of the `total` shares.
+
+    The result is rounded half away from zero. Dividing in two steps keeps every intermediate
+    value within 38 digits for any 64-bit quantity.
+    """
+    direction = F.when(purchase.price < cost, -1).otherwise(1)
+    pull = purchase.amount.cast(_ANY_BIGINT) * F.abs(purchase.price - cost).cast(_ANY_BIGINT)
+    coarse = direction * cost + F.call_function("div", pull, total) * TICKS_PER_UNIT
+    rest = pull % total * (2 * TICKS_PER_UNIT) + total
+    half_forward, half_back = (
+        coarse + F.call_function("div", rest - tie, 2 * total) for tie in (0, 1)
+    )
+    return direction * F.when(half_forward > 0, half_forward).otherwise(half_back)

@@ -38,7 +38,6 @@ class History:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slice_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> History:
@@ -60,7 +59,7 @@ class History:
         slices = checkpoint(sliced)
         count = max(slices.rdd.getNumPartitions(), 1)
         # Left to itself a window would hash the slices, and put several into one task.
-        return cls(slices, slices.repartitionById(count, SLICE), keys, order, count)
+        return cls(slices, slices.repartitionById(count, SLICE), keys, order)
 
     def where(self, condition: Column) -> History:
         """Store the rows that meet a condition; later methods see only those."""
@@ -143,8 +142,6 @@ class History:
         `summaries` has one row per slice and key, and `carry` is a window over those.
         """
         rows = self.rows.withColumn(name, in_slice)
-        if self.slice_count == 1:
-            return replace(self, rows=rows)
         owner = F.struct(SLICE, *self.keys)
         carries = summaries.select(owner.alias("_owner"), carry.alias(_CARRY)).dropna()
         # Only a key that crosses a cut has a carry, so there is at most one row per slice.

@@ -1,34 +1,50 @@
 """Replaying trades into holdings at weighted average cost.
 
 The cost is rounded after every purchase, so the fold has no closed form and no window
-function can express it. It is still not run one key to a task: trades are cut into slices
-of even size (see `History`), and each task streams through its slice in constant memory.
-
-A holding that crosses a cut must enter the next slice as it left the last. All slices are
-first replayed from nothing, in parallel, and report one row each. From those rows the
-entering holdings are estimated, the slices whose estimate moved are replayed again, and so
-on until every slice starts exactly where its predecessor ends. Each pass settles at least
-one more slice, so the result is exact. Only a holding that fills whole slices needs more
-than one pass, and since average cost forgets its past, far fewer passes than it has slices.
+function can express it. It is still not run one key to a task. Trades are sorted and cut into
+slices of bounded size, a holding's trades within a slice become one array, a *chunk*, and
+Spark's `aggregate` folds each chunk.
+
+A holding that crosses a cut must enter the next chunk as it left the last. The two chunks at
+the edges of each slice are first replayed from nothing, in parallel, and report one row each.
+From those rows the entering holdings are estimated, the chunks whose estimate moved are read and
+replayed again, and so on until every chunk starts exactly where its predecessor ends. Each pass
+settles at least one more chunk, so the result is exact. Only a holding that fills whole slices
+needs more than one pass, and since average cost forgets its past, far fewer than it has slices.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickledger.functions.money import PRICE, UNROUNDED, from_ticks, ticks
+from tickledger.functions.money import PRICE, TICKS_PER_UNIT, UNROUNDED, from_ticks, ticks
 from tickledger.operators import average_cost
-from tickledger.operators.average_cost import BUY, OPEN, SELL, Crossings, Holding, Place, Report
-from tickledger.operators.history import SLICE, History
+from tickledger.operators.average_cost import BUY, OPEN, SELL, SHARES, after_step, after_steps
+from tickledger.operators.projection import with_parsed_columns
+from tickledger.workspace import new_folder
 
 HOLDING_KEY = ("account_id", "ticker")
 TRADE_ORDER = ("traded_at", "trade_id")
-# An opening holding travels as 64-bit ten-thousandths. One built from trades has no such limit.
-MAX_OPENING_SHARES = 10**14
+# The most steps in a slice, and so in one array: about 20 MB.
+SLICE_STEPS = 2**18
+# Sales meet their holdings in runs of this many steps.
+_RUN_STEPS = 256
+
+
+class _Holding(NamedTuple):
+    shares: int | None = None
+    cost: int | None = None
+    applied: int = 0
+
+
+_NOTHING = _Holding()
+_ENTERING_SCHEMA = pa.schema(
+    {"chunk": pa.int64(), "shares": pa.decimal128(33), "cost": pa.int64(), "applied": pa.int64()}
+)
 
 
 def replay_holdings(trades: DataFrame, opening: DataFrame | None = None) -> DataFrame:
@@ -39,25 +55,42 @@ def replay_holdings(trades: DataFrame, opening: DataFrame | None = None) -> Data
     with a trade. `shares_held` is null if there were only sales and so never a position.
     `last_updated` and `last_trade_id` name the last trade.
     """
-    return _replay(_steps(trades, opening), average_cost.FINAL_HOLDINGS).select(
+    last_step = F.element_at("steps", -1)
+    chunks = _started_chunks(_steps(trades, opening))
+    final = chunks.where(~F.col("continues") & (last_step.kind != OPEN))
+    ended = with_parsed_columns(final, {"end": after_steps(F.col("start"), F.col("steps"))})
+    return ended.select(
         *HOLDING_KEY,
-        from_ticks(F.col("shares")).cast(UNROUNDED).alias("shares_held"),
-        from_ticks(F.col("cost")).cast(PRICE).alias("avg_buy_price"),
-        F.timestamp_micros("traded_at").alias("last_updated"),
-        F.col("applied").alias("trades_applied"),
-        F.col("trade_id").alias("last_trade_id"),
+        from_ticks(F.col("end.shares")).cast(UNROUNDED).alias("shares_held"),
+        from_ticks(F.col("end.cost")).cast(PRICE).alias("avg_buy_price"),
+        last_step.traded_at.alias("last_updated"),
+        F.col("end.applied").alias("trades_applied"),
+        last_step.trade_id.alias("last_trade_id"),
     )
 
 
 def replay_sales(trades: DataFrame) -> DataFrame:
     """Every sale among valid trades, with the `shares_before` and `cost_before` that it met."""
-    return _replay(_steps(trades, None), average_cost.SALES).withColumns(
-        {
-            "traded_at": F.timestamp_micros("traded_at"),
-            "price": from_ticks(F.col("price")).cast(PRICE),
-            "shares_before": F.col("shares_before").try_cast("bigint"),
-            "cost_before": from_ticks(F.col("cost_before")).cast(PRICE),
-        }
+
+    def paired(items, advance):
+        """A row per item, as `steps`, with the holding that it meets, as `start`."""
+        starts = average_cost.holdings_along(items, F.col("start"), advance)
+        pairs = F.zip_with(items, starts, lambda a, b: F.struct(a.alias("steps"), b.alias("start")))
+        return F.inline(F.slice(pairs, 1, F.size(items)))
+
+    firsts = F.sequence(F.lit(1), F.size("steps"), F.lit(_RUN_STEPS))
+    runs = F.transform(firsts, lambda first: F.slice("steps", first, _RUN_STEPS))
+    in_runs = _started_chunks(_steps(trades, None)).select(*HOLDING_KEY, paired(runs, after_steps))
+    met = in_runs.select(*HOLDING_KEY, paired(F.col("steps"), after_step).alias("step", "held"))
+    whole_shares = (F.col("held.shares") / TICKS_PER_UNIT).try_cast("bigint")
+    return met.where(F.col("step.kind") == SELL).select(
+        *HOLDING_KEY,
+        "step.traded_at",
+        "step.trade_id",
+        F.col("step.amount").cast("bigint").alias("quantity"),
+        from_ticks(F.col("step.price")).cast(PRICE).alias("price"),
+        F.when(F.isnull("held.shares"), 0).otherwise(whole_shares).alias("shares_before"),
+        from_ticks(F.col("held.cost")).cast(PRICE).alias("cost_before"),
     )
 
 
@@ -65,10 +98,9 @@ def _steps(trades: DataFrame, opening: DataFrame | None) -> DataFrame:
     """Trades in whole numbers. An opening holding has no time, so it sorts first."""
     steps = trades.select(
         *HOLDING_KEY,
-        F.unix_micros("traded_at").alias("traded_at"),
-        "trade_id",
+        *TRADE_ORDER,
         F.when(F.col("trade_type") == "BUY", BUY).otherwise(SELL).alias("kind"),
-        F.col("quantity").alias("amount"),
+        F.col("quantity").cast(SHARES).alias("amount"),
         ticks(F.col("price")).alias("price"),
         F.lit(0).alias("applied"),
     )
@@ -77,99 +109,129 @@ def _steps(trades: DataFrame, opening: DataFrame | None) -> DataFrame:
     opened = opening.select(
         *HOLDING_KEY,
         F.lit(OPEN).alias("kind"),
-        ticks(F.col("shares_held")).alias("amount"),
+        (F.col("shares_held") * TICKS_PER_UNIT).cast(SHARES).alias("amount"),
         ticks(F.col("avg_buy_price")).alias("price"),
         F.col("trades_applied").alias("applied"),
     )
     return steps.unionByName(opened, allowMissingColumns=True)
 
 
-def _replay(steps: DataFrame, report: Report) -> DataFrame:
-    history = History.of(steps, HOLDING_KEY, TRADE_ORDER)
-    slices = history.slices.select(SLICE, *steps.columns)
-    crossings = _settled_crossings(slices) if history.slice_count > 1 else Crossings({}, set())
-    return _in_slices(slices, crossings, report)
+def _stored_chunks(steps: DataFrame) -> DataFrame:
+    """One row per chunk, numbered in order. A slice's outer chunks get an `edge` folder."""
+    numbered = (
+        steps.repartitionByRange(*HOLDING_KEY, *TRADE_ORDER)
+        .sortWithinPartitions(*HOLDING_KEY, *TRADE_ORDER)
+        .withColumn("no", F.monotonically_increasing_id())
+        .withColumn("slice", F.col("no") - F.col("no") % SLICE_STEPS)
+    )
+    step = F.struct("no", *steps.drop(*HOLDING_KEY).columns)
+    chunks = (
+        numbered.repartition("slice")
+        .groupBy("slice", *HOLDING_KEY)
+        .agg(F.min("no").alias("chunk"), F.sort_array(F.collect_list(step)).alias("steps"))
+    )
+    is_outer = F.col("chunk").isin(F.col("slice"), F.max("chunk").over(Window.partitionBy("slice")))
+    chunks = chunks.withColumn("edge", F.when(is_outer, F.col("slice"))).drop("slice")
+    spark = steps.sparkSession
+    path = new_folder(spark, "chunks")
+    chunks.write.parquet(path, partitionBy="edge")
+    return spark.read.schema(chunks.schema).parquet(path)
+
+
+def _started_chunks(steps: DataFrame) -> DataFrame:
+    """All chunks, each with its exact `start` and whether its holding `continues` in the next."""
+    chunks = _stored_chunks(steps)
+    from_nothing = _chunk_ends(chunks.where(F.isnotnull("edge")), {})
+    ends = dict(from_nothing)
+    while True:
+        entering, continuing, unsettled = _chained(ends, from_nothing)
+        if not unsettled:
+            continues = F.col("chunk").isin(continuing)
+            return _with_starts(chunks, entering).withColumn("continues", continues)
+        folders = F.col("edge").isin([chunk - chunk % SLICE_STEPS for chunk in unsettled])
+        ends |= _chunk_ends(chunks.where(folders & F.col("chunk").isin(unsettled)), entering)
 
 
-def _in_slices(slices: DataFrame, crossings: Crossings, report: Report) -> DataFrame:
-    task = partial(average_cost.stream_slice, crossings=crossings, report=report)
-    return slices.mapInArrow(task, from_arrow_schema(report.schema))
+def _with_starts(chunks: DataFrame, entering: dict[int, _Holding]) -> DataFrame:
+    rows = [{"chunk": chunk, **held._asdict()} for chunk, held in entering.items()]
+    starts = chunks.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _ENTERING_SCHEMA))
+    start = average_cost.holding(F.col("shares"), F.col("cost"), F.coalesce("applied", F.lit(0)))
+    # Only one holding can cross each cut, so there is at most one row per slice.
+    joined = chunks.join(F.broadcast(starts), "chunk", "left")
+    return joined.select(*chunks.columns, start.alias("start"))
 
 
 @dataclass(frozen=True)
-class _SliceEnd:
-    """What a slice did to its `last` holding when its `first` one entered as `start`.
+class _ChunkEnd:
+    """What a chunk made of the holding that entered it as `start`.
 
     `net_shares` is purchases less sales, as if shares could go below zero. `cost_memory` is
     the weight, from 0 to 1, that the starting cost still has in the final one.
     """
 
-    first: Place
-    last: Place
-    start: Holding | None
-    end: Holding | None
+    key: tuple
+    start: _Holding
+    end: _Holding
     step_count: int
     net_shares: int
     cost_memory: float
 
-    def holds_for(self, start: Holding | None) -> bool:
-        """Whether `end` is also exact for this start."""
-        return self.first != self.last or start == self.start
-
-    def estimate(self, start: Holding, from_nothing: Holding | None) -> Holding:
+    def estimate(self, start: _Holding, from_nothing: _Holding) -> _Holding:
         """The end for another start: exact in shares and count, first-order in cost."""
         # A holding that sells out on the way ends with as many shares as one that began empty.
-        shares = max(start.shares + self.net_shares, from_nothing.shares if from_nothing else 0)
-        if start.cost is None or from_nothing is None:
-            # An unknown cost stays unknown, and a slice without purchases changes no cost.
+        shares = max(start.shares + self.net_shares, from_nothing.shares or 0)
+        if start.cost is None or from_nothing == _NOTHING:
+            # An unknown cost stays unknown, and a chunk without purchases changes no cost.
             cost = start.cost
-        elif self.start is None:
+        elif self.start == _NOTHING:
             cost = self.end.cost
         else:
             cost = self.end.cost + round(self.cost_memory * (start.cost - self.start.cost))
-        return Holding(shares, cost, start.applied + self.step_count)
+        return _Holding(shares, cost, start.applied + self.step_count)
 
 
-def _settled_crossings(slices: DataFrame) -> Crossings:
-    from_nothing = _slice_ends(slices, Crossings({}, set()))
-    ends = dict(from_nothing)
-    while True:
-        crossings, unsettled = _chained(ends, from_nothing)
-        if not unsettled:
-            return crossings
-        ends |= _slice_ends(slices.where(F.col(SLICE).isin(unsettled)), crossings)
+def _chunk_ends(chunks: DataFrame, entering: dict[int, _Holding]) -> dict[int, _ChunkEnd]:
+    """Replay some chunks and fetch the one row that each reports."""
 
+    def plus_step(net, step):
+        return (net + F.when(step.kind == SELL, -step.amount).otherwise(step.amount)).cast(SHARES)
 
-def _slice_ends(slices: DataFrame, crossings: Crossings) -> dict[int, _SliceEnd]:
-    """Replay slices and fetch the one row that each reports."""
+    reports = _with_starts(chunks, entering).select(
+        "chunk",
+        F.struct(*HOLDING_KEY).alias("key"),
+        after_steps(F.col("start"), F.col("steps")).alias("end"),
+        F.size("steps").alias("step_count"),
+        F.aggregate("steps", F.lit(0).cast(SHARES), plus_step).alias("net"),
+    )
     return {
-        row.first.slice_no: _SliceEnd(
-            first=tuple(row.first),
-            last=tuple(row.last),
-            start=crossings.entering.get(tuple(row.first)),
-            end=row.end and Holding(int(row.end.shares), row.end.cost, row.end.applied),
-            step_count=row.step_count,
-            net_shares=int(row.net_shares),
-            cost_memory=row.cost_memory,
+        chunk: _ChunkEnd(
+            key=tuple(key),
+            start=entering.get(chunk, _NOTHING),
+            end=_Holding(None if end.shares is None else int(end.shares), end.cost, end.applied),
+            step_count=step_count,
+            net_shares=int(net) * TICKS_PER_UNIT,
+            cost_memory=end.memory,
         )
-        for row in _in_slices(slices, crossings, average_cost.SLICE_END).collect()
+        for chunk, key, end, step_count, net in reports.collect()
     }
 
 
 def _chained(
-    ends: dict[int, _SliceEnd], from_nothing: dict[int, _SliceEnd]
-) -> tuple[Crossings, list[int]]:
-    """Pass holdings from slice to slice, noting the slices whose end had to be estimated."""
-    crossings, unsettled = Crossings({}, set()), []
-    for slice_no, next_no in pairwise(sorted(ends)):
-        current, entrance = ends[slice_no], ends[next_no].first
-        if current.last[1:] != entrance[1:]:
+    ends: dict[int, _ChunkEnd], from_nothing: dict[int, _ChunkEnd]
+) -> tuple[dict[int, _Holding], list[int], list[int]]:
+    """Pass holdings from chunk to chunk.
+
+    Gives what enters each chunk, the chunks that pass one on, and those whose end was estimated.
+    """
+    entering, continuing, unsettled = {}, [], []
+    for chunk, following in pairwise(sorted(ends)):
+        current, start = ends[chunk], entering.get(chunk, _NOTHING)
+        if current.key != ends[following].key:
             continue
-        crossings.leaving.add(current.last)
-        start = crossings.entering.get(current.first)
-        if current.holds_for(start):
-            crossings.entering[entrance] = current.end
+        continuing.append(chunk)
+        if start == current.start:
+            entering[following] = current.end
         else:
-            crossings.entering[entrance] = current.estimate(start, from_nothing[slice_no].end)
-            unsettled.append(slice_no)
-    return crossings, unsettled
+            entering[following] = current.estimate(start, from_nothing[chunk].end)
+            unsettled.append(chunk)
+    return entering, continuing, unsettled

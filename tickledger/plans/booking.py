@@ -7,7 +7,7 @@ from tickledger.functions.money import UNROUNDED
 from tickledger.models import silver
 from tickledger.operators.changes import in_range_of
 from tickledger.operators.replay import HOLDING_KEY, replay_holdings
-from tickledger.sources.versioned_table import VersionedTable
+from tickledger.sources.versioned_table import BY_ACCOUNT, BY_TRADE_ID, VersionedTable
 from tickledger.workspace import materialize
 
 
@@ -20,8 +20,10 @@ class TradeBook:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.positions = VersionedTable(spark, f"{path}/positions", HOLDING_KEY)
-        self.ledger = VersionedTable(spark, f"{path}/ledger", ["trade_id"], silver.TRADE_SCHEMA)
+        self.positions = VersionedTable(spark, f"{path}/positions", HOLDING_KEY, buckets=BY_ACCOUNT)
+        self.ledger = VersionedTable(
+            spark, f"{path}/ledger", ["trade_id"], silver.TRADE_SCHEMA, BY_TRADE_ID
+        )
         self.invalid = VersionedTable(spark, f"{path}/invalid", ["trade_id"], silver.TRADE_SCHEMA)
 
     def open(self, silver_positions: DataFrame) -> None:

@@ -1,16 +1,18 @@
 """Bringing a stored table up to date by writing only the rows that change."""
 
-from datetime import datetime
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickledger.functions.utc import EPOCH, micros
+from tickledger.functions.utc import utc_date
 from tickledger.ingest import envelopes
 from tickledger.ingest.messages import is_rejected, is_usable
 from tickledger.models import gold, silver
 from tickledger.operators.changes import KEPT, MERGE_ACTION, compare, in_range_of
 from tickledger.operators.top_rows import last_per_key
+from tickledger.session import cached
+from tickledger.sources.bronze import INGESTED_DAY
 from tickledger.sources.schemas import ACCOUNTS, DELETE, MESSAGE_ID
 from tickledger.sources.versioned_table import VersionedTable
 from tickledger.workspace import materialize
@@ -18,10 +20,12 @@ from tickledger.workspace import materialize
 _LOG_POSITION = ["_kafka_partition", "_kafka_offset"]
 
 
-def insert_new_trades(silver_trades: VersionedTable, increment: DataFrame) -> DataFrame:
-    """Add the trades among new bronze rows that the table lacks, and return them."""
+def insert_new_trades(silver_trades: VersionedTable, increment: DataFrame) -> None:
+    """Add the trades among new bronze rows that the table lacks. If none, nothing is written."""
     arrived = materialize(silver.trades(increment))
-    return silver_trades.merge(arrived.join(silver_trades.lookup(arrived), "trade_id", "left_anti"))
+    with cached(arrived.join(silver_trades.lookup(arrived), "trade_id", "left_anti")) as new:
+        if not new.isEmpty():
+            silver_trades.merge(new)
 
 
 def not_yet_in(bronze: DataFrame, increment: DataFrame) -> DataFrame:
@@ -109,41 +113,52 @@ class AccountReplica:
 
 
 class PriceAnalyticsBackfill:
-    """Keeps gold price analytics current without reading old snapshots again.
+    """Keeps gold price analytics current without parsing old snapshots again.
 
-    A day's bar can be combined with the bar of its late snapshots, and everything else
-    follows from the bars. Each write is labelled with the ingest time that it covers, so
-    the table and its progress change together and no snapshot is added twice.
+    Beside the table lie the partial bars that each ingest day contributed, and that day's number
+    of bronze rows. A day whose number has changed is worked out afresh, so no snapshot is missed
+    for its ingest time and none counts twice. The numbers are written last: after a stop the same
+    days are simply done again.
     """
 
-    _LABEL = "through_"
-
     def __init__(self, gold_price_analytics: VersionedTable):
+        spark, path = gold_price_analytics.spark, gold_price_analytics.location.path
         self.table = gold_price_analytics
+        self.parts = VersionedTable(spark, f"{path}_parts", (INGESTED_DAY, *gold.BAR_KEY))
+        self.counted = VersionedTable(spark, f"{path}_counted", [INGESTED_DAY])
 
     def start(self, bronze_prices: DataFrame, through: datetime) -> None:
-        """Build the table from what was ingested by an instant, unless this job wrote it last."""
-        if not self.table.last_label().startswith(self._LABEL):
+        """Build the table from what was ingested by an instant, unless this job has run before."""
+        if not self.counted.exists():
             covered = bronze_prices.where(F.col("_ingested_at") <= F.lit(through))
-            analytics = gold.price_analytics(gold.daily_bars(silver.market_prices(covered)))
-            self.table.replace(analytics, f"{self._LABEL}{micros(through - EPOCH)}")
+            self.parts.replace(self._partial_bars(covered))
+            self.table.replace(self._analytics())
+            self.counted.replace(self._rows_per_day(covered))
 
     def merge(self, bronze_prices: DataFrame) -> DataFrame:
-        """Add the snapshots ingested since the last write, and return the rows that changed.
-
-        While ingestion is running, read bronze `AsOf` an instant that it has flushed past.
-        """
-        label = self.table.last_label()
-        if not label.startswith(self._LABEL):
-            raise ValueError("The table was last written by another job; start it again first")
-        since = int(label.removeprefix(self._LABEL))
-        arrived = bronze_prices.where(F.col("_ingested_at") > F.timestamp_micros(F.lit(since)))
-        (through,) = arrived.agg(F.max(F.unix_micros("_ingested_at"))).first()
-
-        stored, late = self.table.read(), gold.daily_bars(silver.market_prices(arrived))
-        current = gold.price_analytics(gold.combined_bars(late.union(stored.select(*late.columns))))
-        compared = compare(stored, current, gold.BAR_KEY)
+        """Take in the snapshots that bronze has gained, and return the rows that changed."""
+        counts = materialize(self._rows_per_day(bronze_prices))
+        days = [day for day, _ in counts.subtract(self.counted.read()).collect()]
+        if not days:
+            return self.table.read().withColumn(MERGE_ACTION, F.lit(KEPT)).limit(0)
+        since = F.col("_ingested_at") >= F.lit(datetime.combine(min(days), time(), UTC))
+        grown = bronze_prices.where(since & utc_date("_ingested_at").isin(days))
+        self.parts.merge(self._partial_bars(grown))
+
+        compared = compare(self.table.read(), self._analytics(), gold.BAR_KEY)
         changes = materialize(compared.where(F.col(MERGE_ACTION) != KEPT))
-        if through is not None:
-            self.table.apply(changes, f"{self._LABEL}{through}")
+        self.table.apply(changes)
+        self.counted.replace(counts)
         return changes
+
+    def _analytics(self) -> DataFrame:
+        return gold.price_analytics(gold.combined_bars(self.parts.read()))
+
+    @staticmethod
+    def _rows_per_day(bronze_prices: DataFrame) -> DataFrame:
+        return bronze_prices.groupBy(utc_date("_ingested_at").alias(INGESTED_DAY)).count()
+
+    def _partial_bars(self, bronze_prices: DataFrame) -> DataFrame:
+        days = {INGESTED_DAY: utc_date("_ingested_at"), "price_date": utc_date("fetched_at")}
+        snapshots = silver.market_prices(bronze_prices).withColumns(days)
+        return snapshots.groupBy(*self.parts.keys).agg(*gold.bar_totals())

@@ -4,6 +4,7 @@ A job keeps its tables under `output` and carries on from what it finds there. W
 `output` it starts afresh in a new folder of the shared workspace.
 """
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,23 @@ from tickledger.ingest.messages import logged_rows
 from tickledger.models import silver
 from tickledger.models.views import Models
 from tickledger.models.warehouse import Warehouse, presented
-from tickledger.operators.changes import INSERTED, KEPT, MERGE_ACTION, compare, stack
-from tickledger.plans import merges, refresh
+from tickledger.operators.changes import compare
+from tickledger.plans import merges, named_tables, purge, refresh
 from tickledger.plans.booking import TradeBook
+from tickledger.plans.repairs import QuarantineReplay
 from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.extract import Extract
 from tickledger.sources.schemas import (
     CHANGE_ENVELOPES,
+    CHANGE_TABLES,
     MARKET_PRICES,
+    MESSAGE_REPAIRS,
     POSITIONS,
     TOPIC_MESSAGES,
     TRADES,
     WATCHLIST,
 )
-from tickledger.sources.versioned_table import Version, VersionedTable
+from tickledger.sources.versioned_table import VersionedTable
 from tickledger.workspace import new_folder
 
 PREVIOUS_REFRESH = datetime(2025, 3, 20, 18, tzinfo=UTC)
@@ -68,19 +72,39 @@ def log_to_gold_run(spark: SparkSession, data_dir: str, output: str | None = Non
     return presented("gold_account_performance", models["gold_account_performance"])
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest the repairs of rejected messages, and report what became of each repair."""
+    extract, output = Extract(spark, data_dir), output or new_folder(spark, "lake")
+    ingest = refresh.ingest_on_copy(extract, extract.stream(TOPIC_MESSAGES), output)
+    job = QuarantineReplay(spark, ingest.bronze.location.path, ingest.rejected.location.path)
+    job.replay(extract.read(MESSAGE_REPAIRS))
+    return job.report()
+
+
+def closed_account_purge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Purge deleted accounts from a copy of bronze, and count each partition before and after."""
+    bronze = BronzeLayer(spark, output or new_folder(spark, "bronze"))
+    bronze.load(Extract(spark, data_dir), CHANGE_TABLES)
+    return purge.purge_closed_accounts(bronze)
+
+
+def sql_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL finds under each table's name after load, ingest, merge, compaction and refresh."""
+    own_names = f"lake_{uuid.uuid4().hex[:8]}_"
+    return named_tables.run_under_names(
+        Extract(spark, data_dir), new_folder(spark, "lake"), own_names
+    )
+
+
 def silver_trades_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Silver trades after the waiting trades were merged in, each marked kept or inserted."""
     extract, table = Extract(spark, data_dir), _model_table(spark, "silver_trades", output)
     if not table.exists():
         table.replace(Models(extract).silver_trades)
     merges.insert_new_trades(table, logged_rows(extract.read(TOPIC_MESSAGES), TRADES))
-
-    def marked(version: Version) -> DataFrame:
-        action = KEPT if version.is_full else INSERTED
-        return table.read_version(version).withColumn(MERGE_ACTION, F.lit(action))
-
-    # The merge only inserts, so the table is its versions end to end.
-    return stack(map(marked, table.versions()))
+    return table.read_with_origin()
 
 
 def silver_positions_merge(

@@ -11,7 +11,7 @@ from tickledger.models.warehouse import MODEL_KEYS, Warehouse, layer_of
 from tickledger.operators.changes import stack
 from tickledger.quality import bronze as bronze_checks
 from tickledger.quality import model_tests
-from tickledger.sources.bronze import DAILY_LAYOUT, BronzeLayer
+from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.extract import BronzeSource
 from tickledger.sources.versioned_table import VersionedTable
 from tickledger.streaming.bronze_ingest import BronzeIngest
@@ -83,13 +83,19 @@ def full_run(
     return Run(checked.report.union(models).withColumn("run_passed", F.lit(passed)), passed)
 
 
+def ingest_on_copy(history: BronzeSource, waiting: DataFrame, output: str) -> BronzeIngest:
+    """Copy bronze to `<output>/bronze`, once, and drain a stream of messages into the copy."""
+    job = BronzeIngest(BronzeLayer(history.spark, f"{output}/bronze"), stamp_log_time=True)
+    job.bronze.load(history)
+    job.drain(waiting)
+    return job
+
+
 def catch_up(history: BronzeSource, waiting: DataFrame, output: str) -> dict[str, DataFrame]:
     """Append a stream of waiting messages to a copy of bronze, then rebuild all models on it.
 
     Rows are stamped with their log time, and both the copy and the stream's progress are
     kept under `output`, so a second run appends only messages that are new.
     """
-    bronze = BronzeLayer(history.spark, f"{output}/bronze", DAILY_LAYOUT)
-    bronze.load(history)
-    BronzeIngest(bronze, stamp_log_time=True).drain(waiting)
+    bronze = ingest_on_copy(history, waiting, output).bronze
     return Warehouse(history.spark, output).rebuild(bronze)

@@ -2,7 +2,8 @@
 
 from tickledger.analytics.sql import FINAL_STATES, KEYED_POSITIONS, replay_states
 from tickledger.functions.sql import decimal_of, utc
-from tickledger.ingest.sql import logged_rows
+from tickledger.ingest.sql import MESSAGE_QUARANTINE, USABLE_MESSAGES, logged_rows
+from tickledger.models import sql as models
 from tickledger.models.sql import (
     GOLD_ACCOUNT_PERFORMANCE,
     GOLD_PRICE_ANALYTICS,
@@ -115,3 +116,80 @@ TRADE_BOOKING_UPSERT = (
     replay_states(f"SELECT * FROM ({NEW_TRADES}) WHERE {VALID_TRADE}", KEYED_POSITIONS)
     + FINAL_STATES
 )
+
+_HELD_MESSAGES = union(
+    f"""SELECT '{table.topic}' AS topic, _kafka_partition AS kafka_partition,
+        _kafka_offset AS kafka_offset FROM {table.full_name}"""
+    for table in BRONZE_TABLES
+)
+_ALL_DECODED = " UNION ALL BY NAME ".join(f"({logged_rows(table)})" for table in BRONZE_TABLES)
+_MESSAGE = "topic, kafka_partition, kafka_offset"
+
+QUARANTINE_REPLAY = f"""
+WITH held AS (
+    {_HELD_MESSAGES} UNION SELECT {_MESSAGE} FROM ({USABLE_MESSAGES})),
+decoded AS (
+    WITH topic_messages AS (
+        SELECT topic, kafka_partition, repair_id AS kafka_offset, repaired_at AS kafka_ts,
+            msg_value, headers FROM message_repairs)
+    SELECT _kafka_offset AS repair_id, * FROM ({_ALL_DECODED})),
+judged AS (
+    SELECT repair_id, {_MESSAGE}, CASE
+        WHEN ({_MESSAGE}) IN (SELECT ({_MESSAGE}) FROM held) THEN 'in_bronze'
+        WHEN reason IS NULL THEN 'not_quarantined'
+        WHEN count(_kafka_offset) OVER (PARTITION BY {_MESSAGE} ORDER BY repaired_at, repair_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0 THEN 'in_bronze'
+        WHEN _kafka_offset IS NULL THEN 'still_rejected' ELSE 'replayed' END AS outcome
+    FROM message_repairs LEFT JOIN decoded USING (repair_id)
+    LEFT JOIN ({MESSAGE_QUARANTINE}) USING ({_MESSAGE}))
+SELECT judged.*, trade_id, position_id, account_id, ticker, trade_type, quantity, price, traded_at,
+    shares_held, avg_buy_price, last_updated, owner_name, email, balance, created_at, open_price,
+    high_price, low_price, close_price, volume, fetched_at, _cdc_op
+FROM judged LEFT JOIN decoded ON decoded.repair_id = judged.repair_id AND outcome = 'replayed'
+"""
+
+CLOSED_ACCOUNT_PURGE = f"""
+SELECT table_name, ingested_day, count(*) AS rows_before, count(*) - count(closed) AS rows_after,
+    count(DISTINCT closed) AS accounts_purged
+FROM (
+    SELECT 'trades' AS table_name, {_DAY} AS ingested_day, account_id FROM bronze_trades
+    UNION ALL SELECT 'positions', {_DAY}, account_id FROM bronze_positions
+    UNION ALL SELECT 'accounts', NULL, account_id FROM bronze_accounts)
+LEFT JOIN (SELECT DISTINCT account_id AS closed FROM bronze_accounts WHERE _cdc_op = 'd')
+    ON closed = account_id
+GROUP BY ALL
+"""
+
+
+def _sizes_in(stages: str, statements: dict[str, str], scope: str = "") -> str:
+    """A row per stage and table, for tables that hold the same rows in all those stages."""
+    timed = ("bronze_", "silver_trades", "silver_positions", "silver_market_prices")
+    return union(
+        f"""SELECT unnest({stages.split()}) AS stage, '{name}' AS table_name, count(*) AS row_count,
+            {utc("max(_ingested_at)") if name.startswith(timed) else "NULL"} AS last_ingested_at
+        FROM ({scope} SELECT * FROM ({statement}))"""
+        for name, statement in statements.items()
+    )
+
+
+_BRONZE = {table.full_name: f"FROM {table.full_name}" for table in BRONZE_TABLES}
+_MODELS = {name: getattr(models, name.upper()) for name in MODEL_KEYS}
+_MERGED = {
+    "silver_trades": SILVER_TRADES_MERGE,
+    "silver_positions": f"""
+        WITH bronze_positions AS (
+            SELECT * FROM bronze_positions
+            UNION ALL SELECT * FROM ({logged_rows(POSITIONS)})
+            ANTI JOIN bronze_positions USING (_kafka_partition, _kafka_offset))
+        SELECT * FROM ({SILVER_POSITIONS})""",
+}
+
+SQL_CATALOG_RUN = union(
+    [
+        _sizes_in("loaded", _BRONZE),
+        _sizes_in("ingested merged compacted refreshed", _BRONZE, f"WITH {_CAUGHT_UP}"),
+        _sizes_in("loaded ingested", _MODELS),
+        _sizes_in("merged compacted", _MODELS | _MERGED),
+        _sizes_in("refreshed", _MODELS, f"WITH {_CAUGHT_UP}"),
+    ]
+)

@@ -9,7 +9,7 @@ from tickledger.functions.money import cents
 from tickledger.functions.utc import DAY, micros, micros_between
 from tickledger.models import gold, silver
 from tickledger.operators.changes import stack
-from tickledger.operators.top_rows import last_per_key
+from tickledger.operators.top_rows import first_per_key, last_per_key
 from tickledger.quality.bronze import per_table
 from tickledger.sources.extract import BronzeSource
 from tickledger.sources.schemas import (
@@ -53,16 +53,20 @@ def row_accounting(bronze: BronzeSource) -> DataFrame:
     return per_table(bronze, counts)
 
 
-def ignored_trade_changes(bronze_trades: DataFrame) -> DataFrame:
-    """The silver trades that the source has cancelled or corrected, going by its last change.
+def ignored_trade_changes(bronze_trades: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The trades of known accounts that the source has cancelled or corrected by its last change.
 
     Silver keeps a trade as first delivered, so gold still counts these at their `booked_value`.
+    A message that was read again counts where it first arrived, so it cannot undo a later one.
     """
     terms, is_cancelled = F.struct(*TRADES.payload.names), F.col("_cdc_op") == DELETE
-    booked = silver.trades(bronze_trades).select(
+    counted = silver.trades(bronze_trades).join(accounts, "account_id", "left_semi")
+    booked = counted.select(
         "trade_id", terms.alias("booked"), gold.trade_value().alias("booked_value")
     )
-    changes = silver.typed(bronze_trades.where(F.col("_cdc_op").isin(UPDATE, DELETE)), TRADES)
+    delivered = silver.typed(bronze_trades.where(F.col("_cdc_op").isin(UPDATE, DELETE)), TRADES)
+    message = ["trade_id", "_kafka_partition", "_kafka_offset"]
+    changes = first_per_key(delivered, message, ["_ingested_at"])
     return (
         last_per_key(changes, ["trade_id"], ARRIVAL_ORDER)
         .join(booked, "trade_id")
@@ -79,14 +83,16 @@ def ignored_trade_changes(bronze_trades: DataFrame) -> DataFrame:
     )
 
 
-def valuation_gaps(positions: DataFrame, prices: DataFrame, limit: timedelta = DAY) -> DataFrame:
-    """The held tickers that have no price, or whose price lags the feed by more than `limit`.
+def valuation_gaps(
+    positions: DataFrame, accounts: DataFrame, prices: DataFrame, limit: timedelta = DAY
+) -> DataFrame:
+    """Tickers held by known accounts that have no price, or one that lags the feed over `limit`.
 
     The portfolio summary drops the positions in the first and values the others regardless.
     """
     quoted = materialize(prices.groupBy("ticker").agg(F.max("fetched_at").alias("price_as_of")))
     age = micros_between("price_as_of", quoted.agg(F.max("price_as_of")).scalar())
-    held = positions.groupBy("ticker").agg(
+    held = positions.join(accounts, "account_id", "left_semi").groupBy("ticker").agg(
         F.count("*").alias("open_positions"),
         F.sum(cents(F.col("shares_held") * F.col("avg_buy_price"))).alias("total_invested"),
     )

@@ -7,9 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.models.views import Models
 from tickledger.models.warehouse import Warehouse
-from tickledger.quality import bronze, delivery, integrity, losses, model_tests, validation
+from tickledger.quality import (
+    bronze,
+    delivery,
+    integrity,
+    losses,
+    model_tests,
+    timeliness,
+    validation,
+)
 from tickledger.sources.extract import Extract
-from tickledger.sources.schemas import POSITIONS, TOPIC_MESSAGES, TRADES, WATCHLIST
+from tickledger.sources.schemas import (
+    CHANGE_ENVELOPES,
+    MARKET_CALENDAR,
+    MARKET_PRICES,
+    POSITIONS,
+    TOPIC_MESSAGES,
+    TRADES,
+    WATCHLIST,
+)
 from tickledger.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -65,6 +81,21 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.ingest_lag(Extract(spark, data_dir))
 
 
+def cdc_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long database changes took from commit to capture, per topic and hour."""
+    return timeliness.capture_lag(Extract(spark, data_dir).read(CHANGE_ENVELOPES))
+
+
+def price_feed_outages(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
+    """The periods in which the market was open and the whole price feed was silent."""
+    extract = Extract(spark, data_dir)
+    return timeliness.feed_outages(
+        extract.read(MARKET_PRICES), extract.read(MARKET_CALENDAR), as_of
+    )
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that messages carry, against those that bronze declares."""
     return delivery.schema_drift(Extract(spark, data_dir).read(TOPIC_MESSAGES))
@@ -116,10 +147,16 @@ def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_trade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that gold counts although the source has cancelled or corrected them."""
-    return losses.ignored_trade_changes(Extract(spark, data_dir).read(TRADES))
+    extract = Extract(spark, data_dir)
+    return losses.ignored_trade_changes(extract.read(TRADES), _account_ids(Models(extract)))
 
 
 def valuation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held tickers that portfolio values omit for want of a price, or take at an old one."""
     models = Models.of_extract(spark, data_dir)
-    return losses.valuation_gaps(models.silver_positions, models.silver_market_prices)
+    prices = models.silver_market_prices
+    return losses.valuation_gaps(models.silver_positions, _account_ids(models), prices)
+
+
+def _account_ids(models: Models) -> DataFrame:
+    return materialize(models.silver_accounts.select("account_id"))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from tickledger.functions.sql import cents, decimal_of, instant_of, utc
-from tickledger.ingest.sql import USABLE_MESSAGES
+from tickledger.ingest.sql import OPENED_ENVELOPES, USABLE_MESSAGES
 from tickledger.models import sql as models
 from tickledger.models.silver import BAR_PRICES
 from tickledger.models.warehouse import MODEL_KEYS
@@ -242,11 +242,14 @@ _TRADE_TERMS = "(account_id, ticker, trade_type, quantity, price, traded_at)"
 IGNORED_TRADE_CHANGES = f"""
 WITH last_changes AS (
     SELECT * REPLACE ({decimal_of("price")} AS price, make_timestamp(traded_at) AS traded_at)
-    FROM bronze_trades WHERE _cdc_op IN ('u', 'd')
+    FROM (
+        SELECT * FROM bronze_trades WHERE _cdc_op IN ('u', 'd')
+        QUALIFY _ingested_at = min(_ingested_at) OVER (
+            PARTITION BY trade_id, _kafka_partition, _kafka_offset))
     QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY {models.LAST_ARRIVAL_FIRST}) = 1)
 SELECT trade_id, account_id, ticker, change, changed_at, {models.TRADE_VALUE} AS booked_value,
     corrected_value
-FROM ({models.SILVER_TRADES}) JOIN (
+FROM ({models.SILVER_TRADES}) SEMI JOIN ({models.SILVER_ACCOUNTS}) USING (account_id) JOIN (
     SELECT trade_id, if(_cdc_op = 'd', 'cancelled', 'corrected') AS change,
         {utc("_ingested_at")} AS changed_at, {_TRADE_TERMS} AS new_terms,
         if(_cdc_op = 'u', {models.TRADE_VALUE}, NULL) AS corrected_value
@@ -259,7 +262,50 @@ WITH latest AS ({models.LATEST_PRICES})
 SELECT ticker, count(*) AS open_positions,
     sum({cents("shares_held", "avg_buy_price")}) AS total_invested, price_as_of,
     if(price_as_of IS NULL, 'unpriced', 'stale') AS status
-FROM ({models.SILVER_POSITIONS}) LEFT JOIN latest USING (ticker)
+FROM ({models.SILVER_POSITIONS}) SEMI JOIN ({models.SILVER_ACCOUNTS}) USING (account_id)
+LEFT JOIN latest USING (ticker)
 WHERE price_as_of IS NULL OR price_as_of + INTERVAL 1 DAY < (SELECT max(price_as_of) FROM latest)
 GROUP BY ticker, price_as_of
 """
+
+
+def _epoch_millis(path: str) -> str:
+    number = f"TRY_CAST(json_extract_string(body, '{path}') AS BIGINT)"
+    is_integer = f"json_type(body, '{path}') IN ('BIGINT', 'UBIGINT')"
+    return f"if({is_integer} AND {number} BETWEEN 0 AND 253402300799999, {number}, NULL)"
+
+
+CDC_CAPTURE_LAG = f"""
+SELECT topic, date_trunc('hour', make_timestamp(1000 * commit_ms)) AS commit_hour,
+    count(*) AS change_count, count(lag) AS timed_count,
+    count(*) FILTER (lag > 60000) AS late_count,
+    make_timestamp(1000 * max(commit_ms)) AS last_committed_at,
+    list(lag ORDER BY lag NULLS LAST)[(count(lag) + 1) // 2] AS p50_lag_ms,
+    list(lag ORDER BY lag NULLS LAST)[(99 * count(lag) + 99) // 100] AS p99_lag_ms,
+    max(lag) AS max_lag_ms
+FROM (
+    SELECT topic, {_epoch_millis("$.source.ts_ms")} AS commit_ms,
+        {_epoch_millis("$.ts_ms")} - commit_ms AS lag
+    FROM ({OPENED_ENVELOPES}) WHERE reason IS NULL AND op <> 'r')
+GROUP BY 1, 2
+"""
+
+PRICE_FEED_OUTAGES = f"""
+WITH fetches AS (SELECT DISTINCT fetched_at FROM ({models.SILVER_MARKET_PRICES})),
+watched AS (
+    SELECT market_date, {utc("opens_at")} AS opens, {utc("closes_at")} AS closes,
+        greatest(opens, (SELECT min(fetched_at) FROM fetches)) AS watched_from,
+        least(closes, (SELECT {utc("max(_ingested_at)")} FROM bronze_market_prices))
+            AS watched_until
+    FROM market_calendar WHERE opens_at < closes_at AND EXISTS (FROM fetches)),
+cuts AS (
+    SELECT watched.*, fetched_at AS cut
+    FROM watched JOIN fetches ON fetched_at BETWEEN watched_from AND watched_until
+    UNION
+    SELECT *, unnest([watched_from, watched_until]) FROM watched WHERE watched_from < watched_until)
+SELECT market_date, silent_from, cut AS silent_until,
+    (epoch_us(cut) - epoch_us(silent_from)) / 1e6 AS silent_seconds,
+    silent_from = opens AND cut = closes AS whole_session
+FROM (SELECT *, lag(cut) OVER (PARTITION BY market_date ORDER BY cut) AS silent_from FROM cuts)
+WHERE silent_seconds > 120
+"""

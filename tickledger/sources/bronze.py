@@ -1,6 +1,6 @@
 """The bronze layer: four append-only tables of raw rows, and views of their past."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -34,16 +34,12 @@ _LOADED = "_loaded"
 # A file per ticker takes long to write however few rows it has, so even small batches are spread.
 _MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
-Layout = Mapping[BronzeTable, Sequence[str]]
-
-STANDARD_LAYOUT: Layout = {
+PARTITION_COLUMNS = {
     TRADES: [INGESTED_DAY],
     POSITIONS: [INGESTED_DAY],
     ACCOUNTS: [],
     MARKET_PRICES: [INGESTED_DAY, TICKER_KEY],
 }
-# For a layer that only feeds the models, which read every ticker: far fewer, larger files.
-DAILY_LAYOUT: Layout = {**STANDARD_LAYOUT, MARKET_PRICES: [INGESTED_DAY]}
 
 
 def ticker_key(ticker: Column) -> Column:
@@ -78,14 +74,13 @@ def conformed(rows: DataFrame, table: BronzeTable) -> DataFrame:
 class BronzeLayer:
     """The four bronze tables under one folder, which can also be read as an extract."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = STANDARD_LAYOUT):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
-        self.layout = layout
 
     def table(self, table: BronzeTable) -> AppendTable:
         """A table as stored: its declared columns, then its partition columns."""
-        partition_by = self.layout[table]
+        partition_by = PARTITION_COLUMNS[table]
         schema = StructType([*table.schema, *(_PARTITION_FIELDS[name] for name in partition_by)])
         path = table_path(self.location.path, table.full_name)
         return AppendTable(self.spark, path, schema, partition_by)
@@ -104,19 +99,22 @@ class BronzeLayer:
     def append(self, table: BronzeTable, rows: DataFrame, batch: str) -> None:
         """Add a batch of rows to a table, once."""
         rows = conformed(rows, table).withColumn(INGESTED_DAY, utc_date("_ingested_at"))
-        by_ticker = TICKER_KEY in self.layout[table]
+        by_ticker = TICKER_KEY in PARTITION_COLUMNS[table]
         if by_ticker:
             rows = rows.withColumn(TICKER_KEY, ticker_key(F.col("ticker")))
         with default_settings(rows.sparkSession, _MANY_FILES_SETTINGS if by_ticker else {}):
             self.table(table).append(rows, batch)
 
-    def load(self, history: BronzeSource) -> None:
-        """Copy captured history into the four tables. A finished load is not repeated."""
-        loaded = self.location / _LOADED
-        if not loaded.exists():
-            copies = [partial(self.append, t, history.read(t), "history") for t in BRONZE_TABLES]
-            side_by_side(self.spark, copies)
-            loaded.create_marker()
+    def load(self, history: BronzeSource, tables: Sequence[BronzeTable] = BRONZE_TABLES) -> None:
+        """Copy captured history into the tables. A table's finished load is not repeated."""
+
+        def copy(table: BronzeTable) -> None:
+            loaded = self.table(table).location / _LOADED
+            if not loaded.exists():
+                self.append(table, history.read(table), "history")
+                loaded.create_marker()
+
+        side_by_side(self.spark, [partial(copy, table) for table in tables])
 
     def set_up(self, namespace: str, history: Extract) -> None:
         """Start the layer afresh from captured history. Earlier files are kept in `_replaced`.
@@ -128,7 +126,6 @@ class BronzeLayer:
         for table in BRONZE_TABLES:
             history.read(table)
         catalog.create_namespace(self.spark, namespace, self.location.path)
-        (self.location / _LOADED).keep_aside()
         for table in BRONZE_TABLES:
             catalog.drop_table(self.spark, f"{namespace}.{table.name}")
             self.table(table).location.keep_aside()
@@ -136,23 +133,16 @@ class BronzeLayer:
         self.register(namespace)
 
     def register(self, namespace: str) -> None:
-        """Declare the four tables in the catalog, with all the partitions they have by now."""
+        """Declare the four tables in the catalog. Later appends keep the names current."""
         catalog.create_namespace(self.spark, namespace, self.location.path)
         for table in BRONZE_TABLES:
-            stored = self.table(table)
-            catalog.register_table(
-                self.spark,
-                f"{namespace}.{table.name}",
-                stored.location.path,
-                stored.schema,
-                stored.partition_by,
-            )
+            self.table(table).register(f"{namespace}.{table.name}")
 
     def partition_counts(self) -> DataFrame:
         """The rows in each partition. Null and empty tickers are reported together as null."""
 
         def counts(table: BronzeTable) -> DataFrame:
-            layout = self.layout[table]
+            layout = PARTITION_COLUMNS[table]
             day = F.col(INGESTED_DAY) if INGESTED_DAY in layout else F.lit(None)
             ticker = F.nullif("ticker", F.lit("")) if TICKER_KEY in layout else F.lit(None)
             partitions = self.table(table).read().groupBy(

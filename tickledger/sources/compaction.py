@@ -1,40 +1,32 @@
 """Rewriting the small files of frequent appends into few large ones.
 
-Only fragmented days are rewritten. They go to a staging folder inside the table, are
-counted, and only then take the place of the old folders, which are kept under `_replaced`.
-After a stop, the next run first finishes any exchange that had begun. Do not compact a day
-that ingestion is still appending to; `before` leaves such days alone. Nor compact a table
-that a file stream follows, which would take the new files for new rows.
+Only fragmented days are rewritten (see `rewriting`); a table without partitions counts as one
+day, null. Do not compact a day that ingestion is still appending to; `before` leaves such days
+alone. Nor compact a table that a file stream follows, which would take the new files for new rows.
 """
 
-import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.sources.append_table import AppendTable
+from tickledger.sources.append_table import BATCH, AppendTable
 from tickledger.sources.bronze import INGESTED_DAY
-from tickledger.sources.files import Location
+from tickledger.sources.rewriting import day_of, finish_rewrites, rewrite
 from tickledger.workspace import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_STAGING = "_compacting"
-_VERIFIED = "_verified"
-
-
-class CompactionError(RuntimeError):
-    """The rewritten days do not hold as many rows as the table does; nothing was replaced."""
-
 
 def data_files(table: AppendTable, before: date | None = None) -> DataFrame:
     """One row per data file, with its partition, `bytes` and `rows`. No column is read."""
     rows = table.read_with_batches()
-    if before:
+    if before and table.partition_by:
         rows = rows.where(F.col(INGESTED_DAY) < F.lit(before))
     return rows.groupBy(
-        *table.partition_by,
+        day_of(table),
+        *table.partition_by[1:],
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("bytes"),
     ).agg(F.count("*").alias("rows"))
@@ -43,10 +35,10 @@ def data_files(table: AppendTable, before: date | None = None) -> DataFrame:
 def compact(
     table: AppendTable, before: date | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Compact a table partitioned by ingest day, and count each day's files before and after."""
-    _exchange_verified_days(table)
+    """Compact a table, and count each day's files before and after."""
+    finish_rewrites(table)
     files = materialize(data_files(table, before))
-    wanted = files.groupBy(*table.partition_by).agg(
+    wanted = files.groupBy(INGESTED_DAY, *table.partition_by[1:]).agg(
         F.count("*").alias("_files"), F.ceil(F.sum("bytes") / target_bytes).alias("_wanted")
     )
     fragmented = wanted.groupBy(INGESTED_DAY).agg(
@@ -54,57 +46,28 @@ def compact(
     )
     due = dict(fragmented.where("due").select(INGESTED_DAY, "files").collect())
     if due:
-        staging = table.location / _STAGING / uuid.uuid4().hex
-        _rewrite(table, wanted, due, staging)
-        _verify(table, list(due), staging)
-        _exchange_verified_days(table)
+        tasks = max(sum(due.values()), table.spark.sparkContext.defaultParallelism)
+        rewrite(table, list(due), partial(_in_shares, table=table, wanted=wanted, tasks=tasks))
     counts_after = _files_per_day(data_files(table, before), "files_after")
-    return _files_per_day(files, "files_before").join(counts_after, INGESTED_DAY)
+    counted = _files_per_day(files, "files_before").join(counts_after, "day")
+    return counted.select("day.*", "files_before", "files_after")
 
 
 def _files_per_day(files: DataFrame, name: str) -> DataFrame:
-    return files.groupBy(INGESTED_DAY).agg(F.count("*").alias(name))
+    return files.groupBy(F.struct(INGESTED_DAY).alias("day")).agg(F.count("*").alias(name))
 
 
-def _rewrite(
-    table: AppendTable, wanted: DataFrame, due: dict[date, int], staging: Location
-) -> None:
-    """Write one file per partition and share. A large day has many shares, so many tasks."""
-    rows = table.read_with_batches().where(F.col(INGESTED_DAY).isin(list(due)))
+def _in_shares(rows: DataFrame, table: AppendTable, wanted: DataFrame, tasks: int) -> DataFrame:
+    """Rows dealt for one file per partition and share. A large day has many, so many tasks."""
     rows = rows.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    partition = F.struct(*table.partition_by)
+    partition = F.struct(day_of(table), *table.partition_by[1:])
     shares = materialize(wanted.select(partition.alias("_partition"), "_wanted"))
-    tasks = max(sum(due.values()), table.spark.sparkContext.defaultParallelism)
+    if table.partition_by:
+        rows = rows.join(shares, partition == F.col("_partition"))
+    else:
+        rows = rows.withColumn("_wanted", shares.select("_wanted").scalar())
     # A partition's shares go to consecutive tasks, so no two of them end up in one file.
     task = F.pmod(F.hash(partition) + F.pmod("_origin", "_wanted"), F.lit(tasks))
-    (
-        rows.join(shares, partition == F.col("_partition"))
-        .repartitionById(tasks, task.cast("int"))
-        .select(*table.stored_schema.names)
-        .sortWithinPartitions(*table.partition_by, "_ingested_at")
-        .write.partitionBy(*table.partition_by)
-        .parquet(staging.path)
-    )
-
-
-def _verify(table: AppendTable, days: list[date], staging: Location) -> None:
-    def rows_per_day(rows: DataFrame) -> dict[date, int]:
-        counts = rows.where(F.col(INGESTED_DAY).isin(days)).groupBy(INGESTED_DAY).count()
-        return dict(counts.collect())
-
-    rewritten = rows_per_day(table.spark.read.schema(table.stored_schema).parquet(staging.path))
-    current = rows_per_day(table.read())
-    if rewritten != current:
-        differing = sorted(str(day) for day in days if rewritten.get(day) != current.get(day))
-        raise CompactionError(f"Row counts differ after rewriting {', '.join(differing)}")
-    (staging / _VERIFIED).create_marker()
-
-
-def _exchange_verified_days(table: AppendTable) -> None:
-    for run in (table.location / _STAGING).names():
-        staging = table.location / _STAGING / run
-        names = staging.names()
-        if _VERIFIED in names:
-            for day in (name for name in names if name.startswith(f"{INGESTED_DAY}=")):
-                (table.location / day).keep_aside()
-                (staging / day).move_to(table.location / day)
+    order = "_ingested_at" if "_ingested_at" in rows.columns else BATCH
+    dealt = rows.repartitionById(tasks, task.cast("int"))
+    return dealt.sortWithinPartitions(*table.partition_by, order)

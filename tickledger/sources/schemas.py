@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     DataType,
+    DateType,
     LongType,
     StringType,
     StructField,
@@ -128,3 +129,19 @@ MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
 TOPIC_MESSAGES = Table("topic_messages", StructType([*_LOG_RECORD, _HEADERS]))
 CHANGE_ENVELOPES = Table("change_envelopes", _LOG_RECORD)
 WATCHLIST = Table("watchlist", struct_of(ticker=STRING))
+MESSAGE_REPAIRS = Table(
+    "message_repairs",
+    struct_of(
+        repair_id=BIGINT,
+        topic=STRING,
+        kafka_partition=BIGINT,
+        kafka_offset=BIGINT,
+        repaired_at=TIMESTAMP,
+        msg_value=BINARY,
+        headers=_HEADERS.dataType,
+    ),
+)
+MARKET_CALENDAR = Table(
+    "market_calendar",
+    struct_of(market_date=DateType(), holiday=STRING, opens_at=TIMESTAMP, closes_at=TIMESTAMP),
+)

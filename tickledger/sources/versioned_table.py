@@ -2,34 +2,42 @@
 
 Every write goes to a new numbered folder and counts once Spark has put `_SUCCESS` there, so
 a job that stops midway changes nothing. A replace writes all rows; a merge writes only the
-changed ones, which readers lay over the last full version. A table has one writer at a time.
+changed ones, which readers lay over the last full version. No merge ever rewrites the table;
+`fold` does that, as maintenance. A table has one writer at a time, beside which a fold may run.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from tickledger.operators.changes import (
     DELETED,
+    INSERTED,
     KEPT,
     MERGE_ACTION,
     in_range_of,
+    stack,
     with_keys_in,
     without_keys_in,
 )
 from tickledger.operators.top_rows import last_per_key
 from tickledger.session import cached
+from tickledger.sources import catalog
 from tickledger.sources.files import Location, no_rows
 
-# Readers never have more change versions than this to lay over the full one.
-MAX_CHANGE_VERSIONS = 256
-
 _FOLDER_NAME = re.compile(r"v(\d+)-(full|changes)-?(.*)")
-_CHANGE_FIELDS = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+_OWN_FIELDS = [
+    StructField("_version", LongType()),
+    StructField("_deleted", BooleanType()),
+    StructField("_bucket", IntegerType()),
+    StructField("_partition", IntegerType()),
+]
+_BUCKET_COUNT = 2**16
 
 
 class Version(NamedTuple):
@@ -41,22 +49,53 @@ class Version(NamedTuple):
     path: str
 
 
-def _write(rows: DataFrame, version: Version) -> None:
-    # Some clusters turn the marker off, and no version would ever count there.
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marked.parquet(version.path)
+@dataclass(frozen=True)
+class Buckets:
+    """A layout by one key column, in which a lookup reads only the buckets of its keys.
+
+    A bucket holds runs of `span` consecutive values, which suits ids and times that arrive nearly
+    in order; without a span, values are hashed. A full version deals the buckets over `partitions`
+    folders. Files are sorted by bucket, so Parquet's statistics skip the others within a folder.
+    """
+
+    column: str
+    span: int | None = None
+    partitions: int = 32
+
+    def bucket(self) -> Column:
+        """A row's bucket. Null has one too."""
+        value = F.col(self.column)
+        run = F.floor(value.cast("bigint") / self.span) if self.span else F.hash(value)
+        return F.pmod(F.coalesce(run, F.lit(0)), F.lit(_BUCKET_COUNT)).cast("int")
+
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A filter for the buckets of some rows. They are fetched now, and are at most 65,536."""
+        buckets = {bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()}
+        touched = {"_bucket": buckets, "_partition": {at % self.partitions for at in buckets}}
+        lists = (f"{name} IN ({', '.join(map(str, values))})" for name, values in touched.items())
+        return F.expr(" AND ".join(lists)) if buckets else F.lit(False)
+
+
+BY_ACCOUNT = Buckets("account_id")
+BY_TRADE_ID = Buckets("trade_id", span=4096)
 
 
 class VersionedTable:
     """A table with at most one row per key. Null is a key like any other."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        schema: str | None = None,
+        buckets: Buckets | None = None,
     ):
         """A table that may be read before its first write needs its `schema`, as DDL."""
         self.spark = spark
         self.location = Location(spark, path)
         self.keys = tuple(keys)
+        self.buckets = buckets
         self._schema = StructType.fromDDL(schema) if schema else None
         self._finished: set[Version] = set()
 
@@ -82,38 +121,33 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders that readers no longer need, for a retention job to expire."""
         live = self.versions()
-        return [old.path for old in self._folders() if live and old.number < live[0].number]
+        return [old.path for old in self._folders() if live and old < live[0]]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that equal a row of `matching` in all its columns."""
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self._visible(self._newest(self.versions()))
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else with_keys_in(rows, matching, matching.columns)
-
-        versions = self.versions()
-        full = wanted(self._scan([version for version in versions if version.is_full]))
-        changes = [version for version in versions if not version.is_full]
-        if not changes:
-            return self._visible(full)
-        changed = self._scan(changes)
-        newest = last_per_key(changed, self.keys, ["_version"]) if len(changes) > 1 else changed
-        return self._visible(without_keys_in(full, changed, self.keys).unionByName(wanted(newest)))
+    def read_with_origin(self) -> DataFrame:
+        """The rows with a `merge_action`: kept since the last replace, or inserted by a merge."""
+        action = F.when(F.isnull("_version"), KEPT).otherwise(INSERTED).alias(MERGE_ACTION)
+        return self._visible(self._newest(self.versions()), action)
 
     def read_version(self, version: Version) -> DataFrame:
-        """The rows that one write inserted or updated."""
-        return self._visible(self._scan([version]))
+        """The rows that one merge inserted or updated."""
+        return self._visible(self._scan([version]).where(F.col("_version") == version.number))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that match `wanted` on those key columns that it has.
 
-        The range of each is pushed into the scan, which skips old files when a key column
-        grows with time. Only the rows found are shuffled, as long as `wanted` is small.
+        Only their buckets are read or, without buckets, the range of each of those columns.
+        Only the rows found are shuffled, as long as `wanted` is small.
         """
         versions = self.versions()
         rows = self._scan(versions)
         if versions:
             shared = [key for key in self.keys if key in wanted.columns]
-            rows = with_keys_in(rows.where(in_range_of(wanted, shared)), wanted, shared)
+            near = self.buckets.touched_by(wanted) if self.buckets else in_range_of(wanted, shared)
+            rows = with_keys_in(rows.where(near), wanted, shared)
         if len(versions) > 1:
             rows = last_per_key(rows, self.keys, ["_version"])
         return self._visible(rows)
@@ -121,9 +155,10 @@ class VersionedTable:
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
         version = self._next_version(is_full=True, label=label)
-        _write(rows, version)
+        self._write(rows, version)
         self._schema = rows.schema
-        return self.read_version(version)
+        self._renew_names()
+        return self._visible(self._scan([version]))
 
     def merge(self, rows: DataFrame, label: str = "", delete: Column | None = None) -> DataFrame:
         """Insert or update one row per key; where `delete` holds, remove the key instead.
@@ -133,18 +168,17 @@ class VersionedTable:
         """
         versions = self.versions()
         if label and versions and versions[-1].label == label:
-            return self.read_version(versions[-1])
-        if len(versions) > MAX_CHANGE_VERSIONS:
-            # Files that each hold a range of keys let `lookup` go on skipping most of them.
-            self.replace(self.read().orderBy(*self.keys), versions[-1].label)
-        # A first write is often a large backlog. As the full version, readers need not sort it.
-        version = self._next_version(is_full=not versions, label=label)
-        changes = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.schema),
-            F.lit(version.number).cast("bigint").alias("_version"),
-            (F.lit(False) if delete is None else delete).alias("_deleted"),
-        )
-        _write(changes, version)
+            version = versions[-1]
+        else:
+            # A first write is often a large backlog. As the full version, nobody need sort it.
+            version = self._next_version(is_full=not versions, label=label)
+            changes = rows.select(
+                *(F.col(field.name).cast(field.dataType) for field in self.schema),
+                F.lit(version.number).cast("bigint").alias("_version"),
+                (F.lit(False) if delete is None else delete).alias("_deleted"),
+            )
+            self._write(changes, version)
+        self._renew_names()
         return self.read_version(version)
 
     def absorb(
@@ -165,6 +199,24 @@ class VersionedTable:
         action = F.col(MERGE_ACTION)
         return self.merge(compared.where(action != KEPT), label, delete=action == DELETED)
 
+    def fold(self) -> None:
+        """Rewrite the table as one full version, so that readers have no changes to lay over it.
+
+        That version takes the number and label of the last change, and each row keeps the number
+        of the merge that wrote it. No result differs, and merges made meanwhile stay on top.
+        """
+        versions = self.versions()
+        if len(versions) > 1:
+            folded = self._version(versions[-1].number, True, versions[-1].label)
+            Location(self.spark, folded.path).keep_aside()
+            self._write(self._visible(self._newest(versions), F.col("_version")), folded)
+            self._renew_names()
+
+    def register(self, name: str) -> None:
+        """Offer the table to SQL as a view, which every later write brings up to date."""
+        catalog.remember_name(self.location, name)
+        self._renew_names()
+
     @property
     def schema(self) -> StructType:
         """The declared schema, or else that of the last full version."""
@@ -173,32 +225,74 @@ class VersionedTable:
             if not versions:
                 raise FileNotFoundError(f"No table has been written at {self.location.path}")
             stored = self.spark.read.parquet(versions[0].path)
-            self._schema = stored.drop(*(field.name for field in _CHANGE_FIELDS)).schema
+            self._schema = stored.drop(*(field.name for field in _OWN_FIELDS)).schema
         return self._schema
 
     def _folders(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self.location.names()))
-        return sorted(
-            Version(int(name[1]), name[2] == "full", name[3], f"{self.location.path}/{name[0]}")
-            for name in matches
-        )
+        return sorted(self._version(int(name[1]), name[2] == "full", name[3]) for name in matches)
 
     def _is_finished(self, version: Version) -> bool:
         if version in self._finished or Location(self.spark, f"{version.path}/_SUCCESS").exists():
             self._finished.add(version)
         return version in self._finished
 
-    def _next_version(self, is_full: bool, label: str) -> Version:
-        number = 1 + max((version.number for version in self._folders()), default=0)
+    def _version(self, number: int, is_full: bool, label: str) -> Version:
         name = "-".join(filter(None, [f"v{number:08d}", "full" if is_full else "changes", label]))
         return Version(number, is_full, label, f"{self.location.path}/{name}")
 
+    def _next_version(self, is_full: bool, label: str) -> Version:
+        last = max((version.number for version in self._folders()), default=0)
+        return self._version(last + 1, is_full, label)
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        partition_by = ["_partition"] if self.buckets and version.is_full else []
+        if self.buckets:
+            bucket = self.buckets.bucket()
+            place = {"_bucket": bucket, "_partition": bucket % self.buckets.partitions}
+            dealt = rows.withColumns(place).hint("rebalance", "_partition")
+            rows = dealt.sortWithinPartitions(*partition_by, "_bucket")
+        # Some clusters turn the marker off, and no version would ever count there.
+        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.parquet(version.path, partitionBy=partition_by)
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """Stored rows. Those written by `replace` have null in `_version` and `_deleted`."""
-        schema = StructType([*self.schema, *_CHANGE_FIELDS])
-        if not versions:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names)
+        schema = StructType([*self.schema, *_OWN_FIELDS])
+        kinds = ([v.path for v in versions if v.is_full == is_full] for is_full in (True, False))
+        scans = [self.spark.read.schema(schema).parquet(*paths) for paths in kinds if paths]
+        return stack(scans) if scans else no_rows(self.spark, schema)
+
+    def _newest(self, versions: Sequence[Version]) -> DataFrame:
+        """The last stored row of each key, deleted or not."""
+        full, changes = self._scan(versions[:1]), versions[1:]
+        if not changes:
+            return full
+        changed = self._scan(changes)
+        newest = last_per_key(changed, self.keys, ["_version"]) if len(changes) > 1 else changed
+        return without_keys_in(full, changed, self.keys).unionByName(newest)
+
+    def _visible(self, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.where(~F.col("_deleted").eqNullSafe(True)).select(*self.schema.names, *more)
+
+    def _renew_names(self) -> None:
+        for name in catalog.remembered_names(self.location):
+            catalog.register_view(self.spark, name, self._as_sql())
+
+    def _as_sql(self) -> str:
+        """The statement that gives what `read` does."""
+        folders = (Location(self.spark, version.path).qualified() for version in self.versions())
+        full, *changes = (f"parquet.`{folder.path}`" for folder in folders)
+        columns = ", ".join(f"`{name}`" for name in self.schema.names)
+        alive = "WHERE _deleted IS NOT TRUE"
+        base_filter = alive if "_deleted" in self.spark.sql(f"TABLE {full}").columns else ""
+        if not changes:
+            return f"SELECT {columns} FROM {full} {base_filter}"
+        changed = " UNION ALL ".join(f"SELECT * FROM {version}" for version in changes)
+        same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self.keys)
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _version DESC)"
+        return f"""
+            SELECT {columns} FROM {full} base
+            ANTI JOIN ({changed}) changed ON {same_key} {base_filter}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {age} AS _age FROM ({changed})) {alive} AND _age = 1"""

@@ -2,10 +2,10 @@
 
 Spark's state store holds the running result per key and combines rows before the shuffle,
 so a batch costs what its own rows cost, whatever the size of the table or of a hot key.
-By default nothing is dropped for lateness, and state is therefore never evicted.
+Nothing is dropped for lateness, and state is therefore never evicted.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.functions.utc import utc_date
@@ -71,21 +71,8 @@ class DailyBars(AggregationJob):
         day_low decimal(18,4), day_close decimal(18,4), day_volume bigint,
         snapshot_count bigint, late_count bigint"""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        progress: str | None = None,
-        close_after: str | None = None,
-    ):
-        """With `close_after`, such as '7 days', older days are final and leave the state."""
-        super().__init__(spark, output, progress)
-        self.close_after = close_after
-
     def prepare(self, bronze_prices: DataFrame) -> DataFrame:
         snapshots = silver.market_prices(bronze_prices)
-        if self.close_after:
-            snapshots = snapshots.withWatermark("fetched_at", self.close_after)
         is_late = utc_date("_ingested_at") > utc_date("fetched_at")
         return (
             snapshots.groupBy("ticker", F.window("fetched_at", "1 day"))

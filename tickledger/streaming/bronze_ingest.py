@@ -2,14 +2,17 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickledger.functions.utc import utc_date
 from tickledger.ingest import envelopes, messages
 from tickledger.operators.changes import stack
 from tickledger.session import cached, side_by_side
+from tickledger.sources.append_history import AppendHistory
 from tickledger.sources.append_table import AppendTable
 from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.extract import table_path
@@ -105,6 +108,32 @@ class BronzeIngest(StreamJob):
         )
 
 
+class RecordedIngest(BronzeIngest):
+    """Ingestion of all four topics that enters each batch in an `AppendHistory`."""
+
+    def __init__(
+        self, bronze: BronzeLayer, progress: str | None = None, stamp_log_time: bool = False
+    ):
+        super().__init__(bronze, progress, stamp_log_time=stamp_log_time)
+        self.history = AppendHistory(bronze)
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        super().write(rows, batch)
+        (first_day,) = rows.agg(F.min(utc_date("received_at"))).first()
+        if first_day:
+            self.history.record(batch, first_day)
+
+    def replay_by_day(self, messages_so_far: DataFrame) -> None:
+        """Ingest a stored log in one batch per UTC date, which is that batch's name."""
+        day = utc_date("kafka_ts")
+        for (log_date,) in sorted(messages_so_far.select(day).distinct().collect()):
+            midnight = datetime.combine(log_date, time(), UTC)
+            on_that_day = F.col("kafka_ts").between(
+                midnight, datetime.combine(log_date, time.max, UTC)
+            )
+            self.write(self.prepare(messages_so_far.where(on_that_day)), log_date.isoformat())
+
+
 class EnvelopeUnwrap(StreamJob):
     """Flattens a stream of change envelopes. The output folder is an extract for BronzeIngest."""
 

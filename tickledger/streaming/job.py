@@ -3,13 +3,14 @@
 import logging
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickledger.session import default_settings
 from tickledger.sources.schemas import Table
-from tickledger.sources.versioned_table import VersionedTable
+from tickledger.sources.versioned_table import Buckets, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -98,10 +99,26 @@ class TableJob(StreamJob):
     name: str
     keys: tuple[str, ...]
     schema: str
+    buckets: Buckets | None = None
 
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         super().__init__(spark, output, progress)
-        self.table = VersionedTable(spark, f"{self.output}/{self.name}", self.keys, self.schema)
+        self.tables: list[VersionedTable] = []
+        self.table = self.keep_table(self.name, self.keys, self.schema, self.buckets)
+
+    def keep_table(
+        self, name: str, keys: Sequence[str], schema: str, buckets: Buckets | None = None
+    ) -> VersionedTable:
+        """Declare one of the job's tables."""
+        self.tables.append(
+            VersionedTable(self.spark, f"{self.output}/{name}", keys, schema, buckets)
+        )
+        return self.tables[-1]
+
+    def fold(self) -> None:
+        """Fold the batches so far into each table's full version. The job may go on running."""
+        for table in self.tables:
+            table.fold()
 
     def check_output(self, query_id: str) -> None:
         label = self.table.last_label()

@@ -1,7 +1,11 @@
 """Run one streaming job over an extract until it is drained, and return its table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickledger.functions.utc import iso_text
 from tickledger.ingest import envelopes
 from tickledger.models.views import Models
 from tickledger.sources.bronze import BronzeLayer
@@ -17,12 +21,14 @@ from tickledger.sources.schemas import (
     BronzeTable,
 )
 from tickledger.streaming.aggregates import AccountUpsert, DailyBars, IngestMonitor
-from tickledger.streaming.bronze_ingest import BronzeIngest, EnvelopeUnwrap
+from tickledger.streaming.bronze_ingest import BronzeIngest, EnvelopeUnwrap, RecordedIngest
 from tickledger.streaming.job import TableJob
 from tickledger.streaming.trades import Positions, TradeDedup, TradeQuoteWindows, TradingSessions
 from tickledger.streaming.valuation import PortfolioValue, PriceBoard
 from tickledger.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def _drained(
     spark: SparkSession, data_dir: str, job_type: type[TableJob], **fixed_tables: DataFrame
@@ -45,6 +51,24 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.accounting()
 
 
+def bronze_append_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log day by day, and list each recorded append with its table's size after it."""
+    job = RecordedIngest(BronzeLayer(spark, new_folder(spark, "bronze")))
+    job.replay_by_day(Extract(spark, data_dir).read(TOPIC_MESSAGES))
+    shown = ("append_no", iso_text("committed_at"), "added_files", "added_rows")
+    for entry in job.history.latest(TRADES).select(*shown).collect():
+        log.info("Append %d to trades, committed at %s: %d files, %d rows", *entry)
+    return job.history.with_totals().select(
+        "table_name",
+        "append_no",
+        F.to_date("batch").alias("log_date"),
+        F.lit("append").alias("operation"),
+        "added_rows",
+        "added_files",
+        "total_rows",
+    )
+
+
 def ingest_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows that the trades topic gives, without their ingest time."""
     return _ingested(spark, data_dir, TRADES)

@@ -3,7 +3,8 @@
 A trade counts in the version that was ingested first, and that version may reach the stream
 after another one. Each job therefore keeps a ledger of the versions in force. A batch is
 reduced to the trades that it adds to the ledger and the versions that it withdraws, and only
-the holdings, sessions or hours that those touch are worked on.
+the holdings, sessions or hours that those touch are worked on. Every table is bucketed by what it
+is looked up by, so a batch reads only the buckets of its own trades, accounts and days.
 """
 
 from decimal import Decimal
@@ -13,19 +14,14 @@ from pyspark.sql import functions as F
 
 from tickledger.analytics import sessions
 from tickledger.functions.money import UNROUNDED, mean_price, notional
-from tickledger.functions.utc import HOUR, period_start
+from tickledger.functions.utc import DAY, HOUR, SECOND, micros, micros_between, period_start
 from tickledger.models import silver
 from tickledger.operators.changes import compare, without_keys_in
-from tickledger.operators.replay import (
-    HOLDING_KEY,
-    MAX_OPENING_SHARES,
-    TRADE_ORDER,
-    replay_holdings,
-)
+from tickledger.operators.replay import HOLDING_KEY, TRADE_ORDER, replay_holdings
 from tickledger.operators.top_rows import first_per_key
 from tickledger.session import cached
 from tickledger.sources.schemas import ARRIVAL_ORDER, MARKET_PRICES, TRADES
-from tickledger.sources.versioned_table import VersionedTable
+from tickledger.sources.versioned_table import BY_ACCOUNT, BY_TRADE_ID, Buckets
 from tickledger.streaming.job import TableJob
 
 QUOTE_TOLERANCE = Decimal("0.01")
@@ -45,6 +41,7 @@ class TradeDedup(TableJob):
     inputs = (TRADES,)
     name = "trades"
     keys = ("trade_id",)
+    buckets = BY_TRADE_ID
     schema = f"""
         {silver.TRADE_SCHEMA}, deliveries bigint, _kafka_partition bigint, _kafka_offset bigint"""
 
@@ -75,7 +72,7 @@ class LedgerJob(TableJob):
 
     def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
         super().__init__(spark, output, progress)
-        self.ledger = VersionedTable(spark, f"{self.output}/ledger", ["trade_id"], _LEDGER_SCHEMA)
+        self.ledger = self.keep_table("ledger", ["trade_id"], _LEDGER_SCHEMA, BY_TRADE_ID)
 
     def prepare(self, bronze_trades: DataFrame) -> DataFrame:
         return silver.trade_deliveries(bronze_trades).select(*TRADES.payload.names, *ARRIVAL_ORDER)
@@ -91,13 +88,6 @@ class LedgerJob(TableJob):
         withdrawn = entries.where(F.isnotnull("replaces.trade_id")).select("replaces.*")
         return entries.select(*TRADES.payload.names), withdrawn
 
-    def trades_to_apply(self, added: DataFrame, rebuilt: DataFrame) -> DataFrame:
-        """The added trades, but all trades in force for the keys listed in `rebuilt`."""
-        if rebuilt.isEmpty():
-            return added
-        history = self.ledger.read(matching=rebuilt).select(*added.columns)
-        return without_keys_in(added, rebuilt, rebuilt.columns).unionByName(history)
-
     def _prevailing(self, offered: DataFrame) -> DataFrame:
         """The offered trades that are new, or that arrived before the version in force."""
         arrival = F.struct(*ARRIVAL_ORDER)
@@ -108,7 +98,30 @@ class LedgerJob(TableJob):
         return offered.join(in_force, "trade_id", "left").where(prevails)
 
 
-class Positions(LedgerJob):
+class AccountLedgerJob(LedgerJob):
+    """A ledger job that may need an account's earlier trades, and so also keeps them by account."""
+
+    buckets = BY_ACCOUNT
+
+    def __init__(self, spark: SparkSession, output: str, progress: str | None = None):
+        super().__init__(spark, output, progress)
+        keys = (*HOLDING_KEY, "trade_id")
+        self.by_account = self.keep_table("account_trades", keys, silver.TRADE_FIELDS, BY_ACCOUNT)
+
+    def enter(self, deliveries: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+        added, withdrawn = super().enter(deliveries, batch)
+        moved = without_keys_in(withdrawn, added, self.by_account.keys)
+        changes = added.withColumn("gone", F.lit(False)).union(moved.select("*", F.lit(True)))
+        self.by_account.merge(changes, batch, delete=F.col("gone"))
+        return added, withdrawn
+
+    def trades_to_apply(self, added: DataFrame, rebuilt: DataFrame) -> DataFrame:
+        """The added trades, but all trades in force for the keys listed in `rebuilt`."""
+        history = self.by_account.lookup(rebuilt)
+        return without_keys_in(added, rebuilt, rebuilt.columns).unionByName(history)
+
+
+class Positions(AccountLedgerJob):
     """Holdings and average cost per account and ticker.
 
     A holding whose new trades all follow its last one continues from where it stood. One
@@ -128,7 +141,7 @@ class Positions(LedgerJob):
             return
         corrected = withdrawn.select(*HOLDING_KEY)
         stored = self.table.lookup(added.select(*HOLDING_KEY).union(corrected).distinct())
-        rebuilt = self._not_continuable(stored, added).union(corrected).distinct()
+        rebuilt = self._with_late_trades(stored, added).union(corrected).distinct()
         with cached(stored), cached(rebuilt):
             continued = without_keys_in(stored, rebuilt, HOLDING_KEY).dropna(subset="shares_held")
             trades = silver.valid_trades(self.trades_to_apply(added, rebuilt))
@@ -140,16 +153,15 @@ class Positions(LedgerJob):
         return self.table.read().where(F.isnotnull("shares_held")).drop("last_trade_id")
 
     @staticmethod
-    def _not_continuable(stored: DataFrame, added: DataFrame) -> DataFrame:
-        """The keys of the stored holdings that get a late trade, or are too large to start from."""
+    def _with_late_trades(stored: DataFrame, added: DataFrame) -> DataFrame:
+        """The keys of the stored holdings that get a late trade."""
         earliest = added.groupBy(*HOLDING_KEY).agg(F.min(F.struct(*TRADE_ORDER)).alias("earliest"))
         last = stored.withColumnsRenamed({"last_updated": "traded_at", "last_trade_id": "trade_id"})
         is_late = F.col("earliest") < F.struct(*TRADE_ORDER)
-        is_huge = F.col("shares_held") > MAX_OPENING_SHARES
-        return last.join(earliest, list(HOLDING_KEY)).where(is_late | is_huge).select(*HOLDING_KEY)
+        return last.join(earliest, list(HOLDING_KEY)).where(is_late).select(*HOLDING_KEY)
 
 
-class TradingSessions(LedgerJob):
+class TradingSessions(AccountLedgerJob):
     """Each account's runs of trades without a long pause. A late trade may join two runs."""
 
     name = "sessions"
@@ -164,13 +176,28 @@ class TradingSessions(LedgerJob):
             self.table.merge(sessions.joined_spans(sessions.short_spans(added)), batch)
             return
         rebuilt = withdrawn.select("account_id").distinct()
-        touched = added.select("account_id").union(rebuilt).distinct()
-        with cached(self.table.lookup(touched)) as stored:
+        with cached(self._sessions_in_reach(added, rebuilt)) as stored:
             continued = without_keys_in(stored, rebuilt, ["account_id"])
             spans = sessions.short_spans(self.trades_to_apply(added, rebuilt))
             joined = sessions.joined_spans(spans.unionByName(continued))
             self.table.apply(compare(stored, joined, self.keys), batch)
 
+    def _sessions_in_reach(self, added: DataFrame, rebuilt: DataFrame) -> DataFrame:
+        """The sessions within a pause of an account's new trades; all of a rebuilt account's."""
+        news = added.select("account_id", "traded_at", F.lit(False).alias("whole"))
+        news = news.unionByName(rebuilt.withColumn("whole", F.lit(True)), allowMissingColumns=True)
+        reaches = news.groupBy("account_id").agg(
+            F.min("traded_at").alias("first"),
+            F.max("traded_at").alias("last"),
+            F.bool_or("whole").alias("whole"),
+        )
+        pause = micros(sessions.LONGEST_PAUSE)
+        too_early = micros_between("session_end", "first") > pause
+        too_late = micros_between("last", "session_start") > pause
+        in_reach = F.col("whole") | ~(too_early | too_late).eqNullSafe(True)
+        stored = self.table.lookup(reaches).join(reaches, "account_id")
+        return stored.where(in_reach).select(*self.table.schema.names)
+
 
 class TradeQuoteWindows(LedgerJob):
     """Per ticker and clock hour: the mean trade price against the range of quoted closes.
@@ -182,6 +209,7 @@ class TradeQuoteWindows(LedgerJob):
     inputs = (TRADES, MARKET_PRICES)
     name = "hours"
     keys = ("ticker", "window_start")
+    buckets = Buckets("window_start", span=DAY // SECOND)
     schema = """
         ticker string, window_start timestamp, trade_count bigint, shares decimal(38,4),
         paid decimal(38,4), snapshot_count bigint, lowest_close decimal(18,4),

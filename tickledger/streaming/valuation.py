@@ -9,12 +9,13 @@ from tickledger.models.silver import POSITION_KEY, SNAPSHOT_ORDER
 from tickledger.operators.top_rows import last_per_key
 from tickledger.session import cached
 from tickledger.sources.schemas import MARKET_PRICES, POSITIONS, TOPIC_MESSAGES
-from tickledger.sources.versioned_table import VersionedTable
+from tickledger.sources.versioned_table import BY_ACCOUNT, Buckets
 from tickledger.streaming.job import TableJob
 
 _VERSION_SCHEMA = """
     account_id bigint, ticker string, shares_held decimal(18,4), avg_buy_price decimal(18,4),
     last_updated timestamp, _ingested_at timestamp, _kafka_partition bigint, _kafka_offset bigint"""
+_HOLDER_SCHEMA = "account_id bigint, ticker string"
 _QUOTE_SCHEMA = """
     ticker string, fetched_at timestamp, _ingested_at timestamp, close_price decimal(18,4)"""
 # Orders both kinds of row, since each has nulls in the columns of the other.
@@ -70,6 +71,8 @@ class PortfolioValue(TableJob):
     Both streams are read as one, snapshots being the rows without an account, so they share
     one record of progress. The newest version of each position and the newest snapshot of
     each ticker are stored with what orders them, so an old row never replaces a newer one.
+    A list of holders by ticker leads from a new price to its accounts, so a batch reads only the
+    positions of the accounts that it revalues.
     """
 
     inputs = (POSITIONS, MARKET_PRICES)
@@ -83,17 +86,18 @@ class PortfolioValue(TableJob):
     def __init__(
         self, spark: SparkSession, output: str, accounts: DataFrame, progress: str | None = None
     ):
-        """Only the accounts in the fixed table `accounts` are valued."""
+        """Only the accounts that are in the table `accounts` when the job starts are valued."""
         super().__init__(spark, output, progress)
         self.accounts = accounts
-        self.versions = VersionedTable(
-            spark, f"{self.output}/newest_positions", POSITION_KEY, _VERSION_SCHEMA
-        )
-        self.quotes = VersionedTable(
-            spark, f"{self.output}/newest_snapshots", ["ticker"], _QUOTE_SCHEMA
+        self.known = self.keep_table("known_accounts", self.keys, "account_id bigint", BY_ACCOUNT)
+        self.versions = self.keep_table(
+            "newest_positions", POSITION_KEY, _VERSION_SCHEMA, BY_ACCOUNT
         )
+        self.holders = self.keep_table("holders", POSITION_KEY, _HOLDER_SCHEMA, Buckets("ticker"))
+        self.quotes = self.keep_table("newest_snapshots", ["ticker"], _QUOTE_SCHEMA)
 
     def prepare(self, bronze_positions: DataFrame, bronze_prices: DataFrame) -> DataFrame:
+        self.known.replace(self.accounts.select("account_id"))
         versions = silver.position_versions(bronze_positions).dropna(subset=POSITION_KEY)
         quotes = silver.market_prices(bronze_prices).select(*self.quotes.schema.names)
         return versions.select(*self.versions.schema.names).unionByName(
@@ -107,11 +111,13 @@ class PortfolioValue(TableJob):
             moved = self.versions.absorb(versions, silver.newest_positions, batch)
             repriced = self.quotes.absorb(quotes, self._newest_quotes, batch)
 
-        positions = self.versions.read().where(F.col("shares_held") > 0)
-        holders = positions.join(repriced, "ticker", "left_semi").select("account_id")
+        is_open = (F.col("shares_held") > 0).eqNullSafe(True)
+        self.holders.merge(moved, batch, delete=~is_open)
+        holders = self.holders.lookup(repriced).select("account_id")
         touched = holders.union(moved.select("account_id")).distinct()
-        totals = self._totals(touched.join(self.accounts, "account_id", "left_semi"), positions)
-        self.table.merge(totals, batch, delete=F.col("stocks_held") == 0)
+        with cached(self.known.lookup(touched)) as accounts:
+            totals = self._totals(accounts, self.versions.lookup(accounts).where(is_open))
+            self.table.merge(totals, batch, delete=F.col("stocks_held") == 0)
 
     @staticmethod
     def _newest_quotes(quotes: DataFrame) -> DataFrame:
