@@ -22,7 +22,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.llm.arrays import bounds_of, packed, packed_lengths, run_bounds, scramble, unpacked
+from tickledger.llm.arrays import (
+    bounds_of,
+    opens_run,
+    packed,
+    packed_lengths,
+    run_bounds,
+    scramble,
+    unpacked,
+)
 from tickledger.llm.frames import carried, text_bytes
 
 BLOCK_BYTES = 8 * 2**20
@@ -116,14 +124,18 @@ def _zipped(texts: pa.Array) -> pa.Array:
     return pa.array([text and compress(text) for text in texts.to_pylist()], pa.binary())
 
 
-def _counters(items: np.ndarray, width: int) -> np.ndarray:
-    """Each item's counter in each row of the sketch, numbered through all rows."""
-    rows = [scramble(items, seed=row) % width + row * width for row in range(_DEPTH)]
-    return np.concatenate(rows).view(np.int64)
+def _counters(items: np.ndarray, width: int, row: int) -> np.ndarray:
+    """Each item's counter in one row of the sketch. Every row starts a new slab."""
+    first = row * (width // 2**_SLAB_BITS + 1) * 2**_SLAB_BITS
+    return (scramble(items, seed=row) % width + first).view(np.int64)
 
 
 def _sparse_sketch(block: int, items: np.ndarray, width: int) -> pa.Table:
-    hits = np.sort(_counters(items, width))
+    rows = (np.sort(_counters(items, width, row)) for row in range(_DEPTH))
+    return pa.concat_tables(_sparse_row(block, hits) for hits in rows)
+
+
+def _sparse_row(block: int, hits: np.ndarray) -> pa.Table:
     runs = run_bounds(hits)
     touched, counts = hits[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
     slabs = run_bounds(touched >> _SLAB_BITS)
@@ -147,8 +159,9 @@ def _merge(sketches: pa.Table) -> pa.Table:
         unpacked(sketches[name], np.uint8).astype(np.int32) << 8 * place
         for place, name in enumerate(_GAP_BYTES)
     )
-    walked = bounds_of(gaps)
-    touched = walked[1:] - np.repeat(walked[bounds[:-1]], lengths)
+    # Each block's walk starts again from the slab's first counter.
+    gaps[bounds[1:-1]] -= np.add.reduceat(gaps, bounds[:-1], dtype=np.int32)[:-1]
+    touched = np.cumsum(gaps, out=gaps)
     slab = np.zeros(touched.max() + 1, np.float32)
     np.add.at(slab, touched, unpacked(sketches["counts"], np.uint8).astype(np.float32))
     _, levels = np.frexp(slab[touched] - 1)
@@ -158,9 +171,12 @@ def _merge(sketches: pa.Table) -> pa.Table:
 
 
 def _levels(items: np.ndarray, merged: pa.Table, width: int) -> np.ndarray:
-    hits = _counters(items, width)
-    order = np.argsort(hits)
     of_touched = unpacked(merged.sort_by("slab")["levels"], np.uint8)
-    levels = np.empty(len(hits), np.uint8)
-    levels[order] = np.repeat(of_touched, np.diff(run_bounds(hits[order])))
-    return levels.reshape(_DEPTH, len(items)).min(axis=0)
+    levels = np.empty((_DEPTH, len(items)), np.uint8)
+    for row in range(_DEPTH):
+        hits = _counters(items, width, row)
+        order = np.argsort(hits)
+        is_new = opens_run(hits[order])
+        levels[row, order] = of_touched[np.cumsum(is_new, dtype=np.int32) - 1]
+        of_touched = of_touched[np.count_nonzero(is_new) :]
+    return levels.min(axis=0)
