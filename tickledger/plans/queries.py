@@ -8,7 +8,6 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickledger.ingest.messages import logged_rows
 from tickledger.models import silver
