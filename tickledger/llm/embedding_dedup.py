@@ -37,7 +37,8 @@ def embedding_components(
 
     A vector that is null, zero, or holds a null or non-finite component links with nothing. So does
     a row without an id, which is kept and has a null component. Shorter vectors are padded with
-    zeros. Repeated rows link like any copies. Other columns are ignored.
+    zeros. Repeated rows link like any copies. Other columns are ignored. An empty table gives no
+    rows.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("The threshold and the recall must be in (0, 1].")

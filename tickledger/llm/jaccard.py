@@ -57,13 +57,14 @@ def jaccard_components(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
-    A text's set is its distinct runs of `shingle_words` words with A-Z lower-cased, each known by
-    a 64-bit hash; a shorter text is one shingle. Two rows link if their Jaccard similarity is at
+    A text's set is its distinct runs of `shingle_words` words with A-Z lower-cased, each known by a
+    64-bit hash; a shorter text is one shingle. Two rows link if their Jaccard similarity is at
     least `threshold`, compared exactly. `component_id` is the least id reachable by links.
 
     A null text or one without words has an empty set and links with nothing. So does a row without
     an id, whose component is null. Repeated rows link like any copies, and rows that share an id
-    count as one document where links are followed. Other columns are ignored.
+    count as one document where links are followed. Other columns are ignored. A text of any length
+    is taken whole, and an empty table gives no rows.
     """
     least = Fraction(threshold).limit_denominator(10**6)
     if not (0 < least <= 1 and shingle_words >= 1 and orders >= 1):

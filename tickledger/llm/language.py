@@ -72,8 +72,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score`, the winning regression's value held between 0 and 1.
 
     Only `text` is read, all of it. A text that is null or has no letter is `und` with score 0, as
-    is every text if the model knows no language. A tie goes to the language that sorts first.
-    Every row is returned with its columns; those named like a result are replaced.
+    is every text if the model knows no language. A tie goes to the language that sorts first. Every
+    row is returned with its columns; those named like a result are replaced. Repeated rows get
+    equal results. An empty table gives no rows.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -33,8 +33,9 @@ def scan_licenses(
     highest coefficient, if that is at least `threshold`; ties go to the licence that sorts first.
     `licenses` is sorted and has no repeats.
 
-    A text that is null, empty or without a match has no licences and null in the other three.
-    Every row is returned with its columns; those named like a result are replaced.
+    A text that is null, empty or without a match has no licences and null in the other three. Every
+    row is returned with its columns; those named like a result are replaced. Repeated rows get
+    equal results. A text of any length is taken whole, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be in (0, 1].")

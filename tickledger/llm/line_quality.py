@@ -93,7 +93,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 to 1, and the `line_scores` of the lines that have a word.
 
     Only `text` is read, all of it. A text that is null or has no word scores 0. Every row is
-    returned with its columns; those named like a result are replaced.
+    returned with its columns; those named like a result are replaced. Repeated rows get equal
+    results. An empty table gives no rows.
     """
 
     @F.arrow_udf(_RESULT_TYPE)

@@ -38,9 +38,10 @@ def allot_to_weights(
     size, and the excess goes to the others by weight. A source's `taken`, repeats counted, adds up
     to its rounded target. The result depends on the rows and the seed, not on their partitioning.
 
-    Null is a source like any other, and a source without a weight gives nothing. A null or
-    negative size counts as 0. Repeated rows and rows without an id count like all others. Every row
-    is returned with its columns; those named like a result are replaced.
+    Null is a source like any other, and a source without a weight gives nothing. A null or negative
+    size counts as 0. Repeated rows and rows without an id count like all others. Every row is
+    returned with its columns; those named like a result are replaced. A document larger than the
+    budget is taken in part. An empty table gives no rows.
     """
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
     rows = documents.select(

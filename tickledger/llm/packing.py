@@ -60,7 +60,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row gets a slot of its own, also a repeated one or one without an id. Pieces of equal
     length take slots in order of id and piece. Other columns are kept, and those named like a
-    result are replaced. A length that is null or outside 1 to `capacity` raises a ValueError.
+    result are replaced. A length that is null or outside 1 to `capacity` raises a ValueError. An
+    empty table gives no rows.
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
     pieces = stored(pieces.select(carried(), "length", "doc_id", "piece", row_no))

@@ -39,13 +39,14 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from `text` each word in a window of words that also starts earlier in the corpus.
 
-    Earlier means a smaller `doc_id`, or an earlier word of the same document. Windows are judged
-    on the input. What is kept keeps its spacing, and an untouched text is returned as it came.
-    Adds `n_words` (before the cut), `n_removed`, and the `removed` spans, counted in words from 0.
+    Earlier means a smaller `doc_id`, or an earlier word of the same document. Windows are judged on
+    the input. What is kept keeps its spacing, and an untouched text is returned as it came. Adds
+    `n_words` (before the cut), `n_removed`, and the `removed` spans, counted in words from 0.
 
     Every row is returned, with its other columns; those named like a result are replaced. Null,
-    empty and short texts have no window and stay as they are. Rows that share an id are ordered
-    by a hash of their text, so of two equal rows one keeps its words. Null ids come last.
+    empty and short texts have no window and stay as they are. Rows that share an id are ordered by
+    a hash of their text, so of two equal rows one keeps its words. Null ids come last. A text of
+    any length is taken whole, and an empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")

@@ -70,8 +70,8 @@ def token_pieces(
 
     A document is its whole text's ids followed by `end_id`. Only one longer than `max_length` is
     cut, and only its first piece may be short. A null or empty text is the end id alone, and bytes
-    that are not UTF-8 are read as U+FFFD. Every row yields pieces, also if it is repeated or has
-    no id. Other columns are ignored.
+    that are not UTF-8 are read as U+FFFD. Every row yields pieces, also if it is repeated or has no
+    id. Other columns are ignored. An empty table gives no rows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

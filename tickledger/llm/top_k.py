@@ -47,7 +47,7 @@ def top_k_inner_products(
 
     Rows without an id take no part, nor do vectors that are null or hold a null or non-finite
     component. Shorter vectors are padded with zeros. An id that occurs more than once stands for
-    the least of its vectors. Other columns are ignored.
+    the least of its vectors. Other columns are ignored. If either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("At least one result per query must be asked for.")

@@ -57,12 +57,12 @@ def filter_urls(
     """Add the `host` and `path` of `url`, its `rule`, `block_probability` and `verdict`.
 
     The longest rule that fits decides; among equally long ones, the first listed. Without one,
-    `rule` is null and the URL is blocked if its probability exceeds `block_above`. If the rules
-    fit no URL at all, every probability is one half.
+    `rule` is null and the URL is blocked if its probability exceeds `block_above`. If the rules fit
+    no URL at all, every probability is one half.
 
     A URL that is null or has no `://` has an empty host and path, and null is scored like an empty
     URL. A repeated URL is counted once. Every row is returned with its columns; those named like a
-    result are replaced.
+    result are replaced. A URL of any length is scored whole, and an empty table gives no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     ruled = pages.select(
