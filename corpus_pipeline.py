@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the extract's folder.
-All but the last return the columns that they were given, and all turn no rows into no rows.
+All but the last return the columns that they were given, whatever their names. Every stage takes
+texts whole however long they are, accepts null in any column, and turns no rows into no rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tickledger.llm.tokens import Vocabulary, token_pieces
 from tickledger.llm.words import word_count
 from tickledger.sources.extract import table_path
 
-# Text in an unknown script scores below this; even a few words of a known language score above.
+# Text in an unknown script scores below this; a sentence in a known language scores well above.
 MIN_LANGUAGE_SCORE = 0.3
 
 
