@@ -125,7 +125,9 @@ def test_halves_round_away_from_zero_on_both_sides_of_it(spark):
     prices = [f"{tick / 10_000:.4f}" for tick in range(-3, 4)]
     pairs = [(first, second) for first in prices for second in prices]
     steps = [
-        (f"{first} {second}", "BUY", 1, price) for first, second in pairs for price in (first, second)
+        (f"{first} {second}", "BUY", 1, price)
+        for first, second in pairs
+        for price in (first, second)
     ]
     assert final_holdings(replay_holdings(in_order(spark, steps))) == looped(steps)[0]
 

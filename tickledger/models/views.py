@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tickledger.models import gold, silver
+from tickledger.session import side_by_side
 from tickledger.sources.extract import BronzeSource, Extract
 from tickledger.sources.schemas import ACCOUNTS, MARKET_PRICES, POSITIONS, TRADES
 
@@ -61,4 +62,5 @@ class Models:
 
     @cached_property
     def gold_account_performance(self) -> DataFrame:
-        return gold.account_performance(self.gold_portfolio_summary, self.gold_trading_activity)
+        builds = (lambda: self.gold_portfolio_summary, lambda: self.gold_trading_activity)
+        return gold.account_performance(*side_by_side(self.bronze.spark, builds))
