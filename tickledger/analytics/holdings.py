@@ -9,6 +9,7 @@ from tickledger.functions.money import AMOUNT, cents, notional
 from tickledger.functions.utc import utc_date
 from tickledger.models import gold, silver
 from tickledger.operators.replay import HOLDING_KEY, replay_holdings, replay_sales
+from tickledger.operators.series import SERIES, along_series, series_per_key
 from tickledger.operators.top_rows import last_per_key
 from tickledger.workspace import materialize
 
@@ -63,15 +64,20 @@ def reconciliation(reported: DataFrame, replayed: DataFrame) -> DataFrame:
 def daily_portfolio_value(bronze_positions: DataFrame, true_bars: DataFrame) -> DataFrame:
     """Each account's holdings at the end of every market day, at the last close known by then.
 
-    Versions and closes are each reduced to one per market day and carried forward, so the
-    two meet in an equi-join on ticker and day.
+    Versions and closes are each reduced to one per market day. A ticker's closes are carried
+    forward into one array, of which each version takes the days that it lasts.
     """
     close = F.col("true_close").alias("current_price")
     closes = materialize(true_bars.select("ticker", "price_date", close))
     calendar = materialize(_market_calendar(closes))
     dates = calendar.groupBy("day_no").agg(F.max("date").alias("price_date"))
     numbered_closes = closes.join(calendar, F.col("price_date") == F.col("date")).drop("price_date")
-    prices = materialize(_carried_forward(numbered_closes, ["ticker"]).join(dates, "day_no"))
+    every_day = F.explode(F.sequence("day_no", "last_no"))
+    prices = _with_last_day(numbered_closes, ["ticker"]).withColumn("day_no", every_day)
+    dated = prices.join(dates, "day_no").withColumnRenamed("day_no", "close_no")
+    series = series_per_key(
+        dated.select("ticker", "close_no", "price_date", "current_price"), "ticker"
+    )
 
     first_date = calendar.agg(F.min("date")).scalar()
     versions = (
@@ -82,10 +88,10 @@ def daily_portfolio_value(bronze_positions: DataFrame, true_bars: DataFrame) ->
     )
     closing = last_per_key(versions, [*HOLDING_KEY, "day_no"], silver.POSITION_ORDER)
     # One shuffle by account serves both the window and the final sums, ahead of the expansion.
-    holdings = _carried_forward(closing.repartition("account_id"), HOLDING_KEY)
-    priced = holdings.where(F.col("shares_held") > 0).join(prices, ["ticker", "day_no"])
+    lasting = _with_last_day(closing.repartition("account_id"), HOLDING_KEY)
+    held = lasting.where(F.col("shares_held") > 0)
     return (
-        gold.valued(priced)
+        gold.valued(along_series(held, series, together="account_id", part=_closes_while_held()))
         .groupBy("account_id", "price_date")
         .agg(
             F.count("*").alias("positions_held"),
@@ -110,9 +116,15 @@ def _market_calendar(closes: DataFrame) -> DataFrame:
     return numbered.select("day_count", "day_no", F.explode("dates").alias("date"))
 
 
-def _carried_forward(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once for every market day from its own until the key's next row."""
+def _with_last_day(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `last_no`, the last market day before the key's next row, or else the last of all."""
     next_no = F.lead("day_no").over(Window.partitionBy(*keys).orderBy("day_no"))
-    lasting = rows.withColumn("last_no", F.coalesce(next_no, "day_count") - 1)
-    repeated = lasting.withColumn("day_no", F.explode(F.sequence("day_no", "last_no")))
-    return repeated.drop("last_no", "day_count", "date")
+    return rows.withColumn("last_no", F.coalesce(next_no, "day_count") - 1)
+
+
+def _closes_while_held() -> Column:
+    """The closes from `day_no` through `last_no`, of a gapless series that may begin later."""
+    first_no = F.get(SERIES, 0)["close_no"]
+    from_no = F.greatest("day_no", first_no)
+    day_count = F.greatest(F.col("last_no") - from_no + 1, F.lit(0))
+    return F.slice(SERIES, from_no - first_no + 1, day_count)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickledger.functions.money import notional, percent
 from tickledger.functions.utc import DAY, floor_divide, period_no
 from tickledger.models.silver import BUY
+from tickledger.operators.series import SERIES, along_series, series_per_key
 from tickledger.operators.top_rows import top_per_key
 from tickledger.workspace import materialize
 
@@ -45,14 +46,15 @@ def value_at_risk(portfolio: DataFrame, returns: DataFrame) -> DataFrame:
     Every past day is a scenario for today's holdings. An account has at most one loss per
     day, and a day without a return for any of its tickers is a loss of zero.
     """
-    returns = materialize(returns)
+    series = series_per_key(returns.select("ticker", "price_date", "daily_return"), "ticker")
+    day_count = series.select(F.inline(SERIES)).agg(F.count_distinct("price_date")).scalar()
     exposure = F.col("market_value").cast("double").alias("exposure")
     holdings = materialize(portfolio.select("account_id", "ticker", "market_value", exposure))
     accounts = (
         holdings.groupBy("account_id")
         .agg(F.sum("market_value").alias("portfolio_value"))
-        .join(_scenario_losses(holdings, returns), "account_id", "left")
-        .withColumn("scenario_count", returns.agg(F.count_distinct("price_date")).scalar())
+        .join(_scenario_losses(holdings, series), "account_id", "left")
+        .withColumn("scenario_count", day_count)
     )
     scenarios, moved = F.col("scenario_count"), F.coalesce("losses", F.array())
     quiet_days = F.array_repeat(F.lit(0.0), (scenarios - F.size(moved)).cast("int"))
@@ -67,12 +69,11 @@ def value_at_risk(portfolio: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def _scenario_losses(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+def _scenario_losses(holdings: DataFrame, series: DataFrame) -> DataFrame:
     """Holdings are shuffled by account before they meet the days, so their product never is."""
     loss = 0.0 - F.sum(F.col("exposure") * F.col("daily_return"))
     return (
-        holdings.repartition("account_id")
-        .join(returns, "ticker")
+        along_series(holdings, series, together="account_id")
         .groupBy("account_id", "price_date")
         .agg(loss.alias("loss"))
         .groupBy("account_id")
