@@ -2,14 +2,16 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickledger.analytics import trading
+from tickledger.analytics import queries, trading
 from tickledger.ingest.messages import logged_rows
 from tickledger.models import gold, silver
 from tickledger.models.views import Models
+from tickledger.quality.losses import row_accounting
 from tickledger.sources.extract import Extract
-from tickledger.sources.schemas import POSITIONS, TOPIC_MESSAGES
+from tickledger.sources.schemas import BRONZE_TABLES, POSITIONS, TOPIC_MESSAGES
 
 
 def plan_of(rows, capsys):
@@ -43,3 +45,17 @@ def test_ranks_and_running_totals_never_gather_rows_in_one_task(spread, sample_d
     for rows in (models.gold_trading_activity, trading.running_spend(models.silver_trades)):
         plan = plan_of(rows, capsys)
         assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
+
+
+def test_row_accounting_scans_each_table_once(spark, sample_dir, capsys):
+    plan = plan_of(row_accounting(Extract(spark, sample_dir)), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == len(BRONZE_TABLES)
+
+
+@pytest.mark.parametrize("query", [queries.daily_portfolio_value, queries.portfolio_value_at_risk])
+def test_holdings_times_days_are_not_shuffled_even_without_a_broadcast(
+    spread, sample_dir, capsys, query
+):
+    plan = plan_of(query(spread, sample_dir), capsys)
+    assert re.search(r"Keys \[2\]: \[account_id#\d+L, price_date", plan)
+    assert not re.search(r"hashpartitioning\(account_id#\d+L, price_date", plan)

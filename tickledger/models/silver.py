@@ -40,6 +40,7 @@ POSITION_KEY = ("account_id", "ticker")
 POSITION_ORDER = ("last_updated", *ARRIVAL_ORDER)
 SNAPSHOT_ORDER = ("fetched_at", "_ingested_at", "close_price")
 
+_REQUIRED_OF_SNAPSHOT = ("close_price", "fetched_at")
 _EPOCH_COLUMNS = {TRADES: "traded_at", POSITIONS: "last_updated", ACCOUNTS: "created_at"}
 
 
@@ -63,10 +64,22 @@ def typed(rows: DataFrame, table: BronzeTable) -> DataFrame:
     return rows.withColumns(columns)
 
 
+def is_considered(table: BronzeTable) -> Column:
+    """Whether a bronze row, not yet typed, passes the filter of its silver model. May be null."""
+    operation = F.col("_cdc_op")
+    if table is TRADES:
+        return F.isnotnull("trade_id") & ~operation.isin(SNAPSHOT, DELETE)
+    if table is POSITIONS:
+        return F.isnotnull("position_id") & F.isnotnull("shares_held") & (operation != DELETE)
+    if table is ACCOUNTS:
+        return F.isnotnull("account_id") & (operation != DELETE)
+    close, fetched_at = map(parsed_text(table).get, _REQUIRED_OF_SNAPSHOT)
+    return F.isnotnull("ticker") & close.isNotNull() & fetched_at.isNotNull()
+
+
 def trade_deliveries(bronze: DataFrame) -> DataFrame:
     """Every delivery of a trade, typed. Snapshots, deletes and null operations are not trades."""
-    is_trade = F.isnotnull("trade_id") & ~F.col("_cdc_op").isin(SNAPSHOT, DELETE)
-    return typed(bronze.where(is_trade), TRADES)
+    return typed(bronze.where(is_considered(TRADES)), TRADES)
 
 
 def trades(bronze: DataFrame) -> DataFrame:
@@ -89,10 +102,7 @@ def valid_trades(silver_trades: DataFrame) -> DataFrame:
 
 def position_versions(bronze: DataFrame) -> DataFrame:
     """Every version of a position that states its shares, typed. Deletes are left out."""
-    is_version = (
-        F.isnotnull("position_id") & F.isnotnull("shares_held") & (F.col("_cdc_op") != DELETE)
-    )
-    return typed(bronze.where(is_version), POSITIONS)
+    return typed(bronze.where(is_considered(POSITIONS)), POSITIONS)
 
 
 def newest_positions(versions: DataFrame) -> DataFrame:
@@ -100,9 +110,14 @@ def newest_positions(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, POSITION_KEY, POSITION_ORDER)
 
 
+def is_open_position() -> Column:
+    """Whether a typed version holds shares."""
+    return F.col("shares_held") > 0
+
+
 def open_positions(newest: DataFrame) -> DataFrame:
     """The versions that hold shares."""
-    return newest.where(F.col("shares_held") > 0).select(*POSITION_COLUMNS)
+    return newest.where(is_open_position()).select(*POSITION_COLUMNS)
 
 
 def positions(bronze: DataFrame) -> DataFrame:
@@ -123,7 +138,7 @@ def account_changes(bronze: DataFrame) -> DataFrame:
 
 def account_versions(bronze: DataFrame) -> DataFrame:
     """Every state that an account was reported in, typed. Deletes are left out."""
-    return account_changes(bronze).where(F.col("_cdc_op") != DELETE)
+    return typed(bronze.where(is_considered(ACCOUNTS)), ACCOUNTS)
 
 
 def accounts(bronze: DataFrame) -> DataFrame:
@@ -135,6 +150,6 @@ def accounts(bronze: DataFrame) -> DataFrame:
 def market_prices(bronze: DataFrame) -> DataFrame:
     """Price snapshots that have a ticker, a close and a time. Repeats stay."""
     optional = parsed_text(MARKET_PRICES)
-    required = {name: optional.pop(name) for name in ("close_price", "fetched_at")}
+    required = {name: optional.pop(name) for name in _REQUIRED_OF_SNAPSHOT}
     snapshots = with_parsed_columns(bronze.where(F.isnotnull("ticker")), required)
     return snapshots.dropna(subset=list(required)).withColumns(optional).select(*SNAPSHOT_COLUMNS)

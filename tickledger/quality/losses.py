@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.functions.money import cents
 from tickledger.functions.utc import DAY, micros, micros_between
 from tickledger.models import gold, silver
-from tickledger.operators.changes import stack
 from tickledger.operators.top_rows import first_per_key, last_per_key
 from tickledger.quality.bronze import per_table
 from tickledger.sources.extract import BronzeSource
@@ -16,7 +15,6 @@ from tickledger.sources.schemas import (
     ACCOUNTS,
     ARRIVAL_ORDER,
     DELETE,
-    MARKET_PRICES,
     POSITIONS,
     TRADES,
     UPDATE,
@@ -24,33 +22,39 @@ from tickledger.sources.schemas import (
 )
 from tickledger.workspace import materialize
 
-# For each bronze table, the rows that its silver model considers, and the model itself.
-_SILVER_STEPS = {
-    TRADES: (silver.trade_deliveries, silver.trades),
-    POSITIONS: (silver.position_versions, silver.positions),
-    ACCOUNTS: (silver.account_versions, silver.accounts),
-    MARKET_PRICES: (silver.market_prices, silver.market_prices),
-}
+# Silver keeps at most one row for each of these keys. Of prices it keeps every row it considers.
+_RECORD_KEYS = {TRADES: ("trade_id",), POSITIONS: silver.POSITION_KEY, ACCOUNTS: ("account_id",)}
 
 
 def row_accounting(bronze: BronzeSource) -> DataFrame:
     """Per bronze table, how many rows silver filters out, passes over and keeps.
 
-    A row is passed over if it is a repeat, an outdated version or a closed position.
+    A row is passed over if it is a repeat, an outdated version or a closed position. Each table is
+    scanned once, and only counts per record are shuffled.
     """
+    return per_table(bronze, _row_counts)
 
-    def counts(rows: DataFrame, table: BronzeTable) -> DataFrame:
-        stages = [rows, *(step(rows) for step in _SILVER_STEPS[table])]
-        marks = stack(stage.select(F.lit(no).alias("stage")) for no, stage in enumerate(stages))
-        given, considered, kept = (F.count_if(F.col("stage") == no) for no in range(len(stages)))
-        return marks.agg(
-            given.alias("bronze_rows"),
-            (given - considered).alias("filtered_rows"),
-            (considered - kept).alias("passed_over_rows"),
-            kept.alias("silver_rows"),
-        )
 
-    return per_table(bronze, counts)
+def _row_counts(rows: DataFrame, table: BronzeTable) -> DataFrame:
+    passes = silver.is_considered(table).eqNullSafe(True)
+    marked = silver.typed(rows.withColumn("passes", passes), table)
+    kept = F.lit(1) if table in _RECORD_KEYS else F.count("*")
+    if table is POSITIONS:
+        kept = F.max_by(silver.is_open_position(), F.struct(*silver.POSITION_ORDER)).cast("int")
+    records = marked.groupBy("passes", *_RECORD_KEYS.get(table, ())).agg(
+        F.count("*").alias("rows"), kept.alias("kept")
+    )
+
+    def passing(name: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("passes"), F.col(name))))
+
+    given = F.zeroifnull(F.sum("rows"))
+    return records.agg(
+        given.alias("bronze_rows"),
+        (given - passing("rows")).alias("filtered_rows"),
+        (passing("rows") - passing("kept")).alias("passed_over_rows"),
+        passing("kept").alias("silver_rows"),
+    )
 
 
 def ignored_trade_changes(bronze_trades: DataFrame, accounts: DataFrame) -> DataFrame:
