@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, values
 from tests.rows import typed_frame
 from tickledger.operators.as_of import with_last_known
-from tickledger.operators.changes import compare
+from tickledger.operators.changes import compare, in_range_of
 from tickledger.operators.components import with_groups
 from tickledger.operators.history import SLICE, History
 from tickledger.operators.ranking import with_descending_rank
+from tickledger.operators.series import SERIES, along_series, series_per_key
 
 COLUMNS = "key string, time bigint, value bigint"
 
@@ -124,3 +125,30 @@ def test_comparing_tables_takes_null_as_a_value(spark):
         ("new", 3, "inserted"),
         ("nulled", None, "updated"),
     ]
+
+
+def test_one_old_id_does_not_open_the_range_up_to_the_new_ones(spark):
+    wanted = spark.createDataFrame([(7,), (None,), (90_000,), (90_001,)], "id bigint")
+    stored = spark.range(100_000).union(wanted.where("id IS NULL"))
+    passed = stored.where(in_range_of(wanted, ["id"])).collect()
+    assert {row.id for row in passed} == {7, None, 90_000, 90_001}
+
+
+@pytest.mark.parametrize(
+    "ids", [[], [None], [5], [-(2**63), -1, 0, 2**63 - 1], [at**3 for at in range(-3000, 3000)]]
+)
+def test_every_row_lies_in_its_own_range(spark, ids):
+    wanted = spark.createDataFrame([(own,) for own in ids], "id bigint")
+    assert wanted.where(in_range_of(wanted, ["id"])).count() == len(ids)
+
+
+def test_rows_are_expanded_along_their_part_of_a_series(spread):
+    closes = [("a", 2, 20), ("a", 1, 10), ("a", 3, None), ("b", 1, 5), (None, 1, 0)]
+    entries = spread.createDataFrame(closes, "key string, day int, close int")
+    holdings = [(1, "a", 2), (2, "a", 9), (2, "b", 0), (3, "c", 1), (4, None, 1)]
+    rows = spread.createDataFrame(holdings, "owner int, key string, days int")
+    first_days = F.slice(SERIES, 1, F.col("days"))
+    expanded = along_series(rows, series_per_key(entries, "key"), "owner", first_days)
+    assert sorted(map(tuple, expanded.select("owner", "day", "close").collect())) == [
+        (1, 1, 10), (1, 2, 20), (2, 1, 10), (2, 2, 20), (2, 3, None)
+    ]

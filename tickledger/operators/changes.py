@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 MERGE_ACTION = "merge_action"
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
+# A range of ids is surveyed in this many cells, and at most this many gaps are cut out of it.
+_RANGE_CELLS, _MAX_GAPS = 4096, 32
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables with the same columns."""
@@ -31,7 +35,8 @@ def in_range_of(rows: DataFrame, names: Sequence[str]) -> Column:
 
     The bounds are fetched now, because a scan skips files only by constants. Text does not
     grow with time and is left unbounded. Instants are fetched as numbers, since Python's own
-    have a narrower range and depend on the local time zone.
+    have a narrower range and depend on the local time zone. The widest gaps between 64-bit ids
+    are left out, so that one old id among new ones does not open all that lies between them.
     """
     types = dict(rows.dtypes)
     ranged = {
@@ -45,10 +50,22 @@ def in_range_of(rows: DataFrame, names: Sequence[str]) -> Column:
         for name, bounds in zip(ranged, extremes.first()):
             if types[name] == "timestamp":
                 bounds = [F.timestamp_micros(F.lit(bound)) for bound in bounds]
-            condition &= F.col(name).between(*bounds) | F.isnull(name)
+            column, gaps = F.col(name), []
+            if types[name] == "bigint" and bounds[0] != bounds[1]:
+                gaps = _widest_gaps(rows, name, *bounds)
+            outside = [(column <= below) | (column >= above) for below, above in gaps]
+            condition &= reduce(and_, outside, column.between(*bounds)) | column.isNull()
     return condition
 
 
+def _widest_gaps(rows: DataFrame, name: str, least: int, greatest: int) -> list[tuple[int, int]]:
+    """Pairs of a column's values with none between them. One row per cell is fetched."""
+    cell = F.shiftright(name, ((greatest - least) // _RANGE_CELLS).bit_length())
+    cells = sorted(rows.dropna(subset=name).groupBy(cell).agg(F.min(name), F.max(name)).collect())
+    gaps = [(below, above) for (_, _, below), (_, above, _) in pairwise(cells) if above - below > 1]
+    return sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_GAPS]
+
+
 def _renamed_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
 
