@@ -47,6 +47,14 @@ def test_excess_is_reshared_until_no_target_is_above_its_limit(spark, spread):
     assert Counter(map(str, found)) == Counter(map(str, allotted(spark, rows[::-1])))
 
 
+def test_very_many_equal_rows_share_the_cut_in_several_tasks(spread):
+    rows = table(spread, SIZED, [(None, "a", 10)] * 3000)
+    allotted = allot_to_weights(rows, table(spread, WEIGHTS, [("a", 1.0)]), share=0.5001)
+    found = tuples(allotted.withColumn("task", F.spark_partition_id()), "taken", "task")
+    assert Counter(taken for taken, _ in found) == {10: 1500, 3: 1, 0: 1499}
+    assert max(Counter(task for _, task in found).values()) <= 2000
+
+
 def test_a_budget_beyond_every_limit_takes_all_epochs(spark):
     rows = table(spark, SIZED, [(1, "a", 4), (2, "b", 6), (3, "c", 0)])
     allotted = allot_to_weights(rows, cycled_weights(rows, (1,)), share=9, max_epochs=2)

@@ -8,7 +8,7 @@ cut per source, against which every row can be judged where it lies; texts are n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickledger.llm.frames import carried, restored, stored
@@ -56,11 +56,8 @@ def allot_to_weights(
 
     at_cut = F.col("draw").eqNullSafe(F.col("cut_draw"))
     before_cut = F.when(F.col("draw") < F.col("cut_draw"), F.col("size")).otherwise(0)
-    # Only rows equal in id and size share a draw; they use up what is left of it in turn.
-    turn = F.row_number().over(Window.partitionBy("origin").orderBy(F.to_json("carried"))) - 1
-    left = F.least(F.greatest(F.col("cut_size") - turn * F.col("size"), F.lit(0)), "size")
     whole_rows = judged.where(~at_cut).withColumn("extra", before_cut)
-    allotted = whole_rows.unionByName(judged.where(at_cut).withColumn("extra", left))
+    allotted = whole_rows.unionByName(_shared_in_turn(judged.where(at_cut)))
     results = {name: F.col(name) for name in ("source_size", "target")}
     return restored(
         allotted, {**results, "taken": F.col("epochs") * F.col("size") + F.col("extra")}
@@ -84,6 +81,18 @@ def repeat_as_allotted(allotted: DataFrame) -> DataFrame:
     return restored(rows, {"text": cut, "epoch": F.col("epoch")})
 
 
+def _shared_in_turn(at_cut: DataFrame) -> DataFrame:
+    """Add each row's `extra`, its part of what the budget takes of the draw at the cut.
+
+    Only rows equal in id and size share a draw. They can be many, so their sum runs in slices too.
+    """
+    turn = {"content": F.xxhash64(F.to_json("carried")), "copy": F.monotonically_increasing_id()}
+    tied = stored(at_cut.withColumns(turn))
+    summed = History.of(tied, ["origin"], list(turn)).running_sum("reached", F.col("size")).rows
+    left = F.greatest(F.col("cut_size") - F.col("reached") + F.col("size"), F.lit(0))
+    return summed.select(*at_cut.columns, F.least(left, "size").alias("extra"))
+
+
 def _budgets(draws: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Each source's size and target, and the target as whole `epochs` and a `remainder`."""
     sizes = draws.groupBy("origin").agg(F.sum("size").alias("source_size"))
