@@ -31,10 +31,12 @@ from tickledger.llm.arrays import (
     scramble,
     unpacked,
 )
-from tickledger.llm.frames import carried, text_bytes
+from tickledger.llm.frames import CARRIED, stored, text_bytes
 
 BLOCK_BYTES = 8 * 2**20
 
+# What a row takes in a task besides its text.
+_ROW_BYTES = 64
 _DEPTH = 2
 # At six bytes to a word a row is one eighth full, and 1.4% of single items seem repeated.
 _COUNTERS_PER_BYTE = 4 / 3
@@ -66,24 +68,31 @@ class Blocks:
 
     @classmethod
     def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Deal documents by a hash of id and text. Their other columns are `carried` along."""
-        total = documents.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
+        """Deal documents by a hash of id and text. Their other columns are `carried` along.
+
+        A row repeated so often that it would fill a block leaves one copy there. Its spare copies
+        are dealt over further blocks, which come after all others.
+        """
+        keyed = documents.select(
+            F.struct("*").withField("text", F.lit("")).alias(CARRIED),
+            F.col("doc_id").cast("long"),
+            text_bytes().alias("text"),
+        ).withColumn("key", F.xxhash64("doc_id", "text"))
+        sizes = stored(_crowd_sizes(keyed, block_bytes))
+        total, crowd_load = sizes.agg(*(F.zeroifnull(F.sum(c)) for c in ("bytes", "load"))).first()
         count = max(
             -(-total // block_bytes), documents.sparkSession.sparkContext.defaultParallelism
         )
-        whole = documents.select(
-            carried(), F.col("doc_id").cast("long"), text_bytes().alias("text")
-        )
-        draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
-        rows = whole.select(
-            # Blocks rise with the draw, so ties in the id break alike for any number of blocks.
-            F.shiftright(draw * count, 32).alias("block"),
-            "doc_id",
-            draw.alias("draw"),
-            F.arrow_udf(_zipped, "binary")("text").alias("zipped"),
-            F.col("carried").withField("text", F.lit("")).alias("carried"),
-        )
-        return cls(rows, count, total)
+        further = -(-crowd_load // block_bytes)
+
+        draw = F.shiftrightunsigned("key", 32)
+        # Blocks rise with the draw, so ties in the id break alike for any number of blocks.
+        dealt = keyed.withColumns({"draw": draw, "block": F.shiftright(draw * count, 32)})
+        if further:
+            dealt = _with_spares_moved(dealt, sizes.select("key"), range(count, count + further))
+        zipped = F.arrow_udf(_zipped, "binary")("text").alias("zipped")
+        rows = dealt.select("block", "doc_id", "draw", zipped, CARRIED)
+        return cls(rows, count + further, total)
 
     def with_messages(
         self, messages: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema
@@ -118,6 +127,30 @@ class Blocks:
         return self.with_messages(merged, second_pass, schema)
 
 
+def _crowd_sizes(keyed: DataFrame, block_bytes: int) -> DataFrame:
+    """The text `bytes` and `load` of each key whose copies fill a block; all other keys as null."""
+    keys = keyed.groupBy("key").agg(
+        F.count("*").alias("copies"), F.zeroifnull(F.sum(F.length("text"))).alias("bytes")
+    )
+    load = F.col("bytes") + F.col("copies") * _ROW_BYTES
+    is_crowd = (F.col("copies") > 1) & (load > block_bytes)
+    return keys.groupBy(F.when(is_crowd, F.col("key")).alias("key")).agg(
+        F.sum("bytes").alias("bytes"), F.sum(F.when(is_crowd, load)).alias("load")
+    )
+
+
+def _with_spares_moved(dealt: DataFrame, crowds: DataFrame, blocks: range) -> DataFrame:
+    """Deal all rows of each crowd but one over `blocks`. They are stored, so that retries agree."""
+    members = dealt.join(crowds, "key", "left_semi")
+    numbered = stored(members.withColumn("copy", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy("key").agg(F.min("copy").alias("first")).select("first")
+    away = blocks.start + F.pmod(F.xxhash64("copy"), F.lit(len(blocks)))
+    moved = numbered.join(firsts, F.col("copy") == F.col("first"), "left").withColumn(
+        "block", F.when(F.isnull("first"), away).otherwise(F.col("block"))
+    )
+    return dealt.join(crowds, "key", "left_anti").unionByName(moved.select(*dealt.columns))
+
+
 def _zipped(texts: pa.Array) -> pa.Array:
     """Shuffle compression does little for prose; this halves it."""
     compress = zstandard.ZstdCompressor(level=1).compress
