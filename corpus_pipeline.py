@@ -5,17 +5,22 @@ All but the last return the columns that they were given, whatever their names.
 texts whole however long they are, accepts null in any column, and turns no rows into no rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickledger.llm import language, mixing, queries
-from tickledger.llm.frames import CARRIED, carried, restored, stored
+from tickledger.llm.cli import job_options, job_session
+from tickledger.llm.frames import CARRIED, carried, restored
 from tickledger.llm.jaccard import drop_near_duplicates
 from tickledger.llm.packing import pack_best_fit
+from tickledger.llm.stages import run_stages
 from tickledger.llm.substrings import remove_repeated_passages
 from tickledger.llm.tokens import Vocabulary, token_pieces
 from tickledger.llm.words import word_count
-from tickledger.sources.extract import table_path
+from tickledger.workspace import new_folder
 
 # Text in an unknown script scores below this; a sentence in a known language scores well above.
 MIN_LANGUAGE_SCORE = 0.3
@@ -87,10 +92,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to an extract's documents, each written as Parquet and read again."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, new_folder(spark, "pipeline"))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep every stage's table in an output folder. After a stop, the same command goes on."""
+    arguments = ArgumentParser(description=main.__doc__, parents=[job_options()]).parse_args(argv)
+    with job_session(arguments.master) as spark:
+        run_stages(spark, STAGES, arguments.extract, arguments.output)
 
 
 def _other_columns() -> Column:
@@ -106,3 +115,7 @@ def _with_new_text(rows: DataFrame, unchanged: Column) -> DataFrame:
             unchanged, F.col(CARRIED)["n_chars"]
         ).otherwise(F.length("text"))
     return restored(rows, results)
+
+
+if __name__ == "__main__":
+    main()
