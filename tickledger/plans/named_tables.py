@@ -1,5 +1,7 @@
 """A whole lake under SQL names, taken from the first load to the next refresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tickledger.ingest.messages import logged_rows
 from tickledger.models.warehouse import MODEL_KEYS, Warehouse, layer_of
 from tickledger.operators.changes import stack
 from tickledger.plans import merges
+from tickledger.session import default_settings, side_by_side
 from tickledger.sources.bronze import BronzeLayer
 from tickledger.sources.compaction import compact
 from tickledger.sources.extract import Extract
@@ -14,6 +17,9 @@ from tickledger.sources.schemas import BRONZE_TABLES, POSITIONS, TOPIC_MESSAGES,
 from tickledger.streaming.bronze_ingest import BronzeIngest
 from tickledger.workspace import materialize
 
+# Left to itself Spark starts a task for each partition folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def sizes_by_name(spark: SparkSession, prefix: str = "") -> DataFrame:
     """The rows and the last ingest time that a SQL reader finds under each of the twelve names."""
@@ -29,7 +35,8 @@ def sizes_by_name(spark: SparkSession, prefix: str = "") -> DataFrame:
             newest.cast("timestamp").alias("last_ingested_at"),
         )
 
-    return materialize(stack(map(size, names)))
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return materialize(stack(side_by_side(spark, [partial(size, name) for name in names])))
 
 
 def run_under_names(extract: Extract, output: str, prefix: str = "") -> DataFrame:
@@ -45,20 +52,24 @@ def run_under_names(extract: Extract, output: str, prefix: str = "") -> DataFram
         warehouse.rebuild(bronze)
         warehouse.register(prefix)
 
-    def merge() -> None:
+    def merge_trades() -> None:
+        waiting = logged_rows(extract.read(TOPIC_MESSAGES), TRADES)
+        merges.insert_new_trades(warehouse.table("silver_trades"), waiting)
+
+    def merge_positions() -> None:
         log, history = extract.read(TOPIC_MESSAGES), extract.read(POSITIONS)
-        merges.insert_new_trades(warehouse.table("silver_trades"), logged_rows(log, TRADES))
         positions = merges.PositionMerge(warehouse.table("silver_positions"))
         positions.start(history)
         positions.merge(merges.not_yet_in(history, logged_rows(log, POSITIONS)))
 
+    compactions = [partial(compact, bronze.table(table)) for table in BRONZE_TABLES]
     stages = {
         "loaded": load,
         "ingested": lambda: BronzeIngest(bronze, stamp_log_time=True).drain(
             extract.stream(TOPIC_MESSAGES)
         ),
-        "merged": merge,
-        "compacted": lambda: [compact(bronze.table(table)) for table in BRONZE_TABLES],
+        "merged": lambda: side_by_side(spark, [merge_trades, merge_positions]),
+        "compacted": lambda: side_by_side(spark, compactions),
         "refreshed": lambda: warehouse.rebuild(bronze),
     }
     reports = []
