@@ -5,8 +5,8 @@ of fixed size would fill up, so this one is as wide as the corpus calls for:
 
 1. Documents are dealt into blocks of even size. Each block builds its own sketch, of which
    only the counters that it touched are written down.
-2. The sketches are cut into slabs of consecutive counters and added up, one slab to a task.
-   An item that is in a third of all documents still costs one entry per block.
+2. The sketches are cut into slabs of consecutive counters and added up, one slab to a task (see
+   `counters`). An item that is in a third of all documents still costs one entry per block.
 3. Each block gets back the merged values of the counters that it touched.
 
 A counter comes back as its *level*, the base-2 logarithm of its value rounded up, and an item's
@@ -22,15 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.llm.arrays import (
-    bounds_of,
-    opens_run,
-    packed,
-    packed_lengths,
-    run_bounds,
-    scramble,
-    unpacked,
-)
+from tickledger.llm.arrays import opens_run, scramble
+from tickledger.llm.counters import Tier, levels_in
 from tickledger.llm.frames import CARRIED, stored, text_bytes
 
 BLOCK_BYTES = 8 * 2**20
@@ -40,12 +33,6 @@ _ROW_BYTES = 64
 _DEPTH = 2
 # At six bytes to a word a row is one eighth full, and 1.4% of single items seem repeated.
 _COUNTERS_PER_BYTE = 4 / 3
-_SLAB_BITS = 24
-# Gaps between touched counters travel byte by byte, since the upper bytes compress to little.
-_GAP_BYTES = ("gap_low", "gap_middle", "gap_high")
-_SKETCH_SCHEMA = "slab long, block long, counts binary, " + ", ".join(
-    f"{name} binary" for name in _GAP_BYTES
-)
 
 
 class Block:
@@ -112,18 +99,17 @@ class Blocks:
         Its second argument turns the block's items, all of them, into their levels.
         """
         width = max(int(self.text_bytes * _COUNTERS_PER_BYTE), 1)
+        tier = Tier.first(width)
 
         def sketch(rows):
             block = Block(rows)
-            return _sparse_sketch(block.number, items(block), width)
+            return _sparse_sketch(block.number, items(block), width, tier)
 
         def second_pass(block, merged):
-            return work(block, lambda own_items: _levels(own_items, merged, width))
+            return work(block, lambda own_items: _levels(own_items, merged, width, tier))
 
-        sketches = self.rows.groupBy("block").applyInArrow(sketch, _SKETCH_SCHEMA)
-        merged = sketches.groupBy("slab").applyInArrow(
-            _merge, "slab long, block long, levels binary"
-        )
+        sketches = self.rows.groupBy("block").applyInArrow(sketch, tier.schema)
+        merged = tier.answers(sketches).withColumnRenamed("sender", "block")
         return self.with_messages(merged, second_pass, schema)
 
 
@@ -157,57 +143,24 @@ def _zipped(texts: pa.Array) -> pa.Array:
     return pa.array([text and compress(text) for text in texts.to_pylist()], pa.binary())
 
 
-def _counters(items: np.ndarray, width: int, row: int) -> np.ndarray:
+def _counters(items: np.ndarray, width: int, row: int, tier: Tier) -> np.ndarray:
     """Each item's counter in one row of the sketch. Every row starts a new slab."""
-    first = row * (width // 2**_SLAB_BITS + 1) * 2**_SLAB_BITS
+    first = row * ((width >> tier.bits) + 1) << tier.bits
     return (scramble(items, seed=row) % width + first).view(np.int64)
 
 
-def _sparse_sketch(block: int, items: np.ndarray, width: int) -> pa.Table:
-    rows = (np.sort(_counters(items, width, row)) for row in range(_DEPTH))
-    return pa.concat_tables(_sparse_row(block, hits) for hits in rows)
-
-
-def _sparse_row(block: int, hits: np.ndarray) -> pa.Table:
-    runs = run_bounds(hits)
-    touched, counts = hits[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
-    slabs = run_bounds(touched >> _SLAB_BITS)
-    firsts = touched[slabs[:-1]]
-    gaps = np.diff(touched, prepend=0)
-    gaps[slabs[:-1]] = firsts % 2**_SLAB_BITS
-    columns = {
-        "slab": firsts >> _SLAB_BITS,
-        "block": np.full(len(firsts), block),
-        "counts": packed(counts, slabs),
-    }
-    for place, name in enumerate(_GAP_BYTES):
-        columns[name] = packed((gaps >> 8 * place).astype(np.uint8), slabs)
-    return pa.table(columns)
-
-
-def _merge(sketches: pa.Table) -> pa.Table:
-    lengths = packed_lengths(sketches["counts"], np.uint8)
-    bounds = bounds_of(lengths)
-    gaps = sum(
-        unpacked(sketches[name], np.uint8).astype(np.int32) << 8 * place
-        for place, name in enumerate(_GAP_BYTES)
-    )
-    # Each block's walk starts again from the slab's first counter.
-    gaps[bounds[1:-1]] -= np.add.reduceat(gaps, bounds[:-1], dtype=np.int32)[:-1]
-    touched = np.cumsum(gaps, out=gaps)
-    slab = np.zeros(touched.max() + 1, np.float32)
-    np.add.at(slab, touched, unpacked(sketches["counts"], np.uint8).astype(np.float32))
-    _, levels = np.frexp(slab[touched] - 1)
-    return sketches.select(["slab", "block"]).append_column(
-        "levels", packed(levels.astype(np.uint8), bounds)
-    )
+def _sparse_sketch(block: int, items: np.ndarray, width: int, tier: Tier) -> pa.Table:
+    def sparse_row(row: int) -> pa.Table:
+        return tier.rows(block, *np.unique(_counters(items, width, row, tier), return_counts=True))
+
+    return pa.concat_tables(map(sparse_row, range(_DEPTH)))
 
 
-def _levels(items: np.ndarray, merged: pa.Table, width: int) -> np.ndarray:
-    of_touched = unpacked(merged.sort_by("slab")["levels"], np.uint8)
+def _levels(items: np.ndarray, merged: pa.Table, width: int, tier: Tier) -> np.ndarray:
+    of_touched = levels_in(merged)
     levels = np.empty((_DEPTH, len(items)), np.uint8)
     for row in range(_DEPTH):
-        hits = _counters(items, width, row)
+        hits = _counters(items, width, row, tier)
         order = np.argsort(hits)
         is_new = opens_run(hits[order])
         levels[row, order] = of_touched[np.cumsum(is_new, dtype=np.int32) - 1]
