@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import VECTORS, linked_groups, table, tuples, with_clashes
-from tickledger.llm.binary_codes import directions, fit_binary_index
+from tickledger.llm.binary_codes import COMPARED_BITS, directions, fit_binary_index
 from tickledger.llm.embedding_dedup import embedding_components
 
 COLUMNS = ("vec_id", "component_id", "n_links", "kept")
@@ -66,5 +66,22 @@ def test_codes_are_balanced_and_keys_grow_with_the_corpus():
     assert large.key_bits == small.key_bits + 10 and large.tables > small.tables
 
 
+def test_an_index_for_a_billion_vectors_sends_32_bytes_to_a_table_and_keeps_its_recall():
+    chance = np.random.default_rng(4)
+    sample, unseen = chance.normal(size=(2, 3000, 64))
+    index = fit_binary_index(sample, 10**9, 0.95, 0.99)
+    own = index.bits(unseen)
+    near, far = (index.bits(turned(unseen, cosine, chance)) for cosine in (0.95, 0.5))
+
+    def within_radius(other):
+        differing = np.bitwise_count(index.compared(own) ^ index.compared(other))
+        return differing.sum(axis=1) <= index.radius
+
+    shares_a_bucket = (index.buckets(own) == index.buckets(near)).any(axis=1)
+    assert own.shape[1] > 3 * COMPARED_BITS and index.compared(own).shape[1] == 32
+    assert (shares_a_bucket & within_radius(near)).mean() > 0.98
+    assert within_radius(far).mean() < 0.01
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_components(table(spark, VECTORS)).count() == 0

@@ -6,6 +6,8 @@ One rotation gives at most a bit per dimension, so a longer code joins several.
 
 How many tables an index needs depends on the data, so it is measured: sample vectors are turned
 by exactly the largest angle that still links, and tables are added until they find enough of them.
+A rotation suits the vectors that it was fitted to better than any others, so one half of the sample
+fits and the other half measures.
 """
 
 from dataclasses import dataclass
@@ -15,6 +17,8 @@ import numpy as np
 
 _BUCKET_VECTORS = 128
 _LEAST_KEY_BITS, _LEAST_CODE_BITS = 4, 128
+# A code goes to every table, so only this much of it does, however many tables there are.
+COMPARED_BITS = 256
 _MAX_AXES, _MAX_TABLES = 128, 96
 _ROTATION_STEPS = 20
 _PROBES = 4000
@@ -26,7 +30,8 @@ _MAX_CENTRE_LENGTH = 0.8
 class BinaryIndex:
     """How vectors become codes, whose first `tables` substrings of `key_bits` are looked up.
 
-    Two codes with a substring in common are candidates if they differ in at most `radius` bits.
+    Two codes with a substring in common are candidates if they differ in at most `radius` of their
+    first `COMPARED_BITS` bits.
     """
 
     centre: np.ndarray
@@ -39,6 +44,11 @@ class BinaryIndex:
         """Each vector's code, as a row of booleans."""
         return (directions(vectors) - self.centre) @ self.projection > 0
 
+    def compared(self, bits: np.ndarray) -> np.ndarray:
+        """The part of each code on which distances are taken, as the bytes of 64-bit words."""
+        head = bits[:, :COMPARED_BITS]
+        return np.packbits(np.pad(head, [(0, 0), (0, -head.shape[1] % 64)]), axis=1)
+
     def buckets(self, bits: np.ndarray) -> np.ndarray:
         """Each code's bucket in each table, numbered through all tables."""
         return _keys(bits, self.key_bits, self.tables) + (np.arange(self.tables) << self.key_bits)
@@ -67,9 +77,9 @@ def fit_binary_index(
     points = directions(sample)
     centre = points.mean(axis=0)
     centre /= max(np.linalg.norm(centre) / _MAX_CENTRE_LENGTH, 1)
-    centred = points - centre
+    centred, held_out = points[: ceil(len(points) / 2)] - centre, points[len(points) // 2 :]
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_AXES:]
-    probes = [side - centre for side in _weakest_links(points, threshold, random)]
+    probes = [side - centre for side in _weakest_links(held_out, threshold, random)]
 
     key_bits = max(ceil(log2(vector_count / _BUCKET_VECTORS)), _LEAST_KEY_BITS)
     projection, tables = np.zeros((len(centre), 0)), 2
@@ -78,7 +88,8 @@ def fit_binary_index(
             projection = np.hstack([projection, axes @ _rotation(centred @ axes, random)])
             flips = (probes[0] @ projection > 0) != (probes[1] @ projection > 0)
         if (_keys(flips, key_bits, tables) == 0).any(axis=1).mean() >= recall:
-            radius = int(flips.sum(axis=1).max()) + projection.shape[1] // 32
+            compared = flips[:, :COMPARED_BITS]
+            radius = int(compared.sum(axis=1).max()) + compared.shape[1] // 32
             return BinaryIndex(centre, projection, key_bits, tables, radius)
         if tables < _MAX_TABLES:
             tables += 1

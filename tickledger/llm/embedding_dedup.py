@@ -94,7 +94,7 @@ def _meetings(
 
 def _encoded(batch: pa.RecordBatch, index: BinaryIndex) -> pa.RecordBatch:
     bits = index.bits(matrix_of(batch["embedding"], len(index.centre)))
-    codes = np.packbits(np.pad(bits, [(0, 0), (0, -bits.shape[1] % 64)]), axis=1)
+    codes = index.compared(bits)
     rows = np.arange(len(bits) + 1)
     return pa.record_batch(
         {
