@@ -80,6 +80,18 @@ def test_a_score_does_not_depend_on_the_documents_around_it(spark, model):
     assert len(set(tuples(score_quality(rows, model), "score"))) == 1
 
 
+def test_a_row_repeated_very_often_trains_the_model_once(spread):
+    documents = [(at, good(at) if at % 2 else junk(at)) for at in range(20)]
+    labels = table(spread, LABELS, [(at, at % 2) for at in range(20)])
+    unseen = table(spread, TEXTS, [(1, good(31)), (2, junk(32))])
+
+    def scores(rows):
+        fitted = fit_quality_model(table(spread, TEXTS, rows), labels, max_lines=100)
+        return sorted(tuples(score_quality(unseen, fitted), "doc_id", "score"))
+
+    assert scores(documents + documents[:1] * 500) == scores(documents)
+
+
 def test_texts_without_words_score_zero(spark, model):
     rows = table(spark, TEXTS, [(1, None), (2, ""), (None, " \n\n")])
     assert tuples(score_quality(rows, model), "score", "line_scores") == [(0.0, [])] * 3

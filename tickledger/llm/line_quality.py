@@ -23,6 +23,7 @@ from tickledger.llm import arrays
 from tickledger.llm.chain_model import ChainModel, Chains, fit_chain_model
 from tickledger.llm.frames import text_bytes, training_sample
 from tickledger.llm.words import Words, window_hashes
+from tickledger.operators.top_rows import last_per_key
 
 # The kinds of byte whose share of a line is a feature. The last is every byte beyond ASCII.
 _BYTE_KINDS = (
@@ -66,8 +67,8 @@ def fit_quality_model(
     """Learn from the `text` of documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
     The sample has at most `max_documents` whole documents with `max_lines` lines in all. Other
-    labels are ignored, a repeated label counts once, and contradicting ones both count. With
-    nothing to learn from, the model gives every line one half.
+    labels are ignored, a repeated label counts once, and contradicting ones both count. Of rows
+    that share an id, one is taken. With nothing to learn from, the model gives every line one half.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     known = marked.join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -79,7 +80,8 @@ def fit_quality_model(
     lines = F.length("features") / (_FEATURE_COUNT * np.dtype(np.float32).itemsize)
     fitting = F.when(lines <= max_lines, lines)
     reached = F.sum(fitting).over(Window.orderBy("place"))
-    within = described.withColumn("within", F.isnotnull(fitting) & (reached <= max_lines))
+    distinct = last_per_key(described, ["place"], ["features"])
+    within = distinct.withColumn("within", F.isnotnull(fitting) & (reached <= max_lines))
     rows = within.where("within").toArrow()
     rows = rows.sort_by([("place", "ascending"), ("features", "ascending")])
 
