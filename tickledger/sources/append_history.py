@@ -36,7 +36,8 @@ class AppendHistory:
             rows = self.bronze.table(table).read_with_batches().where(F.col(BATCH) == batch)
             if INGESTED_DAY in rows.columns:
                 rows = rows.where(F.col(INGESTED_DAY) >= since)
-            return rows.select(F.lit(table.name).alias("table_name"), "_metadata.file_path")
+            file_path = F.input_file_name().alias("file_path")
+            return rows.select(F.lit(table.name).alias("table_name"), file_path)
 
         counts = stack(map(written, BRONZE_TABLES)).groupBy("table_name").agg(
             F.count_distinct("file_path").alias("added_files"), F.count("*").alias("added_rows")

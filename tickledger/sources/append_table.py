@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tickledger.operators.changes import in_range_of
+from tickledger.operators.changes import in_range_of, stack
 from tickledger.sources import catalog
+from tickledger.sources.exchange import Exchange
 from tickledger.sources.files import Location, no_rows
 
 BATCH = "_batch"
@@ -42,9 +43,15 @@ class AppendTable:
         return self.read_with_batches().select(*self.schema.names)
 
     def read_with_batches(self) -> DataFrame:
-        """All rows, each with the name of its batch in `_batch`."""
+        """All rows, each with the name of its batch in `_batch`, even after a stop in a rewrite."""
         if not self.location.exists():
             return no_rows(self.spark, self.stored_schema)
+        if exchange := Exchange.unfinished(self.location):
+            parts = (
+                self.spark.read.schema(self.stored_schema).option("basePath", base).parquet(*paths)
+                for base, paths in exchange.present_paths().items()
+            )
+            return stack([no_rows(self.spark, self.stored_schema), *parts])
         return self.spark.read.schema(self.stored_schema).parquet(self.location.path)
 
     def append(self, rows: DataFrame, batch: str) -> None:

@@ -2,10 +2,10 @@
 
 New files go to a staging folder inside the table, are counted, and only then take the place of
 the old ones, which move out of the table into `_replaced` beside it. After a stop,
-`finish_rewrites` completes an exchange that had begun; until then its rows are missing from reads.
+`finish_rewrites` completes an exchange that had begun. Until then `AppendTable.read` finds all
+rows, but a reader of the bare folder or of its SQL name may not.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from tickledger.sources.append_table import AppendTable
 from tickledger.sources.bronze import INGESTED_DAY
-from tickledger.sources.files import REPLACED, Location
-
-_STAGING = "_rewriting"
-# One marker per entry to be replaced. Its ending keeps readers from taking it for data.
-_REPLACES, _MARKER_ENDING = "_replaces", ".marker"
-_VERIFIED = "_verified"
-_EXCHANGED = "_exchanged"
+from tickledger.sources.exchange import Exchange, data_entries
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -46,7 +40,7 @@ def rewrite(
     if table.partition_by:
         entries = [f"{INGESTED_DAY}={day}" for day in days]
     else:
-        entries = _data_entries(table.location)
+        entries = data_entries(table.location)
 
     def kept_rows() -> DataFrame:
         paths = [f"{table.location.path}/{entry}" for entry in entries]
@@ -56,41 +50,19 @@ def rewrite(
     def rows_per_day(rows: DataFrame) -> set[tuple]:
         return set(map(tuple, rows.groupBy(day_of(table)).count().collect()))
 
-    staging = table.location / _STAGING / uuid.uuid4().hex
+    exchange = Exchange(table.location)
+    staging = exchange.staging
     arranged = arrange(kept_rows()).select(*table.stored_schema.names)
     arranged.write.parquet(staging.path, partitionBy=list(table.partition_by))
     if differing := rows_per_day(reader.parquet(staging.path)) ^ rows_per_day(kept_rows()):
         named = sorted({str(day or table.location.path) for day, _ in differing})
         raise RewriteError(f"Row counts differ after rewriting {', '.join(named)}")
-    for entry in entries:
-        (staging / _REPLACES / (entry + _MARKER_ENDING)).create_marker()
-    (staging / _VERIFIED).create_marker()
+    exchange.begin(entries)
     finish_rewrites(table)
 
 
 def finish_rewrites(table: AppendTable) -> None:
     """Exchange the old files for the new ones of every rewrite that has been counted."""
-    folder, _, name = table.location.path.rpartition("/")
-    for run in (table.location / _STAGING).names():
-        staging = table.location / _STAGING / run
-        if (staging / _VERIFIED).exists() and not (staging / _EXCHANGED).exists():
-            _exchange(
-                table.location, staging, Location(table.spark, folder) / REPLACED / run / name
-            )
-            (staging / _EXCHANGED).create_marker()
-            table.renew_names()
-
-
-def _exchange(table: Location, staging: Location, retired: Location) -> None:
-    for marker in (staging / _REPLACES).names():
-        entry = marker.removesuffix(_MARKER_ENDING)
-        if (table / entry).exists() and not (retired / entry).exists():
-            (table / entry).move_to(retired / entry)
-        if (staging / entry).exists():
-            (staging / entry).move_to(table / entry)
-    for entry in _data_entries(staging):
-        (staging / entry).move_to(table / entry)
-
-
-def _data_entries(folder: Location) -> list[str]:
-    return [name for name in folder.names() if not name.startswith(("_", "."))]
+    while exchange := Exchange.unfinished(table.location):
+        exchange.finish()
+        table.renew_names()
