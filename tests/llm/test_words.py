@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXTS, table, text, tuples
 from tickledger.llm import count_min
+from tickledger.llm.counters import Tier
 from tickledger.llm.frames import scratch_tables, training_sample
 from tickledger.llm.words import Words, first_words, single_spaced, window_hashes, word_count
 from tickledger.sources.files import Location
@@ -56,14 +57,15 @@ def test_the_merged_sketch_never_underestimates_and_seldom_overestimates(spread)
 
 def test_a_sketch_of_many_slabs_returns_each_block_its_own_counters():
     width, items = 2**27, [np.arange(40, dtype=np.uint64), np.array([3, 3, 7, 99], np.uint64)]
+    tier = Tier.first(width)
     sketches = pa.concat_tables(
-        count_min._sparse_sketch(block, own, width) for block, own in enumerate(items)
+        count_min._sparse_sketch(block, own, width, tier) for block, own in enumerate(items)
     )
     slabs = sketches["slab"].to_numpy()
-    merged = pa.concat_tables(count_min._merge(sketches.filter(slabs == at)) for at in set(slabs))
-    second = merged.filter(merged["block"].to_numpy() == 1)
+    merged = pa.concat_tables(tier._summed(sketches.filter(slabs == at)) for at in set(slabs))
+    second = merged.filter(merged["sender"].to_numpy() == 1)
     assert len(set(slabs)) > 10
-    assert count_min._levels(items[1], second, width).tolist() == [2, 2, 1, 0]
+    assert count_min._levels(items[1], second, width, tier).tolist() == [2, 2, 1, 0]
 
 
 def test_a_training_sample_is_bounded_per_stratum_and_ignores_copies_and_partitioning(spark):
