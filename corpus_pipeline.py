@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickledger.llm import language, mixing, queries
 from tickledger.llm.cli import job_options, job_session
-from tickledger.llm.frames import CARRIED, carried, restored
+from tickledger.llm.frames import CARRIED, restored
 from tickledger.llm.jaccard import drop_near_duplicates
 from tickledger.llm.packing import pack_best_fit
 from tickledger.llm.stages import run_stages
@@ -35,8 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = language.identify_language(docs.select(carried(), "text"), model)
-    return restored(identified.where(F.col("score") >= MIN_LANGUAGE_SCORE), {})
+    return docs.where(language.resembles_a_language(model, MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

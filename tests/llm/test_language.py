@@ -1,5 +1,8 @@
 """Language identification on invented languages, by held-out accuracy."""
 
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
@@ -9,6 +12,18 @@ from tickledger.llm import language
 from tickledger.llm.language import UNDETERMINED, fit_language_model, identify_language
 
 LABELLED = "text string, lang string"
+ALPHABETS = {
+    "pp": ascii_lowercase,
+    "qq": ascii_lowercase[::-1],
+    "zz": [chr(0x4E00 + at) for at in range(3000)],
+}
+
+
+def rich_text(seed, count, alphabet):
+    # Made up for the test: words of random letters, of which the alphabet's first are most common.
+    weights = [1 / rank for rank in range(1, len(alphabet) + 1)]
+    letters = "".join(random.Random(seed).choices(alphabet, weights, k=6 * count))
+    return " ".join(letters[at : at + 6] for at in range(0, len(letters), 6))
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +33,25 @@ def model(spread):
     return fit_language_model(with_clashes(table(spread, LABELLED, rows)), 50, landmarks=30)
 
 
+@pytest.fixture(scope="module")
+def rich_model(spark):
+    rows = [(rich_text(at, 150, own), lang) for at in range(30) for lang, own in ALPHABETS.items()]
+    return fit_language_model(table(spark, LABELLED, rows), landmarks=30)
+
+
+def test_very_long_texts_keep_their_language_beside_a_large_alphabet(spark, rich_model):
+    rows = [(rich_text(99, 100_000, own), lang) for lang, own in ALPHABETS.items()]
+    identified = identify_language(table(spark, LABELLED, rows), rich_model)
+    assert sorted(tuples(identified, "lang", "lang_pred")) == [(lang, lang) for lang in ALPHABETS]
+
+
+def test_length_does_not_make_a_known_language_look_unknown(spark, rich_model):
+    rows = [(rich_text(99, 100_000, own), lang) for lang, own in ALPHABETS.items()]
+    rows += [(rich_text(99, 100_000, "αβγδεζηθικλμ"), "unknown"), (None, "none"), ("1 2", "none")]
+    kept = table(spark, LABELLED, rows).where(language.resembles_a_language(rich_model, 0.3))
+    assert sorted(tuples(kept, "lang")) == [(lang,) for lang in ALPHABETS]
+
+
 def test_held_out_texts_get_their_language(spark, model):
     rows = [(text(1000 + at, 8, lang), lang) for at in range(40) for lang in SYLLABLES]
     rows += [(text(7, 30, "cc").upper(), "cc"), (text(8, 100_000, "bb"), "bb"), rows[0]]
@@ -41,11 +75,12 @@ def test_the_kernel_is_the_normalised_count_of_common_ngrams():
         return {padded[at : at + size] for at in range(len(content) + 3) for size in (1, 2, 3, 4)}
 
     texts = [text(1, 4), text(2, 3), text(3, 3, "bb")]
-    presence, _ = language._presence([content.encode() for content in texts])
-    found = language._kernel_with(np.packbits(presence, axis=1))(presence)
+    texts += [rich_text(4, count, own) for own in ALPHABETS.values() for count in (9, 20_000)]
+    hashes, _ = language._ngrams([content.encode() for content in texts])
+    found = language._kernel(hashes, language._landmarks_of(hashes))
     sets = list(map(grams, texts))
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets]
-    assert np.allclose(found, expected, atol=0.02)
+    assert np.allclose(found, expected, rtol=0, atol=1e-12)
 
 
 def test_with_nothing_to_learn_from_no_language_is_known(spark, model):

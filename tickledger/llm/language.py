@@ -6,38 +6,49 @@ characters that both contain, scaled so that a text scores 1 with itself. One ke
 regression per language tells it from the rest.
 
 The Nyström approximation expresses every regression through a few landmark texts. Training then
-sums small matrices over partitions, and scoring a batch of texts is two matrix products.
+sums small matrices over partitions. N-grams are told apart by 64-bit hashes and looked up among
+the landmarks' own, so the counts hold for a text of any length.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickledger.llm.arrays import bounds_of, portions
+from tickledger.llm.arrays import GOLDEN_GAMMA, bounds_of, opens_run, portions
 from tickledger.llm.frames import scratch_tables, text_bytes, training_sample
 
 UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
-# N-grams are hashed to this many presence bits.
-_FEATURE_BITS = 15
-_FEATURES = 2**_FEATURE_BITS
-_HASH_MULTIPLIER = 0x9E3779B1
+# Shared n-grams are summed this many at a time, so that each partial count fits in 16 bits.
+_GRAMS_AT_ONCE = 2**15
 _PORTION = {"max_bytes": 2**19, "max_rows": 128}
 _TRAINING_TASKS = 8
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """The landmarks' n-grams: a sorted `vocabulary` of hashes, and how many each landmark has.
+
+    `holders` has a row of packed bits for each n-gram, which tell the landmarks that contain it.
+    """
+
+    vocabulary: np.ndarray
+    holders: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The landmarks' presence bits, and a column of their `weights` for each language."""
+    """The landmarks, and a column of their `weights` for each language."""
 
     languages: tuple[str, ...]
-    landmarks: np.ndarray
+    landmarks: Landmarks
     weights: np.ndarray
 
 
@@ -55,15 +66,16 @@ def fit_language_model(
         sample = store(training_sample(examples, texts_per_language, ["lang"]))
         languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
         if not languages:
-            return LanguageModel((), np.zeros((0, _FEATURES // 8), np.uint8), np.zeros((0, 0)))
+            return LanguageModel((), _landmarks_of([]), np.zeros((0, 0)))
         # Taken by place, the landmarks go to each language in turn.
         chosen = sample.orderBy("place", "lang").limit(max(landmarks, len(languages)))
-        bits = chosen.select(F.arrow_udf(_presence_bits, "binary")("text")).collect()
-        points = np.array([np.frombuffer(row[0], np.uint8) for row in sorted(bits)])
+        texts = pa.array(sorted(row.text for row in chosen.collect()), pa.large_binary())
+        grams = [own for part in portions(texts, **_PORTION) for own in _ngrams(part)[0]]
+        points = _landmarks_of(grams)
         sums = _normal_equations(sample, points, languages)
 
-    gram, moments = np.hsplit(sums, [len(points)])
-    among_landmarks = _kernel_with(points)(np.unpackbits(points, axis=1).view(bool))
+    gram, moments = np.hsplit(sums, [len(grams)])
+    among_landmarks = _kernel(grams, points)
     weights = np.linalg.lstsq(gram + ridge * among_landmarks, moments, rcond=1e-12)[0]
     return LanguageModel(languages, points, weights)
 
@@ -79,9 +91,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = _kernel_with(model.landmarks)
         for texts in batches:
-            parts = [_predictions(part, model, kernel) for part in portions(texts, **_PORTION)]
+            parts = [_predictions(part, model) for part in portions(texts, **_PORTION)]
             yield pa.concat_arrays(parts)
 
     if not model.languages:
@@ -90,23 +101,57 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
-def _predictions(texts: Sequence[bytes], model: LanguageModel, kernel: Callable) -> pa.Array:
-    presence, has_letter = _presence(texts)
-    values = (kernel(presence) @ model.weights).round(6)
+def resembles_a_language(model: LanguageModel, least_score: float) -> Column:
+    """Whether `text` reaches `least_score`, as a whole or on average over all its passages.
+
+    A text with far more distinct n-grams than the landmarks scores low even in a known language.
+    Its passages do not, while those of a text in an unknown script score as low as the whole.
+    """
+
+    @F.arrow_udf("boolean")
+    def resembles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            verdicts = [
+                score >= least_score or _passage_score(text, model) >= least_score
+                for part in portions(texts, **_PORTION)
+                for text, score in zip(part, _scores(part, model))
+            ]
+            yield pa.array(verdicts, pa.bool_())
+
+    return resembles(text_bytes()) if model.languages else F.lit(False)
+
+
+def _passage_score(text: bytes, model: LanguageModel) -> float:
+    """The mean score of a text's equal parts, each with about as many n-grams as a landmark."""
+    content = text.decode(errors="replace")
+    count = max(len(content) // int(np.median(model.landmarks.sizes)), 1)
+    cuts = [len(content) * at // count for at in range(count + 1)]
+    passages = pa.array([content[start:end].encode() for start, end in zip(cuts, cuts[1:])])
+    scores = [_scores(part, model) for part in portions(passages, **_PORTION)]
+    return np.concatenate(scores).mean()
+
+
+def _scores(texts: Sequence[bytes], model: LanguageModel) -> np.ndarray:
+    return _predictions(texts, model).field("score").to_numpy()
+
+
+def _predictions(texts: Sequence[bytes], model: LanguageModel) -> pa.Array:
+    grams, has_letter = _ngrams(texts)
+    values = (_kernel(grams, model.landmarks) @ model.weights).round(6)
     names = np.where(has_letter, np.array(model.languages)[values.argmax(axis=1)], UNDETERMINED)
     scores = np.where(has_letter, values.max(axis=1).clip(0, 1), 0.0)
     return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
-def _normal_equations(sample: DataFrame, points: np.ndarray, languages: tuple) -> np.ndarray:
+def _normal_equations(sample: DataFrame, points: Landmarks, languages: tuple) -> np.ndarray:
     """K'K beside K'Y, where K is the sample's kernel with the landmarks and Y its 0/1 labels."""
-    shape = (len(points), len(points) + len(languages))
+    shape = (len(points.sizes), len(points.sizes) + len(languages))
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kernel, sums = _kernel_with(points), np.zeros(shape)
+        sums = np.zeros(shape)
         for batch in batches:
             parts = portions(batch["text"], **_PORTION)
-            values = np.vstack([kernel(_presence(part)[0]) for part in parts])
+            values = np.vstack([_kernel(_ngrams(part)[0], points) for part in parts])
             labels = np.array(batch["lang"].to_pylist())[:, None] == np.array(languages)
             sums += values.T @ np.hstack([values, labels])
         yield pa.record_batch({"sums": [sums.tobytes()]})
@@ -115,27 +160,34 @@ def _normal_equations(sample: DataFrame, points: np.ndarray, languages: tuple) -
     return sum(np.frombuffer(part.sums).reshape(shape) for part in parts)
 
 
-def _kernel_with(points: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from rows of presence bits to their normalised kernel with each landmark."""
-    landmarks = np.unpackbits(points, axis=1)
-    used = np.flatnonzero(landmarks.any(axis=0))
-    basis, sizes = landmarks[:, used].T.astype(np.float32), landmarks.sum(axis=1)
+def _landmarks_of(grams: Sequence[np.ndarray]) -> Landmarks:
+    hashes = _distinct(np.concatenate([np.zeros(0, np.uint64), *grams]))
+    holders = np.zeros((len(hashes), (len(grams) + 7) // 8), np.uint8)
+    for at, own in enumerate(grams):
+        holders[hashes.searchsorted(own), at // 8] |= 0x80 >> at % 8
+    return Landmarks(hashes, holders, np.array([len(own) for own in grams]))
 
-    def kernel(presence: np.ndarray) -> np.ndarray:
-        common = presence.take(used, axis=1).astype(np.float32) @ basis
-        own_sizes = [max(np.count_nonzero(row), 1) for row in presence]
-        return common / np.sqrt(np.outer(own_sizes, sizes))
 
-    return kernel
+def _kernel(grams: Sequence[np.ndarray], points: Landmarks) -> np.ndarray:
+    """The normalised kernel of each text, given by its distinct n-grams, with each landmark."""
+    common = np.zeros((len(grams), len(points.sizes)))
+    for counts, own in zip(common, grams):
+        places = points.vocabulary.searchsorted(own)
+        shared = places[points.vocabulary.take(places, mode="clip") == own]
+        for start in range(0, len(shared), _GRAMS_AT_ONCE):
+            holders = points.holders.take(shared[start : start + _GRAMS_AT_ONCE], axis=0)
+            bits = np.unpackbits(holders).reshape(len(holders), -1)
+            counts += bits.sum(axis=0, dtype=np.uint16)[: len(counts)]
+    return common / np.sqrt(np.outer([len(own) for own in grams], points.sizes))
 
 
-def _presence_bits(texts: pa.Array) -> pa.Array:
-    rows = (row for part in portions(texts, **_PORTION) for row in _presence(part)[0])
-    return pa.array([np.packbits(row).tobytes() for row in rows], pa.binary())
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[opens_run(ordered)]
 
 
-def _presence(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Which n-grams each text contains, and whether it has a letter.
+def _ngrams(texts: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The hashes of each text's distinct n-grams, and whether it has a letter.
 
     Letters are lower-cased and all else is a space. Spaces around a text keep its n-grams apart
     from its neighbours' in the batch.
@@ -150,12 +202,11 @@ def _presence(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if unicodedata.category(chr(point))[0] in "LM":
             folded[point], is_letter[point] = ord(chr(point).lower()[0]), chr(point).isalpha()
 
-    characters = folded[points]
-    row_starts = np.repeat(np.arange(len(texts)) * _FEATURES, lengths)
-    presence, grams = np.zeros(len(texts) * _FEATURES, bool), np.zeros(len(row_starts), np.uint32)
+    characters, bounds = folded[points], bounds_of(lengths)
+    grams, by_length = np.zeros(bounds[-1], np.uint64), []
     for place in range(_LONGEST_GRAM):
         grams += characters[place : place + len(grams)]
-        grams *= _HASH_MULTIPLIER
-        presence[row_starts + (grams >> 32 - _FEATURE_BITS)] = True
-    has_letter = np.logical_or.reduceat(is_letter[points], bounds_of(lengths)[:-1])
-    return presence.reshape(len(texts), _FEATURES), has_letter
+        grams *= GOLDEN_GAMMA
+        by_length.append([_distinct(own) for own in np.split(grams, bounds[1:-1])])
+    has_letter = np.logical_or.reduceat(is_letter[points], bounds[:-1])
+    return [np.concatenate(own) for own in zip(*by_length)], has_letter
