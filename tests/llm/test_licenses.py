@@ -2,6 +2,8 @@
 
 import random
 import re
+import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -57,6 +59,57 @@ def test_pruning_loses_no_match(spark, threshold):
         assert match == ([key, -negated] if -negated >= threshold else [None, None])
 
 
+def test_every_full_template_is_found_in_the_middle_of_a_long_document(spark):
+    before, after = text(1, 300), text(2, 300)
+    narrow = textwrap.TextWrapper(40, break_long_words=False)
+    cases = [
+        (key, f"{before}{gap}{layout}{gap}{after}")
+        for key, wording in TEMPLATES
+        if "\n" in wording
+        for layout in (wording.strip(), narrow.fill(wording), " ".join(wording.split()))
+        for gap in ("\n\n", "\n", ". ")
+    ]
+    scanned = scan_licenses(table(spark, "expected string, text string", cases))
+    found = records(scanned)
+    assert len(found) == len(cases)
+    for row in found:
+        assert (row["licenses"], row["dice"]) == ([row["expected"]], 1.0)
+        assert row["passage"] in row["text"]
+
+
+def test_neighbouring_notices_and_repeated_lines_hide_no_notice(spark):
+    bsd, reserved = license_texts.BSD_2_CLAUSE, "LicenseRef-All-Rights-Reserved"
+    expected = {
+        bsd + license_texts.MIT.strip(): ["BSD-2-Clause", "MIT"],
+        bsd + "Also released under\nthe ISC License": ["BSD-2-Clause", "ISC"],
+        bsd.replace("\n\n", "\n" + "All rights reserved.\n" * 700): ["BSD-2-Clause", reserved],
+        "\n\n".join(license_texts.BSD_3_CLAUSE.split()): ["BSD-3-Clause"],
+    }
+    rows = [(at, f"{text(1, 300)}\n{own}\n{text(2, 300)}") for at, own in enumerate(expected)]
+    found = tuples(scan_licenses(table(spark, TEXTS, rows)), "doc_id", "licenses")
+    assert sorted(found) == list(enumerate(expected.values()))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_best_match_is_the_best_of_all_runs_of_lines(spark, threshold):
+    # The damaged notices are made up for the test.
+    chance, documents = random.Random(1), []
+    for template in (*TEMPLATES[:18], *TEMPLATES[18::9]):
+        lines = textwrap.wrap(" ".join(re.findall(r"\w+", template.text)), chance.randint(20, 70))
+        for _ in range(chance.randint(1, 4)):
+            at, noise = chance.randrange(len(lines)), text(len(lines), chance.randint(0, 20))
+            lines[at : at + chance.randint(0, 1)] = [chance.choice([noise, chance.choice(lines)])]
+        documents.append([text(1, 200), *lines, "of the", text(2, 5)])
+    known = [bigrams(wording) for _, wording in TEMPLATES]
+    rows = [(at, "\n".join(lines)) for at, lines in enumerate(documents)]
+    scanned = scan_licenses(table(spark, TEXTS, rows), threshold=threshold)
+    for at, dice in tuples(scanned, "doc_id", "dice"):
+        lines = documents[at]
+        runs = (bigrams(" ".join(lines[a:b])) for a, b in combinations(range(len(lines) + 1), 2))
+        best = max(2 * len(own & its) / (len(own) + len(its)) for own in runs for its in known)
+        assert dice == (best if best >= threshold else None)
+
+
 def test_a_coefficient_equal_to_the_threshold_matches_at_the_size_bound(spark):
     rows = [(1, "aa bb cc"), (2, "aa bb")]
     scanned = scan_licenses(table(spark, TEXTS, rows), [Template("own", "aa bb cc dd")])

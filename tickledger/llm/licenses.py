@@ -3,11 +3,13 @@
 A notice is usually a small part of its document, so the whole text, every paragraph, every line
 and every sentence is compared on its own. A passage with a bigrams can reach a coefficient of t
 only with templates that have from a * t / (2 - t) to a * (2 - t) / t bigrams; the others are not
-compared. The scan is one built-in expression per row, with no shuffle and no Python.
+compared. A notice can also span any run of consecutive lines and sentences, so one pass over the
+text grows all such runs for as long as a template can still match them. The scan is one built-in
+expression per row, with no shuffle and no Python.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,13 @@ from tickledger.llm.license_texts import TEMPLATES, Template
 
 # Where a text is split into paragraphs, into lines and into sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", "\n", r"[.!?]\s|\n")
+# The same places as for sentences, but splitting here keeps every character.
+_AFTER_SENTENCE = r"(?<=[.!?]\s|\n)"
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
 _TEMPLATES_TYPE = "array<struct<license: string, bigrams: array<string>>>"
+# A run's distinct bigrams are `known` if some template has them, and `foreign` otherwise.
+_RUNS_TYPE = "array<struct<first: int, known: array<string>, foreign: array<string>>>"
+_MATCHES_TYPE = "array<struct<negated_dice: double, license: string, first: int, last: int>>"
 # Keeps rounding from excluding a coefficient that equals the threshold.
 _SLACK = 1e-9
 
@@ -31,7 +38,9 @@ def scan_licenses(
 
     Case, punctuation and the spelling "licence" are ignored. A passage takes the template with the
     highest coefficient, if that is at least `threshold`; ties go to the licence that sorts first.
-    `licenses` is sorted and has no repeats.
+    Part of one notice can resemble another, so of overlapping runs the better one counts; both do
+    if it is another licence's notice in the middle of the longer run. `licenses` is sorted and has
+    no repeats.
 
     A text that is null, empty or without a match has no licences and null in the other three. Every
     row is returned with its columns; those named like a result are replaced. Repeated rows get
@@ -43,18 +52,24 @@ def scan_licenses(
     known = _template_bigrams(documents.sparkSession, templates)
     table = F.from_json(F.lit(json.dumps(known)), _TEMPLATES_TYPE)
     signatures = sorted(_signatures(known, least))
+    vocabulary = sorted({bigram for template in known for bigram in template["bigrams"]})
 
     def may_match(text: Column) -> Column:
         return F.exists(_bigrams(text), lambda bigram: bigram.isin(signatures))
 
+    def best_of(passage: Column) -> Column:
+        bigrams = passage.bigrams
+        return _best_match(bigrams, F.size(bigrams), table, least, passage=passage.text)
+
     text = F.col("text").cast("string")
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in _BREAKS)))
     described = F.transform(
         F.filter(passages, may_match),
         lambda passage: F.struct(passage.alias("text"), _bigram_set(passage).alias("bigrams")),
     )
-    best_of_each = F.transform(described, lambda passage: _best_match(passage, table, least))
-    found = F.when(may_match(text), F.array_compact(best_of_each))
+    best_of_each = F.array_compact(F.transform(described, best_of))
+    in_runs = _run_matches(text, table, vocabulary, least)
+    found = F.when(may_match(text), F.concat(best_of_each, in_runs))
     # A generator keeps the optimizer from repeating the scan for each column that uses it.
     rows = documents.select(carried(), F.explode_outer(F.array(found)).alias("found"))
 
@@ -69,10 +84,22 @@ def scan_licenses(
     return restored(rows, results)
 
 
-def _bigrams(text: Column) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _words(text: Column) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    spaced = F.trim(F.regexp_replace(spelled, _NOT_A_WORD, " "))
-    return F.regexp_extract_all(spaced, F.lit(r"\G(?=(\S++ \S++))\S++ "), 1)
+    return F.trim(F.regexp_replace(spelled, _NOT_A_WORD, " "))
+
+
+def _pairs(words: Column) -> Column:
+    return F.regexp_extract_all(words, F.lit(r"\G(?=(\S++ \S++))\S++ "), 1)
+
+
+def _bigrams(text: Column) -> Column:
+    return _pairs(_words(text))
 
 
 def _bigram_set(text: Column) -> Column:
@@ -101,20 +128,157 @@ def _signatures(known: list[dict], least: float) -> set[str]:
     return signatures
 
 
-def _best_match(passage: Column, templates: Column, least: float) -> Column:
-    """The passage's best template as a struct that sorts the best first; null if none matches."""
-    size = F.size(passage.bigrams)
+def _run_matches(text: Column, templates: Column, vocabulary: list[str], least: float) -> Column:
+    """The matches that span several lines or sentences of a text."""
+    pieces = F.split(text, _AFTER_SENTENCE)
+
+    def within_reach(present: Column) -> Column:
+        def has_enough(template: Column) -> Column:
+            common = F.size(F.array_intersect(template.bigrams, present))
+            return _is_enough(common, F.size(template.bigrams), least)
+
+        return F.filter(templates, has_enough)
+
+    def matches_in(sentences: Column) -> Column:
+        possible = _let(F.array_distinct(F.flatten(sentences.known)), within_reach)
+        return _let(possible, lambda own: _walk(sentences, own, least))
+
+    def with_passage(match: Column) -> Column:
+        run = F.array_join(F.slice(pieces, match.first + 1, match.last - match.first + 1), "")
+        passage = F.regexp_replace(run, r"\s\z", "")
+        return match.dropFields("first", "last").withField("passage", passage)
+
+    matches = _let(_sentences(pieces, vocabulary), matches_in)
+    return F.transform(F.filter(matches, lambda match: match.first < match.last), with_passage)
+
+
+def _sentences(pieces: Column, vocabulary: list[str]) -> Column:
+    """Each piece that has words: its `place`, its `own` bigrams, and those it adds to a run.
+
+    The latter, `known` and `foreign`, include the bigram across the break before it.
+    """
+
+    def numbered(piece: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), _words(piece).alias("words"))
+
+    def described(piece: Column, before: Column) -> Column:
+        joined = _pairs(F.concat_ws(" ", F.substring_index(before.words, " ", -1), piece.words))
+        return _let(
+            F.filter(joined, lambda bigram: bigram.isin(vocabulary)),
+            lambda known: F.struct(
+                piece.place.alias("place"),
+                _pairs(piece.words).alias("own"),
+                known.alias("known"),
+                F.array_except(joined, known).alias("foreign"),
+            ),
+        )
+
+    return _let(
+        F.filter(F.transform(pieces, numbered), lambda piece: piece.words != ""),
+        lambda worded: F.transform(worded, lambda own, at: described(own, F.get(worded, at - 1))),
+    )
+
+
+def _walk(sentences: Column, templates: Column, least: float) -> Column:
+    """The matching runs, from one pass that holds the runs which end at the current sentence."""
+    largest = F.array_max(F.transform(templates, lambda template: F.size(template.bigrams)))
+    # With more foreign bigrams than this, not even a run that holds a whole template matches.
+    most_foreign = largest * (2 - 2 * least) / least
+
+    def compared(run: Column, last: Column) -> Column:
+        size = F.size(run.known) + F.size(run.foreign)
+        match = _best_match(run.known, size, templates, least, first=run.first, last=last)
+        return F.when(_is_enough(F.size(run.known), size, least), match)
+
+    def step(state: Column, sentence: Column) -> Column:
+        def with_matches(runs: Column) -> Column:
+            ending = F.array_compact(F.transform(runs, lambda run: compared(run, sentence.place)))
+            return F.struct(runs.alias("runs"), _admitted(state.kept, ending).alias("kept"))
+
+        return _let(_grown(state.runs, sentence, most_foreign), with_matches)
+
+    runs, kept = F.array().cast(_RUNS_TYPE), F.array().cast(_MATCHES_TYPE)
+    return F.aggregate(sentences, F.struct(runs.alias("runs"), kept.alias("kept")), step).kept
+
+
+def _grown(runs: Column, sentence: Column, most_foreign: Column) -> Column:
+    """The runs that can still match with the sentence added, and the run that it starts.
+
+    Each run contains the next, so two of one size have the same bigrams and the shorter stands
+    for both. That bounds their number however often lines repeat.
+    """
+
+    def run_of(first: Column, known: Column, foreign: Column) -> Column:
+        return F.struct(first.alias("first"), known.alias("known"), foreign.alias("foreign"))
+
+    def extended(run: Column) -> Column:
+        known = F.array_union(run.known, sentence.known)
+        return run_of(run.first, known, F.array_union(run.foreign, sentence.foreign))
+
+    def is_open(run: Column) -> Column:
+        return (F.size(run.known) > 0) & (F.size(run.foreign) <= most_foreign)
+
+    def size(run: Column) -> Column:
+        return F.array_size(run.known) + F.array_size(run.foreign)
+
+    def distinct(grown: Column) -> Column:
+        return F.filter(grown, lambda run, at: ~size(run).eqNullSafe(size(F.get(grown, at + 1))))
+
+    own, known = sentence.own, sentence.known
+    started = run_of(sentence.place, F.array_intersect(own, known), F.array_except(own, known))
+    return _let(F.array_append(F.filter(F.transform(runs, extended), is_open), started), distinct)
+
+
+def _admitted(kept: Column, ending: Column) -> Column:
+    """`kept` with the best of the matches `ending` here that no overlapping match outdoes."""
+
+    def stands(new: Column) -> Column:
+        def outdoes(old: Column) -> Column:
+            is_inset = (new.first < old.first) & (new.license != old.license)
+            return (old.last >= new.first) & (old.negated_dice < new.negated_dice) & ~is_inset
+
+        return ~F.exists(kept, outdoes)
+
+    def is_repeat(match: Column) -> Column:
+        def precedes(other: Column) -> Column:
+            is_as_good = other.negated_dice <= match.negated_dice
+            return (other.license == match.license) & (other.last < match.last) & is_as_good
+
+        return F.exists(kept, precedes)
+
+    def added(new: Column) -> Column:
+        def stays(old: Column) -> Column:
+            is_replaced = (old.last >= new.first) & (new.negated_dice <= old.negated_dice)
+            return ~is_replaced & ~is_repeat(old)
+
+        return F.when(new.isNull(), kept).otherwise(F.array_append(F.filter(kept, stays), new))
+
+    return _let(F.array_min(F.filter(ending, stands)), added)
+
+
+def _is_enough(common: Column, size: Column, least: float) -> Column:
+    """Whether a set of `size` bigrams can be one side of a match if it shares `common` of them."""
+    return common * (2 - least) >= size * least
+
+
+def _best_match(
+    bigrams: Column, size: Column, templates: Column, least: float, **where: Column
+) -> Column:
+    """A passage's best template as a struct that sorts the best first; null if none matches.
+
+    The passage has `size` bigrams, of which `bigrams` may leave out those that no template has.
+    """
 
     def within_size_bounds(template: Column) -> Column:
         other = F.size(template.bigrams)
         return 2 * F.least(size, other) >= least * (size + other)
 
     def compared(template: Column) -> Column:
-        common = F.size(F.array_intersect(passage.bigrams, template.bigrams))
+        common = F.size(F.array_intersect(bigrams, template.bigrams))
         return F.struct(
             (-2 * common / (size + F.size(template.bigrams))).alias("negated_dice"),
             template.license.alias("license"),
-            passage.text.alias("passage"),
+            *(value.alias(name) for name, value in where.items()),
         )
 
     comparisons = F.transform(F.filter(templates, within_size_bounds), compared)
