@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import records
 from tests.llm.corpus import keeps_clashes, prose, table, tuples, with_clashes
-from tickledger.llm import urls
+from tickledger.llm import frames, urls
 from tickledger.llm.frames import stored
 from tickledger.llm.queries import URL_RULES
 from tickledger.llm.urls import ALLOW, BLOCK, Rule, filter_urls
@@ -84,6 +84,23 @@ def test_scores_equal_witten_bell_counted_by_hand(spark):
         assert score == pytest.approx(np.mean(ratios), abs=1e-5)
 
 
+def test_no_urls_or_grams_are_broadcast_however_small_their_files(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return rows
+
+    for module in (frames, urls):
+        monkeypatch.setattr(module, "stored", lambda rows, *path: stored(explained(rows), *path))
+    # These made-up addresses compress to almost nothing, yet each has over a thousand grams.
+    rows = [(at, f"http://a.{('com', 'net')[at % 2]}/es/{at}" + "/ab" * 400) for at in range(100)]
+    judged = explained(filter_urls(stored(table(spark, PAGES, rows)), URL_RULES))
+    plans = capsys.readouterr().out
+    assert "Generate explode" in plans and "Join" in plans
+    assert "BroadcastExchange" not in plans
+    assert sorted(tuples(judged, "page_id", "url")) == rows
+
+
 def test_calibration_recovers_a_known_curve():
     bins = []
     for score in np.linspace(-2, 2, 41).tolist():

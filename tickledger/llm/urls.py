@@ -91,7 +91,16 @@ def filter_urls(
         "verdict": F.coalesce("rule.verdict", learned),
         "block_probability": probability,
     }
-    return restored(ruled.join(scores.select("url", "score"), "url"), results)
+    return restored(_merge_join(ruled, scores.select("url", "score"), "url"), results)
+
+
+def _merge_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join two tables that grow with the URLs, so that neither passes through the driver.
+
+    Spark would choose a side to broadcast by the size of its compressed files, not counting the
+    rows that `explode` adds. A merge join spills instead, and its hot keys can be split.
+    """
+    return left.join(right.hint("merge"), key)
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -121,9 +130,8 @@ def _scored(urls: DataFrame, order: int, store: Store) -> DataFrame:
     )
     ratios = store(_log_ratios(store(grams.groupBy("gram").agg(*counted)), order))
     mean = F.sum("log_ratio") * _LOG_UNIT / F.count("*")
-    return urls.join(
-        grams.join(ratios, "gram").groupBy("url_no").agg(mean.alias("score")), "url_no"
-    )
+    means = _merge_join(grams, ratios, "gram").groupBy("url_no").agg(mean.alias("score"))
+    return _merge_join(urls, means, "url_no")
 
 
 def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
@@ -152,7 +160,7 @@ def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
         )
 
     log_ratio = F.round(F.log(likelihood(BLOCK) / likelihood(ALLOW)) / _LOG_UNIT).cast("long")
-    chains = tails.select("gram", "size", "tail").join(steps, "tail").groupBy("gram")
+    chains = _merge_join(tails.select("gram", "size", "tail"), steps, "tail").groupBy("gram")
     return chains.agg(log_ratio.alias("log_ratio"))
 
 
